@@ -31,9 +31,8 @@ def catalog_partitions(raw: RawCatalog, corrected: bool = False) -> DataFrame:
     which the source limits to 8,192 partitions.
     """
     description = F.col("partition_description")
-    in_order = Window.partitionBy(*TABLE_KEY, "partition_method").orderBy(
-        *map(F.asc_nulls_last, ("partition_position", "partition_name", "partition_description"))
-    )
+    order = ("partition_position", "partition_name", "partition_description", "partition_expression")
+    in_order = Window.partitionBy(*TABLE_KEY, "partition_method").orderBy(*map(F.asc_nulls_last, order))
     bounds = F.array(F.lag(description, default="MINVALUE").over(in_order), description)
     items = F.when(description == "", F.array()).otherwise(F.split(description, ","))
     method = F.col("partition_method")

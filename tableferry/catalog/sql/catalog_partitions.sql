@@ -12,5 +12,6 @@ WHERE partition_name IS NOT NULL AND ifnull(subpartition_position, 1) = 1
   AND partition_method IN ('LIST', 'RANGE', 'HASH') AND schema_name NOT IN {{system_schemas}}
 WINDOW ranges AS (
     PARTITION BY server_name, schema_name, table_name, partition_method
-    ORDER BY partition_position NULLS LAST, partition_name, partition_description NULLS LAST
+    ORDER BY partition_position NULLS LAST, partition_name, partition_description NULLS LAST,
+             partition_expression NULLS LAST
 )

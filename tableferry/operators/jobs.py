@@ -125,7 +125,8 @@ def index_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     index = [part("customer_id"), part("paid_at", descend=True), part("receipt_no")]
     payments = read_table(spark, data_dir, "payments")
     stored = ordering.index_layout(payments, index, Store.scratch(spark, "payments"))
-    return stored.select(ordering.ROW_NO, ordering.FILE_NO, "receipt_no", "customer_id", "paid_at")
+    places = (f"{ordering.ROW_NO} AS row_no", f"{ordering.FILE_NO} AS file_no")
+    return stored.selectExpr(*places, "receipt_no", "customer_id", "paid_at")
 
 
 def catch_up_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from tableferry.execution import collect_metadata, materialize, small_frame
 from tableferry.functions.names import named
 from tableferry.sources.store import ROWS, Store
 
-ROW_NO = "row_no"
-FILE_NO = "file_no"
+ROW_NO = "ferry_row_no"
+FILE_NO = "ferry_file_no"
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def _write_order(file_name: str) -> tuple[int, int]:
 
 
 def stored_positions(stored: DataFrame) -> tuple[DataFrame, int]:
-    """The rows of one Parquet write with their ``row_no`` and ``file_no`` from 1, and how many there are.
+    """The rows of one Parquet write with their ``ROW_NO`` and ``FILE_NO`` from 1, and how many there are.
 
     A row's number is its place in its file plus the rows of all earlier files. Only those offsets are
     collected and broadcast, one per file and up to a checked limit; the rows are not shuffled.
@@ -58,7 +58,7 @@ def stored_positions(stored: DataFrame) -> tuple[DataFrame, int]:
 
 
 def number_rows(rows: DataFrame, *order: Column) -> tuple[DataFrame, int]:
-    """``rows`` with a gap-free ``row_no`` in the given order, and how many there are.
+    """``rows`` with a gap-free ``ROW_NO`` in the given order, and how many there are.
 
     A window without partitions would sort on one task. This sorts by ranges and writes the result, which
     also pins the sampled range bounds, so a lost executor cannot change a number.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType, StructField
 
+from tableferry.execution import small_frame
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import quoted
 
@@ -24,65 +25,77 @@ CARDINALITY_BITS = 14
 QUANTILE_SKETCH_SIZE = 4096
 # A frequent-items sketch with this many counters is off by less than 0.04% of the rows.
 TRACKED_KEYS = 10_000
+MIN_HOT_SHARE = 0.002
 
-# A summary of one column: an aggregate over rows, and the aggregate function that merges such results.
-_Summaries = dict[str, tuple[str, str]]
+# For one column, the aggregates that summarize it, by name.
+_Summaries = Callable[[StructField], dict[str, str]]
 
 
-def _summarize(
-    rows: DataFrame, columns: Sequence[str], summaries: Callable[[StructField], _Summaries]
-) -> DataFrame:
-    """One row per column with ``column_name`` and its summaries, merged in two levels."""
-    partial, merged, per_column = [], [], []
-    for position, name in enumerate(columns):
-        fields = [f"{spark_literal(name)} AS column_name"]
-        for summary, (aggregate, merge) in summaries(rows.schema[name]).items():
-            alias = f"{summary}_{position}"
-            partial.append(F.expr(f"{aggregate} AS {alias}"))
-            merged.append(f"{merge}({alias}) AS {alias}")
-            fields.append(f"{alias} AS {summary}")
-        per_column.append(f"struct({', '.join(fields)})")
-    grouped = rows.select(F.expr(f"spark_partition_id() % {MERGE_GROUPS} AS ferry_group"), *map(quoted, columns))
-    totals = grouped.groupBy("ferry_group").agg(*partial).selectExpr(*merged)
-    return totals.selectExpr(f"inline(array({', '.join(per_column)}))")
+def _partial_summaries(rows: DataFrame, columns: Sequence[str], summaries: _Summaries) -> DataFrame:
+    """Up to ``MERGE_GROUPS`` rows per column, with ``column_name`` and the summaries of a part of the table."""
+    per_column = []
+    for name in columns:
+        fields = ", ".join(f"{sql} AS {summary}" for summary, sql in summaries(rows.schema[name]).items())
+        per_column.append(f"struct({spark_literal(name)} AS column_name, {fields})")
+    return (
+        rows.selectExpr(f"spark_partition_id() % {MERGE_GROUPS} AS ferry_group", *map(quoted, columns))
+        .groupBy("ferry_group")
+        .agg(F.expr(f"array({', '.join(per_column)}) AS summaries"))
+        .selectExpr("inline(summaries)")
+    )
+
+
+def _for_every_column(rows: DataFrame, summaries: _Summaries, *merges: str) -> DataFrame:
+    """One row of merged summaries per column, even for a table without rows."""
+    names = small_frame(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
+    partial = _partial_summaries(rows, rows.columns, summaries).unionByName(names, allowMissingColumns=True)
+    return partial.groupBy("column_name").agg(*map(F.expr, merges))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, the longest value in characters and bytes, and an integer's extremes."""
 
-    def measures(field: StructField) -> _Summaries:
-        def extreme(function: str, measure: str, *types: type) -> tuple[str, str]:
-            value = f"{measure}({quoted(field.name)})" if isinstance(field.dataType, types) else "NULL"
-            return f"{function}(bigint({value}))", function
+    def measures(field: StructField) -> dict[str, str]:
+        def extreme(function: str, measure: str, *types: type) -> str:
+            applies = isinstance(field.dataType, types)
+            return f"bigint({function}({measure}({quoted(field.name)})))" if applies else "bigint(NULL)"
 
         return {
-            "n_rows": ("count(*)", "sum"),
-            "n_nulls": (f"count(*) - count({quoted(field.name)})", "sum"),
+            "n_rows": "count(*)",
+            "n_values": f"count({quoted(field.name)})",
             "max_chars": extreme("max", "length", StringType),
             "max_bytes": extreme("max", "octet_length", StringType, BinaryType),
             "min_value": extreme("min", "bigint", IntegralType),
             "max_value": extreme("max", "bigint", IntegralType),
         }
 
-    return _summarize(rows, rows.columns, measures).fillna(0, ["n_rows", "n_nulls"])
+    return _for_every_column(
+        rows,
+        measures,
+        "coalesce(sum(n_rows), 0) AS n_rows",
+        "coalesce(sum(n_rows - n_values), 0) AS n_nulls",
+        "max(max_chars) AS max_chars",
+        "max(max_bytes) AS max_bytes",
+        "min(min_value) AS min_value",
+        "max(max_value) AS max_value",
+    )
 
 
 def approx_column_cardinality(rows: DataFrame) -> DataFrame:
     """Per column: its exact number of values and an estimate of how many are distinct."""
 
-    def sketch(field: StructField) -> _Summaries:
+    def sketch(field: StructField) -> dict[str, str]:
         value = quoted(field.name)
         # The sketch takes only a few types and ignores empty text, so it is given hashes.
         hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        return {
-            "n_values": (f"count({value})", "sum"),
-            "sketch": (f"hll_sketch_agg({hashed}, {CARDINALITY_BITS})", "hll_union_agg"),
-        }
+        return {"n_values": f"count({value})", "sketch": f"hll_sketch_agg({hashed}, {CARDINALITY_BITS})"}
 
-    estimates = _summarize(rows, rows.columns, sketch).selectExpr(
-        "column_name", "n_values", "least(hll_sketch_estimate(sketch), n_values) AS approx_distinct"
+    return _for_every_column(
+        rows,
+        sketch,
+        "coalesce(sum(n_values), 0) AS n_values",
+        "least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n_values)) AS approx_distinct",
     )
-    return estimates.fillna(0)
 
 
 def scan_split_points(rows: DataFrame, columns: Sequence[str], ranges: int) -> DataFrame:
@@ -90,20 +103,22 @@ def scan_split_points(rows: DataFrame, columns: Sequence[str], ranges: int) -> D
 
     The sketch keeps 64-bit integers as they are, so every split is a value that occurs, however large.
     """
+    if ranges < 2:
+        raise ValueError("Splitting needs at least two ranges.")
 
-    def sketch(field: StructField) -> _Summaries:
+    def sketch(field: StructField) -> dict[str, str]:
         value = f"bigint({quoted(field.name)})"
-        return {
-            "n_values": (f"count({value})", "sum"),
-            "sketch": (f"kll_sketch_agg_bigint({value}, {QUANTILE_SKETCH_SIZE})", "kll_merge_agg_bigint"),
-        }
+        return {"n_values": f"count({value})", "sketch": f"kll_sketch_agg_bigint({value}, {QUANTILE_SKETCH_SIZE})"}
 
-    if ranges < 2:
-        raise ValueError("Splitting needs at least two ranges.")
     ranks = ", ".join(f"{split}D / {ranges}" for split in range(1, ranges))
-    values = f"IF(n_values > 0, kll_sketch_get_quantile_bigint(sketch, array({ranks})), NULL)"
-    splits = _summarize(rows, columns, sketch).selectExpr("column_name", f"posexplode({values})")
-    return splits.selectExpr("column_name", "pos + 1 AS split_no", "col AS split_value")
+    return (
+        _partial_summaries(rows, columns, sketch)
+        .where("n_values > 0")
+        .groupBy("column_name")
+        .agg(F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .selectExpr("column_name", f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({ranks})))")
+        .selectExpr("column_name", "pos + 1 AS split_no", "col AS split_value")
+    )
 
 
 def hot_partition_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -112,24 +127,22 @@ def hot_partition_keys(rows: DataFrame, columns: Sequence[str], share: float = 0
     Counts are estimates, so the cut is made at three quarters of ``share``. That reports every value above
     the share and none below half of it.
     """
-    if share * TRACKED_KEYS < 20:
-        raise ValueError(f"A share of {share} is too small to tell from the sketch's error.")
+    if share < MIN_HOT_SHARE:
+        raise ValueError(f"A share below {MIN_HOT_SHARE} cannot be told from the sketch's error.")
 
-    def sketch(field: StructField) -> _Summaries:
+    def sketch(field: StructField) -> dict[str, str]:
         value = f"bigint({quoted(field.name)})"
         counters = f"approx_top_k_accumulate({value}, {TRACKED_KEYS}) FILTER (WHERE {value} IS NOT NULL)"
-        return {
-            "n_rows": ("count(*)", "sum"),
-            "n_values": (f"count({value})", "sum"),
-            "sketch": (counters, "approx_top_k_combine"),
-        }
+        return {"n_rows": "count(*)", "n_values": f"count({value})", "sketch": counters}
 
     # No more values than this can each hold half the share.
-    frequent = f"IF(n_values > 0, approx_top_k_estimate(sketch, {math.ceil(2 / share)}), array())"
-    nulls = "array(struct(bigint(NULL) AS item, n_rows - n_values AS count))"
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {math.ceil(2 / share)})"
+    nulls = "array(struct(bigint(NULL) AS item, sum(n_rows - n_values) AS count))"
     return (
-        _summarize(rows, columns, sketch)
-        .selectExpr("column_name", "n_rows", f"inline({frequent} || {nulls}) AS (key_value, approx_rows)")
+        _partial_summaries(rows, columns, sketch)
+        .groupBy("column_name")
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr(f"{frequent} || {nulls} AS counted"))
+        .selectExpr("column_name", "n_rows", "inline(counted) AS (key_value, approx_rows)")
         .where(F.col("approx_rows") >= F.col("n_rows") * (0.75 * share))
         .drop("n_rows")
     )
