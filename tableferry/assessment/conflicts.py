@@ -54,7 +54,8 @@ def name_collisions(raw: RawCatalog) -> DataFrame:
 def foreign_key_defects(raw: RawCatalog) -> DataFrame:
     """The foreign keys that the target would refuse or that pair different types, with their gravest defect.
 
-    Every lookup joins a plain scan, so Spark can split a parent table that most keys refer to.
+    Every lookup joins a plain scan, and the last one is by the key's own table. Both are needed for Spark to
+    split a parent table that most keys refer to.
     """
     parent = ["server_name", "referenced_schema", "referenced_table"]
     types = raw.user("columns").select(*COLUMN_KEY, target_type())
@@ -70,10 +71,10 @@ def foreign_key_defects(raw: RawCatalog) -> DataFrame:
         .where(IS_FOREIGN_KEY)
         .selectExpr("*", "sort_array(array_distinct(key_columns.referenced_column)) AS column_set")
         .select("*", F.inline_outer("key_columns"))
-        .join(types.toDF(*COLUMN_KEY, "own_type"), COLUMN_KEY, "left")
         .join(types.toDF(*parent, "referenced_column", "parent_type"), [*parent, "referenced_column"], "left")
         .join(unique_sets, [*parent, "column_set"], "left")
         .join(tables, parent, "left")
+        .join(types.toDF(*COLUMN_KEY, "own_type"), COLUMN_KEY, "left")
     )
     cases = " ".join(f"WHEN bool_or({condition}) THEN '{defect}'" for defect, condition in _DEFECTS.items())
     judged = pairs.groupBy(*TABLE_KEY, "constraint_name", *parent[1:]).agg(F.expr(f"CASE {cases} END AS defect"))

@@ -33,7 +33,8 @@ def _table_edges(raw: RawCatalog) -> DataFrame:
         f"{_node('schema_name', 'table_name')} AS src",
         f"{_node('referenced_schema', 'referenced_table')} AS dst",
     )
-    for end in ("src", "dst"):
+    # Parents can be hot keys. Spark splits those only if no later step reuses their partitioning.
+    for end in ("dst", "src"):
         edges = edges.join(_table_nodes(raw, end), end, "left_semi")
     return edges
 

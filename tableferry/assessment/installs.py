@@ -62,18 +62,18 @@ def _disputed_columns(present: DataFrame, sizes: DataFrame, column: list[str]) -
 def schema_drift(raw: RawCatalog, installs_per_salt: int = INSTALLS_PER_SALT) -> DataFrame:
     """The columns in which an install of a schema differs from most installs of the same name."""
     column = COLUMN_KEY[1:]
-    installs = raw.user("schemas").select(SCHEMA_KEY)
-    sizes = materialize(installs.groupBy("schema_name").agg(F.count("*").alias("n_installs")))
+    listed = raw.user("schemas").select(SCHEMA_KEY)
+    sizes = materialize(listed.groupBy("schema_name").agg(F.count("*").alias("n_installs")).where("n_installs > 1"))
+    installs = listed.join(sizes, "schema_name")
     definition = "column_type || IF(is_nullable = 'YES', ' NULL', ' NOT NULL') AS found"
-    present = raw.base_table_columns().join(installs, SCHEMA_KEY, "left_semi").selectExpr(*COLUMN_KEY, definition)
+    compared = listed.join(sizes, "schema_name", "left_semi")
+    present = raw.base_table_columns().join(compared, SCHEMA_KEY, "left_semi").selectExpr(*COLUMN_KEY, definition)
     disputed = materialize(_disputed_columns(present, sizes, column))
 
     # Absence is drift only for a column that at least half of the installs have. So listing where such
     # columns are expected at most doubles the rows that exist, and the salt spreads a common application.
     salts = ceil_div(F.col("n_installs"), installs_per_salt)
-    salted_installs = installs.join(sizes, "schema_name").select(
-        *SCHEMA_KEY, F.pmod(F.xxhash64("server_name"), salts).alias("salt")
-    )
+    salted_installs = installs.select(*SCHEMA_KEY, F.pmod(F.xxhash64("server_name"), salts).alias("salt"))
     expected = (
         disputed.where(F.col("usual") != ABSENT)
         .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

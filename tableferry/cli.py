@@ -28,16 +28,14 @@ _PACKAGES = (
 )
 
 
-def _is_job(name: str, function: Callable) -> bool:
-    hints = inspect.get_annotations(function)
-    return not name.startswith("_") and list(hints.values()) == ["SparkSession", "str", "DataFrame"]
-
-
 def jobs() -> dict[str, Job]:
     """The ready-made jobs by name: each takes a session and an extract's folder, and returns a DataFrame."""
-    modules = [importlib.import_module(f"tableferry.{package}.jobs") for package in _PACKAGES]
-    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {name: function for name, function in functions if _is_job(name, function)}
+    return {
+        name: function
+        for module in (importlib.import_module(f"tableferry.{package}.jobs") for package in _PACKAGES)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -27,9 +27,9 @@ def target_key(source_key: Column) -> Column:
     return F.when(source_key.rlike(call), extract).otherwise(source_key)
 
 
-def epoch_seconds(instant: Column) -> Column:
-    """Exact seconds since 1970 of a timestamp without zone, whatever the session's time zone."""
-    return (instant - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18,6)")
+def since_1970(instant: Column) -> Column:
+    """The exact interval since 1970 of a timestamp without zone, whatever the session's time zone."""
+    return instant - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def key_call(expression: str) -> tuple[str | None, str | None]:
@@ -53,7 +53,7 @@ def key_value(expression: str, corrected: bool = False) -> Column:
         return F.expr(expression if column is None else quoted(column))
     instant = F.expr(f"try_cast({quoted(column)} AS timestamp_ntz)")
     if function == "unix_timestamp":
-        return epoch_seconds(instant)
+        return since_1970(instant).cast("decimal(18,6)")
     if function == "year":
         return F.year(instant)
     return F.unix_date(instant.cast("date")) + DAYS_BEFORE_1970 if corrected else F.dayofmonth(instant)

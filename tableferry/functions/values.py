@@ -54,6 +54,11 @@ class TargetColumn:
         is_unsigned_bigint = (self.target_type, self.spark_type) == ("numeric", "decimal(20,0)")
         return is_unsigned_bigint or self.spark_type in ("smallint", "int", "bigint")
 
+    @property
+    def is_wide_decimal(self) -> bool:
+        """Whether this is a decimal that Spark can carry only as text."""
+        return self.spark_type == "string" and self.target_type.startswith(("decimal", "numeric"))
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -129,7 +134,7 @@ def _to_text(raw: str, source_type: str, column: TargetColumn) -> Conversion:
     if column.target_type == "bit varying":
         return _bit_string(raw, source_type)
     text = f"hex({raw})" if source_type == "binary" else f"string({raw})"
-    if column.target_type.startswith(("decimal", "numeric")):
+    if column.is_wide_decimal:
         return _wide_decimal(text, column)
     if column.target_type.startswith(("char", "varchar")) and column.sizes:
         return Conversion(f"IF(length({text}) <= {column.sizes[0]}, {text}, NULL)", f"'{TOO_LONG}'")

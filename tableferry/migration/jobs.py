@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.execution import concurrently, new_folder, small_frame, union_all
 from tableferry.functions.names import quoted
-from tableferry.migration import log, objects, resume, schema, staging
+from tableferry.migration import indexes, log, objects, resume, schema, staging
 from tableferry.migration.log import Failure, MigrationLog
-from tableferry.operators.jobs import shop_catalog
+from tableferry.operators.ordering import IndexPart, clustered
 from tableferry.operators.routines import apply_changes
 from tableferry.operators.views import View
-from tableferry.partitioning.jobs import hiring_plan_rows
+from tableferry.partitioning.layout import range_plan_rows
 from tableferry.plans.plan import plan_scope
-from tableferry.settings import ARCHIVE_SCHEMA, CHOSEN_SCHEMAS, HOME_SERVER, RUN_TIME, SHOP_SCHEMA
+from tableferry.settings import (
+    ARCHIVE_SCHEMA,
+    CHOSEN_SCHEMAS,
+    HIRING_DEFAULT,
+    HIRING_RANGES,
+    HOME_SERVER,
+    RUN_TIME,
+    SHOP_SCHEMA,
+    archive_catalog,
+    shop_catalog,
+)
 from tableferry.sources.extract import read_catalog, read_tables
 from tableferry.sources.relations import COLUMN_KEY, Relations
-from tableferry.sources.store import Store
+from tableferry.sources.store import ROWS, Store
 from tableferry.validation.declared import planned_rules
 
 _logger = logging.getLogger(__name__)
@@ -79,12 +90,12 @@ def migrate_retry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the archive schema into its partitions, partitioning employees by hiring date on the way."""
-    owner = {"server_name": HOME_SERVER, "schema_name": ARCHIVE_SCHEMA, "table_name": "employees"}
-    hiring = hiring_plan_rows(spark).withColumns({name: F.lit(value) for name, value in owner.items()})
-    plan = plan_scope(read_catalog(spark, data_dir).of_schema(HOME_SERVER, ARCHIVE_SCHEMA))
+    ranges = range_plan_rows(spark, "`hired`", HIRING_RANGES, HIRING_DEFAULT)
+    plan = plan_scope(archive_catalog(spark, data_dir)).exclude_binary_columns()
+    plan = plan.add_partitions(HOME_SERVER, ARCHIVE_SCHEMA, "employees", ranges)
     target = new_folder(spark, ARCHIVE_SCHEMA)
     staged = staging.Staging.create(spark, target)
-    staged.save_plan(plan.exclude_binary_columns().add_partitions(hiring).only("tables", "columns", "partitions"))
+    staged.save_plan(plan.only("tables", "columns", "partitions"))
 
     migration = schema.SchemaMigration(staged, HOME_SERVER, ARCHIVE_SCHEMA, target)
     # An archive table such as payments_by_year holds the rows of the business table that it is named after.
@@ -99,8 +110,7 @@ def migrate_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach identities across the fleet, except to draft tables, and tell each key column's outcome."""
     plan = plan_scope(read_catalog(spark, data_dir)).switch_off_tables(F.col("table_name").endswith("_draft"))
     staged = staging.Staging.create(spark, new_folder(spark, "identities"))
-    staged.save_plan(plan.only("tables", "columns", "constraints", "sequences"))
-    outcomes, n_failures = staging.migrate_identity(staged)
+    outcomes, n_failures = staging.migrate_identity(plan, staged)
     _logger.info("%d key columns could not take an identity.", n_failures)
     return outcomes
 
@@ -114,6 +124,18 @@ def migrate_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def migrate_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each business table in the order of its best index, and tell what became of every index."""
+    tables = read_tables(spark, data_dir)
+
+    def cluster(table: str, index: Sequence[IndexPart]) -> int:
+        return Store.scratch(spark, table).save({ROWS: clustered(tables[table], index)})[ROWS].count()
+
+    report, failures = indexes.migrate_indexes(plan_scope(shop_catalog(spark, data_dir)), tables, cluster)
+    _log_shop_failures(spark, failures)
+    return report
+
+
 def _shop_views(spark: SparkSession, data_dir: str) -> dict[str, View | None]:
     # This view calls a function that only the source has.
     plan = plan_scope(shop_catalog(spark, data_dir)).switch_off("views", F.col("view_name") == "v_store_crews")

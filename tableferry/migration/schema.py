@@ -6,39 +6,46 @@ The target holds ``tables/<name>`` for each table with its quarantine and identi
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import (
-    SPARK_ERRORS,
-    concurrently,
-    error_summary,
-    small_frame,
-    together,
-    union_all,
-)
-from tableferry.functions.names import named
+from tableferry.execution import SPARK_ERRORS, concurrently, error_summary, small_frame, together, union_all
 from tableferry.migration import log, objects
+from tableferry.migration.indexes import migrate_indexes
 from tableferry.migration.log import Failure
 from tableferry.migration.staging import IDENTITIES, Staging, migrate_identity, migrate_prepare
-from tableferry.migration.tables import RowCounts, load_table, retry_rejects, rows_by_table, table_plans
-from tableferry.operators.identity import NEXT_VALUE
+from tableferry.migration.tables import (
+    RowCounts,
+    load_table,
+    note_identities,
+    retry_rejects,
+    rows_by_table,
+    stored_counts,
+    table_plans,
+)
+from tableferry.operators.ordering import IndexPart, clustered
 from tableferry.operators.views import View
 from tableferry.partitioning.tables import UNCONVERTIBLE, UNROUTABLE, partition_totals
 from tableferry.plans.plan import MigrationPlan
+from tableferry.sources.database import Database
 from tableferry.sources.folder import folder_name
-from tableferry.sources.relations import Relations
+from tableferry.sources.quarantine import write_good
+from tableferry.sources.relations import RawCatalog, Relations
 from tableferry.sources.scan import CopyMismatchError
-from tableferry.sources.store import Store
+from tableferry.sources.store import ROWS, Store
 from tableferry.validation.declared import planned_rules
+from tableferry.validation.rules import Check, Rule
 
 
 class SchemaMigration:
-    """The steps that move one staged schema. Each logs its failures instead of raising them."""
+    """The steps that move one staged schema. An object that fails is logged, and the step goes on.
+
+    ``planned`` holds the enabled tables, and ``copied`` those that the target has, from this run or an earlier one.
+    """
 
     def __init__(self, staging: Staging, server: str, schema: str, target: str, corrected: bool = False):
         self.spark = staging.spark
@@ -47,7 +54,7 @@ class SchemaMigration:
         self.target = target.rstrip("/")
         self.corrected = corrected
         self.planned = table_plans(self.plan, corrected)
-        self.copied: dict[str, RowCounts] = {}
+        self.copied = {name: counts for name in self.planned if (counts := stored_counts(self.store(name)))}
 
     @property
     def plan(self) -> MigrationPlan:
@@ -60,12 +67,7 @@ class SchemaMigration:
 
     def tables(self) -> Relations:
         """The copied tables, with exactly their planned columns."""
-
-        def read(name: str) -> DataFrame:
-            layout = self.planned[name].layout
-            return self.store(name).read().drop(*(layout.labels if layout else ()))
-
-        return Relations(self.copied, read)
+        return Relations(self.copied, lambda name: self.store(name).read().drop(*self.planned[name].labels))
 
     def _log(self, failures: Iterable[Failure]) -> int:
         return self.staging.log.record(self.server, self.schema, failures)
@@ -95,14 +97,32 @@ class SchemaMigration:
             if n_rows := counts.unroutable:
                 yield Failure(log.ROUTE_ROWS, name, f"{n_rows} rows fit no partition", n_rows=n_rows)
 
+    def _for_target(self, rule: Rule) -> Rule:
+        if not isinstance(rule, Check):
+            return rule
+        columns = self.planned[rule.table].columns
+        return replace(rule, wide_decimals=frozenset(column.name for column in columns if column.is_wide_decimal))
+
     def check_constraints(self) -> DataFrame:
         """Check the copied tables' rules. This follows all loads, because foreign keys can form cycles."""
-        rules = [rule for rule in planned_rules(self.plan) if rule.table in self.copied]
+        rules = [self._for_target(rule) for rule in planned_rules(self.plan) if rule.table in self.copied]
         violations = Store(self.spark, f"{self.target}/violations")
         report, failures = objects.migrate_constraints(rules, self.tables(), violations)
         self._log(failures)
         return report
 
+    def cluster_tables(self) -> DataFrame:
+        """Rewrite each copied table in the order of its best index, and report on all indexes."""
+
+        def cluster(table: str, index: Sequence[IndexPart]) -> int:
+            store, labels = self.store(table), self.planned[table].labels
+            store.update({ROWS: write_good(store, clustered(store.read(), index, labels), labels)})
+            return store.read().count()
+
+        report, failures = migrate_indexes(self.plan, self.tables(), cluster)
+        self._log(failures)
+        return report
+
     def build_views(self) -> dict[str, View | None]:
         """Build the enabled views over the copied tables."""
         views, failures = objects.migrate_views(self.spark, self.plan, self.schema, self.tables())
@@ -116,35 +136,45 @@ class SchemaMigration:
         return ported
 
     def attach_identities(self) -> int:
-        """Note each identity's start with its table, and return the number of columns that cannot take one.
-
-        A stale counter would hand out ids again, so the next free value is also above the largest copied id.
-        """
-        _, n_failures = migrate_identity(self.staging, self.corrected)
+        """Note each identity with its table, and return the number of columns that cannot take one."""
+        _, n_failures = migrate_identity(self.staging.plan, self.staging, self.corrected)
         attached = rows_by_table(self.plan[IDENTITIES])
 
-        def note(table: str) -> None:
-            store = self.store(table)
-            largest = store.read().select([F.max(named(row.column_name)) for row in attached[table]]).first()
-            store.update({}, identities=list(map(_identity_note, attached[table], largest)))
+        def attach(table: str) -> None:
+            note_identities({row.column_name: row.start_value for row in attached[table]}, self.store(table))
 
-        concurrently(self.spark, note, attached.keys() & self.copied.keys())
+        concurrently(self.spark, attach, attached.keys() & self.copied.keys())
         return n_failures
 
     def retry_rejects(self) -> DataFrame:
         """Convert the quarantined rows again under the plan as it is stored now, and report per table."""
         self.planned = table_plans(self.plan, self.corrected)
-        retried = concurrently(
-            self.spark, lambda name: retry_rejects(self.planned[name], self.store(name)), self.copied
-        )
-        for name, counts in retried.items():
-            self.copied[name] = replace(counts, written=self.copied[name].written + counts.written)
+
+        def retry(table: str) -> tuple:
+            store = self.store(table)
+            recovered = retry_rejects(self.planned[table], store)
+            counts = self.copied[table] = stored_counts(store)
+            return table, recovered, counts.rejected, counts.written
+
         return small_frame(
             self.spark,
-            [(name, new.written, new.rejected, self.copied[name].written) for name, new in retried.items()],
+            concurrently(self.spark, retry, list(self.copied)).values(),
             "table_name string, rows_recovered bigint, rows_rejected bigint, rows_written bigint",
         )
 
+    def deliver(self, database: Database) -> int:
+        """Replace the same-named tables of a relational target with the copied ones; returns the failures."""
+        tables = self.tables()
+
+        def send(name: str) -> Failure | None:
+            try:
+                database.write(tables[name], database.name(self.schema, name), self.copied[name].written)
+            except (CopyMismatchError, *SPARK_ERRORS) as error:
+                return Failure("deliver table", name, error_summary(error))
+            return None
+
+        return self._log(filter(None, concurrently(self.spark, send, tables).values()))
+
     def table_report(self) -> DataFrame:
         """Each planned table as copied or failed, with its columns and the rows read, written and rejected."""
         rows = []
@@ -166,7 +196,7 @@ class SchemaMigration:
             if self.planned[name].layout is None:
                 unlabelled.append((name, "stored", counts.written))
             else:
-                totals = partition_totals(self.store(name), {"n_rows": F.count("*")})
+                totals = partition_totals(self.store(name))
                 labelled.append(totals.withColumns({"table_name": F.lit(name), "outcome": F.lit("stored")}))
         report = small_frame(
             self.spark,
@@ -176,11 +206,6 @@ class SchemaMigration:
         return union_all([report, *labelled], fill_missing=True)
 
 
-def _identity_note(identity: Row, largest_id: int | None) -> dict:
-    next_value = max(identity.start_value, (largest_id or 0) + 1)
-    return {"column": identity.column_name, "start_value": identity.start_value, NEXT_VALUE: next_value}
-
-
 def migrate_schema(
     spark: SparkSession,
     raw: RawCatalog,

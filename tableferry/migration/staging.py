@@ -90,13 +90,12 @@ def _identity_failures(identities: DataFrame) -> DataFrame:
     )
 
 
-def migrate_identity(staging: Staging, corrected: bool = False) -> tuple[DataFrame, int]:
+def migrate_identity(plan: MigrationPlan, staging: Staging, corrected: bool = False) -> tuple[DataFrame, int]:
     """Replace the plan's sequences by identities where a key column can take one, and log where it cannot.
 
-    The attached ones are stored in the plan as ``identities``. Returns the outcome for every column, and
-    the number of failures.
+    The attached ``identities`` and the remaining ``sequences`` are stored in the staged plan. Returns the
+    outcome for every column, and the number of failures.
     """
-    plan = staging.plan
     outcomes = materialize(identity_plan(plan, corrected))
     attached = outcomes.where(F.col("status") == ATTACHED).drop("status")
     edited = {

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.execution import collect_metadata, concurrently
+from tableferry.functions.names import named
 from tableferry.functions.values import TargetColumn
 from tableferry.operators.convert import convert_rows, target_column
 from tableferry.partitioning.layout import Layout, layout_of
 from tableferry.partitioning.tables import UNCONVERTIBLE, UNROUTABLE, quarantine_outcome, write_routed
 from tableferry.plans.plan import MigrationPlan
+from tableferry.sources.database import Database
 from tableferry.sources.quarantine import QUARANTINE, as_quarantine, read_quarantine
+from tableferry.sources.relations import Relations
 from tableferry.sources.scan import CopyMismatchError
 from tableferry.sources.store import ROWS, Files, Store
 
@@ -33,6 +37,11 @@ class TablePlan:
     layout: Layout | None = None
     omission: str | None = None
 
+    @property
+    def labels(self) -> list[str]:
+        """The columns that name a stored row's partition."""
+        return self.layout.labels if self.layout else []
+
 
 @dataclass(frozen=True)
 class RowCounts:
@@ -74,6 +83,26 @@ def table_plans(plan: MigrationPlan, corrected: bool = False) -> dict[str, Table
     return {name: planned(name) for name in sorted(tables)}
 
 
+def live_tables(plan: MigrationPlan, database: Database, schema: str, splits: int = 8) -> Relations:
+    """One schema's planned tables as they are on their server, as sources for a migration.
+
+    A table whose primary key starts with an integer is read in that many parallel ranges of it.
+    """
+    spark = plan["tables"].sparkSession
+    keys = plan["constraints"].where("constraint_type = 'PRIMARY KEY'").selectExpr("table_name", "inline(key_columns)")
+    integers = plan["columns"].where(F.col("spark_type").isin(*_WIDENING))
+    leading = keys.where("ordinal_position = 1").join(integers, ["table_name", "column_name"], "left_semi")
+    split_columns = dict(collect_metadata(leading.select("table_name", "column_name")))
+
+    def read(name: str) -> DataFrame:
+        table = database.name(schema, name)
+        if name in split_columns:
+            return database.read_ranges(spark, table, split_columns[name], splits)
+        return database.read(spark, table)
+
+    return Relations(rows_by_table(plan.enabled("tables")), read)
+
+
 def _count(source: DataFrame, written: Mapping[str, Files], store: Store) -> RowCounts:
     """Count the written files, and refuse them unless they account for every source row."""
     outcomes = (
@@ -92,10 +121,27 @@ def load_table(source: DataFrame, table: TablePlan, run_time: datetime, store: S
     """Store a table as planned, with its quarantine, in place of an earlier load."""
     written = write_routed(store, convert_rows(source, table.columns, run_time), table.layout)
     counts = _count(source, written, store)
-    store.replace(written, layout=table.layout and table.layout.to_note(), run_time=run_time.isoformat())
+    layout = table.layout and table.layout.to_note()
+    store.replace(written, layout=layout, run_time=run_time.isoformat(), counts=asdict(counts))
     return counts
 
 
+def stored_counts(store: Store) -> RowCounts | None:
+    """Where the rows of a store's table went, or None if it was never loaded."""
+    return RowCounts(**store.notes["counts"]) if "counts" in store.notes else None
+
+
+def _next_values(lowest: Mapping[str, int], rows: DataFrame) -> dict[str, int]:
+    """For each identity column, the first value from ``lowest`` on that is above all ids in ``rows``."""
+    largest = rows.select([F.max(named(column)) for column in lowest]).first() if lowest else ()
+    return {column: max(lowest[column], int(used or 0) + 1) for column, used in zip(lowest, largest, strict=True)}
+
+
+def note_identities(starts: Mapping[str, int], store: Store) -> None:
+    """Store each identity column's start with a table, and its next free value, in case the counter was stale."""
+    store.update({}, identity_starts=starts, next_values=_next_values(starts, store.read()))
+
+
 def _require_widening(stored: StructType, planned: StructType) -> None:
     def readable(old: str, new: str) -> bool:
         return old == new or (old in _WIDENING and new in _WIDENING[_WIDENING.index(old) :])
@@ -105,8 +151,8 @@ def _require_widening(stored: StructType, planned: StructType) -> None:
         raise ValueError("The plan changes more than the width of integers; load the table again instead.")
 
 
-def retry_rejects(table: TablePlan, store: Store) -> RowCounts:
-    """Convert a table's quarantine again under a plan with wider types; the counts are of those rows alone.
+def retry_rejects(table: TablePlan, store: Store) -> int:
+    """Convert a table's quarantine again under a plan with wider types, and return the rows recovered.
 
     The source isn't read and no stored row is rewritten, because Spark widens integers as it reads.
     Recovered rows join the table and leave the quarantine in one step.
@@ -116,5 +162,7 @@ def retry_rejects(table: TablePlan, store: Store) -> RowCounts:
     written = write_routed(store, convert_rows(rejected, table.columns, run_time), table.layout)
     _require_widening(store.files[ROWS].schema, written[ROWS].schema)
     counts = _count(rejected, written, store)
-    store.update({**written, ROWS: store.extended(ROWS, written[ROWS])})
-    return counts
+    totals = replace(counts, written=stored_counts(store).written + counts.written)
+    next_values = _next_values(store.notes.get("next_values", {}), store.scan(written[ROWS]))
+    store.update({**written, ROWS: store.extended(ROWS, written[ROWS])}, counts=asdict(totals), next_values=next_values)
+    return counts.written

@@ -12,7 +12,7 @@ from tableferry.execution import materialize, together
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import named, quoted
 from tableferry.functions.numbers import digest_word
-from tableferry.functions.partition_keys import epoch_seconds
+from tableferry.functions.partition_keys import since_1970
 from tableferry.sources.scan import CopyMismatchError
 from tableferry.sources.store import ROWS, Store
 
@@ -44,9 +44,10 @@ def _portable_text(field: StructField) -> Column:
     """A value in a form that no database formats differently: decimals and timestamps become integers."""
     value = named(field.name)
     if isinstance(field.dataType, DecimalType):
-        value = (value * F.expr(str(10**field.dataType.scale))).cast("decimal(38,0)")
+        whole = "bigint" if field.dataType.precision <= 18 else "decimal(38,0)"
+        value = (value * F.expr(str(10**field.dataType.scale))).cast(whole)
     elif isinstance(field.dataType, TimestampNTZType):
-        value = (epoch_seconds(value) * 1_000_000).cast("bigint")
+        value = F.call_function("div", since_1970(value), F.expr("INTERVAL '0.000001' SECOND"))
     elif isinstance(field.dataType, BinaryType):
         value = F.hex(value)
     return F.coalesce(value.cast("string"), F.lit(NULL_TEXT))

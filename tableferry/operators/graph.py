@@ -21,6 +21,9 @@ from tableferry.operators import small_graphs
 
 MAX_EDGES_PER_TASK = 200_000
 
+# Most pieces are tiny, so they are solved in batches of about this many edges.
+_EDGES_PER_BATCH = 5_000
+
 _GROUP_COLUMNS = ["node", "leader", "group_size"]
 _LEVEL_COLUMNS = ["node", "level", "reaches_cycle"]
 
@@ -59,14 +62,16 @@ def _solve(
     edges = materialize(edges.select("piece", "src", "dst").distinct())
     node = edges.schema["src"].dataType.simpleString()
     described = f"node {node}, leader {node}, group_size long, on_cycle boolean, level int, reaches_cycle boolean"
+    sizes = edges.groupBy("piece").count()
+    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
 
     def in_tasks(small: DataFrame) -> DataFrame:
-        return from_described(small.groupBy("piece").applyInArrow(small_graphs.describe_nodes, described))
+        batches = small.withColumn("batch", F.pmod(F.xxhash64("piece"), total // _EDGES_PER_BATCH + 1))
+        return from_described(batches.groupBy("batch").applyInArrow(small_graphs.describe_nodes, described))
 
-    oversized = edges.groupBy("piece").count().where(F.col("count") > max_edges_per_task)
-    if oversized.isEmpty():
+    if largest <= max_edges_per_task:
         return in_tasks(edges)
-    oversized = materialize(oversized)
+    oversized = materialize(sizes.where(F.col("count") > max_edges_per_task))
     large = materialize(edges.join(oversized, "piece", "left_semi").drop("piece"))
     return in_tasks(edges.join(oversized, "piece", "left_anti")).unionByName(by_joins(large))
 

@@ -13,9 +13,8 @@ from tableferry.execution import collect_metadata, union_all
 from tableferry.functions.values import TIME_TYPE, TargetColumn
 from tableferry.operators import compare, convert, identity, merge, ordering, profile
 from tableferry.plans.plan import plan_scope, planned_columns
-from tableferry.settings import HOME_SERVER, RUN_TIME, SHOP_SCHEMA
-from tableferry.sources.extract import DATA_SCHEMAS, read_catalog, read_table, split_extract
-from tableferry.sources.relations import RawCatalog
+from tableferry.settings import RENTAL_VERSION, RUN_TIME, shop_catalog
+from tableferry.sources.extract import DATA_SCHEMAS, read_table, split_extract
 from tableferry.sources.store import Store
 
 # The target of the films table, whose extract holds values as the source prints them.
@@ -48,14 +47,6 @@ BOOKING_COLUMNS = (
     TargetColumn("booked_at", "timestamp without time zone", "timestamp_ntz"),
 )
 
-# What orders the extracted versions of one rental.
-RENTAL_VERSION = ("last_update", "extracted_at")
-
-
-def shop_catalog(spark: SparkSession, data_dir: str) -> RawCatalog:
-    """The part of an extract's catalog that describes its business tables."""
-    return read_catalog(spark, data_dir).of_schema(HOME_SERVER, SHOP_SCHEMA)
-
 
 def _per_table(
     spark: SparkSession, data_dir: str, names: Iterable[str], report: Callable[[str, DataFrame], DataFrame]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ from tableferry.sources.store import ROWS, Store
 ROW_NO = "ferry_row_no"
 FILE_NO = "ferry_file_no"
 
+# Even a small table is clustered into this many files, so that a lookup has some to skip.
+MIN_RANGES = 8
+
 
 @dataclass(frozen=True)
 class IndexPart:
@@ -67,13 +71,25 @@ def number_rows(rows: DataFrame, *order: Column) -> tuple[DataFrame, int]:
     return numbered.drop(FILE_NO), count
 
 
-def clustered(rows: DataFrame, index: Sequence[IndexPart]) -> DataFrame:
-    """``rows`` in index order, cut into ranges that meet only at their ends.
+def _tie_breaker(rows: DataFrame) -> Column:
+    """A row's place in its Parquet file, or else its hash. Either is the same when a lost task runs again."""
+    try:
+        rows.select("_metadata.row_index")
+    except AnalysisException:
+        return F.xxhash64("*")
+    return F.col("_metadata.row_index")
+
+
+def clustered(rows: DataFrame, index: Sequence[IndexPart], partition_by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` in index order inside their partitions, cut into ranges that meet only at their ends.
 
-    The last sort key is the input partition, so that even a hot group of equal keys spans many tasks.
+    There are as many ranges as the table has input splits, so files keep their size as the table grows. Ties
+    are broken by one more sort key, so that even a hot group of equal keys spans many ranges.
     """
-    spread = rows.withColumn("ferry_spread", F.spark_partition_id())
-    return spread.orderBy(*(part.order() for part in index), "ferry_spread").drop("ferry_spread")
+    n_ranges = max(rows.rdd.getNumPartitions(), MIN_RANGES)
+    order = [*partition_by, *(part.order() for part in index), "ferry_spread"]
+    spread = rows.withColumn("ferry_spread", _tie_breaker(rows))
+    return spread.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order).drop("ferry_spread")
 
 
 def index_layout(rows: DataFrame, index: Sequence[IndexPart], store: Store) -> DataFrame:

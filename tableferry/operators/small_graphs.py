@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
 Successors = dict[Hashable, list[Hashable]]
 
 
+class _Facts(NamedTuple):
+    """What the nodes of one component have in common."""
+
+    leader: int
+    group_size: int
+    on_cycle: bool
+    level: int
+    reaches_cycle: bool
+
+
 def successors_of(edges: Iterable[tuple[Hashable, Hashable]]) -> Successors:
     """Every node of the edges, with the nodes that it leads to."""
     successors = defaultdict(list)
@@ -44,31 +56,24 @@ def components_in_order(successors: Successors) -> Iterator[list[Hashable]]:
 
 def describe_nodes(edges: pa.Table) -> pa.Table:
     """For edges between structs ``src`` and ``dst``: each node's component and that component's level."""
-    sources, targets = ([tuple(node.values()) for node in edges[end].to_pylist()] for end in ("src", "dst"))
-    successors = successors_of(zip(sources, targets, strict=True))
-    described = {}
+    ends = pa.concat_arrays([edges[end].combine_chunks() for end in ("src", "dst")])
+    # Nodes are numbered in their sort order, so that the smallest number is also the smallest name.
+    names = pa.Table.from_struct_array(ends).to_pandas()
+    numbers = names.groupby(list(names.columns)).ngroup().to_numpy()
+    nodes = ends.take(np.unique(numbers, return_index=True)[1])
+    successors = successors_of(numbers.reshape(2, -1).T.tolist())
+
+    facts: list[_Facts | None] = [None] * len(nodes)
     for component in components_in_order(successors):
-        reached = [target for node in component for target in successors[node]]
-        below = [described[target] for target in reached if target in described]
+        reached = [facts[target] for node in component for target in successors[node]]
+        below = [other for other in reached if other]
         on_cycle = len(below) < len(reached)
-        facts = {
-            "leader": min(component),
-            "group_size": len(component),
-            "on_cycle": on_cycle,
-            "level": max((other["level"] + 1 for other in below), default=0),
-            "reaches_cycle": on_cycle or any(other["reaches_cycle"] for other in below),
-        }
-        described.update({node: {"node": node, **facts} for node in component})
+        level = max((other.level + 1 for other in below), default=0)
+        reaches_cycle = on_cycle or any(other.reaches_cycle for other in below)
+        shared = _Facts(min(component), len(component), on_cycle, level, reaches_cycle)
+        for node in component:
+            facts[node] = shared
 
-    node_type = edges.schema.field("src").type
-    schema = pa.schema(
-        {
-            "node": node_type,
-            "leader": node_type,
-            "group_size": pa.int64(),
-            "on_cycle": pa.bool_(),
-            "level": pa.int32(),
-            "reaches_cycle": pa.bool_(),
-        }
-    )
-    return pa.Table.from_pylist(list(described.values()), schema)
+    columns = dict(zip(_Facts._fields, map(pa.array, zip(*facts, strict=True)), strict=True))
+    typed = {"leader": nodes.take(columns["leader"]), "level": columns["level"].cast(pa.int32())}
+    return pa.table({"node": nodes, **columns, **typed})

@@ -4,50 +4,20 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.execution import union_all
 from tableferry.partitioning import refresh, routing, tables
 from tableferry.partitioning.layout import PARTITION, Layout, Partition, range_plan_rows, read_partitions
 from tableferry.plans.plan import plan_scope
-from tableferry.settings import ARCHIVE_SCHEMA, HOME_SERVER
-from tableferry.sources.extract import read_catalog, read_table, split_extract
+from tableferry.settings import HIRING_DEFAULT, HIRING_RANGES, PAYMENT_YEARS, TAKINGS, archive_catalog
+from tableferry.sources.extract import read_table, split_extract
 from tableferry.sources.store import Store
 
-# The user's ranges of the hiring date for employees, which the source stores in one piece.
-HIRING_RANGES = (
-    ("employees_2000", "MINVALUE", "'2000-01-01'"),
-    ("employees_2010", "'2000-01-01'", "'2010-01-01'"),
-    ("employees_2020", "'2010-01-01'", "'2020-01-01'"),
-)
-HIRING_DEFAULT = "employees_default"
-
-# The user's layout for payments: two years to a partition.
-PAYMENT_YEARS = Layout(
-    "RANGE",
-    "year(`paid_at`)",
-    (
-        Partition("before_2020", "2020"),
-        Partition("before_2022", "2022"),
-        Partition("before_2024", "2024"),
-        Partition("recent", "MAXVALUE"),
-    ),
-)
-
-
-def hiring_plan_rows(spark: SparkSession) -> DataFrame:
-    """The plan rows that partition employees by hiring date."""
-    return range_plan_rows(spark, "`hired`", HIRING_RANGES, HIRING_DEFAULT)
-
-
-def takings() -> dict[str, Column]:
-    """The aggregates that reports on payments show: their number and their exact total."""
-    return {"n_rows": F.count("*"), "total_amount": F.expr("CAST(coalesce(sum(amount), 0) AS decimal(38,2))")}
-
 
 def _archive_partitions(spark: SparkSession, data_dir: str, table: str) -> tuple[Partition, ...]:
-    plan = plan_scope(read_catalog(spark, data_dir).of_schema(HOME_SERVER, ARCHIVE_SCHEMA))
+    plan = plan_scope(archive_catalog(spark, data_dir))
     return read_partitions(plan["partitions"].where(F.col("table_name") == table))
 
 
@@ -110,14 +80,15 @@ def route_subpartition(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label employees with the user's range of hiring dates, or the default partition."""
     employees = read_table(spark, data_dir, "employees").select("employee_id", "hired")
-    return routing.route_with_default(employees, "`hired`", read_partitions(hiring_plan_rows(spark)))
+    plan_rows = range_plan_rows(spark, "`hired`", HIRING_RANGES, HIRING_DEFAULT)
+    return routing.route_with_default(employees, "`hired`", read_partitions(plan_rows))
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store payments by year and day hash, and report each subpartition's rows and revenue."""
     store = Store.scratch(spark, "payments")
     tables.partitioned_write(read_table(spark, data_dir, "payments"), _yearly_layout(spark, data_dir), store)
-    return tables.partition_totals(store, takings())
+    return tables.partition_totals(store, TAKINGS)
 
 
 def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +96,7 @@ def partition_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, "payments")
     tables.partitioned_write(read_table(spark, data_dir, "payments"), PAYMENT_YEARS, store)
     winter = tables.partition_pruned_read(store, "paid_at", datetime(2021, 10, 1), datetime(2022, 4, 1))
-    return winter.groupBy(PARTITION, "store_no").agg(*(total.alias(name) for name, total in takings().items()))
+    return winter.groupBy(PARTITION, "store_no").agg(*map(F.expr, TAKINGS))
 
 
 def late_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +106,7 @@ def late_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.late_partition_refresh(first, "receipt_no", month, store)
     before = store.read().groupBy(PARTITION).agg(F.count("*").alias("rows_before"))
     touched = refresh.late_partition_refresh(later, "receipt_no", month, store)
-    after = store.read().groupBy(PARTITION).agg(*(total.alias(name) for name, total in takings().items()))
+    after = store.read().groupBy(PARTITION).agg(*map(F.expr, TAKINGS))
     return after.join(before, PARTITION, "left").select(
         PARTITION,
         F.expr("coalesce(rows_before, 0) AS rows_before"),

@@ -28,5 +28,5 @@ def late_partition_refresh(batch: DataFrame, key: str, label: Column, store: Sto
     labelled = batch.withColumn(PARTITION, label)
     touched = sorted(name for (name,) in collect_metadata(labelled.select(PARTITION).distinct()))
     stored = store.read().where(F.col(PARTITION).isin(touched)) if ROWS in store.files else None
-    store.append({ROWS: store.write(unseen_rows(labelled, stored, key), [PARTITION])})
+    store.append({ROWS: store.write(unseen_rows(labelled, stored, key), [PARTITION], rebalance=True)})
     return touched

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,13 +22,16 @@ from tableferry.sources.store import Files, Store
 UNROUTABLE = "unroutable"
 UNCONVERTIBLE = "unconvertible"
 
+# With this few partitions, each scan task's share of a partition still makes a file of a good size.
+MAX_UNSHUFFLED_PARTITIONS = 16
+
 
 def write_routed(store: Store, screened: DataFrame, layout: Layout | None) -> dict[str, Files]:
     """Write a screened DataFrame in its layout, if it has one. Rows that fit no partition are quarantined."""
     if layout is None:
         return quarantine.write_screened(store, screened)
     routed = quarantine.reject(route(screened, layout), F.col(layout.labels[-1]).isNull(), UNROUTABLE)
-    return quarantine.write_screened(store, routed, layout.labels)
+    return quarantine.write_screened(store, routed, layout.labels, len(layout.leaves) > MAX_UNSHUFFLED_PARTITIONS)
 
 
 def quarantine_outcome() -> Column:
@@ -47,14 +50,14 @@ def stored_layout(store: Store) -> Layout | None:
     return note and Layout.from_note(note)
 
 
-def totals_for(groups: DataFrame, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    """Named counts or sums of ``rows`` for each of the listed groups; they are 0 for an empty one."""
-    found = rows.groupBy(groups.columns).agg(*(total.alias(name) for name, total in totals.items()))
-    listed = groups.join(found, groups.columns, "left")
-    return listed.withColumns({name: F.coalesce(name, F.lit(0)) for name in totals})
+def totals_for(groups: DataFrame, rows: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Counts or sums of ``rows``, given as SQL, for each of the listed groups; they are 0 for an empty one."""
+    found = rows.groupBy(groups.columns).agg(*map(F.expr, totals))
+    zeroed = {name: F.coalesce(name, F.lit(0)) for name in found.columns if name not in groups.columns}
+    return groups.join(found, groups.columns, "left").withColumns(zeroed)
 
 
-def partition_totals(store: Store, totals: Mapping[str, Column]) -> DataFrame:
+def partition_totals(store: Store, totals: Sequence[str] = ("count(*) AS n_rows",)) -> DataFrame:
     """Such totals of a stored table for each of its declared partitions."""
     return totals_for(stored_layout(store).declared(store.spark), store.read(), totals)
 

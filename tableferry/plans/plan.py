@@ -59,9 +59,10 @@ class MigrationPlan(Relations):
         """Give unsigned integers a target type that holds their upper half too."""
         return self.retype_columns(type_with_sign())
 
-    def add_partitions(self, partitions: DataFrame) -> Self:
-        """Add partition rows, for instance to partition a table that the source stores in one piece."""
-        added = partitions.withColumn("migrate", F.lit(True))
+    def add_partitions(self, server: str, schema: str, table: str, partitions: DataFrame) -> Self:
+        """Add partition rows to a table, for instance to partition one that the source stores in one piece."""
+        owner = dict(zip(TABLE_KEY, map(F.lit, (server, schema, table)), strict=True))
+        added = partitions.withColumns({**owner, "migrate": F.lit(True)})
         return self.edit(["partitions"], lambda rows: rows.unionByName(added, allowMissingColumns=True))
 
     def objects(self) -> DataFrame:

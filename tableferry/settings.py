@@ -1,7 +1,15 @@
 """The choices that the ready-made jobs share. The operators behind them take these as arguments."""
 
+from __future__ import annotations
+
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
+from tableferry.partitioning.layout import Layout, Partition
+from tableferry.sources.extract import read_catalog
+from tableferry.sources.relations import RawCatalog
+
 # The server whose rows have been extracted, its live schema, and its schema of partitioned history.
 HOME_SERVER = "db-home"
 SHOP_SCHEMA = "shop"
@@ -12,3 +20,39 @@ CHOSEN_SCHEMAS = ("shop", "billing", "logistics")
 
 # What CURRENT_TIMESTAMP defaults stand for. It is fixed, so that retries write the same rows.
 RUN_TIME = datetime(2025, 3, 1)
+
+# What orders the extracted versions of one rental.
+RENTAL_VERSION = ("last_update", "extracted_at")
+
+# The ranges of the hiring date for employees, which the source stores in one piece.
+HIRING_RANGES = (
+    ("employees_2000", "MINVALUE", "'2000-01-01'"),
+    ("employees_2010", "'2000-01-01'", "'2010-01-01'"),
+    ("employees_2020", "'2010-01-01'", "'2020-01-01'"),
+)
+HIRING_DEFAULT = "employees_default"
+
+# The layout of the live payments: two years to a partition.
+PAYMENT_YEARS = Layout(
+    "RANGE",
+    "year(`paid_at`)",
+    (
+        Partition("before_2020", "2020"),
+        Partition("before_2022", "2022"),
+        Partition("before_2024", "2024"),
+        Partition("recent", "MAXVALUE"),
+    ),
+)
+
+# What reports on payments show: their number and their exact total.
+TAKINGS = ("count(*) AS n_rows", "CAST(coalesce(sum(amount), 0) AS decimal(38,2)) AS total_amount")
+
+
+def shop_catalog(spark: SparkSession, data_dir: str) -> RawCatalog:
+    """The part of an extract's catalog that declares the business tables' types, rules and code."""
+    return read_catalog(spark, data_dir).of_schema(HOME_SERVER, SHOP_SCHEMA)
+
+
+def archive_catalog(spark: SparkSession, data_dir: str) -> RawCatalog:
+    """The part that declares partitioned layouts for the same rows."""
+    return read_catalog(spark, data_dir).of_schema(HOME_SERVER, ARCHIVE_SCHEMA)

@@ -42,7 +42,9 @@ def as_quarantine(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"{ORIGINAL} AS original", f"{PROBLEMS} AS problems")
 
 
-def write_screened(store: Store, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict[str, Files]:
+def write_screened(
+    store: Store, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = False
+) -> dict[str, Files]:
     """Write a screened DataFrame, and return its table and its quarantine for publishing."""
     is_good = f"{PROBLEMS} IS NULL"
     parted = rows.withColumns(
@@ -52,7 +54,7 @@ def write_screened(store: Store, rows: DataFrame, partition_by: Sequence[str] =
             **{label: F.expr(f"IF({is_good}, {label}, NULL)") for label in partition_by},
         }
     )
-    (folder,) = store.write(parted, [_PART, *partition_by], rebalance=bool(partition_by)).paths
+    (folder,) = store.write(parted, [_PART, *partition_by], rebalance).paths
 
     def part(name: str, columns: Sequence[str]) -> Files:
         path = f"{folder}/{_PART}={name}"
@@ -65,6 +67,11 @@ def write_screened(store: Store, rows: DataFrame, partition_by: Sequence[str] =
     }
 
 
+def write_good(store: Store, rows: DataFrame, partition_by: Sequence[str] = ()) -> Files:
+    """Write rows that are known to be good, in folders that can be read together with screened ones."""
+    return store.write(rows, partition_by, subfolder=f"{_PART}={ROWS}")
+
+
 def read_quarantine(store: Store) -> DataFrame:
     """A store's published quarantine."""
     return as_quarantine(store.read(QUARANTINE))

@@ -60,15 +60,17 @@ class Store:
         """A new, empty store in the session's shared folder."""
         return cls(spark, new_folder(spark, purpose))
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True) -> Files:
-        """Write rows to a new folder. Readers don't see them until they are published.
+    def write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = False, subfolder: str = ""
+    ) -> Files:
+        """Write rows to a new folder, or a subfolder of one. Readers don't see them until they are published.
 
-        Partitioned rows are rebalanced first. Otherwise every task would leave a small file in every
-        partition; unlike a plain repartition, rebalancing spreads a hot partition over many tasks.
+        ``rebalance`` gathers each partition's rows first, so that not every task leaves a file in every
+        partition. Unlike a plain repartition, it still spreads a hot partition over many tasks.
         """
-        if partition_by and rebalance:
+        if rebalance:
             rows = rows.hint("rebalance", *partition_by)
-        name = _WRITE_PREFIX + uuid.uuid4().hex
+        name = f"{_WRITE_PREFIX}{uuid.uuid4().hex}/{subfolder}".rstrip("/")
         rows.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{name}")
         return Files(rows.schema, (name,))
 

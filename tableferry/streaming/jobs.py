@@ -9,11 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tableferry.execution import small_frame
 from tableferry.functions.values import TargetColumn
 from tableferry.operators.identity import ASSIGNED, start_values
-from tableferry.operators.jobs import RENTAL_VERSION, shop_catalog
-from tableferry.partitioning.jobs import PAYMENT_YEARS, takings
 from tableferry.partitioning.layout import PARTITION
 from tableferry.partitioning.tables import UNCONVERTIBLE, UNROUTABLE, quarantine_outcome, totals_for
-from tableferry.settings import RUN_TIME
+from tableferry.settings import PAYMENT_YEARS, RENTAL_VERSION, RUN_TIME, TAKINGS, shop_catalog
 from tableferry.sources.extract import read_table
 from tableferry.sources.quarantine import read_quarantine
 from tableferry.sources.store import Store
@@ -78,7 +76,7 @@ def stream_partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = read_quarantine(store).select(quarantine_outcome(), "original.amount")
     names = [*(part.partition_name for part in PAYMENT_YEARS.partitions), UNCONVERTIBLE, UNROUTABLE]
     destinations = small_frame(spark, [(name,) for name in names], "destination string")
-    return totals_for(destinations, stored.union(rejected), takings())
+    return totals_for(destinations, stored.union(rejected), TAKINGS)
 
 
 def stream_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:

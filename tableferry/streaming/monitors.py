@@ -34,6 +34,19 @@ def stream_violation_counts(
     return writer.outputMode("complete")
 
 
+def late_children(candidates: DataFrame, sightings: DataFrame, hours: int) -> DataFrame:
+    """The ``candidates`` whose parent's first sighting, known or new, is missing or more than ``hours`` late.
+
+    Grouping by the child alone lets Spark split the join for a parent that very many children share.
+    """
+    return (
+        candidates.join(sightings, "link", "left")
+        .groupBy("child")
+        .agg(F.min("link").alias("link"), F.min("arrived").alias("arrived"), F.expr("min(least(known, seen)) AS known"))
+        .where(f"known IS NULL OR known - arrived > INTERVAL {hours:d} HOURS")
+    )
+
+
 def stream_foreign_key(
     children: DataFrame, parents: DataFrame, row_key: str, link: str, arrival: str, hours: int, store: Store
 ) -> DataStreamWriter:
@@ -50,24 +63,17 @@ def stream_foreign_key(
 
     def revise(batch: DataFrame, _: int) -> None:
         sightings = batch.where("child IS NULL").groupBy("link").agg(F.min("arrived").alias("seen"))
-        candidates = batch.where("child IS NOT NULL")
-        known = store.scan(Files(sightings.schema))
-        if _PARENTS in store.files:
-            known = in_key_range(store.read(_PARENTS), batch, "link")
-        no_earlier = F.expr("link = known_link AND seen >= known_seen")
-        news = store.write(sightings.join(known.toDF("known_link", "known_seen"), no_earlier, "left_anti"))
-
-        candidates = candidates.withColumn("parent_seen_at", F.lit(None).cast(batch.schema["arrived"].dataType))
+        candidates = batch.where("child IS NOT NULL").withColumn("known", F.lit(None))
+        earlier = sightings.limit(0)
         if ROWS in store.files:
+            earlier = in_key_range(store.read(_PARENTS), batch, "link")
             candidates = candidates.union(store.read().drop("status"))
-        findings = (
-            candidates.join(known.union(store.scan(news)), "link", "left")
-            .groupBy("child", "link", "arrived")
-            .agg(F.expr("min(least(parent_seen_at, seen)) AS parent_seen_at"))
-            .where(f"parent_seen_at IS NULL OR parent_seen_at - arrived > INTERVAL {hours:d} HOURS")
-            .selectExpr("*", "IF(parent_seen_at IS NULL, 'parent_missing', 'parent_late')")
-            .toDF(row_key, link, arrival, "parent_seen_at", "status")
-        )
-        store.update({_PARENTS: store.extended(_PARENTS, news), ROWS: store.write(findings)})
+
+        nothing_new = F.expr("link = earlier_link AND seen >= earlier_seen")
+        news = store.write(sightings.join(earlier.toDF("earlier_link", "earlier_seen"), nothing_new, "left_anti"))
+        late = late_children(candidates, earlier.union(store.scan(news)), hours)
+        findings = late.selectExpr("*", "IF(known IS NULL, 'parent_missing', 'parent_late')")
+        stored = store.write(findings.toDF(row_key, link, arrival, "parent_seen_at", "status"))
+        store.update({_PARENTS: store.extended(_PARENTS, news), ROWS: stored})
 
     return store_writer(arrivals.where("link IS NOT NULL"), store, revise)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import concurrently, materialize
 from tableferry.operators.small_graphs import components_in_order, successors_of
+from tableferry.sources import quarantine
+from tableferry.sources.store import Store
 from tableferry.validation.rules import ForeignKey, Tables, Unique, complete_keys, key_columns, look_up
 
 WAVE = "ferry_wave"
@@ -123,6 +125,13 @@ def orphan_cascade(links: Sequence[ForeignKey], tables: Tables) -> dict[str, Dat
     return {table: _with_waves(table, doomed, tables) for table in tables}
 
 
+def set_orphans_aside(waves: DataFrame, store: Store) -> DataFrame:
+    """Store one table of ``orphan_cascade`` in a single pass, and return its quarantined rows with their waves."""
+    screened = quarantine.reject(quarantine.screened(waves), F.col(WAVE).isNotNull(), "orphan")
+    store.replace(quarantine.write_screened(store, screened.drop(WAVE)))
+    return quarantine.read_quarantine(store).select("original.*")
+
+
 def _with_choice(table: str, seeds: Mapping[str, Column], wanted: _KeySets, tables: Tables) -> DataFrame:
     """A table's rows with ``ferry_chosen``: whether they are a seed or a chosen row refers to them."""
     rows = tables[table].withColumn("ferry_chosen", seeds.get(table, F.lit(False)).eqNullSafe(True))

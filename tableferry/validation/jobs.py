@@ -7,16 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import small_frame, together, union_all
+from tableferry.execution import concurrently, small_frame, together, union_all
 from tableferry.migration.log import MigrationLog, rule_failures
-from tableferry.operators.jobs import shop_catalog
 from tableferry.plans.plan import planned_columns
-from tableferry.settings import HOME_SERVER, SHOP_SCHEMA
+from tableferry.settings import HOME_SERVER, SHOP_SCHEMA, shop_catalog
 from tableferry.sources.extract import read_tables
-from tableferry.sources.relations import Relations
 from tableferry.sources.store import Store
 from tableferry.validation import chains, declared
-from tableferry.validation.rules import ForeignKey, Rule
+from tableferry.validation.rules import ForeignKey, Rule, Tables
 from tableferry.validation.violations import find_violations, store_violations
 
 # The links between the business tables that must hold after the migration.
@@ -49,7 +47,7 @@ def _constraints(spark: SparkSession, data_dir: str, kind: str) -> list[Rule]:
     return _of_kind(declared.constraint_rules(shop_catalog(spark, data_dir)["constraints"]), kind)
 
 
-def _count_by_row_id(tables: Relations, *more: str) -> DataFrame:
+def _count_by_row_id(tables: Tables, *more: str) -> DataFrame:
     ids = union_all(
         rows.selectExpr(f"'{name}' AS table_name", f"{rows.columns[0]} AS row_id", *more)
         for name, rows in tables.items()
@@ -108,15 +106,8 @@ def validate_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that the foreign keys allow, quarantine the others, and tell when each of those fell."""
     waves = chains.orphan_cascade(BUSINESS_LINKS, read_tables(spark, data_dir))
-    stays = F.col(chains.WAVE).isNull()
-    remaining = {name: rows.where(stays).drop(chains.WAVE) for name, rows in waves.items()}
-    removed = {name: rows.where(~stays) for name, rows in waves.items()}
-    _, quarantined = together(
-        spark,
-        lambda: Store.scratch(spark, "remaining").save(remaining),
-        lambda: Store.scratch(spark, "orphans").save(removed),
-    )
-    return _count_by_row_id(quarantined, f"{chains.WAVE} AS round_no")
+    orphans = concurrently(spark, lambda name: chains.set_orphans_aside(waves[name], Store.scratch(spark, name)), waves)
+    return _count_by_row_id(orphans, f"{chains.WAVE} AS round_no")
 
 
 def rehearsal_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -106,10 +107,11 @@ class SetMembers(EnumMembers):
 
 @dataclass(frozen=True)
 class Check(Rule):
-    """A declared condition isn't false. Unknown passes."""
+    """A declared condition isn't false; unknown passes. It reads the ``wide_decimals``, held as text, as numbers."""
 
     kind = "check"
     clause: str | None
+    wide_decimals: frozenset[str] = frozenset()
 
     def verify(self, tables: Tables) -> None:
         if self.clause is None:
@@ -120,7 +122,10 @@ class Check(Rule):
         tables[self.table].where(condition)
 
     def offends(self) -> str:
-        return f"NOT ({dialect.for_spark(self.clause)})"
+        def as_number(name: re.Match[str]) -> str:
+            return f"double({name[0]})" if dialect.bare_name(name[0]) in self.wide_decimals else name[0]
+
+        return f"NOT ({dialect.rewrite(dialect.BACKTICKED, as_number, dialect.for_spark(self.clause))})"
 
     def definition(self) -> str:
         return f"CHECK ({self.clause})"

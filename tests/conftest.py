@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tableferry.sources.store import Store
+from tests.helpers import write_ragged_extract
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +43,13 @@ def extract(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def ragged_extract(small_extract, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("ragged")
+    write_ragged_extract(small_extract, folder, one_in=6)
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -1,5 +1,6 @@
 """Builds small inputs, and compares results with DuckDB's."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
@@ -9,10 +10,25 @@ import duckdb
 from pyspark.sql.types import StructType
 
 from tableferry.execution import small_frame
-from tableferry.sources.extract import CATALOG_SCHEMAS, DATA_SCHEMAS
+from tableferry.sources.database import Database
+from tableferry.sources.extract import CATALOG_SCHEMAS
 from tableferry.sources.relations import RawCatalog
 
-TABLE_NAMES = [*(f"src_{name}" for name in CATALOG_SCHEMAS), *DATA_SCHEMAS]
+# For each table, the columns that identify a row and the other columns that are never null.
+_NEVER_NULL = {
+    "src_schemas": ("server_name schema_name", "default_charset default_collation server_version"),
+    "src_tables": ("server_name schema_name table_name", "table_type create_time"),
+    "src_columns": ("server_name schema_name table_name column_name", "column_type is_nullable ordinal_position"),
+    "src_constraints": ("server_name schema_name table_name constraint_name constraint_type", "is_enforced"),
+    "src_statistics": ("server_name schema_name table_name index_name seq_in_index", "index_type non_unique"),
+    "src_partitions": ("server_name schema_name table_name partition_name subpartition_name", ""),
+    "src_code": ("server_name schema_name object_type object_name", ""),
+    "src_grants": ("server_name schema_name table_name grantee privilege_type", "is_grantable"),
+    "films": ("film_id", ""),
+    "employees": ("employee_id", ""),
+    "rentals": ("rental_id extracted_at", "last_update"),
+    "payments": ("receipt_no", "extracted_at"),
+}
 
 _USUAL = {
     "server_name": "db1",
@@ -47,6 +63,24 @@ def key_columns(*names, to=()):
     return [(name, place + 1, to[place] if to else None) for place, name in enumerate(names)]
 
 
+def embedded_database():
+    """An empty database inside Spark's own process."""
+    return Database(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true")
+
+
+def write_ragged_extract(data_dir, folder, one_in, seed=0):
+    """Copy an extract, making up damage: one optional value in ``one_in`` becomes null, and some rows repeat."""
+    connection = duck(data_dir)
+    for table, (identity, required) in _NEVER_NULL.items():
+        optional = [name for name in connection.table(table).columns if name not in f"{identity} {required}".split()]
+        row = f"{seed}, {identity.replace(' ', ', ')}"
+        blanked = ", ".join(f"if(hash(concat({row}, '{c}')) % {one_in} = 0, NULL, {c}) AS {c}" for c in optional)
+        rows = f"SELECT * REPLACE ({blanked}) FROM {table}" if optional else f"FROM {table}"
+        if table in ("src_grants", "rentals", "payments"):
+            rows = f"{rows} UNION ALL {rows} WHERE hash(concat({row})) % {one_in} = 0"
+        connection.execute(f"COPY ({rows}) TO '{folder}/{table}.parquet'")
+
+
 def _hashable(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_hashable, value))
@@ -68,7 +102,7 @@ def values(rows, column):
 def duck(data_dir):
     """A DuckDB connection with an extract's tables as views."""
     connection = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in _NEVER_NULL:
         path = Path(data_dir, f"{name}.parquet")
         connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection

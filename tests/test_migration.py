@@ -9,16 +9,19 @@ import pytest
 from tableferry.cli import main
 from tableferry.execution import SPARK_ERRORS, small_frame
 from tableferry.migration import jobs, resume
-from tableferry.migration.schema import migrate_schema
+from tableferry.migration.schema import SchemaMigration, migrate_schema
 from tableferry.migration.staging import IDENTITIES, Staging
+from tableferry.migration.tables import live_tables
+from tableferry.operators.ordering import ROW_NO, stored_positions
+from tableferry.plans.plan import plan_scope
 from tableferry.sources.extract import DATA_SCHEMAS
 from tableferry.sources.quarantine import read_quarantine
 from tableferry.sources.store import Store
 from tableferry.statements import statement
-from tests.helpers import bag, catalog, duck, key_columns, values
+from tests.helpers import bag, catalog, duck, embedded_database, key_columns, values
 
 RUN_TIME = datetime(2030, 1, 1)
-ITEMS = [("1", "5", "x"), ("2", "4294967295", "x"), ("2", "7", "x"), ("9", "five", "x"), ("70", "1", "x")]
+ITEMS = [("1", "5", "x"), ("30", "4294967295", "x"), ("2", "7", "x"), ("9", "five", "x"), ("70", "1", "x")]
 
 
 def migrate(spark, target, corrected=False):
@@ -47,6 +50,7 @@ def migrate(spark, target, corrected=False):
             column("only blobs", 1, "id", "blob"),
         ],
         constraints=[{**key(table), "key_columns": key_columns("id")} for table in ("Item list", "tags")],
+        statistics=[{"table_name": "Item list", "index_name": "newest", "column_name": "id", "index_collation": "D"}],
         partitions=[
             {"table_name": "Item list", "partition_name": "007", "subpartition_method": "KEY", **ranged},
             {"table_name": "tags", "partition_name": "k", "partition_method": "KEY", "partition_expression": "`id`"},
@@ -96,11 +100,16 @@ def test_a_migration_carries_on_past_failures_and_can_be_repeated(spark, tmp_pat
         ]
     )
     assert bag(migration.store("Item list").read()) == bag([(1, 5, RUN_TIME, "007"), (2, 7, RUN_TIME, "007")])
-    assert migration.store("Item list").notes["identities"] == [{"column": "id", "start_value": 2, "next_value": 3}]
+    notes = migration.store("Item list").notes
+    assert (notes["identity_starts"], notes["next_values"]) == ({"id": 2}, {"id": 3})
 
 
 def test_a_retry_equals_a_fresh_migration_under_the_wider_plan(spark, tmp_path):
-    migration, fresh = migrate(spark, tmp_path / "retried"), migrate(spark, tmp_path / "fresh", corrected=True)
+    first, fresh = migrate(spark, tmp_path / "retried"), migrate(spark, tmp_path / "fresh", corrected=True)
+    assert bag(first.cluster_tables()) == bag([("Item list", "newest", "clustered", 2)])
+    assert values(stored_positions(first.store("Item list").read())[0].orderBy(ROW_NO), "id") == [2, 1]
+
+    migration = SchemaMigration(Staging.open(spark, first.staging.folder.path), "db1", "app", first.target)
     first_files = set(migration.tables()["Item list"].inputFiles())
     migration.staging.save_plan(migration.staging.plan.widen_unsigned().only("columns"))
     for recovered in (1, 0):
@@ -110,6 +119,42 @@ def test_a_retry_equals_a_fresh_migration_under_the_wider_plan(spark, tmp_path):
     assert (retried.dtypes, bag(retried)) == (expected.dtypes, bag(expected))
     assert bag(read_quarantine(migration.store("Item list"))) == bag(read_quarantine(fresh.store("Item list")))
     assert first_files < set(retried.inputFiles())
+    assert migration.store("Item list").notes["next_values"] == {"id": 31}
+
+
+def test_a_live_table_is_migrated_into_a_relational_target(spark, tmp_path):
+    source, target = embedded_database(), embedded_database()
+    rows = [(1, "01:02:03", "0.5"), (40, "23:59:59", "-" + "9" * 45), (90, "838:59:59", "1")]
+    source.write(small_frame(spark, rows, "id int, opens string, wealth string"), source.name("app", "t"))
+    types = {"id": "int", "opens": "time", "wealth": "decimal"}
+    raw = catalog(
+        spark,
+        tables=[{}, {"table_name": "dropped since"}],
+        columns=[{"column_name": name, "data_type": types[name], "numeric_precision": 65} for name in types],
+        constraints=[
+            {"constraint_name": "PRIMARY", "constraint_type": "PRIMARY KEY", "key_columns": key_columns("id")},
+            {"constraint_name": "solvent", "constraint_type": "CHECK", "check_clause": "(`wealth` >= 0)"},
+        ],
+    )
+    sources = live_tables(plan_scope(raw), source, "app", splits=3)
+    assert sources["t"].rdd.getNumPartitions() == 3
+    migration = migrate_schema(spark, raw, sources, "db1", "app", str(tmp_path), RUN_TIME)
+    assert migration.deliver(target) == 0
+    assert bag(target.read(spark, target.name("app", "t"))) == bag(rows[:2])
+    assert bag(migration.staging.finish().select("operation", "object_name", "n_rows")) == bag(
+        [("copy table", "dropped since", None), ("convert rows", "t", 1), ("check check", "t", 1)]
+    )
+
+
+def test_each_shop_table_is_clustered_on_one_index(spark, small_extract):
+    report = jobs.migrate_indexes(spark, small_extract)
+    chosen = {"films": "PRIMARY", "employees": "uq_post", "rentals": "PRIMARY", "payments": "PRIMARY"}
+    expected = [(table, name, "clustered", len(duck(small_extract).table(table))) for table, name in chosen.items()]
+    expected += [("employees", "PRIMARY", "covered", None), ("films", "sx_words", "failed", None)]
+    assert bag(report.where("status <> 'skipped'")) == bag(expected)
+    visible = """SELECT DISTINCT table_name, index_name FROM src_statistics
+                 WHERE schema_name = 'shop' AND is_visible = 'YES' AND table_name <> 'coupons'"""
+    assert bag(report.select("table_name", "index_name")) == bag(duck(small_extract).execute(visible).fetchall())
 
 
 def expected_rules(connection):

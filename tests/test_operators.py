@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.execution import small_frame
+from tableferry.execution import materialize, small_frame
 from tableferry.operators import compare, identity, jobs, merge, ordering
 from tableferry.sources.extract import read_table
 from tableferry.sources.scan import CopyMismatchError
@@ -59,8 +59,11 @@ def test_payments_are_stored_in_index_order(spark, extract):
     assert files == sorted(files) and files[-1] > 1
 
 
-def test_a_hot_group_of_copies_spans_several_files(spark, store):
-    rows = spark.range(0, 9000, numPartitions=8).selectExpr("IF(id % 2 = 0, 4000, id) AS key")
+@pytest.mark.parametrize("from_files", [True, False])
+def test_a_hot_key_spans_several_files(spark, store, from_files):
+    rows = spark.range(0, 9000, numPartitions=1).selectExpr("IF(id % 2 = 0, 4000, id) AS key", "id")
+    # Rows that are read from files are spread even if they are exact copies.
+    rows = materialize(rows.drop("id")) if from_files else rows
     with settings(spark, MANY_FILES):
         stored = ordering.index_layout(rows, [ordering.IndexPart("key")], store)
     assert max(values(stored.groupBy(ordering.FILE_NO).count(), "count")) < 2500

@@ -8,8 +8,8 @@ from hypothesis import given, settings, strategies
 
 from tableferry.execution import small_frame
 from tableferry.partitioning import refresh, routing, tables
-from tableferry.partitioning.jobs import PAYMENT_YEARS
 from tableferry.partitioning.layout import PARTITION, Layout, Partition, range_plan_rows, read_partitions
+from tableferry.settings import PAYMENT_YEARS
 from tableferry.sources.quarantine import read_quarantine
 from tests.helpers import bag, final_plan, values
 

@@ -1,6 +1,5 @@
 """Published tables, snapshots, scans, dump files and JDBC."""
 
-import uuid
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
@@ -19,11 +18,7 @@ from tableferry.sources.extract import SchemaMismatchError, read_catalog, read_d
 from tableferry.sources.folder import folder_name
 from tableferry.sources.quarantine import read_quarantine
 from tableferry.sources.store import ROWS, Store
-from tests.helpers import bag, catalog, key_columns, values
-
-
-def embedded_database():
-    return Database(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true")
+from tests.helpers import bag, catalog, embedded_database, key_columns, values
 
 
 def test_a_failed_write_leaves_the_published_table_readable(spark, store):

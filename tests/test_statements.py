@@ -12,3 +12,8 @@ STATED_JOBS = sorted(jobs().keys() & statement_files().keys())
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(spark, extract, name):
     assert_matches_sql(jobs()[name](spark, extract), statement(name), extract)
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement_with_many_nulls_and_repeats(spark, ragged_extract, name):
+    assert_matches_sql(jobs()[name](spark, ragged_extract), statement(name), ragged_extract)
