@@ -74,7 +74,7 @@ def migrate_finish(spark: SparkSession, data_dir: str) -> DataFrame:
 def migration_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the shop schema with its views, routines and triggers too, and total the log per operation."""
     migration = _migrate_shop(spark, data_dir)
-    migration.staging.save_plan({"views": migration.plan["views"].withColumn("migrate", F.lit(True))})
+    migration.staging.save_plan(migration.staging.plan.switch_on("views").only("views"))
     migration.port_code()
     migration.build_views()
     failures = migration.staging.finish().groupBy("schema_name", "operation")

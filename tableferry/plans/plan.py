@@ -29,11 +29,17 @@ class MigrationPlan(Relations):
         """The objects of one kind that will be migrated."""
         return self[kind].where("migrate")
 
+    def _switch(self, kinds: str | Collection[str], condition: Column | None, migrate: bool) -> Self:
+        flag = F.lit(migrate) if condition is None else F.when(condition, migrate).otherwise(F.col("migrate"))
+        return self.edit([kinds] if isinstance(kinds, str) else kinds, lambda rows: rows.withColumn("migrate", flag))
+
+    def switch_on(self, kinds: str | Collection[str], condition: Column | None = None) -> Self:
+        """Migrate all objects of these kinds, or those that match."""
+        return self._switch(kinds, condition, True)
+
     def switch_off(self, kinds: str | Collection[str], condition: Column | None = None) -> Self:
         """Keep objects in the plan but don't migrate them: all of these kinds, or those that match."""
-        stays = F.lit(False) if condition is None else F.col("migrate") & ~condition.eqNullSafe(True)
-        names = [kinds] if isinstance(kinds, str) else kinds
-        return self.edit(names, lambda rows: rows.withColumn("migrate", stays))
+        return self._switch(kinds, condition, False)
 
     def switch_off_tables(self, condition: Column) -> Self:
         """Switch off the tables whose ``table_name`` matches, with everything that belongs to them."""

@@ -17,6 +17,8 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.session.timeZone", "UTC")
+        # A migration runs dozens of small queries, whose generated code outgrows the usual cache of 100.
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

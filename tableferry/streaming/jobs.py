@@ -82,7 +82,8 @@ def stream_partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per business day the arriving payments that break not-null, check and enum rules."""
     store, day = Store.scratch(spark, "violations"), F.expr("date(paid_at) AS paid_day")
-    payments = read_table(spark, data_dir, "payments")
+    watched = ("payment_id", "customer_id", "amount", "pay_method", "paid_at", ARRIVAL)
+    payments = read_table(spark, data_dir, "payments").select(*watched)
     rehearse([payments], ARRIVAL, lambda feed: monitors.stream_violation_counts(feed, day, PAYMENT_RULES, store))
     return store.read()
 
