@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -18,11 +18,15 @@ class CopyMismatchError(RuntimeError):
 
 
 def table_scan(
-    source: DataFrame, columns: Sequence[str], max_blob_size: int = DEFAULT_MAX_BLOB_SIZE
+    source: DataFrame,
+    columns: Sequence[str],
+    max_blob_size: int = DEFAULT_MAX_BLOB_SIZE,
+    renamed: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The given columns in the given order, and ``oversize``: whether a value has more bytes than the limit.
 
-    Values are never cut. The flag shows which rows a connector with that limit would damage.
+    Values are never cut; the flag shows which rows a connector with that limit would damage. ``renamed``
+    gives source columns other names.
     """
     types = dict(source.dtypes)
     if unknown := [name for name in columns if name not in types]:
@@ -32,7 +36,8 @@ def table_scan(
         for name in columns
         if types[name] in ("string", "binary")
     ]
-    return source.selectExpr(*map(quoted, columns), f"{' OR '.join(too_large) or 'false'} AS oversize")
+    chosen = (f"{quoted(name)} AS {quoted((renamed or {}).get(name, name))}" for name in columns)
+    return source.selectExpr(*chosen, f"{' OR '.join(too_large) or 'false'} AS oversize")
 
 
 def key_ranges(key: str, bounds: Iterable[int]) -> list[str]:

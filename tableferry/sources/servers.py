@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.execution import concurrently, small_frame
+from tableferry.execution import SPARK_ERRORS, concurrently, small_frame
 from tableferry.sources.database import Database
 from tableferry.sources.extract import CATALOG_SCHEMAS
 from tableferry.sources.relations import RawCatalog, Relations
@@ -87,7 +87,13 @@ def server_column(relation: str, column: str) -> str:
 def _read_relation(
     spark: SparkSession, server: str, database: Database, relation: str, schema: StructType
 ) -> DataFrame:
-    rows = database.read(spark, database.name(*server_relation(relation)))
+    try:
+        rows = database.read(spark, database.name(*server_relation(relation)))
+    except SPARK_ERRORS as error:
+        # Servers from before check constraints lack their relation, and name it in the error.
+        if relation == "CHECK_CONSTRAINTS" and relation in str(error).upper():
+            return small_frame(spark, [], schema)
+        raise
     present = {name.upper(): name for name in rows.columns}
     columns = [F.lit(server).alias("server_name")]
     for field in schema[1:]:

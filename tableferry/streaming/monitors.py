@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tableferry.functions.names import quoted
+from tableferry.operators.lookup import Lookup, look_up
 from tableferry.operators.merge import in_key_range
 from tableferry.sources.store import ROWS, Files, Store
 from tableferry.streaming.sinks import store_writer
@@ -34,15 +35,13 @@ def stream_violation_counts(
     return writer.outputMode("complete")
 
 
-def late_children(candidates: DataFrame, sightings: DataFrame, hours: int) -> DataFrame:
-    """The ``candidates`` whose parent's first sighting, known or new, is missing or more than ``hours`` late.
-
-    Grouping by the child alone lets Spark split the join for a parent that very many children share.
-    """
+def _late_children(candidates: DataFrame, sightings: DataFrame, hours: int) -> DataFrame:
+    """The ``candidates`` whose parent's first sighting, known or new, is missing or more than ``hours`` late."""
+    parents = Lookup(["link"], sightings.selectExpr("link AS key_0", "seen"), "seen")
     return (
-        candidates.join(sightings, "link", "left")
-        .groupBy("child")
-        .agg(F.min("link").alias("link"), F.min("arrived").alias("arrived"), F.expr("min(least(known, seen)) AS known"))
+        look_up(candidates, {"seen": parents})
+        .groupBy("child", "link", "arrived")
+        .agg(F.expr("min(least(known, seen)) AS known"))
         .where(f"known IS NULL OR known - arrived > INTERVAL {hours:d} HOURS")
     )
 
@@ -71,7 +70,7 @@ def stream_foreign_key(
 
         nothing_new = F.expr("link = earlier_link AND seen >= earlier_seen")
         news = store.write(sightings.join(earlier.toDF("earlier_link", "earlier_seen"), nothing_new, "left_anti"))
-        late = late_children(candidates, earlier.union(store.scan(news)), hours)
+        late = _late_children(candidates, earlier.union(store.scan(news)), hours)
         findings = late.selectExpr("*", "IF(known IS NULL, 'parent_missing', 'parent_late')")
         stored = store.write(findings.toDF(row_key, link, arrival, "parent_seen_at", "status"))
         store.update({_PARENTS: store.extended(_PARENTS, news), ROWS: stored})

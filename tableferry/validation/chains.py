@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import concurrently, materialize
+from tableferry.operators.lookup import Lookup, complete_keys, is_complete, key_columns, look_up
 from tableferry.operators.small_graphs import components_in_order, successors_of
 from tableferry.sources import quarantine
 from tableferry.sources.store import Store
-from tableferry.validation.rules import ForeignKey, Tables, Unique, complete_keys, key_columns, look_up
+from tableferry.validation.rules import ForeignKey, Tables, Unique
 
 WAVE = "ferry_wave"
 
@@ -62,9 +63,8 @@ def _pointers(rows: DataFrame, link: ForeignKey, tables: Tables, mark: str) -> D
     """Each row of a hierarchy as its own key ``node``, its parent's key ``up`` and the column ``mark``."""
 
     def packed(key: Sequence[str]) -> str:
-        complete = " AND ".join(f"{part} IS NOT NULL" for part in key)
         parts = ", ".join(f"{part} AS key_{position}" for position, part in enumerate(key))
-        return f"IF({complete}, struct({parts}), NULL)"
+        return f"IF({is_complete(key)}, struct({parts}), NULL)"
 
     ends = (f"{packed(link.parent_key(tables))} AS node", f"{packed(link.key(tables))} AS up")
     return rows.selectExpr(*ends, mark).where("node IS NOT NULL")
@@ -72,12 +72,10 @@ def _pointers(rows: DataFrame, link: ForeignKey, tables: Tables, mark: str) -> D
 
 def _with_waves(table: str, doomed: _KeySets, tables: Tables) -> DataFrame:
     """A table's rows with the wave that removes them: one after the first of their parents is gone."""
-    rows = tables[table].withColumn(WAVE, F.expr("int(NULL)"))
-    for link, keys in doomed.items():
-        if link.table == table:
-            rows = look_up(rows, link.key(tables), keys, F.expr("gone + 1"), "ferry_next")
-            rows = rows.withColumn(WAVE, F.least(WAVE, "ferry_next")).drop("ferry_next")
-    return rows
+    own = [link for link in doomed if link.table == table]
+    lookups = {f"ferry_after_{i}": Lookup(link.key(tables), doomed[link], "gone + 1") for i, link in enumerate(own)}
+    first = F.array_min(F.array(F.expr("int(NULL)"), *lookups))
+    return look_up(tables[table], lookups).withColumn(WAVE, first).drop(*lookups)
 
 
 def _doomed_keys(link: ForeignKey, parents: DataFrame, tables: Tables) -> DataFrame:
@@ -92,9 +90,9 @@ def _waves_down(pointers: DataFrame) -> DataFrame:
     distance = 1
     while True:
         above = pointers.selectExpr("node AS up", "up AS higher", "gone AS gone_above", "true AS present")
-        jumped = pointers.where("up IS NOT NULL").join(above, "up", "left").selectExpr(
-            "node", "higher AS up", "gone AS earlier", f"least(gone, {distance} + IF(present, gone_above, 0)) AS gone"
-        )
+        sooner = f"least(gone, {distance} + IF(present, gone_above, 0)) AS gone"
+        climbing = pointers.where("up IS NOT NULL").join(above, "up", "left")
+        jumped = climbing.selectExpr("node", "higher AS up", "gone AS earlier", sooner)
         at_top = pointers.where("up IS NULL").selectExpr("*", "gone AS earlier")
         updated = materialize(jumped.unionByName(at_top))
         pointers, distance = updated.drop("earlier"), distance * 2
@@ -134,12 +132,10 @@ def set_orphans_aside(waves: DataFrame, store: Store) -> DataFrame:
 
 def _with_choice(table: str, seeds: Mapping[str, Column], wanted: _KeySets, tables: Tables) -> DataFrame:
     """A table's rows with ``ferry_chosen``: whether they are a seed or a chosen row refers to them."""
-    rows = tables[table].withColumn("ferry_chosen", seeds.get(table, F.lit(False)).eqNullSafe(True))
-    for link, keys in wanted.items():
-        if link.parent == table:
-            rows = look_up(rows, link.parent_key(tables), keys, F.lit(True), "ferry_wanted")
-            rows = rows.withColumn("ferry_chosen", F.coalesce("ferry_wanted", "ferry_chosen")).drop("ferry_wanted")
-    return rows
+    inward = [link for link in wanted if link.parent == table]
+    lookups = {f"ferry_wanted_{i}": Lookup(link.parent_key(tables), wanted[link]) for i, link in enumerate(inward)}
+    chosen = F.coalesce(*lookups, seeds.get(table, F.lit(False)))
+    return look_up(tables[table], lookups).withColumn("ferry_chosen", chosen).drop(*lookups)
 
 
 def _ancestors(pointers: DataFrame) -> DataFrame:

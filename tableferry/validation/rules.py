@@ -8,13 +8,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tableferry.functions import dialect
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import quoted
+from tableferry.operators.lookup import complete_keys, key_columns
 
 Tables = Mapping[str, DataFrame]
 
@@ -154,28 +155,6 @@ class KeyRule(Rule):
         """The distinct keys whose rows offend. Keys are reduced before the shuffle, so none can be hot."""
 
 
-def complete_keys(rows: DataFrame, key: Sequence[str], *more: str) -> DataFrame:
-    """The keys of ``rows`` that have no null part, as ``key_0``, ``key_1`` and so on, with ``more`` columns."""
-    parts = (f"{part} AS key_{position}" for position, part in enumerate(key))
-    return rows.where(" AND ".join(f"{part} IS NOT NULL" for part in key)).selectExpr(*parts, *more)
-
-
-def key_columns(keys: DataFrame) -> list[str]:
-    """The names of the key columns among those of ``complete_keys``."""
-    return [name for name in keys.columns if name.startswith("key_")]
-
-
-def look_up(rows: DataFrame, key: Sequence[str], keys: DataFrame, value: Column, name: str) -> DataFrame:
-    """``rows`` with a column ``name``: the ``value`` of their key among the distinct ``keys``, or null.
-
-    ``keys`` should be materialized, so that Spark broadcasts them if they are few and splits hot keys if not.
-    """
-    parts = {part: f"ferry_{part}" for part in key_columns(keys)}
-    found = keys.select(*(F.col(part).alias(alias) for part, alias in parts.items()), value.alias(name))
-    equal = " AND ".join(f"{own} = {alias}" for own, alias in zip(key, parts.values(), strict=True))
-    return rows.join(found, F.expr(equal), "left").drop(*parts.values())
-
-
 @dataclass(frozen=True)
 class Unique(KeyRule):
     """No two rows share a key. A null part breaks a primary key, and exempts the row from any other."""

@@ -20,8 +20,9 @@ from tableferry.execution import (
 )
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import quoted
+from tableferry.operators.lookup import Lookup, look_up
 from tableferry.sources.store import Store
-from tableferry.validation.rules import Check, KeyRule, Rule, Tables, UncheckableError, look_up
+from tableferry.validation.rules import Check, KeyRule, Rule, Tables, UncheckableError
 
 _BY_ROW_ID = (
     "table_name string, rule_kind string, rule_name string, bad_value string, "
@@ -64,22 +65,18 @@ class Findings:
 
 
 def _violations(table: str, rules: Sequence[Rule], bad_keys: Mapping[Rule, DataFrame], tables: Tables) -> DataFrame:
-    rows = tables[table]
-    whole_row = f"struct({', '.join(map(quoted, rows.columns))}) AS row"
-    conditions, entries = [], []
-    for position, rule in enumerate(rules):
-        offends = f"({rule.offends()})"
-        if isinstance(rule, KeyRule):
-            flag = f"ferry_bad_{position}"
-            rows = look_up(rows, rule.key(tables), bad_keys[rule], F.lit(True), flag)
-            offends = f"({offends} OR {flag})"
-        conditions.append(offends)
-        entries.append(
-            f"IF({offends}, struct('{rule.kind}' AS rule_kind, {spark_literal(rule.name)} AS rule_name, "
-            f"{rule.bad_value()} AS bad_value, {rule.unknown_items()} AS unknown_items), NULL)"
-        )
+    flags = {rule: f"ferry_bad_{position}" for position, rule in enumerate(rules) if rule in bad_keys}
+    lookups = {flag: Lookup(rule.key(tables), bad_keys[rule]) for rule, flag in flags.items()}
+    offends = {rule: f"({rule.offends()} OR {flags.get(rule, 'false')})" for rule in rules}
+    entries = (
+        f"IF({offends[rule]}, struct('{rule.kind}' AS rule_kind, {spark_literal(rule.name)} AS rule_name, "
+        f"{rule.bad_value()} AS bad_value, {rule.unknown_items()} AS unknown_items), NULL)"
+        for rule in rules
+    )
+    whole_row = f"struct({', '.join(map(quoted, tables[table].columns))}) AS row"
     return (
-        rows.where(" OR ".join(conditions))
+        look_up(tables[table], lookups)
+        .where(" OR ".join(offends.values()))
         .selectExpr(f"explode(array({', '.join(entries)})) AS ferry_broken", whole_row)
         .where("ferry_broken IS NOT NULL")
         .select("ferry_broken.*", "row")

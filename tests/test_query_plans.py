@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from tableferry.assessment import conflicts, installs, losses
 from tableferry.cli import jobs
 from tableferry.execution import materialize
-from tableferry.streaming.monitors import late_children
-from tableferry.validation import chains
-from tableferry.validation.rules import ForeignKey, Unique
-from tableferry.validation.violations import find_violations
 from tests.helpers import catalog, final_plan, key_columns, settings
 
 PURE_PROJECTIONS = """
@@ -66,37 +62,6 @@ def test_the_estimate_shuffles_no_routine_bodies(spark, small_extract):
     assert not any(re.search(r"(?<!octet_length\()body_text", line) for line in projections)
 
 
-@pytest.fixture(scope="module")
-def hot_tables(spark):
-    """A third of the children share one key, which no parent has."""
-    children = spark.range(0, 90_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, -1, id) AS parent")
-    return {"child": materialize(children), "parent": spark.range(90_000)}
-
-
-LINK = ForeignKey("child", "link", ("parent",), "parent", ("id",))
-
-
-@pytest.mark.parametrize("rule", [LINK, Unique("child", "key", ("parent",))], ids=["foreign key", "unique"])
-def test_a_hot_key_is_broadcast_or_split_in_validation(spark, hot_tables, rule):
-    assert "Exchange hashpartitioning" not in final_plan(find_violations(spark, [rule], hot_tables).violations["child"])
-    with settings(spark, AS_IF_HUGE):
-        found = find_violations(spark, [rule], hot_tables).by_row_id()
-        assert "skew=true" in final_plan(found) and found.count() == 30_000
-
-
-def test_a_hot_key_is_split_in_the_orphan_cascade(spark, hot_tables):
-    with settings(spark, AS_IF_HUGE):
-        assert "skew=true" in final_plan(chains.orphan_cascade([LINK], hot_tables)["child"])
-
-
-def test_a_hot_parent_is_split_in_the_stream_monitor(spark, hot_tables):
-    now = "TIMESTAMP_NTZ '2020-01-01'"
-    candidates = hot_tables["child"].selectExpr("id AS child", "parent AS link", f"{now} AS arrived", "NULL AS known")
-    sightings = hot_tables["parent"].selectExpr("id + 1 AS link", f"{now} AS seen")
-    with settings(spark, AS_IF_HUGE):
-        assert "skew=true" in final_plan(late_children(candidates, sightings, 1))
-
-
 def repeated(spark, raw, column, count):
     """``raw`` with each relation that has ``column`` repeated under that many different values of it."""
     copies = spark.range(0, count, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias(column))

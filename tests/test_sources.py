@@ -92,13 +92,14 @@ def test_live_servers_are_read_even_without_newer_columns(spark, store):
             {"constraint_name": "c", "constraint_type": "CHECK", "check_clause": "(`a` > 0)"},
         ],
     )
-    database = embedded_database()
+    database, older = embedded_database(), embedded_database()
     for relation, rows in snapshot.flatten(raw).items():
         kept = [name for name in rows.columns[1:] if (relation, name) not in servers.OPTIONAL_COLUMNS]
         as_served = rows.select(kept).toDF(*(servers.server_column(relation, name) for name in kept))
-        database.write(as_served, database.name(*servers.server_relation(relation)))
+        for server in [database] if relation == "CHECK_CONSTRAINTS" else [database, older]:
+            server.write(as_served, server.name(*servers.server_relation(relation)))
 
-    fleet = normalize(snapshot.raw_catalog(servers.snapshot_servers({"db1": database, "db2": database}, store)))
+    fleet = normalize(snapshot.raw_catalog(servers.snapshot_servers({"db1": database, "db2": older}, store)))
     assert sorted(values(fleet["schemas"], "server_name")) == ["db1", "db2"]
     for name in ("keys", "foreign_keys", "checks", "index_columns"):
         assert bag(fleet[name].where("server_name = 'db1'")) == bag(normalize(raw)[name]), name
@@ -107,7 +108,8 @@ def test_live_servers_are_read_even_without_newer_columns(spark, store):
 def test_scan_measures_bytes_and_cuts_nothing(spark):
     rows = [(1, "éé", b"1234"), (2, "ééa", None), (3, None, b"12345"), (4, None, None)]
     source = small_frame(spark, rows, "id int, `a.b` string, blob binary")
-    scanned = scan.table_scan(source, ["blob", "a.b"], max_blob_size=4)
+    scanned = scan.table_scan(source, ["blob", "a.b"], max_blob_size=4, renamed={"a.b": "text"})
+    assert scanned.columns == ["blob", "text", "oversize"]
     assert values(scanned, "oversize") == [False, True, True, False]
     assert bag(scanned.drop("oversize")) == bag((blob, text) for _, text, blob in rows)
     with pytest.raises(ValueError, match="ID"):
