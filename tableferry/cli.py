@@ -11,10 +11,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.migration.schema import migrate_schema
+from tableferry.session import configured_session, local_session
 from tableferry.sources.extract import read_catalog, stored_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+_SHOWN_ROWS = 50
+
 _PACKAGES = (
     "sources",
     "catalog",
@@ -40,6 +43,7 @@ def jobs() -> dict[str, Job]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, tuned for this many cores")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made jobs")
 
@@ -60,28 +64,34 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. A migration that logged failures ends with status 1."""
-    options = _parser().parse_args(argv)
-    if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:31}{job.__doc__.splitlines()[0]}")
-        return 0
+def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+    result = jobs()[options.job](spark, options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=60)
+    return 0
 
-    spark = SparkSession.builder.appName("tableferry").config("spark.ui.enabled", "false").getOrCreate()
-    if options.command == "run":
-        result = jobs()[options.job](spark, options.data_dir)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(50, truncate=60)
-        return 0
 
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
     raw, sources = read_catalog(spark, options.data_dir, verify=True), stored_tables(spark, options.data_dir)
+    if raw.of_schema(options.server, options.schema).user("schemas").isEmpty():
+        raise SystemExit(f"The catalog has no schema {options.schema!r} on server {options.server!r}.")
     migration = migrate_schema(
         spark, raw, sources, options.server, options.schema, options.target, options.run_time, corrected=True
     )
     migration.table_report().show(len(migration.planned), truncate=False)
-    failures = migration.staging.finish()
-    failures.orderBy("log_time").select("operation", "object_name", "rule_name", "error_message").show(50, 80)
+    failures = migration.staging.finish().orderBy("log_time", "object_name", "operation", "rule_name")
+    failures.select("operation", "object_name", "rule_name", "error_message").show(_SHOWN_ROWS, truncate=80)
     return 0 if failures.isEmpty() else 1
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command. A migration that logged failures ends with status 1."""
+    options = _parser().parse_args(argv)
+    if options.command == "list":
+        for name, job in jobs().items():
+            print(f"{name:31}{job.__doc__.splitlines()[0]}")
+        return 0
+    spark = local_session(options.local) if options.local else configured_session()
+    return _run(spark, options) if options.command == "run" else _migrate(spark, options)

@@ -45,13 +45,15 @@ def list_items(text: str) -> list[str]:
     return [item.strip() for item in re.findall(rf"(?:{_QUOTED}|[^,])+", text)]
 
 
-def spark_literal(value: str | int | date | list | None) -> str:
+def spark_literal(value: str | bytes | int | date | list | None) -> str:
     """A Python value as a Spark SQL literal. None is null text."""
     if value is None:
         return "string(NULL)"
     if isinstance(value, str):
         # The dollar sign is escaped too, because Spark substitutes ${...} even inside quotes.
         return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match[0]):04x}", value) + "'"
+    if isinstance(value, bytes):
+        return f"X'{value.hex()}'"
     if isinstance(value, list):
         return f"array({', '.join(map(spark_literal, value))})"
     if isinstance(value, datetime):

@@ -13,7 +13,7 @@ from tableferry.functions.names import quoted
 from tableferry.migration import indexes, log, objects, resume, schema, staging
 from tableferry.migration.log import Failure, MigrationLog
 from tableferry.operators.ordering import IndexPart, clustered
-from tableferry.operators.routines import apply_changes
+from tableferry.operators.routines import PortedCode
 from tableferry.operators.views import View
 from tableferry.partitioning.layout import range_plan_rows
 from tableferry.plans.plan import plan_scope
@@ -159,17 +159,12 @@ def view_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([small_frame(spark, [], "view_name string, row_json string"), *contents])
 
 
-def _try_out(code: objects.PortedCode, tables: Relations) -> int | None:
+def _try_out(code: PortedCode, tables: Relations) -> int | None:
     """The rows that a trigger or procedure would change, or the calls of a function that give a value."""
-    if code.error:
-        return None
     if code.changes:
-        changed = apply_changes(code.changes, tables, dict.fromkeys(code.parameters))
-        return sum(tables[name].exceptAll(rows).count() for name, rows in changed.items())
-    if code.name not in TRIAL_ARGUMENTS:
-        return None
-    table, columns = TRIAL_ARGUMENTS[code.name]
-    if len(columns) != len(code.parameters):
+        return sum(tables[name].exceptAll(rows).count() for name, rows in code.call(tables).items())
+    table, columns = TRIAL_ARGUMENTS.get(code.name, (None, ()))
+    if code.error or table is None or len(columns) != len(code.parameters):
         return None
     call = f"{quoted(code.name)}({', '.join(columns)})"
     return tables[table].select(columns).distinct().selectExpr(f"{call} AS result").dropna().count()

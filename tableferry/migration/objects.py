@@ -6,9 +6,9 @@ Each takes one schema's plan and its tables, and returns a report with the failu
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.execution import SPARK_ERRORS, collect_metadata, error_summary, small_frame
 from tableferry.migration.log import Failure, rule_failures
@@ -61,42 +61,19 @@ def view_report(spark: SparkSession, views: Mapping[str, View | None]) -> DataFr
     return small_frame(spark, rows, "view_name string, status string, n_rows bigint, column_names array<string>")
 
 
-@dataclass(frozen=True)
-class PortedCode:
-    """A routine or trigger: the changes that it makes, none for a function, or why it needs porting by hand."""
-
-    object_type: str
-    name: str
-    changes: tuple[routines.Change, ...] = ()
-    parameters: tuple[str, ...] = ()
-    error: str | None = None
-
-
-def _port(spark: SparkSession, object_type: str, name: str, row: Row, tables: Tables) -> PortedCode:
-    try:
-        is_trigger = object_type == "TRIGGER"
-        parameters = () if is_trigger else tuple(entry.param_name for entry in routines.parameters(row))
-        if object_type == "FUNCTION":
-            routines.port_function(spark, row, tables)
-            return PortedCode(object_type, name, parameters=parameters)
-        changes = routines.port_trigger(row) if is_trigger else routines.port_procedure(row)
-        routines.apply_changes(changes, tables, dict.fromkeys(parameters))
-    except (routines.NotPortableError, *SPARK_ERRORS) as error:
-        return PortedCode(object_type, name, error=error_summary(error))
-    return PortedCode(object_type, name, tuple(changes), parameters)
-
-
 def migrate_routines_and_triggers(
     spark: SparkSession, plan: MigrationPlan, tables: Tables
-) -> tuple[list[PortedCode], list[Failure]]:
+) -> tuple[list[routines.PortedCode], list[Failure]]:
     """Port the enabled routines and triggers. Spark analyzes each against the tables, but runs none."""
     stored, triggers = (collect_metadata(plan.enabled(kind)) for kind in ("routines", "triggers"))
     listed = [(row.object_type, row.object_name, row.body_text, row) for row in stored]
     listed += [("TRIGGER", row.trigger_name, row.trigger_body, row) for row in triggers]
+    porters = {"FUNCTION": partial(routines.port_function, spark), "TRIGGER": routines.port_trigger}
     ported, failures = [], []
     for object_type, name, body, row in listed:
-        code = _port(spark, object_type, name, row, tables)
-        ported.append(code)
-        if code.error:
-            failures.append(Failure(f"create {object_type.lower()}", name, code.error, failed_sql=body))
+        try:
+            ported.append(porters.get(object_type, routines.port_procedure)(row, tables))
+        except (routines.NotPortableError, *SPARK_ERRORS) as error:
+            ported.append(routines.PortedCode(object_type, name, error=error_summary(error)))
+            failures.append(Failure(f"create {object_type.lower()}", name, error_summary(error), failed_sql=body))
     return ported, failures

@@ -30,6 +30,8 @@ def copy_steps(
     ``slice_keys`` is copied in ranges of that integer column, whose bounds are stored with the progress, so
     a restart repeats at most one range. A table is published only when it is complete, and is then left
     alone; ``finished_runs`` tells which run completed it.
+
+    Each range is a filter that is pushed to the source, so slice by a column that it is sorted or indexed on.
     """
     pending = [name for name in sources if name not in store.files]
     if not pending:

@@ -1,4 +1,7 @@
-"""Brings a stored table up to date with later batches. Applying a batch twice changes nothing."""
+"""Brings a stored table up to date with later batches, by a key that is never null.
+
+Applying a batch twice changes nothing.
+"""
 
 from __future__ import annotations
 

@@ -8,11 +8,12 @@ with variables, branches or loops is refused with a reason, and has to be ported
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import dialect
@@ -33,24 +34,56 @@ class Change:
     assignments: tuple[tuple[str, str], ...] = ()
     condition: str = "true"
 
-    def matches(self) -> Column:
-        return F.expr(f"({self.condition}) <=> true")
-
-    def apply(self, rows: DataFrame, arguments: Mapping[str, Any] | None = None) -> DataFrame:
+    def apply(self, rows: DataFrame, arguments: Mapping[str, Any]) -> DataFrame:
         """The table after this statement. As at the source, an assignment sees the ones before it."""
-        bound = rows.withColumns({name: F.lit(value) for name, value in (arguments or {}).items()})
-        changed = bound.withColumn("ferry_matches", self.matches())
+        if hidden := set(map(str.lower, arguments)) & set(map(str.lower, rows.columns)):
+            raise NotPortableError(f"parameter {min(hidden)} hides a column of {self.table}")
+        bound = rows.withColumns({name: F.lit(value) for name, value in arguments.items()})
+        changed = bound.withColumn("ferry_matches", F.expr(f"({self.condition}) <=> true"))
         if not self.assignments:
             changed = changed.where("NOT ferry_matches")
         for column, expression in self.assignments:
             if column not in rows.columns:
                 raise NotPortableError(f"table {self.table} has no column {column}")
-            value = F.expr(expression).cast(rows.schema[column].dataType)
+            value = F.expr(f"({expression})").cast(rows.schema[column].dataType)
             assigned = F.when(F.col("ferry_matches"), value).otherwise(named(column))
             changed = changed.alias("NEW").withColumn(column, assigned)
         return changed.selectExpr(*map(quoted, rows.columns))
 
 
+@dataclass(frozen=True)
+class PortedCode:
+    """A ported routine or trigger, or the ``error`` that tells why it has to be ported by hand.
+
+    A function has no changes: it is called by name in any query of the session. A trigger has an ``event``.
+    """
+
+    object_type: str
+    name: str
+    changes: tuple[Change, ...] = ()
+    parameters: tuple[str, ...] = ()
+    event: str | None = None
+    error: str | None = None
+
+    def call(self, tables: Mapping[str, DataFrame], *arguments: Any) -> dict[str, DataFrame]:
+        """The tables that this changes, as they are afterwards. Arguments that are left out are null."""
+        bound = dict(zip_longest(self.parameters, arguments))
+        changed = {}
+        for change in self.changes:
+            if change.table not in tables:
+                raise NotPortableError(f"table {change.table} was not migrated")
+            changed[change.table] = change.apply(changed.get(change.table, tables[change.table]), bound)
+        return changed
+
+
+def fire_triggers(ported: Iterable[PortedCode], table: str, event: str, rows: DataFrame) -> DataFrame:
+    """A batch or stream that arrives at ``table``, after its triggers for 'INSERT' or 'UPDATE'."""
+    for code in ported:
+        if code.event == event and code.changes[0].table == table:
+            rows = code.call({table: rows})[table]
+    return rows
+
+
 def _match(pattern: str, text: str) -> re.Match[str] | None:
     return re.fullmatch(pattern, text, re.IGNORECASE | re.DOTALL)
 
@@ -75,8 +108,22 @@ def _assignments(text: str, prefix: str = "") -> tuple[tuple[str, str], ...]:
     return tuple((bare_name(match[1]), match[2]) for match in matches)
 
 
-def port_trigger(trigger: Row) -> list[Change]:
-    """What a trigger does to the rows that fire it, from its row in the plan."""
+def _parameters(routine: Row) -> dict[str, str]:
+    """A routine's parameters in order, with their Spark types. Position 0 is a function's result."""
+    listed = [entry for entry in routine.params or [] if entry and (entry.ordinal_position or 0) > 0]
+    if not all(entry.param_name and entry.param_type for entry in listed):
+        raise NotPortableError("a parameter has no name or no type")
+    ordered = sorted(listed, key=lambda entry: entry.ordinal_position)
+    return {entry.param_name: declared_spark_type(entry.param_type) for entry in ordered}
+
+
+def _analyzed(code: PortedCode, tables: Mapping[str, DataFrame]) -> PortedCode:
+    code.call(tables)
+    return code
+
+
+def port_trigger(trigger: Row, tables: Mapping[str, DataFrame]) -> PortedCode:
+    """Port a trigger from its row in the plan."""
     if trigger.trigger_type != "BEFORE" or trigger.triggering_event not in ("INSERT", "UPDATE"):
         raise NotPortableError("only BEFORE INSERT and BEFORE UPDATE triggers act on the arriving rows")
     changes = []
@@ -84,11 +131,12 @@ def port_trigger(trigger: Row) -> list[Change]:
         if not (assignment := _match(r"SET\s+(.+)", statement)):
             raise _refuse(statement)
         changes.append(Change(trigger.table_name, _assignments(assignment[1], r"NEW\.")))
-    return changes
+    code = PortedCode("TRIGGER", trigger.trigger_name, tuple(changes), event=trigger.triggering_event)
+    return _analyzed(code, tables)
 
 
-def port_procedure(procedure: Row) -> list[Change]:
-    """What a procedure does to its tables, from its row in the plan."""
+def port_procedure(procedure: Row, tables: Mapping[str, DataFrame]) -> PortedCode:
+    """Port a procedure from its row in the plan."""
     changes = []
     for statement in _statements(procedure.body_text):
         action, *conditions = dialect.split(r"\bWHERE\b", statement)
@@ -100,33 +148,11 @@ def port_procedure(procedure: Row) -> list[Change]:
             changes.append(Change(bare_name(update[1]), _assignments(update[2]), *conditions))
         else:
             raise _refuse(statement)
-    return changes
-
-
-def apply_changes(
-    changes: Sequence[Change], tables: Mapping[str, DataFrame], arguments: Mapping[str, Any] | None = None
-) -> dict[str, DataFrame]:
-    """The tables that a ported trigger or procedure changes, as they are afterwards."""
-    changed = {}
-    for change in changes:
-        if change.table not in tables:
-            raise NotPortableError(f"table {change.table} was not migrated")
-        rows = changed.get(change.table, tables[change.table])
-        if hidden := {name.lower() for name in arguments or ()} & {name.lower() for name in rows.columns}:
-            raise NotPortableError(f"parameter {min(hidden)} hides a column of {change.table}")
-        changed[change.table] = change.apply(rows, arguments)
-    return changed
-
-
-def parameters(routine: Row) -> list[Row]:
-    """A routine's parameters in order, without the entry for a function's result."""
-    listed = [entry for entry in routine.params or [] if entry and (entry.ordinal_position or 0) > 0]
-    if not all(entry.param_name and entry.param_type for entry in listed):
-        raise NotPortableError("a parameter has no name or no type")
-    return sorted(listed, key=lambda entry: entry.ordinal_position)
+    code = PortedCode("PROCEDURE", procedure.object_name, tuple(changes), tuple(_parameters(procedure)))
+    return _analyzed(code, tables)
 
 
-def port_function(spark: SparkSession, function: Row, tables: Mapping[str, DataFrame]) -> None:
+def port_function(spark: SparkSession, function: Row, tables: Mapping[str, DataFrame]) -> PortedCode:
     """Register a function under its name. Spark turns a subquery in it into one join for all calls."""
     first, *others = _statements(function.body_text)
     result = _match(r"RETURN\b(.+)", first)
@@ -142,10 +168,10 @@ def port_function(spark: SparkSession, function: Row, tables: Mapping[str, DataF
         return match["lead"] + view
 
     body = dialect.rewrite(rf"(?P<lead>\b(?:FROM|JOIN)\s+)(?P<table>{NAME})", bind, result[1])
-    signature = ", ".join(
-        f"{quoted(entry.param_name)} {declared_spark_type(entry.param_type)}" for entry in parameters(function)
-    )
+    parameters = _parameters(function)
+    signature = ", ".join(f"{quoted(name)} {spark_type}" for name, spark_type in parameters.items())
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(function.object_name)}({signature}) "
         f"RETURNS {declared_spark_type(function.return_type)} RETURN {body}"
     )
+    return PortedCode("FUNCTION", function.object_name, parameters=tuple(parameters))

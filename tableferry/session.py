@@ -1,25 +1,26 @@
-"""A Spark session for running the library on one machine."""
+"""Spark sessions for the command line. The library works with any session that you pass it instead."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """Start a local session sized for ``cores`` threads.
-
-    On a cluster, pass the library your own session instead. It needs only ``spark.checkpoint.dir``, and
-    relies on adaptive execution (on by default) to split skewed joins and writes.
-    """
+def _builder() -> SparkSession.Builder:
     return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("tableferry")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.sql.session.timeZone", "UTC")
+        SparkSession.builder.appName("tableferry")
         # A migration runs dozens of small queries, whose generated code outgrows the usual cache of 100.
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+
+
+def configured_session() -> SparkSession:
+    """A session on the master, and with the resources, that spark-submit or Spark's defaults give."""
+    return _builder().getOrCreate()
+
+
+def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+    """A session on this machine, sized for ``cores`` threads."""
+    builder = _builder().master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+    return builder.config("spark.driver.memory", memory).getOrCreate()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tableferry.execution import concurrently, shared_folder
+from tableferry.execution import shared_folder, together
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import quoted
 from tableferry.sources.folder import OwnedFolder
@@ -58,7 +59,7 @@ def rehearse(
 ) -> None:
     """Play whole extracts through ``sink``, which takes one stream for each, restarting it for every delivery."""
     spark = extracts[0].sparkSession
-    replays = concurrently(spark, lambda rows: Replay(rows, arrival, deliveries), extracts).values()
+    replays = together(spark, *(partial(Replay, rows, arrival, deliveries) for rows in extracts))
     for number in range(deliveries):
         for replay in replays:
             replay.deliver(number)

@@ -109,7 +109,7 @@ def duck(data_dir):
 
 
 def assert_matches_sql(result, sql, data_dir):
-    expected = duck(data_dir).execute(sql)
+    expected = duck(data_dir).cursor().execute(sql)
     assert result.columns == [column[0] for column in expected.description]
     wanted, found = bag(expected.fetchall()), bag(result)
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])

@@ -7,7 +7,7 @@ import pytest
 from tableferry.execution import small_frame
 from tableferry.migration import jobs
 from tableferry.migration.objects import migrate_routines_and_triggers
-from tableferry.operators.routines import apply_changes
+from tableferry.operators.routines import fire_triggers
 from tableferry.operators.views import view_build
 from tableferry.plans.plan import plan_scope
 from tests.helpers import bag, catalog, duck, values
@@ -71,8 +71,10 @@ TRIGGER = {
 
 def test_a_trigger_acts_on_arriving_rows(spark, tables):
     body = "/* tidy */ BEGIN SET NEW.code = CONCAT(LOWER(NEW.code), ';'), NEW.`n` = LENGTH(NEW.code); END "
-    changed = apply_changes(port(spark, tables, **TRIGGER, body_text=body).changes, tables)
-    assert bag(changed["sales list"]) == bag([(1, "a;", 2), (2, "b;", 2), (3, None, None)])
+    triggers, rows = [port(spark, tables, **TRIGGER, body_text=body)], tables["sales list"]
+    inserted = fire_triggers(triggers, "sales list", "INSERT", rows)
+    assert bag(inserted) == bag([(1, "a;", 2), (2, "b;", 2), (3, None, None)])
+    assert fire_triggers(triggers, "sales list", "UPDATE", rows) is rows
 
 
 def test_a_procedure_acts_on_its_tables(spark, tables):
@@ -81,7 +83,7 @@ def test_a_procedure_acts_on_its_tables(spark, tables):
         UPDATE `sales list` SET n = 0, code = 'where' WHERE n > p_limit;
     END"""
     ported = port(spark, tables, object_type="PROCEDURE", body_text=body, params=[(1, "IN", "p_limit", "int")])
-    changed = apply_changes(ported.changes, tables, {"p_limit": 6})
+    changed = ported.call(tables, 6)
     assert bag(changed["sales list"]) == bag([(1, "A", 5), (3, "where", 0)])
 
 
@@ -101,6 +103,7 @@ def test_a_function_can_be_called_in_queries(spark, tables):
         {**TRIGGER, "body_text": "SET NEW.n = 1", "action_timing": "AFTER"},
         {"object_type": "PROCEDURE", "body_text": None},
         {"object_type": "PROCEDURE", "body_text": "DELETE FROM gone"},
+        {"object_type": "PROCEDURE", "body_text": "UPDATE `sales list` SET n = 0 LIMIT 1"},
         {"object_type": "PROCEDURE", "body_text": "DELETE FROM `sales list` WHERE n > 0 LIMIT 1"},
         {"object_type": "PROCEDURE", "body_text": "BEGIN IF 1 > 2 THEN DELETE FROM `sales list`; END IF; END"},
         {"object_type": "FUNCTION", "body_text": "BEGIN DECLARE x INT; RETURN x; END", "return_type": "int"},

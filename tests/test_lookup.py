@@ -1,5 +1,7 @@
 """Lookups give the same rows whether their keys are broadcast or salted, and salting evens out the join."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tableferry.execution import materialize
 from tableferry.operators import lookup
 from tableferry.operators.lookup import Lookup, look_up
 from tableferry.statements import statement
-from tests.helpers import assert_matches_sql, bag, final_plan, settings, values
+from tests.helpers import assert_matches_sql, bag, final_plan, settings
 
 
 @pytest.fixture
@@ -42,7 +44,8 @@ def test_small_keys_leave_the_table_unshuffled(spark):
 def test_hot_and_null_keys_are_spread(spark):
     found = doubled_even_keys(spark)
     assert bag(found) == EXPECTED and "SortMergeJoin" in final_plan(found)
-    assert max(values(found.groupBy(F.spark_partition_id()).agg(F.count("id").alias("n"), F.max("doubled")), "n")) < 7000
+    rows_per_task = Counter(task for task, _ in found.select(F.spark_partition_id(), "doubled").collect())
+    assert len(rows_per_task) == 8 and max(rows_per_task.values()) < 7000
 
 
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")

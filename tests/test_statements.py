@@ -1,5 +1,7 @@
 """Every job that plain SQL can state returns exactly what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tableferry.cli import jobs
@@ -9,11 +11,21 @@ from tests.helpers import assert_matches_sql
 STATED_JOBS = sorted(jobs().keys() & statement_files().keys())
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, extract, name):
-    assert_matches_sql(jobs()[name](spark, extract), statement(name), extract)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, extract, ragged_extract):
+    """The selected comparisons, running a few at a time, since none of them keeps all cores busy."""
+    folders = {"usual": extract, "many nulls and repeats": ragged_extract}
+
+    def compare(name, data):
+        assert_matches_sql(jobs()[name](spark, folders[data]), statement(name), folders[data])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_with_many_nulls_and_repeats(spark, ragged_extract, name):
-    assert_matches_sql(jobs()[name](spark, ragged_extract), statement(name), ragged_extract)
+@pytest.mark.parametrize("data", ["usual", "many nulls and repeats"])
+def test_job_matches_its_statement(comparisons, name, data):
+    comparisons[name, data].result()

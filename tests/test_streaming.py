@@ -49,13 +49,15 @@ def play(spark, tmp_path):
 
 def test_upsert_ignores_older_versions(play):
     deliveries = [[[(1, 2, "new"), (2, 1, "x")]], [[(1, 1, "old"), (2, 2, None), (3, 1, "y"), (3, 1, "y")]]]
-    store = play(["id long, v int, note string"], deliveries, lambda feed, to: sinks.stream_upsert(feed, "id", ["v"], to))
+    schema = "id long, v int, note string"
+    store = play([schema], deliveries, lambda feed, to: sinks.stream_upsert(feed, "id", ["v"], to))
     assert bag(store.read().select("id", "note")) == bag([(1, "new"), (2, None), (3, "y")])
 
 
 def test_identities_have_no_gaps_or_reuse(play):
     deliveries = [[[(8, None), (9, 100), (7, None)]], [[(7, None), (1, None), (9, 100)]]]
-    store = play(["k long, id long"], deliveries, lambda feed, to: sinks.stream_identity_assign(feed, "k", "id", 100, to))
+    schema = "k long, id long"
+    store = play([schema], deliveries, lambda feed, to: sinks.stream_identity_assign(feed, "k", "id", 100, to))
     assert bag(store.read().select("k", "id")) == bag([(7, 100), (8, 101), (9, 100), (1, 102)])
 
 
