@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import date, datetime
 
@@ -45,6 +46,21 @@ def list_items(text: str) -> list[str]:
     return [item.strip() for item in re.findall(rf"(?:{_QUOTED}|[^,])+", text)]
 
 
+def _element_type(values: list) -> str:
+    sample = next((value for value in values if value is not None), "")
+    if isinstance(sample, list):
+        return f"array<{_element_type([value for inner in values for value in inner])}>"
+    if isinstance(sample, int):
+        return "bigint" if all(abs(value or 0) < 2**63 for value in values) else "decimal(38,0)"
+    return {str: "string", date: "date", datetime: "timestamp_ntz"}[type(sample)]
+
+
+def _array_literal(values: list) -> str:
+    """Written as JSON, which Spark folds into one constant. Thousands of separate literals plan slowly."""
+    text = json.dumps(values, default=lambda instant: instant.isoformat(), ensure_ascii=False)
+    return f"from_json({spark_literal(text)}, 'array<{_element_type(values)}>')"
+
+
 def spark_literal(value: str | bytes | int | date | list | None) -> str:
     """A Python value as a Spark SQL literal. None is null text."""
     if value is None:
@@ -55,7 +71,7 @@ def spark_literal(value: str | bytes | int | date | list | None) -> str:
     if isinstance(value, bytes):
         return f"X'{value.hex()}'"
     if isinstance(value, list):
-        return f"array({', '.join(map(spark_literal, value))})"
+        return _array_literal(value)
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value}'"
     if isinstance(value, date):

@@ -41,9 +41,9 @@ def _bisect(key: str, cuts: list[Value]) -> str:
 
     if len(cuts) <= MAX_COMPILED_CUTS:
         return compiled(0, len(cuts))
-    steps = spark_literal([2**power for power in reversed(range(len(cuts).bit_length()))])
+    steps = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length())))
     advance = f"IF(get({spark_literal(cuts)}, found + step - 1) <= {key}, found + step, found)"
-    return f"aggregate({steps}, 0, (found, step) -> {advance})"
+    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
 
 
 def _with_key(rows: DataFrame, key: str, corrected: bool, numeric: bool) -> tuple[DataFrame, DataType]:

@@ -22,5 +22,14 @@ def configured_session() -> SparkSession:
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine, sized for ``cores`` threads."""
-    builder = _builder().master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
-    return builder.config("spark.driver.memory", memory).getOrCreate()
+    return (
+        _builder()
+        .master(f"local[{cores}]")
+        .config("spark.driver.memory", memory)
+        .config("spark.sql.shuffle.partitions", cores)
+        # On small tables, the class loaders, plan texts and call sites that these control cost more than the rows.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
