@@ -24,7 +24,9 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
-MAX_METADATA_ROWS = 1_000_000
+
+# Enough for any schema's plan, and for one row per file of a table of 250 TB.
+MAX_METADATA_ROWS = 2_000_000
 
 # What Spark raises when it cannot analyze or run a query.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)

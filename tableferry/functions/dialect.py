@@ -10,6 +10,7 @@ NAME = rf"(?:{BACKTICKED}|\w+)"
 
 _STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
+_CHARACTER_SET = r"(?<!\w)_[a-z0-9]+"
 _FLAGS = re.IGNORECASE | re.DOTALL
 
 
@@ -42,7 +43,10 @@ def split(pattern: str, text: str) -> list[str]:
 
 def for_spark(text: str) -> str:
     """``text`` without comments, a final semicolon, or the character set that the source puts before strings."""
-    return rewrite(rf"{_COMMENT}|(?<!\w)_[a-z0-9]+(?=')", lambda _: " ", text).strip().rstrip(";")
+    # MySQL 8 lists check clauses with one more level of backslashes, which shows right after a character set.
+    if find(rf"{_CHARACTER_SET}\\'", text):
+        text = re.sub(r"\\(['\\])", r"\1", text)
+    return rewrite(rf"{_COMMENT}|{_CHARACTER_SET}(?=')", lambda _: " ", text).strip().rstrip(";")
 
 
 def column_names(condition: str) -> set[str]:

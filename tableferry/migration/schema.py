@@ -6,6 +6,7 @@ The target holds ``tables/<name>`` for each table with its quarantine and identi
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -28,6 +29,7 @@ from tableferry.migration.tables import (
     table_plans,
 )
 from tableferry.operators.ordering import IndexPart, clustered
+from tableferry.operators.routines import PortedCode
 from tableferry.operators.views import View
 from tableferry.partitioning.tables import UNCONVERTIBLE, UNROUTABLE, partition_totals
 from tableferry.plans.plan import MigrationPlan
@@ -103,11 +105,15 @@ class SchemaMigration:
         columns = self.planned[rule.table].columns
         return replace(rule, wide_decimals=frozenset(column.name for column in columns if column.is_wide_decimal))
 
-    def check_constraints(self) -> DataFrame:
-        """Check the copied tables' rules. This follows all loads, because foreign keys can form cycles."""
-        rules = [self._for_target(rule) for rule in planned_rules(self.plan) if rule.table in self.copied]
+    def check_constraints(self, outside: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Check the copied tables' rules. This follows all loads, because foreign keys can form cycles.
+
+        ``outside`` supplies parent tables that this migration doesn't copy.
+        """
+        declared = planned_rules(self.plan, self.corrected)
+        rules = [self._for_target(rule) for rule in declared if rule.table in self.copied]
         violations = Store(self.spark, f"{self.target}/violations")
-        report, failures = objects.migrate_constraints(rules, self.tables(), violations)
+        report, failures = objects.migrate_constraints(rules, ChainMap(self.tables(), outside or {}), violations)
         self._log(failures)
         return report
 
@@ -129,7 +135,7 @@ class SchemaMigration:
         self._log(failures)
         return views
 
-    def port_code(self) -> list[objects.PortedCode]:
+    def port_code(self) -> list[PortedCode]:
         """Port the enabled routines and triggers to the copied tables."""
         ported, failures = objects.migrate_routines_and_triggers(self.spark, self.plan, self.tables())
         self._log(failures)

@@ -84,6 +84,11 @@ def route_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_with_default(employees, "`hired`", read_partitions(plan_rows))
 
 
+def partition_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the payments that translating the keys of their yearly layout moves to another partition."""
+    return routing.partition_shift(read_table(spark, data_dir, "payments"), _yearly_layout(spark, data_dir))
+
+
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store payments by year and day hash, and report each subpartition's rows and revenue."""
     store = Store.scratch(spark, "payments")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -145,3 +146,12 @@ def route(rows: DataFrame, layout: Layout) -> DataFrame:
     if layout.subkey:
         return route_subpartition(rows, layout)
     return _ROUTES[layout.method](rows, layout.key, layout.partitions, layout.corrected)
+
+
+def partition_shift(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows per pair of partitions: where the source keeps them, and where the translated keys put them."""
+    at_source = {label: f"source_{label}" for label in layout.labels}
+    placed = route(rows, replace(layout, corrected=True)).withColumnsRenamed(at_source)
+    pairs = route(placed, replace(layout, corrected=False)).groupBy(*at_source.values(), *at_source)
+    stays = " AND ".join(f"{label} <=> {source}" for label, source in at_source.items())
+    return pairs.agg(F.expr(f"NOT ({stays}) AS moved"), F.count("*").alias("n_rows"))

@@ -123,6 +123,12 @@ class Store:
         files = self.files
         return Relations(files, lambda name: self.scan(files[name]))
 
+    def compact(self, name: str = ROWS, partition_by: Sequence[str] = ()) -> None:
+        """Rewrite a table that many small appends have built into few files of a good size."""
+        if len(paths := self.files[name].paths) > 1:
+            subfolder = "/".join(part for part in paths[0].split("/")[1:] if "=" in part)
+            self.update({name: self.write(self.read(name), partition_by, rebalance=True, subfolder=subfolder)})
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes. They can go once no job reads or writes them."""
         used = {path.split("/")[0] for files in self.files.values() for path in files.paths}

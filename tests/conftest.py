@@ -12,7 +12,8 @@ from tests.helpers import write_ragged_extract
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task is tried once more, as it would be on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
         # The tests run thousands of tiny queries; these settings cut the fixed cost of each.
         .config("spark.sql.codegen.cache.maxEntries", "5000")

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tableferry.execution import small_frame
+from tableferry.execution import materialize, small_frame
 from tableferry.functions.values import MALFORMED, OUT_OF_RANGE, TIME_TYPE, TOO_LONG, TargetColumn
 from tableferry.operators import jobs
 from tableferry.operators.convert import convert_rows, default_fill, rejected_values, table_cast
@@ -113,6 +113,13 @@ def test_converted_and_quarantined_rows_add_up(spark, store):
     )
 
 
+def test_a_very_wide_table(spark, store):
+    names = [f"c{number}" for number in range(500)]
+    source = materialize(spark.range(2).selectExpr(*(f"IF(id = 0, '7', 'x') AS {name}" for name in names)))
+    converted, quarantined = table_cast(source, [TargetColumn(n, "integer", "int") for n in names], RUN_TIME, store)
+    assert bag(converted) == bag([[7] * 500]) and rejected_values(quarantined, "c0").count() == 500
+
+
 def test_an_empty_table_keeps_its_columns(spark, store):
     source = small_frame(spark, [], "n string")
     converted, quarantined = table_cast(source, [TargetColumn("n", "integer", "int")], RUN_TIME, store)

@@ -10,7 +10,7 @@ from tableferry.execution import small_frame
 from tableferry.partitioning import refresh, routing, tables
 from tableferry.partitioning.layout import PARTITION, Layout, Partition, range_plan_rows, read_partitions
 from tableferry.settings import PAYMENT_YEARS
-from tableferry.sources.quarantine import read_quarantine
+from tableferry.sources.quarantine import read_quarantine, screened
 from tests.helpers import bag, final_plan, values
 
 KEYS = [None, -(2**31), 2**31 - 1, *range(-205, 205)]
@@ -137,6 +137,18 @@ def test_stored_and_quarantined_rows_equal_the_input(yearly, store):
     assert values(read_quarantine(store), tables.quarantine_outcome()) == [tables.UNROUTABLE]
 
 
+def test_a_compacted_table_has_fewer_files_and_takes_more_rows(yearly, store):
+    def append():
+        store.append(tables.write_routed(store, screened(yearly), PAYMENT_YEARS))
+
+    append()
+    append()
+    store.compact(partition_by=PAYMENT_YEARS.labels)
+    assert len(store.read().inputFiles()) == len(PAYMENT_YEARS.partitions)
+    append()
+    assert bag(store.read().drop(PARTITION)) == bag(yearly.dropna().collect() * 3)
+
+
 def test_a_range_of_keys_reads_only_its_partitions(yearly, store):
     tables.partitioned_write(yearly, PAYMENT_YEARS, store)
     start, stop = datetime(2020, 1, 1), datetime(2022, 1, 1)

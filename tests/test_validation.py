@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tableferry.execution import small_frame
 from tableferry.functions.literals import members
 from tableferry.validation import chains
+from tableferry.validation.declared import constraint_rules
 from tableferry.validation.rules import Check, EnumMembers, ForeignKey, NotNull, SetMembers, Unique
 from tableferry.validation.violations import find_violations, store_violations
-from tests.helpers import bag, values
+from tests.helpers import bag, catalog, key_columns, values
 
 
 def numbered(spark, rows, schema):
@@ -48,9 +49,10 @@ def test_a_composite_key_needs_one_parent_row(spark):
     assert offenders(spark, ForeignKey("t", "k", ("a", "b"), "p", ("x", "y")), t=children, p=parents) == [1, 4]
 
 
-def test_unknown_passes_a_check(spark):
+@pytest.mark.parametrize("literal", ["_utf8mb4'ok'", r"_utf8mb4\'ok\'"])
+def test_unknown_passes_a_check(spark, literal):
     rows = numbered(spark, [("ok", 1), ("no", 1), (None, 1), ("no", None)], "`a b` string, n int")
-    check = Check("t", "c", "((`a b` = _utf8mb4'ok') or (`n` > 1) or (`a b` = '`quoted`')) -- note")
+    check = Check("t", "c", f"((`a b` = {literal}) or (`n` > 1) or (`a b` = '`quoted`')) -- note")
     assert offenders(spark, check, t=rows) == [1]
 
 
@@ -73,6 +75,15 @@ def test_rules_that_cannot_be_checked_never_pass(spark, store):
     assert bag(store.read("t").select("rule_name", "row.*")) == bag([("n", 1, None, None)])
 
 
+def test_a_parent_in_another_schema_is_told_apart_when_corrected(spark):
+    refers = {"referenced_schema": "crm", "referenced_table": "t", "key_columns": key_columns("id", to=["id"])}
+    declared = catalog(spark, constraints=[{"constraint_name": "k", "constraint_type": "FOREIGN KEY", **refers}])
+    tables = {"t": spark.range(3), "crm.t": spark.range(2)}
+    for corrected, expected in ((False, []), (True, [2])):
+        (rule,) = constraint_rules(declared["constraints"], corrected)
+        assert offenders(spark, rule, **tables) == expected
+
+
 def test_no_rules_give_no_rows(spark):
     assert find_violations(spark, [], {}).by_row_id().isEmpty()
 
