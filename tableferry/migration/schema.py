@@ -195,8 +195,8 @@ class SchemaMigration:
         )
 
     def partition_report(self) -> DataFrame:
-        """Where each copied table's rows went: into which partition, or why into the quarantine."""
-        unlabelled, labelled = [], []
+        """Where each table's rows went: into which partition, or why into the quarantine; or that it failed."""
+        unlabelled, labelled = [(name, "failed", None) for name in self.planned if name not in self.copied], []
         for name, counts in self.copied.items():
             unlabelled += [(name, UNCONVERTIBLE, counts.unconvertible), (name, UNROUTABLE, counts.unroutable)]
             if self.planned[name].layout is None:

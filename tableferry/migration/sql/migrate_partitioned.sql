@@ -40,4 +40,4 @@ WITH archived AS (
     UNION ALL SELECT table_name, 'stored', partition_name, subpartition_name, 0 FROM {{archive_partitions}}
         WHERE table_name != 'films_by_key' AND (table_name != 'payments_by_year' OR subpartition_name IS NOT NULL)
 )
-SELECT * EXCLUDE (n), sum(n)::BIGINT AS n_rows FROM outcomes GROUP BY ALL
+SELECT * EXCLUDE (n), sum(n)::BIGINT AS n_rows FROM outcomes SEMI JOIN archived ON target = table_name GROUP BY ALL

@@ -5,7 +5,7 @@ WITH judged AS (
            list_transform(regexp_extract_all(target_type, '[0-9]+'), lambda size: size::INT) AS sizes,
            CASE WHEN target_type IN ('smallint', 'integer', 'bigint', 'numeric') THEN '-?[0-9]+'
                 WHEN target_type LIKE 'decimal%' THEN '-?[0-9]+(\.[0-9]+)?'
-                WHEN target_type = 'double precision' THEN '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?'
+                WHEN target_type IN ('real', 'double precision') THEN '-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?'
                 WHEN target_type = 'date' THEN '\d{4}-\d\d-\d\d'
                 WHEN target_type LIKE 'timestamp%' THEN '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?'
                 WHEN target_type LIKE 'time%' THEN '\d\d:\d\d:\d\d' END AS form,
@@ -18,6 +18,7 @@ WITH judged AS (
                 WHEN target_type LIKE 'decimal%' AND len(sizes) = 2 THEN ifnull(
                     abs(try_cast(cell || 'e' || sizes[2] AS DECIMAL(38, 0))) < 10 ** sizes[1], false)
                 WHEN target_type = 'double precision' THEN ifnull(isfinite(try_cast(cell AS DOUBLE)), false)
+                WHEN target_type = 'real' THEN ifnull(isfinite(try_cast(cell AS REAL)), false)
                 WHEN target_type = 'date' THEN is_day
                 WHEN target_type LIKE 'timestamp%' THEN is_day AND is_time
                 WHEN target_type LIKE 'time%' THEN is_time END AS fits,

@@ -94,7 +94,7 @@ def layout_of(plan_rows: Sequence[Row], corrected: bool = False) -> tuple[Layout
     if not plan_rows:
         return None, None
     method, key, submethod, subkey = (
-        _usual(row[f"{level}_{part}"] for row in plan_rows)
+        _usual(row[f"{level}_{part}"] for row in plan_rows if row[f"{level}_name"] is not None)
         for level in ("partition", "subpartition")
         for part in ("method", "expression")
     )

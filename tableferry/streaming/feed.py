@@ -6,12 +6,13 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tableferry.execution import shared_folder, together
-from tableferry.functions.literals import spark_literal
-from tableferry.functions.names import quoted
+from tableferry.functions.names import named
+from tableferry.functions.partition_keys import since_1970
 from tableferry.sources.folder import OwnedFolder
 
 # A backlog is worked off in batches of this size, each of which is published by itself.
@@ -36,11 +37,11 @@ class Replay:
         spark = rows.sparkSession
         self._rows = rows
         self._folder = OwnedFolder(spark, shared_folder(spark), "replay")
-        time = quoted(arrival)
-        ranks = ", ".join(f"{number}D / {deliveries}" for number in range(1, deliveries + 1))
-        (ends,) = rows.selectExpr(f"percentile_approx({time}, array({ranks}), 100)").first()
-        delivery = " + ".join(["0", *(f"int({time} > {spark_literal(end)})" for end in (ends or [])[:-1])])
-        waiting = rows.selectExpr("*", f"coalesce({delivery}, 0) AS ferry_delivery")
+        second = since_1970(named(arrival)).cast("bigint")
+        ranks = [number / deliveries for number in range(1, deliveries + 1)]
+        (ends,) = rows.select(F.percentile_approx(second, ranks, 100)).first()
+        delivery = sum(((second > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+        waiting = rows.withColumn("ferry_delivery", F.coalesce(delivery, F.lit(0)))
         waiting.write.partitionBy("ferry_delivery").parquet(f"{self._folder.path}/waiting")
         self._folder.make("landed")
         self.stream = read_feed(spark, f"{self._folder.path}/landed", rows.schema)

@@ -14,7 +14,7 @@ from tableferry.partitioning.layout import Layout, Partition
 from tableferry.sources.quarantine import read_quarantine
 from tableferry.sources.store import Store
 from tableferry.streaming import jobs, monitors, sinks
-from tableferry.streaming.feed import catch_up, read_feed
+from tableferry.streaming.feed import catch_up, read_feed, rehearse
 from tableferry.validation.rules import Check, NotNull
 from tests.helpers import bag, duck
 
@@ -101,6 +101,18 @@ def test_findings_are_revised_when_parents_arrive(play):
     assert bag(store.read()) == bag([(2, 20, at(0), at(6), "parent_late"), (4, 40, at(0), None, "parent_missing")])
 
 
+@pytest.mark.parametrize("times", [[], [datetime.min, None, datetime.max, datetime.max, datetime(2020, 1, 1)]])
+def test_a_rehearsal_delivers_every_row_once(spark, store, times):
+    batches = []
+
+    def sink(feed):
+        return sinks.store_writer(feed, store, lambda batch, _: batches.append(batch.collect()))
+
+    rows = small_frame(spark, list(enumerate(times)), "id int, at timestamp_ntz")
+    rehearse([rows], "at", sink)
+    assert len(batches) == 3 and bag(row for batch in batches for row in batch) == bag(rows)
+
+
 def test_replayed_payments_get_exactly_the_next_ids(spark, extract):
     rows = jobs.stream_identity_assign(spark, extract).collect()
     receipts = duck(extract).execute("SELECT DISTINCT receipt_no, payment_id FROM payments").fetchall()
