@@ -1,14 +1,14 @@
 """Components and levels of dependency graphs of any size and depth.
 
 Edges have the columns ``src`` and ``dst``, structs of non-null names, and ``piece``: a part of the graph
-that no edge leaves, such as a server. Each piece's edges are counted. A piece within the limit is solved
-inside one task. Larger ones are solved exactly by repeated joins, whose reach grows geometrically, so
-that a long chain needs few passes. Neither way lists all pairs of connected nodes.
+that no edge leaves, such as a server. Each piece's edges are counted, and a piece within the limit is solved
+inside one task. A larger one is split into its connected parts. A part that is still too large is solved
+exactly by repeated joins, whose reach grows geometrically, so that a long chain needs few passes. No step
+lists all pairs of connected nodes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 from itertools import count
 
@@ -33,16 +33,16 @@ cloudpickle.register_pickle_by_value(small_graphs)
 
 def connected_groups(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Each node with an edge, with the smallest node and the size of its group, ignoring directions."""
-    return _solve(
-        _both_ways(edges), lambda nodes: nodes.select(_GROUP_COLUMNS), _connected_by_joins, max_edges_per_task
-    )
+    nodes, large = _describe_small_pieces(_both_ways(edges), max_edges_per_task)
+    groups = nodes.select(_GROUP_COLUMNS)
+    return groups if large is None else groups.unionByName(_as_groups(_connected_labels(large)))
 
 
 def cyclic_groups(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Each node on a cycle, with the smallest node and the size of the group that can all reach each other."""
-    return _solve(
-        edges, lambda nodes: nodes.where("on_cycle").select(_GROUP_COLUMNS), _cycles_by_joins, max_edges_per_task
-    )
+    nodes, large = _describe_small_parts(edges, max_edges_per_task)
+    groups = nodes.where("on_cycle").select(_GROUP_COLUMNS)
+    return groups if large is None else groups.unionByName(_cycles_by_joins(large))
 
 
 def levels(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
@@ -50,30 +50,36 @@ def levels(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> Da
 
     A cyclic group counts as one node, so its members share their ``level``.
     """
-    return _solve(edges, lambda nodes: nodes.select(_LEVEL_COLUMNS), _levels_by_joins, max_edges_per_task)
+    nodes, large = _describe_small_parts(edges, max_edges_per_task)
+    found = nodes.select(_LEVEL_COLUMNS)
+    return found if large is None else found.unionByName(_levels_by_joins(large))
 
 
-def _solve(
-    edges: DataFrame,
-    from_described: Callable[[DataFrame], DataFrame],
-    by_joins: Callable[[DataFrame], DataFrame],
-    max_edges_per_task: int,
-) -> DataFrame:
+def _describe_small_pieces(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The described nodes of the pieces that fit in a task, and the edges of the others, if there are any."""
     edges = materialize(edges.select("piece", "src", "dst").distinct())
-    node = edges.schema["src"].dataType.simpleString()
-    described = f"node {node}, leader {node}, group_size long, on_cycle boolean, level int, reaches_cycle boolean"
     sizes = edges.groupBy("piece").count()
     total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    small, large = edges, None
+    if largest > limit:
+        oversized = materialize(sizes.where(F.col("count") > limit))
+        small = edges.join(oversized, "piece", "left_anti")
+        large = materialize(edges.join(oversized, "piece", "left_semi").drop("piece"))
+
+    node = edges.schema["src"].dataType.simpleString()
+    schema = f"node {node}, leader {node}, group_size long, on_cycle boolean, level int, reaches_cycle boolean"
+    batch = F.pmod(F.xxhash64("piece"), total // _EDGES_PER_BATCH + 1).alias("batch")
+    return small.select(batch, "src", "dst").groupBy("batch").applyInArrow(small_graphs.describe_nodes, schema), large
 
-    def in_tasks(small: DataFrame) -> DataFrame:
-        batches = small.withColumn("batch", F.pmod(F.xxhash64("piece"), total // _EDGES_PER_BATCH + 1))
-        return from_described(batches.groupBy("batch").applyInArrow(small_graphs.describe_nodes, described))
 
-    if largest <= max_edges_per_task:
-        return in_tasks(edges)
-    oversized = materialize(sizes.where(F.col("count") > max_edges_per_task))
-    large = materialize(edges.join(oversized, "piece", "left_semi").drop("piece"))
-    return in_tasks(edges.join(oversized, "piece", "left_anti")).unionByName(by_joins(large))
+def _describe_small_parts(edges: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The same, after splitting large pieces into their connected parts. A shared server has many small ones."""
+    nodes, large = _describe_small_pieces(edges, limit)
+    if large is None:
+        return nodes, None
+    parts = _connected_labels(_both_ways(large)).toDF("src", "piece")
+    more_nodes, still_large = _describe_small_pieces(large.join(parts, "src"), limit)
+    return nodes.unionByName(more_nodes), still_large
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -103,18 +109,21 @@ def _as_groups(labels: DataFrame) -> DataFrame:
     return labels.join(materialize(groups), "label").select(_GROUP_COLUMNS)
 
 
-def _connected_by_joins(edges: DataFrame) -> DataFrame:
-    """Randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins its lowest-hashing neighbour."""
-    labels = materialize(_nodes(edges).selectExpr("node", "node AS label"))
+def _connected_labels(edges: DataFrame) -> DataFrame:
+    """Each node of a symmetric graph with a label that it shares with exactly the nodes connected to it.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins its lowest-hashing neighbour.
+    """
+    labels = _nodes(edges).selectExpr("node", "node AS label")
     for seed in count():
         if edges.isEmpty():
-            return _as_groups(labels)
+            return labels
         choices = edges.selectExpr("src AS node", "explode(array(src, dst)) AS choice")
         lowest = F.expr(f"min(struct(xxhash64({seed}, choice), choice)).choice AS label")
         merged = materialize(choices.groupBy("node").agg(lowest))
         moved = labels.join(merged.toDF("label", "new_label"), "label", "left")
-        labels = materialize(moved.selectExpr("node", "coalesce(new_label, label) AS label"))
-        edges = _between_labels(edges, merged)
+        relabel = partial(materialize, moved.selectExpr("node", "coalesce(new_label, label) AS label"))
+        labels, edges = together(edges.sparkSession, relabel, partial(_between_labels, edges, merged))
 
 
 def _lowest_reachable(edges: DataFrame) -> DataFrame:

@@ -40,6 +40,11 @@ def key_columns(keys: DataFrame) -> list[str]:
     return [name for name in keys.columns if name.startswith("key_")]
 
 
+def store_keys(keys: DataFrame) -> DataFrame:
+    """Materialize keys for lookups. They are rebalanced, so that a few keys from many tasks make few files."""
+    return materialize(keys.hint("rebalance"))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """SQL for the parts of a row's ``key``, the stored ``keys`` to find it in, and SQL for the ``value`` there."""

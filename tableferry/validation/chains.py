@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import concurrently, materialize
-from tableferry.operators.lookup import Lookup, complete_keys, is_complete, key_columns, look_up
+from tableferry.operators.lookup import Lookup, complete_keys, is_complete, key_columns, look_up, store_keys
 from tableferry.operators.small_graphs import components_in_order, successors_of
 from tableferry.sources import quarantine
 from tableferry.sources.store import Store
@@ -37,7 +37,7 @@ def _key_sets(links: Sequence[ForeignKey], keys_of: Callable[[ForeignKey], DataF
     if not links:
         return {}
     spark = tables[links[0].table].sparkSession
-    return concurrently(spark, lambda link: materialize(keys_of(link)), links)
+    return concurrently(spark, lambda link: store_keys(keys_of(link)), links)
 
 
 def _settle(
@@ -117,7 +117,7 @@ def orphan_cascade(links: Sequence[ForeignKey], tables: Tables) -> dict[str, Dat
         doomed.update(_key_sets(outward, doomed_keys, tables))
         if _is_hierarchy(inside, tables):
             pointers = _pointers(_with_waves(group[0], doomed, tables), inside[0], tables, f"{WAVE} AS gone")
-            doomed[inside[0]] = materialize(_doomed_keys(inside[0], _waves_down(pointers), tables))
+            doomed[inside[0]] = store_keys(_doomed_keys(inside[0], _waves_down(pointers), tables))
         else:
             _settle(inside, doomed_keys, doomed, tables)
     return {table: _with_waves(table, doomed, tables) for table in tables}

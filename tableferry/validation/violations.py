@@ -9,18 +9,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import (
-    SPARK_ERRORS,
-    collect_metadata,
-    concurrently,
-    error_summary,
-    materialize,
-    small_frame,
-    union_all,
-)
+from tableferry.execution import SPARK_ERRORS, collect_metadata, concurrently, error_summary, small_frame, union_all
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import quoted
-from tableferry.operators.lookup import Lookup, look_up
+from tableferry.operators.lookup import Lookup, look_up, store_keys
 from tableferry.sources.store import Store
 from tableferry.validation.rules import Check, KeyRule, Rule, Tables, UncheckableError
 
@@ -98,7 +90,7 @@ def find_violations(spark: SparkSession, rules: Iterable[Rule], tables: Tables)
             unchecked[rule] = error_summary(error)
             return
         if keys is not None:
-            bad_keys[rule] = materialize(keys)
+            bad_keys[rule] = store_keys(keys)
 
     checked = [rule for rule in concurrently(spark, prepare, rules) if rule not in unchecked]
     by_table = defaultdict(list)

@@ -22,6 +22,7 @@ NUMBERED = [
     *tangle("sparse", 60, 70),
     *tangle("dense", 25, 45),
     *tangle("tiny", 4, 5),
+    *tangle("many small parts", 200, 60),
     *(("chain", *step) for step in pairwise(range(70))),
     ("chain", 40, 35),
     *(("ring", *step) for step in pairwise([*range(50), 0])),
