@@ -90,8 +90,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. A migration that logged failures ends with status 1."""
     options = _parser().parse_args(argv)
     if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:31}{job.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:31}{job.__doc__.splitlines()[0]}" for name, job in jobs().items()))
         return 0
     spark = local_session(options.local) if options.local else configured_session()
     return _run(spark, options) if options.command == "run" else _migrate(spark, options)

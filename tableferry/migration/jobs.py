@@ -162,7 +162,8 @@ def view_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def _try_out(code: PortedCode, tables: Relations) -> int | None:
     """The rows that a trigger or procedure would change, or the calls of a function that give a value."""
     if code.changes:
-        return sum(tables[name].exceptAll(rows).count() for name, rows in code.call(tables).items())
+        changed, digest = code.call(tables), F.xxhash64(F.to_json(F.struct("*")))
+        return sum(tables[name].select(digest).exceptAll(changed[name].select(digest)).count() for name in changed)
     table, columns = TRIAL_ARGUMENTS.get(code.name, (None, ()))
     if code.error or table is None or len(columns) != len(code.parameters):
         return None

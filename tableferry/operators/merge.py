@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import collect_metadata, materialize
+from tableferry.execution import collect_metadata
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import named, quoted
 from tableferry.sources.store import ROWS, Files, Store, file_of_row, files_of_table
@@ -65,18 +65,20 @@ def upsert(batch: DataFrame, key: str, version: Sequence[str], batch_no: int, st
         F.col(FIRST_BATCH).alias("ferry_first"),
         file_of_row().alias("ferry_file"),
     )
-    changes = materialize(
+    changes = store.write(
         newest.join(known, key, "left")
         .where(f"ferry_file IS NULL OR {_struct(version)} > ferry_version")
         .withColumn(FIRST_BATCH, F.coalesce("ferry_first", FIRST_BATCH))
         .drop("ferry_version", "ferry_first")
+        .orderBy(named(key))
     )
-    touched = {name for (name,) in collect_metadata(changes.select("ferry_file").distinct())}
+    touched = {name for (name,) in collect_metadata(store.scan(changes).select("ferry_file").distinct())}
     if not touched:
         return
 
-    outdated = store.scan(Files(table.schema, tuple(sorted(touched - {None}))))
-    merged = outdated.join(changes, key, "left_anti").unionByName(changes.drop("ferry_file"))
-    written = store.write(merged.selectExpr(*map(quoted, table.columns)).orderBy(named(key)))
-    untouched = tuple(name for name in files_of_table(table) if name not in touched)
-    store.update({ROWS: Files(written.schema, untouched + written.paths)})
+    paths = [*(name for name in files_of_table(table) if name not in touched), *changes.paths]
+    if outdated := tuple(sorted(touched - {None})):
+        replaced = store.scan(changes).where("ferry_file IS NOT NULL")
+        survivors = store.scan(Files(table.schema, outdated)).join(replaced, key, "left_anti")
+        paths += store.write(survivors.orderBy(named(key))).paths
+    store.update({ROWS: Files(table.schema, tuple(paths))})

@@ -108,6 +108,9 @@ class Store:
 
     def scan(self, files: Files) -> DataFrame:
         """Read written files, published or not."""
+        if not files.paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in files.schema]
+            return self.spark.range(0).select(nulls)
         reader = self.spark.read.schema(files.schema).option("basePath", self.folder.path)
         rows = reader.parquet(*(f"{self.folder.path}/{path}" for path in files.paths))
         return rows.selectExpr(*map(quoted, files.schema.names))

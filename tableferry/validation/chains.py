@@ -160,8 +160,11 @@ def rehearsal_sample(
     Children are never added, so the sample stays small, and it has no orphan that the full data lacks.
     """
     wanted: _KeySets = {}
+    drawn: dict[str, DataFrame] = {}
 
     def sample(table: str) -> DataFrame:
+        if table in drawn:
+            return drawn[table]
         return _with_choice(table, seeds, wanted, tables).where("ferry_chosen").drop("ferry_chosen")
 
     def wanted_keys(link: ForeignKey) -> DataFrame:
@@ -173,6 +176,8 @@ def rehearsal_sample(
             wanted[inside[0]] = _ancestors(_pointers(rows, inside[0], tables, "ferry_chosen"))
         else:
             _settle(inside, wanted_keys, wanted, tables)
+        # The group's sample is now final. Storing it spares the full tables one pass for each link.
         outward = [link for link in links if link.table in group and link not in inside]
+        drawn.update({table: materialize(sample(table)) for table in {link.table for link in outward}})
         wanted.update(_key_sets(outward, wanted_keys, tables))
     return {table: sample(table) for table in tables}

@@ -32,6 +32,7 @@ def migrate(spark, target, corrected=False):
         return {"table_name": table, "constraint_name": "PRIMARY", "constraint_type": "PRIMARY KEY"}
 
     ranged = {"partition_method": "RANGE", "partition_expression": "`id`", "partition_description": "50"}
+    keyed = {"subpartition_name": "007sp0", "subpartition_method": "KEY", "subpartition_expression": "`id`"}
     raw = catalog(
         spark,
         schemas=[{}, {"schema_name": "not chosen"}],
@@ -52,7 +53,7 @@ def migrate(spark, target, corrected=False):
         constraints=[{**key(table), "key_columns": key_columns("id")} for table in ("Item list", "tags")],
         statistics=[{"table_name": "Item list", "index_name": "newest", "column_name": "id", "index_collation": "D"}],
         partitions=[
-            {"table_name": "Item list", "partition_name": "007", "subpartition_method": "KEY", **ranged},
+            {"table_name": "Item list", "partition_name": "007", **ranged, **keyed},
             {"table_name": "tags", "partition_name": "k", "partition_method": "KEY", "partition_expression": "`id`"},
         ],
     )
