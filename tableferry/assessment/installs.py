@@ -23,9 +23,7 @@ def schema_fingerprints(rows: DataFrame, item: Column) -> DataFrame:
     """
     digests = rows.select(*SCHEMA_KEY, F.sha2(item, 256).alias("digest"))
     sums = (F.sum(digest_word(F.col("digest"), word)).cast("string") for word in range(2))
-    return digests.groupBy(SCHEMA_KEY).agg(
-        F.concat_ws("-", *sums).alias("fingerprint"), F.count("*").alias("n_items")
-    )
+    return digests.groupBy(SCHEMA_KEY).agg(F.concat_ws("-", *sums).alias("fingerprint"), F.count("*").alias("n_items"))
 
 
 def fingerprint_groups(fingerprints: DataFrame) -> DataFrame:

@@ -87,9 +87,7 @@ def _refit(training: DataFrame, weights: dict[str, float]) -> dict[str, float]:
     for (i, j), total in zip(pairs, sums, strict=True):
         products[i, j] = products[j, i] = total or 0.0
     guess = np.array(list(_FIRST_GUESS.values()))
-    solved = np.linalg.solve(
-        products[:-1, :-1] + _RIDGE * np.eye(len(FEATURES)), products[:-1, -1] + _RIDGE * guess
-    )
+    solved = np.linalg.solve(products[:-1, :-1] + _RIDGE * np.eye(len(FEATURES)), products[:-1, -1] + _RIDGE * guess)
     # Six digits hide the order in which tasks added their sums, so that a rerun gives the same model.
     return {name: float(f"{value:.6g}") for name, value in zip(FEATURES, solved, strict=True)}
 

@@ -69,9 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run one Spark action per item side by side, so that small tables don't queue behind large ones."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}

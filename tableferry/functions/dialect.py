@@ -30,9 +30,7 @@ def find(pattern: str, text: str) -> list[re.Match[str]]:
 
 def rewrite(pattern: str, replacement: Callable[[re.Match[str]], str], text: str) -> str:
     """``text`` with those matches replaced."""
-    return _outside_quotes(pattern).sub(
-        lambda match: match[0] if match["found"] is None else replacement(match), text
-    )
+    return _outside_quotes(pattern).sub(lambda match: match[0] if match["found"] is None else replacement(match), text)
 
 
 def split(pattern: str, text: str) -> list[str]:

@@ -14,7 +14,7 @@ from tableferry.functions.names import named, quoted
 from tableferry.functions.numbers import digest_word
 from tableferry.functions.partition_keys import since_1970
 from tableferry.sources.scan import CopyMismatchError
-from tableferry.sources.store import ROWS, Store
+from tableferry.sources.store import ROWS, Files, Store
 
 CHECKSUMS = "checksums"
 NULL_TEXT = "<null>"
@@ -59,19 +59,17 @@ def checksums(rows: DataFrame, columns: Sequence[str], group: Column) -> DataFra
     A sum ignores order, so it is computed before the shuffle; unlike XOR, it notices a doubled row.
     """
     text = F.concat_ws("|", *(_portable_text(rows.schema[name]) for name in columns))
-    return rows.groupBy(group).agg(
-        F.count("*").alias("n_rows"), F.sum(digest_word(F.md5(text))).alias("checksum")
-    )
+    return rows.groupBy(group).agg(F.count("*").alias("n_rows"), F.sum(digest_word(F.md5(text))).alias("checksum"))
 
 
 def copy_checksums(source: DataFrame, columns: Sequence[str], group: Column, store: Store) -> DataFrame:
     """Copy a table, and publish it with its checksums only if each group's equals the source's."""
-    copy = store.write(source)
-    expected, found = together(
-        store.spark,
-        lambda: materialize(checksums(source, columns, group)),
-        lambda: store.write(checksums(store.scan(copy), columns, group)),
-    )
+
+    def write_copy() -> tuple[Files, Files]:
+        files = store.write(source)
+        return files, store.write(checksums(store.scan(files), columns, group))
+
+    (copy, found), expected = together(store.spark, write_copy, lambda: materialize(checksums(source, columns, group)))
     both = expected.unionByName(store.scan(found))
     if unmatched := both.groupBy(*map(named, both.columns)).count().where("count <> 2").head():
         raise CopyMismatchError(f"Source and copy differ where {both.columns[0]} is {unmatched[0]}.")

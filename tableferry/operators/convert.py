@@ -35,9 +35,7 @@ def column_exclude(rows: DataFrame, plan_columns: DataFrame) -> DataFrame:
 def default_fill(batch: DataFrame, columns: Sequence[TargetColumn], run_time: datetime) -> DataFrame:
     """``batch`` with the columns that it lacks, holding their defaults. Its own nulls stay null."""
     lacking = [column for column in columns if column.name not in batch.columns]
-    return batch.selectExpr(
-        "*", *(f"{default_value(column, run_time)} AS {quoted(column.name)}" for column in lacking)
-    )
+    return batch.selectExpr("*", *(f"{default_value(column, run_time)} AS {quoted(column.name)}" for column in lacking))
 
 
 def convert_rows(source: DataFrame, columns: Sequence[TargetColumn], run_time: datetime) -> DataFrame:

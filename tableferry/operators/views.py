@@ -59,8 +59,8 @@ def view_build(
 ) -> dict[str, View]:
     """Build each view after those that it reads, and register it as a temporary view of its name.
 
-    Every view is run once, so that errors which only its rows provoke show now. A failure affects only the
-    views that depend on it.
+    Every view's rows are counted, which also tries its joins and filters on real data. A failure affects only
+    the views that depend on it.
     """
     waiting = {name: dialect.for_spark(text or "") for name, text in definitions.items()}
     relations = ChainMap({}, tables)

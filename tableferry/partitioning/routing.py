@@ -61,9 +61,7 @@ def _labelled(keyed: DataFrame, label: str, name: str) -> DataFrame:
     return keyed.selectExpr("*", f"string({name}) AS {label}").drop(_KEY, _SLOT)
 
 
-def route_list(
-    rows: DataFrame, key: str, partitions: Sequence[Partition], corrected: bool = False
-) -> DataFrame:
+def route_list(rows: DataFrame, key: str, partitions: Sequence[Partition], corrected: bool = False) -> DataFrame:
     """Route by value lists, in which NULL stands for a null key. The smallest of several names wins."""
     items = [
         (part.partition_name, item) for part in partitions for item in list_items(part.partition_description or "")
@@ -81,9 +79,7 @@ def route_list(
     return _labelled(keyed.selectExpr("*", f"{_bisect(_KEY, values)} - 1 AS {_SLOT}"), PARTITION, name)
 
 
-def route_range(
-    rows: DataFrame, key: str, partitions: Sequence[Partition], corrected: bool = False
-) -> DataFrame:
+def route_range(rows: DataFrame, key: str, partitions: Sequence[Partition], corrected: bool = False) -> DataFrame:
     """Route by ranges that include their lower bound and exclude their upper one.
 
     A null key fits no range. If there is no default partition, ``corrected`` puts it in the lowest one.
@@ -115,9 +111,7 @@ def _hashed(names: str) -> str:
     return f"get({names}, coalesce(int(abs({_KEY} % array_size({names}))), 0))"
 
 
-def route_hash(
-    rows: DataFrame, key: str, partitions: Sequence[Partition], corrected: bool = False
-) -> DataFrame:
+def route_hash(rows: DataFrame, key: str, partitions: Sequence[Partition], corrected: bool = False) -> DataFrame:
     """Route as the source hashes: by the key's absolute value modulo the partitions, with null as 0."""
     names = _by_remainder((part.partition_name, part.partition_position) for part in partitions)
     keyed, _ = _with_key(rows, key, corrected, numeric=True)

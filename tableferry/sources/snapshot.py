@@ -71,9 +71,7 @@ FLAT_RELATIONS = {
     ),
     "TABLE_PRIVILEGES": _Flat("grants", f"table_name {_GRANT}", "column_name IS NULL"),
     "COLUMN_PRIVILEGES": _Flat("grants", f"table_name column_name {_GRANT}", "column_name IS NOT NULL"),
-    "innodb_index_stats": _Flat(
-        "tables", "table_name index_name stat_value stat_description", entries="index_stats"
-    ),
+    "innodb_index_stats": _Flat("tables", "table_name index_name stat_value stat_description", entries="index_stats"),
 }
 
 
@@ -137,9 +135,7 @@ def raw_catalog(snapshot: Relations) -> RawCatalog:
     """The raw catalog that a snapshot holds, ready for assessment and planning."""
     builders = {
         "schemas": lambda: snapshot["SCHEMATA"],
-        "tables": lambda: _with_list(
-            snapshot["TABLES"], snapshot["innodb_index_stats"], TABLE_KEY, "index_stats"
-        ),
+        "tables": lambda: _with_list(snapshot["TABLES"], snapshot["innodb_index_stats"], TABLE_KEY, "index_stats"),
         "columns": lambda: snapshot["COLUMNS"],
         "constraints": lambda: _nested_constraints(snapshot),
         "statistics": lambda: snapshot["STATISTICS"],

@@ -77,9 +77,7 @@ class Store:
     def replace(self, tables: Mapping[str, Files], **notes: Any) -> None:
         """Publish exactly these tables and notes, in place of everything published before."""
         version = self.version + 1
-        described = {
-            name: {"schema": files.schema.jsonValue(), "paths": files.paths} for name, files in tables.items()
-        }
+        described = {name: {"schema": files.schema.jsonValue(), "paths": files.paths} for name, files in tables.items()}
         content = json.dumps({"version": version, "tables": described, "notes": notes})
         self.folder.create_text(f"{_VERSIONS}/{version:010d}.json", content)
         self.version, self.files, self.notes = version, dict(tables), json.loads(content)["notes"]

@@ -54,6 +54,10 @@ class Replay:
         else:
             self._rows.limit(0).write.parquet(f"{self._folder.path}/{landed}")
 
+    def discard(self) -> None:
+        """Drop the copy of the extract that this replay made."""
+        self._folder.drop()
+
 
 def rehearse(
     extracts: Sequence[DataFrame], arrival: str, sink: Callable[..., DataStreamWriter], deliveries: int = 3
@@ -61,7 +65,11 @@ def rehearse(
     """Play whole extracts through ``sink``, which takes one stream for each, restarting it for every delivery."""
     spark = extracts[0].sparkSession
     replays = together(spark, *(partial(Replay, rows, arrival, deliveries) for rows in extracts))
-    for number in range(deliveries):
+    try:
+        for number in range(deliveries):
+            for replay in replays:
+                replay.deliver(number)
+            catch_up(sink(*(replay.stream for replay in replays)))
+    finally:
         for replay in replays:
-            replay.deliver(number)
-        catch_up(sink(*(replay.stream for replay in replays)))
+            replay.discard()

@@ -152,9 +152,7 @@ def _ancestors(pointers: DataFrame) -> DataFrame:
         chosen = chosen.unionByName(added)
 
 
-def rehearsal_sample(
-    seeds: Mapping[str, Column], links: Sequence[ForeignKey], tables: Tables
-) -> dict[str, DataFrame]:
+def rehearsal_sample(seeds: Mapping[str, Column], links: Sequence[ForeignKey], tables: Tables) -> dict[str, DataFrame]:
     """The rows that meet their table's condition in ``seeds``, and every row that those refer to, to any depth.
 
     Children are never added, so the sample stays small, and it has no orphan that the full data lacks.
