@@ -85,16 +85,18 @@ def _doomed_keys(link: ForeignKey, parents: DataFrame, tables: Tables) -> DataFr
     return wanted.unionByName(parents).groupBy(key_columns(wanted)).agg(last_gone).where(f"gone < {_NEVER}")
 
 
+def _with_above(pointers: DataFrame, value: str) -> DataFrame:
+    """``pointers`` with ``above``: a value of the row that each points at. Very many may point at the same."""
+    return look_up(pointers, {"above": Lookup(["up"], pointers.withColumnRenamed("node", "key_0"), value)})
+
+
 def _waves_down(pointers: DataFrame) -> DataFrame:
     """Each key of a hierarchy with the wave in which it is ``gone``. A missing parent is gone from the start."""
     distance = 1
     while True:
-        above = pointers.selectExpr("node AS up", "up AS higher", "gone AS gone_above", "true AS present")
-        sooner = f"least(gone, {distance} + IF(present, gone_above, 0)) AS gone"
-        climbing = pointers.where("up IS NOT NULL").join(above, "up", "left")
-        jumped = climbing.selectExpr("node", "higher AS up", "gone AS earlier", sooner)
-        at_top = pointers.where("up IS NULL").selectExpr("*", "gone AS earlier")
-        updated = materialize(jumped.unionByName(at_top))
+        sooner = f"least(gone, {distance} + IF(up IS NOT NULL AND above IS NULL, 0, above.gone)) AS gone"
+        jumped = _with_above(pointers, "struct(up, gone)")
+        updated = materialize(jumped.selectExpr("node", "above.up", "gone AS earlier", sooner))
         pointers, distance = updated.drop("earlier"), distance * 2
         if updated.where("NOT (gone <=> earlier)").isEmpty():
             return pointers.select("node.*", "gone")
@@ -144,7 +146,7 @@ def _ancestors(pointers: DataFrame) -> DataFrame:
     jumps = pointers.where("up IS NOT NULL").select("node", "up")
     while True:
         reached = jumps.join(chosen, "node", "left_semi").selectExpr("up AS node").distinct()
-        twice = jumps.join(jumps.toDF("up", "higher"), "up").selectExpr("node", "higher AS up")
+        twice = _with_above(jumps, "up").where("above IS NOT NULL").selectExpr("node", "above AS up")
         steps = (reached.join(chosen, "node", "left_anti"), twice)
         added, jumps = concurrently(pointers.sparkSession, materialize, steps).values()
         if added.isEmpty():

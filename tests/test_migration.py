@@ -9,10 +9,11 @@ import pytest
 from tableferry.cli import main
 from tableferry.execution import SPARK_ERRORS, small_frame
 from tableferry.migration import jobs, resume
+from tableferry.migration.indexes import migrate_indexes
 from tableferry.migration.schema import SchemaMigration, migrate_schema
 from tableferry.migration.staging import IDENTITIES, Staging
 from tableferry.migration.tables import live_tables
-from tableferry.operators.ordering import ROW_NO, stored_positions
+from tableferry.operators.ordering import ROW_NO, IndexPart, stored_positions
 from tableferry.plans.plan import plan_scope
 from tableferry.sources.extract import DATA_SCHEMAS
 from tableferry.sources.quarantine import read_quarantine
@@ -147,6 +148,34 @@ def test_a_live_table_is_migrated_into_a_relational_target(spark, tmp_path):
     )
 
 
+def test_the_index_that_serves_the_most_is_chosen(spark):
+    def index(name, *parts, **more):
+        described = ({"index_expression" if part and "(" in part else "column_name": part} for part in parts)
+        return [{"index_name": name, "seq_in_index": place, **part, **more} for place, part in enumerate(described)]
+
+    declared = [
+        *index("PRIMARY", "id"),
+        *reversed(index("long", "lower(`a b`)", "id")),
+        *index("prefix", "lower(`a b`)"),
+        *index("other direction", "lower(`a b`)", index_collation="D"),
+        *index("hidden", "id", "a b", is_visible="NO"),
+        *index("lost column", "photo"),
+        *index("blank", None),
+        *index("words", "a b", index_type="FULLTEXT"),
+    ]
+    plan, chosen = plan_scope(catalog(spark, statistics=declared)), {}
+    tables = {"t": small_frame(spark, [], "id int, `a b` string")}
+    report, failures = migrate_indexes(plan, tables, lambda table, parts: len(chosen.setdefault(table, parts)))
+    assert chosen == {"t": [IndexPart("lower(`a b`)", is_expression=True), IndexPart("id")]}
+    assert dict(report.select("index_name", "status").collect()) == {
+        "long": "clustered",
+        "prefix": "covered",
+        **dict.fromkeys(["PRIMARY", "other direction"], "skipped"),
+        **dict.fromkeys(["lost column", "blank", "words"], "failed"),
+    }
+    assert len(failures) == 3
+
+
 def test_each_shop_table_is_clustered_on_one_index(spark, small_extract):
     report = jobs.migrate_indexes(spark, small_extract)
     chosen = {"films": "PRIMARY", "employees": "uq_post", "rentals": "PRIMARY", "payments": "PRIMARY"}

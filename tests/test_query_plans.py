@@ -62,13 +62,14 @@ def test_the_estimate_shuffles_no_routine_bodies(spark, small_extract):
     assert not any(re.search(r"(?<!octet_length\()body_text", line) for line in projections)
 
 
-def repeated(spark, raw, column, count):
+def repeated(raw, column, count):
     """``raw`` with each relation that has ``column`` repeated under that many different values of it."""
-    copies = spark.range(0, count, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias(column))
-    return raw.edit(
-        [name for name in raw if column in raw[name].columns],
-        lambda rows: materialize(copies.join(F.broadcast(rows.drop(column))).select(rows.columns)),
-    )
+
+    def repeat(rows):
+        numbered = rows.withColumn(column, F.explode(F.sequence(F.lit(1), F.lit(count))))
+        return materialize(numbered.withColumn(column, F.md5(F.col(column).cast("string"))).repartition(8))
+
+    return raw.edit([name for name in raw if column in raw[name].columns], repeat)
 
 
 @pytest.mark.parametrize("report", [conflicts.foreign_key_defects, losses.excluded_column_impact])
@@ -76,12 +77,12 @@ def test_a_parent_table_that_most_keys_refer_to_is_split(spark, report):
     link = {"referenced_schema": "app", "referenced_table": "t", "key_columns": key_columns("a", to="a")}
     column = {"column_name": "a", "data_type": "binary"}
     raw = catalog(spark, tables=[{}], columns=[column], constraints=[{"constraint_type": "FOREIGN KEY", **link}])
-    many = repeated(spark, raw, "table_name", 20_000).edit(["columns"], raw["columns"].union)
+    many = repeated(raw, "table_name", 20_000).edit(["columns"], raw["columns"].union)
     with settings(spark, AS_IF_HUGE):
         assert "skew=true" in final_plan(report(many))
 
 
 def test_a_large_group_of_identical_schemas_is_split(spark):
-    raw = repeated(spark, catalog(spark, tables=[{}], columns=[{"column_name": "a"}]), "server_name", 20_000)
+    raw = repeated(catalog(spark, tables=[{}], columns=[{"column_name": "a"}]), "server_name", 20_000)
     with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert "skew=true" in final_plan(installs.identical_schemas(raw))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import small_frame
 from tableferry.functions.literals import members
-from tableferry.validation import chains
+from tableferry.validation import chains, jobs
 from tableferry.validation.declared import constraint_rules
 from tableferry.validation.rules import Check, EnumMembers, ForeignKey, NotNull, SetMembers, Unique
 from tableferry.validation.violations import find_violations, store_violations
-from tests.helpers import bag, catalog, key_columns, values
+from tests.helpers import bag, catalog, duck, key_columns, values
 
 
 def numbered(spark, rows, schema):
@@ -84,6 +84,17 @@ def test_a_parent_in_another_schema_is_told_apart_when_corrected(spark):
         assert offenders(spark, rule, **tables) == expected
 
 
+@pytest.mark.parametrize("data", ["extract", "ragged_extract"])
+def test_shop_checks_equal_duckdbs(spark, request, data):
+    data_dir, expected = request.getfixturevalue(data), []
+    declared = """SELECT table_name, constraint_name, replace(check_clause, '`', '"') FROM src_constraints
+                  WHERE schema_name = 'shop' AND check_clause IS NOT NULL AND table_name <> 'coupons'"""
+    for table, name, clause in duck(data_dir).execute(declared).fetchall():
+        failing = f"SELECT '{table}', '{name}', #1, count(*) FROM {table} WHERE NOT {clause} GROUP BY ALL"
+        expected += duck(data_dir).execute(failing).fetchall()
+    assert expected and bag(jobs.validate_check(spark, data_dir)) == bag(expected)
+
+
 def test_no_rules_give_no_rows(spark):
     assert find_violations(spark, [], {}).by_row_id().isEmpty()
 
