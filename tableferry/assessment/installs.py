@@ -16,7 +16,7 @@ INSTALLS_PER_SALT = 1000
 
 
 def schema_fingerprints(rows: DataFrame, item: Column) -> DataFrame:
-    """Per schema, the number of its distinct texts ``item`` and a ``fingerprint`` of their set.
+    """Per schema, the number of its texts ``item``, which must be distinct, and a ``fingerprint`` of their set.
 
     The fingerprint adds up 120 bits of each item's SHA-256. Sums need no order and no list, so a schema
     may have any number of items, and two different sets agree only by a negligible chance.

@@ -87,5 +87,6 @@ def excluded_column_impact(raw: RawCatalog) -> DataFrame:
         by_constraints.union(by_indexes)
         .join(excluded.toDF("server_name", *used_column), ["server_name", *used_column])
         .groupBy(*TABLE_KEY, "object_kind", "object_name")
+        # Counting by the join's own keys would keep Spark from splitting a column that many keys refer to.
         .agg(F.count_distinct(F.to_json(F.array(*used_column))).alias("n_excluded"))
     )

@@ -19,15 +19,8 @@ from tableferry.migration import log, objects
 from tableferry.migration.indexes import migrate_indexes
 from tableferry.migration.log import Failure
 from tableferry.migration.staging import IDENTITIES, Staging, migrate_identity, migrate_prepare
-from tableferry.migration.tables import (
-    RowCounts,
-    load_table,
-    note_identities,
-    retry_rejects,
-    rows_by_table,
-    stored_counts,
-    table_plans,
-)
+from tableferry.migration.tables import RowCounts, load_table, retry_rejects, rows_by_table, stored_counts, table_plans
+from tableferry.operators.identity import note_identities
 from tableferry.operators.ordering import IndexPart, clustered
 from tableferry.operators.routines import PortedCode
 from tableferry.operators.views import View
@@ -35,7 +28,6 @@ from tableferry.partitioning.tables import UNCONVERTIBLE, UNROUTABLE, partition_
 from tableferry.plans.plan import MigrationPlan
 from tableferry.sources.database import Database
 from tableferry.sources.folder import folder_name
-from tableferry.sources.quarantine import write_good
 from tableferry.sources.relations import RawCatalog, Relations
 from tableferry.sources.scan import CopyMismatchError
 from tableferry.sources.store import ROWS, Store
@@ -122,7 +114,7 @@ class SchemaMigration:
 
         def cluster(table: str, index: Sequence[IndexPart]) -> int:
             store, labels = self.store(table), self.planned[table].labels
-            store.update({ROWS: write_good(store, clustered(store.read(), index, labels), labels)})
+            store.update({ROWS: store.write(clustered(store.read(), index, labels), labels)})
             return store.read().count()
 
         report, failures = migrate_indexes(self.plan, self.tables(), cluster)

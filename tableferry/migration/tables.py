@@ -9,23 +9,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableferry.execution import collect_metadata, concurrently
-from tableferry.functions.names import named
 from tableferry.functions.values import TargetColumn
 from tableferry.operators.convert import convert_rows, target_column
+from tableferry.operators.identity import next_free_values
 from tableferry.partitioning.layout import Layout, layout_of
-from tableferry.partitioning.tables import UNCONVERTIBLE, UNROUTABLE, quarantine_outcome, write_routed
+from tableferry.partitioning.tables import UNCONVERTIBLE, UNROUTABLE, quarantine_outcome, stored_layout, write_routed
 from tableferry.plans.plan import MigrationPlan
 from tableferry.sources.database import Database
 from tableferry.sources.quarantine import QUARANTINE, as_quarantine, read_quarantine
 from tableferry.sources.relations import Relations
 from tableferry.sources.scan import CopyMismatchError
-from tableferry.sources.store import ROWS, Files, Store
-
-# Integer types from narrow to wide. Spark reads Parquet files of one as any later one.
-_WIDENING = ("smallint", "int", "bigint", "decimal(20,0)")
+from tableferry.sources.store import ROWS, SPARK_INTEGERS, Files, Store
 
 
 @dataclass(frozen=True)
@@ -90,7 +86,7 @@ def live_tables(plan: MigrationPlan, database: Database, schema: str, splits: in
     """
     spark = plan["tables"].sparkSession
     keys = plan["constraints"].where("constraint_type = 'PRIMARY KEY'").selectExpr("table_name", "inline(key_columns)")
-    integers = plan["columns"].where(F.col("spark_type").isin(*_WIDENING))
+    integers = plan["columns"].where(F.col("spark_type").isin(*SPARK_INTEGERS))
     leading = keys.where("ordinal_position = 1").join(integers, ["table_name", "column_name"], "left_semi")
     split_columns = dict(collect_metadata(leading.select("table_name", "column_name")))
 
@@ -131,26 +127,6 @@ def stored_counts(store: Store) -> RowCounts | None:
     return RowCounts(**store.notes["counts"]) if "counts" in store.notes else None
 
 
-def _next_values(lowest: Mapping[str, int], rows: DataFrame) -> dict[str, int]:
-    """For each identity column, the first value from ``lowest`` on that is above all ids in ``rows``."""
-    largest = rows.select([F.max(named(column)) for column in lowest]).first() if lowest else ()
-    return {column: max(lowest[column], int(used or 0) + 1) for column, used in zip(lowest, largest, strict=True)}
-
-
-def note_identities(starts: Mapping[str, int], store: Store) -> None:
-    """Store each identity column's start with a table, and its next free value, in case the counter was stale."""
-    store.update({}, identity_starts=starts, next_values=_next_values(starts, store.read()))
-
-
-def _require_widening(stored: StructType, planned: StructType) -> None:
-    def readable(old: str, new: str) -> bool:
-        return old == new or (old in _WIDENING and new in _WIDENING[_WIDENING.index(old) :])
-
-    types = ((old.dataType.simpleString(), new.dataType.simpleString()) for old, new in zip(stored, planned))
-    if stored.names != planned.names or not all(readable(*pair) for pair in types):
-        raise ValueError("The plan changes more than the width of integers; load the table again instead.")
-
-
 def retry_rejects(table: TablePlan, store: Store) -> int:
     """Convert a table's quarantine again under a plan with wider types, and return the rows recovered.
 
@@ -159,10 +135,9 @@ def retry_rejects(table: TablePlan, store: Store) -> int:
     """
     rejected = read_quarantine(store).select("original.*")
     run_time = datetime.fromisoformat(store.notes["run_time"])
-    written = write_routed(store, convert_rows(rejected, table.columns, run_time), table.layout)
-    _require_widening(store.files[ROWS].schema, written[ROWS].schema)
+    written = write_routed(store, convert_rows(rejected, table.columns, run_time), stored_layout(store))
     counts = _count(rejected, written, store)
     totals = replace(counts, written=stored_counts(store).written + counts.written)
-    next_values = _next_values(store.notes.get("next_values", {}), store.scan(written[ROWS]))
+    next_values = next_free_values(store.notes.get("next_values", {}), store.scan(written[ROWS]))
     store.update({**written, ROWS: store.extended(ROWS, written[ROWS])}, counts=asdict(totals), next_values=next_values)
     return counts.written

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from tableferry.operators.ordering import ROW_NO, number_rows
 from tableferry.sources.store import ROWS, Store
 
 ASSIGNED = "assigned"
-NEXT_VALUE = "next_value"
 
 
 def start_values(tables: DataFrame) -> dict[str, int]:
@@ -23,14 +23,26 @@ def start_values(tables: DataFrame) -> dict[str, int]:
     return defaultdict(lambda: 1, {name: counter + 1 for name, counter in collect_metadata(counters)})
 
 
+def next_free_values(lowest: Mapping[str, int], rows: DataFrame) -> dict[str, int]:
+    """For each identity column, the first value from ``lowest`` on that is above all ids in ``rows``."""
+    largest = rows.select([F.max(named(column)) for column in lowest]).first() if lowest else ()
+    return {column: max(lowest[column], int(used or 0) + 1) for column, used in zip(lowest, largest, strict=True)}
+
+
+def note_identities(starts: Mapping[str, int], store: Store) -> None:
+    """Store each identity column's start with a loaded table, and where it goes on, in case the counter was stale."""
+    store.update({}, identity_starts=starts, next_values=next_free_values(starts, store.read()))
+
+
 def identity_assign(batch: DataFrame, key: str, column: str, start: int, store: Store) -> None:
     """Append a batch to ``store``, giving rows with a null ``column`` consecutive values in key order.
 
-    Supplied values are kept and not skipped; ``assigned`` tells the two apart. ``start`` counts only for
-    the first batch, because the next free value is published together with the rows. A key that is
+    Supplied values are kept and not skipped; ``assigned`` tells the two apart. ``start`` counts only until
+    the store has a next free value, which is published together with the rows. A key that is
     repeated, in this batch or a later one, is stored once and uses up no value.
     """
-    first = store.notes.get(NEXT_VALUE, start)
+    next_values = store.notes.get("next_values", {})
+    first = next_values.get(column, start)
     stored = in_key_range(store.read(), batch, key) if ROWS in store.files else None
     lacking = named(column).isNull()
 
@@ -40,7 +52,7 @@ def identity_assign(batch: DataFrame, key: str, column: str, start: int, store:
     assigned = numbered.withColumns({column: value, ASSIGNED: F.lit(True)}).drop(ROW_NO)
 
     rows = supplied.unionByName(assigned).selectExpr(*map(quoted, batch.columns), ASSIGNED)
-    store.append({ROWS: store.write(rows)}, **{NEXT_VALUE: first + count})
+    store.append({ROWS: store.write(rows)}, next_values={**next_values, column: first + count})
 
 
 def identity_counter_audit(rows: DataFrame, column: str, start: int) -> DataFrame:

@@ -16,6 +16,7 @@ from tableferry.functions.names import named, quoted
 from tableferry.sources.store import ROWS, Files, Store, file_of_row, files_of_table
 
 # Audit columns of an upserted table: the batch that brought a key, and the one that last replaced its row.
+# They are null for what an earlier, plain load brought.
 FIRST_BATCH = "first_batch"
 LAST_BATCH = "last_batch"
 
@@ -54,11 +55,12 @@ def upsert(batch: DataFrame, key: str, version: Sequence[str], batch_no: int, st
     """
     audit = dict.fromkeys((FIRST_BATCH, LAST_BATCH), F.lit(batch_no).cast("bigint"))
     newest = newest_versions(batch, key, version).withColumns(audit)
-    if ROWS not in store.files:
+    published = store.published_as(ROWS, newest.schema)
+    if not published.paths:
         store.update({ROWS: store.write(newest.orderBy(named(key)))})
         return
 
-    table = store.read()
+    table = store.scan(published)
     known = in_key_range(table, batch, key).select(
         named(key),
         F.expr(f"{_struct(version)} AS ferry_version"),
@@ -68,7 +70,7 @@ def upsert(batch: DataFrame, key: str, version: Sequence[str], batch_no: int, st
     changes = store.write(
         newest.join(known, key, "left")
         .where(f"ferry_file IS NULL OR {_struct(version)} > ferry_version")
-        .withColumn(FIRST_BATCH, F.coalesce("ferry_first", FIRST_BATCH))
+        .withColumn(FIRST_BATCH, F.expr(f"IF(ferry_file IS NULL, {FIRST_BATCH}, ferry_first)"))
         .drop("ferry_version", "ferry_first")
         .orderBy(named(key))
     )

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tableferry.sources.store import ROWS, Files, Store
+from tableferry.sources.store import PART, ROWS, Files, Store
 
 QUARANTINE = "quarantine"
 
@@ -21,8 +20,6 @@ ORIGINAL = "ferry_original"
 PROBLEMS = "ferry_problems"
 NO_PROBLEMS = "CAST(NULL AS array<struct<column_name: string, raw_value: string, reason: string>>)"
 
-_PART = "ferry_part"
-
 
 def screened(rows: DataFrame) -> DataFrame:
     """Rows that need no conversion, as a screened DataFrame without problems."""
@@ -50,26 +47,15 @@ def write_screened(
     parted = rows.withColumns(
         {
             ORIGINAL: F.expr(f"IF({is_good}, NULL, {ORIGINAL})"),
-            _PART: F.expr(f"IF({is_good}, '{ROWS}', '{QUARANTINE}')"),
+            PART: F.expr(f"IF({is_good}, '{ROWS}', '{QUARANTINE}')"),
             **{label: F.expr(f"IF({is_good}, {label}, NULL)") for label in partition_by},
         }
     )
-    (folder,) = store.write(parted, [_PART, *partition_by], rebalance).paths
-
-    def part(name: str, columns: Sequence[str]) -> Files:
-        path = f"{folder}/{_PART}={name}"
-        schema = StructType([rows.schema[column] for column in columns])
-        return Files(schema, (path,) if store.folder.exists(path) else ())
-
-    return {
-        ROWS: part(ROWS, [name for name in rows.columns if name not in (ORIGINAL, PROBLEMS)]),
-        QUARANTINE: part(QUARANTINE, [ORIGINAL, PROBLEMS, *partition_by]),
+    parts = {
+        ROWS: [name for name in rows.columns if name not in (ORIGINAL, PROBLEMS)],
+        QUARANTINE: [ORIGINAL, PROBLEMS, *partition_by],
     }
-
-
-def write_good(store: Store, rows: DataFrame, partition_by: Sequence[str] = ()) -> Files:
-    """Write rows that are known to be good, in folders that can be read together with screened ones."""
-    return store.write(rows, partition_by, subfolder=f"{_PART}={ROWS}")
+    return store.write_parts(parted, parts, partition_by, rebalance)
 
 
 def read_quarantine(store: Store) -> DataFrame:

@@ -26,8 +26,13 @@ from tableferry.sources.relations import Relations
 # The name of a store's main table.
 ROWS = "rows"
 
-# Write folders are named like partitions, which lets Spark read many of them in one scan.
+# From narrow to wide. Spark reads Parquet files of one as any later one.
+SPARK_INTEGERS = ("smallint", "int", "bigint", "decimal(20,0)")
+
+# Data lies in ferry_write=<id>/ferry_part=<name>. Naming both levels like partitions lets Spark read many writes
+# in one scan, and lets one write fill several tables.
 _WRITE_PREFIX = "ferry_write=w"
+PART = "ferry_part"
 _VERSIONS = "_versions"
 
 
@@ -60,19 +65,33 @@ class Store:
         """A new, empty store in the session's shared folder."""
         return cls(spark, new_folder(spark, purpose))
 
-    def write(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = False, subfolder: str = ""
-    ) -> Files:
-        """Write rows to a new folder, or a subfolder of one. Readers don't see them until they are published.
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = False) -> Files:
+        """Write rows to a new folder. Readers don't see them until they are published.
 
         ``rebalance`` gathers each partition's rows first, so that not every task leaves a file in every
         partition. Unlike a plain repartition, it still spreads a hot partition over many tasks.
         """
-        if rebalance:
-            rows = rows.hint("rebalance", *partition_by)
-        name = f"{_WRITE_PREFIX}{uuid.uuid4().hex}/{subfolder}".rstrip("/")
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{name}")
-        return Files(rows.schema, (name,))
+        path = f"{_WRITE_PREFIX}{uuid.uuid4().hex}/{PART}={ROWS}"
+        self._write(rows, path, partition_by, rebalance)
+        return Files(rows.schema, (path,))
+
+    def write_parts(
+        self, rows: DataFrame, parts: Mapping[str, Sequence[str]], partition_by: Sequence[str], rebalance: bool
+    ) -> dict[str, Files]:
+        """Write several tables in one pass. The column ``PART`` names each row's table, and ``parts`` its columns."""
+        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        self._write(rows, folder, [PART, *partition_by], rebalance)
+
+        def files(name: str) -> Files:
+            path = f"{folder}/{PART}={name}"
+            schema = StructType([rows.schema[column] for column in parts[name]])
+            return Files(schema, (path,) if self.folder.exists(path) else ())
+
+        return {name: files(name) for name in parts}
+
+    def _write(self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool) -> None:
+        arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
+        arranged.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{path}")
 
     def replace(self, tables: Mapping[str, Files], **notes: Any) -> None:
         """Publish exactly these tables and notes, in place of everything published before."""
@@ -90,10 +109,20 @@ class Store:
         """Publish these files as further rows of their tables."""
         self.update({name: self.extended(name, files) for name, files in tables.items()}, **notes)
 
+    def published_as(self, name: str, schema: StructType) -> Files:
+        """A table's published files, if any, under a schema that may add columns or widen them, but lose none."""
+        published = self.files.get(name, Files(schema))
+        found = {field.name: field.dataType.simpleString() for field in schema}
+        for field in published.schema:
+            stored = field.dataType.simpleString()
+            readable = SPARK_INTEGERS[SPARK_INTEGERS.index(stored) :] if stored in SPARK_INTEGERS else [stored]
+            if found.get(field.name) not in readable:
+                raise ValueError(f"Column {field.name} is stored as {stored}, not {found.get(field.name, 'absent')}.")
+        return Files(schema, published.paths)
+
     def extended(self, name: str, more: Files) -> Files:
         """A table's published files together with ``more``, under the schema of ``more``."""
-        earlier = self.files[name].paths if name in self.files else ()
-        return Files(more.schema, earlier + more.paths)
+        return Files(more.schema, self.published_as(name, more.schema).paths + more.paths)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Files]:
         """Write several tables side by side."""
@@ -126,9 +155,7 @@ class Store:
 
     def compact(self, name: str = ROWS, partition_by: Sequence[str] = ()) -> None:
         """Rewrite a table that many small appends have built into few files of a good size."""
-        if len(paths := self.files[name].paths) > 1:
-            subfolder = "/".join(part for part in paths[0].split("/")[1:] if "=" in part)
-            self.update({name: self.write(self.read(name), partition_by, rebalance=True, subfolder=subfolder)})
+        self.update({name: self.write(self.read(name), partition_by, rebalance=True)})
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or stopped writes. They can go once no job reads or writes them."""
@@ -139,9 +166,12 @@ class Store:
 
 def file_of_row() -> Column:
     """The file that a row of an unpartitioned table was read from, as a path for ``Files``."""
-    return F.expr("substring_index(_metadata.file_path, '/', -2)")
+    return F.expr("substring_index(_metadata.file_path, '/', -3)")
 
 
 def files_of_table(rows: DataFrame) -> list[str]:
     """All files behind an unpartitioned table, as paths for ``Files``."""
-    return sorted("/".join(uri.split("/")[-2:]) for uri in rows.inputFiles())
+    paths = sorted("/".join(uri.split("/")[-3:]) for uri in rows.inputFiles())
+    if not all(path.startswith(_WRITE_PREFIX) for path in paths):
+        raise ValueError("Single files can be replaced only in an unpartitioned table.")
+    return paths

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.execution import small_frame
+from tableferry.execution import new_folder, small_frame
 from tableferry.functions.values import TargetColumn
 from tableferry.operators.identity import ASSIGNED, start_values
 from tableferry.partitioning.layout import PARTITION
@@ -21,6 +24,9 @@ from tableferry.validation.rules import Check, EnumMembers, NotNull
 
 ARRIVAL = "extracted_at"
 
+# How long after a payment its rental may still arrive.
+GRACE_HOURS = 14 * 24
+
 # The target of the payments feed.
 PAYMENT_COLUMNS = (
     *(
@@ -43,35 +49,33 @@ PAYMENT_RULES = {
 }
 
 
+def _rehearse(extracts: Sequence[DataFrame], sink: Callable[..., DataStreamWriter], *arguments: Any) -> Store:
+    """Play extracts through a sink into a new store. Each restart opens it anew, and so knows only what is stored."""
+    spark = extracts[0].sparkSession
+    path = new_folder(spark, sink.__name__)
+    rehearse(extracts, ARRIVAL, lambda *feeds: sink(*feeds, *arguments, Store(spark, path)))
+    return Store(spark, path)
+
+
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert rental versions as they arrive, and return the newest of each."""
-    rentals, store = read_table(spark, data_dir, "rentals"), Store.scratch(spark, "rentals")
-    rehearse([rentals], ARRIVAL, lambda feed: sinks.stream_upsert(feed, "rental_id", RENTAL_VERSION, store))
-    return store.read().select(rentals.columns)
+    rentals = read_table(spark, data_dir, "rentals")
+    return _rehearse([rentals], sinks.stream_upsert, "rental_id", RENTAL_VERSION).read().select(rentals.columns)
 
 
 def stream_identity_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number arriving receipts that have no payment id, and return each receipt's supplied and final id."""
     start = start_values(shop_catalog(spark, data_dir)["tables"])["payments"]
     payments = read_table(spark, data_dir, "payments").select("receipt_no", "payment_id", ARRIVAL)
-    store = Store.scratch(spark, "payments")
-
-    def sink(feed: DataFrame) -> DataStreamWriter:
-        return sinks.stream_identity_assign(feed.drop(ARRIVAL), "receipt_no", "payment_id", start, store)
-
-    rehearse([payments], ARRIVAL, sink)
+    numbered = _rehearse([payments], sinks.stream_identity_assign, "receipt_no", "payment_id", start).read()
     supplied = f"IF({ASSIGNED}, NULL, payment_id) AS supplied_id"
-    return store.read().selectExpr("receipt_no", supplied, "payment_id AS final_id")
+    return numbered.selectExpr("receipt_no", supplied, "payment_id AS final_id")
 
 
 def stream_partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy arriving payments into yearly ranges, each receipt once, and total every destination."""
-    store = Store.scratch(spark, "payments")
-
-    def sink(feed: DataFrame) -> DataStreamWriter:
-        return sinks.stream_partitioned_copy(feed, "receipt_no", PAYMENT_COLUMNS, PAYMENT_YEARS, RUN_TIME, store)
-
-    rehearse([read_table(spark, data_dir, "payments")], ARRIVAL, sink)
+    payments = read_table(spark, data_dir, "payments")
+    store = _rehearse([payments], sinks.stream_partitioned_copy, "receipt_no", PAYMENT_COLUMNS, PAYMENT_YEARS, RUN_TIME)
     stored = store.read().select(F.col(PARTITION).alias("destination"), "amount")
     rejected = read_quarantine(store).select(quarantine_outcome(), "original.amount")
     names = [*(part.partition_name for part in PAYMENT_YEARS.partitions), UNCONVERTIBLE, UNROUTABLE]
@@ -81,21 +85,14 @@ def stream_partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per business day the arriving payments that break not-null, check and enum rules."""
-    store, day = Store.scratch(spark, "violations"), F.expr("date(paid_at) AS paid_day")
     watched = ("payment_id", "customer_id", "amount", "pay_method", "paid_at", ARRIVAL)
-    payments = read_table(spark, data_dir, "payments").select(*watched)
-    rehearse([payments], ARRIVAL, lambda feed: monitors.stream_violation_counts(feed, day, PAYMENT_RULES, store))
-    return store.read()
+    payments, day = read_table(spark, data_dir, "payments").select(*watched), F.expr("date(paid_at) AS paid_day")
+    return _rehearse([payments], monitors.stream_violation_counts, day, PAYMENT_RULES).read()
 
 
 def stream_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the arriving payments whose rental comes more than two weeks after them, or never."""
     payments = read_table(spark, data_dir, "payments").select("receipt_no", "rental_id", ARRIVAL)
     rentals = read_table(spark, data_dir, "rentals").select("rental_id", ARRIVAL)
-    store = Store.scratch(spark, "findings")
-
-    def sink(children: DataFrame, parents: DataFrame) -> DataStreamWriter:
-        return monitors.stream_foreign_key(children, parents, "receipt_no", "rental_id", ARRIVAL, 14 * 24, store)
-
-    rehearse([payments, rentals], ARRIVAL, sink)
-    return store.read()
+    keys = ("receipt_no", "rental_id")
+    return _rehearse([payments, rentals], monitors.stream_foreign_key, *keys, ARRIVAL, GRACE_HOURS).read()

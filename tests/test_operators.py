@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.execution import materialize, small_frame
+from tableferry.functions.values import TargetColumn
 from tableferry.operators import compare, identity, jobs, merge, ordering
+from tableferry.operators.convert import table_cast
 from tableferry.sources.extract import read_table
 from tableferry.sources.scan import CopyMismatchError
-from tableferry.sources.store import Store
+from tableferry.sources.store import ROWS, Store
 from tests.helpers import bag, settings, values
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -28,7 +30,7 @@ def test_ids_do_not_depend_on_how_the_input_is_split(spark, store, partitions):
     lacking = sorted(receipt for receipt in receipts if receipt % 3)
     expected = [(receipt, 1000 + place, True) for place, receipt in enumerate(lacking)]
     assert bag(store.read()) == bag(expected + [(receipt, 1000, False) for receipt in receipts if receipt % 3 == 0])
-    assert store.notes[identity.NEXT_VALUE] == 1000 + len(lacking)
+    assert store.notes["next_values"] == {"id": 1000 + len(lacking)}
 
 
 def test_later_and_repeated_batches_go_on_without_gaps(spark, store):
@@ -95,6 +97,30 @@ def test_an_upsert_rewrites_only_files_with_replaced_rows(spark, store):
     assert store.version == version
 
 
+def test_a_converted_table_takes_numbered_rows_and_upserts(spark, store):
+    columns = [TargetColumn(name, "bigint", "bigint") for name in ("key", "id")]
+    table_cast(small_frame(spark, [("1", "7"), ("2", "8"), ("x", "9")], "key string, id string"), columns, None, store)
+    identity.note_identities({"id": 5}, store)
+    identity.identity_assign(small_frame(spark, [(2, None), (3, None)], "key long, id long"), "key", "id", 5, store)
+    merge.upsert(small_frame(spark, [(1, 70, False), (2, 1, False)], store.read().schema), "key", ["id"], 4, store)
+    assert bag(store.read()) == bag([(1, 70, False, None, 4), (2, 8, None, None, None), (3, 9, True, None, None)])
+
+
+@pytest.mark.parametrize("schema", ["key long", "key long, id int", "key long, id string"])
+def test_a_batch_that_would_lose_stored_values_is_refused(spark, store, schema):
+    store.save({ROWS: small_frame(spark, [(1, 2**40)], "key long, id long")})
+    with pytest.raises(ValueError, match="id is stored as bigint"):
+        merge.upsert(small_frame(spark, [], schema), "key", ["key"], 1, store)
+
+
+def test_a_partitioned_table_refuses_upserts(spark, store):
+    rows = small_frame(spark, [(1, 1, "p")], "key long, version int, label string")
+    store.replace({ROWS: store.write(rows, ["label"])})
+    with pytest.raises(ValueError, match="unpartitioned"):
+        merge.upsert(rows.withColumn("version", F.lit(2)), "key", ["version"], 1, store)
+    assert bag(store.read()) == bag(rows)
+
+
 def test_reconcile_tells_null_from_everything_else(spark):
     schema = "id int, a string, b int"
     source = small_frame(spark, [(1, None, None), (2, None, 1), (3, None, None), (5, "x", 1)], schema)
