@@ -25,7 +25,8 @@ def routine_headers(raw: RawCatalog, corrected: bool = False) -> DataFrame:
     """Every function and procedure with its ordered ``parameters``, its ``header`` and its ``body_bytes``.
 
     Parameters are looked up by name, so a function and a procedure of one name share them unless
-    ``corrected`` is set. Bodies are measured before that shuffle; a caller that needs only sizes moves none.
+    ``corrected`` is set. That window holds at most those two rows. Bodies are measured before its shuffle, so
+    a caller that needs only sizes moves none.
     """
     routines = raw.user("code").where("object_type IN ('FUNCTION', 'PROCEDURE')")
     routines = routines.selectExpr("*", "octet_length(body_text) AS body_bytes", f"{_PARAMETERS} AS own")

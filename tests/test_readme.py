@@ -1,8 +1,10 @@
-"""The README's examples run as they are printed."""
+"""The README's examples run as they are printed, and it leaves out no job."""
 
 import re
 from pathlib import Path
 
+from tableferry.cli import jobs
+
 README = Path(__file__).parents[1] / "README.md"
 
 
@@ -13,3 +15,7 @@ def test_examples(spark, small_extract, tmp_path):
     employees = names["migration"].store("employees").read()
     assert {row.partition_name for row in employees.collect()} == {"early", "later"}
     assert not spark.table("v_store_takings").isEmpty()
+
+
+def test_every_job_is_described():
+    assert jobs().keys() <= set(re.findall(r"`(\w+)`", README.read_text(encoding="utf-8")))
