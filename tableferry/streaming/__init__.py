@@ -1,5 +1,5 @@
 """Keeps a target in step with its live source until cutover, with Structured Streaming.
 
-Every sink here is idempotent by key and publishes each batch in one step. So a batch that Spark replays
-after a crash changes nothing, and no row is dropped for being late.
+Every sink here publishes each batch in one step, and recognizes what it has already applied. So a batch that
+Spark replays after a crash changes nothing, and no row is dropped for being late.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tableferry.functions.names import quoted
+from tableferry.functions.names import named, quoted
 from tableferry.operators.lookup import Lookup, look_up
 from tableferry.operators.merge import in_key_range
 from tableferry.sources.store import ROWS, Store
@@ -23,16 +23,22 @@ def stream_violation_counts(
 ) -> DataStreamWriter:
     """Count per period all rows, those that break any rule of each named group, and those that break any.
 
-    The state is one row per period, so it needs no watermark and late rows count towards their own.
+    Each batch is added to the stored counts, so late rows count towards their own period. The batch's number is
+    published with them, and a replay of it is skipped. Spark's own state store would keep these few rows in as many
+    partitions as the largest shuffle has.
     """
     broken = {name: " OR ".join(f"({rule.offends()})" for rule in group) for name, group in rules.items()}
-    conditions = {**broken, "n_bad": " OR ".join(broken.values())}
-    counts = stream.groupBy(period).agg(
-        F.count("*").alias("n_rows"),
-        *(F.count_if(F.expr(condition)).alias(name) for name, condition in conditions.items()),
-    )
-    writer = store_writer(counts, store, lambda totals, _: store.replace({ROWS: store.write(totals)}))
-    return writer.outputMode("complete")
+    conditions = {"n_rows": "true", **broken, "n_bad": " OR ".join(broken.values())}
+    ones = stream.select(period, *(F.expr(f"IF({sql}, 1L, 0L) AS {name}") for name, sql in conditions.items()))
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        if batch_no <= store.notes.get("batch_no", -1):
+            return
+        counted = batch.unionByName(store.read()) if ROWS in store.files else batch
+        totals = counted.groupBy(named(batch.columns[0])).agg(*(F.sum(name).alias(name) for name in conditions))
+        store.replace({ROWS: store.write(totals)}, batch_no=batch_no)
+
+    return store_writer(ones, store, add)
 
 
 def _late_children(candidates: DataFrame, sightings: DataFrame, hours: int) -> DataFrame:
