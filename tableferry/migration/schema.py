@@ -135,7 +135,7 @@ class SchemaMigration:
 
     def attach_identities(self) -> int:
         """Note each identity with its table, and return the number of columns that cannot take one."""
-        _, n_failures = migrate_identity(self.staging.plan, self.staging, self.corrected)
+        _, n_failures = migrate_identity(self.staging.plan, self.staging, self.corrected, (self.server, self.schema))
         attached = rows_by_table(self.plan[IDENTITIES])
 
         def attach(table: str) -> None:

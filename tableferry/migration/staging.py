@@ -90,13 +90,15 @@ def _identity_failures(identities: DataFrame) -> DataFrame:
     )
 
 
-def migrate_identity(plan: MigrationPlan, staging: Staging, corrected: bool = False) -> tuple[DataFrame, int]:
+def migrate_identity(
+    plan: MigrationPlan, staging: Staging, corrected: bool = False, only: tuple[str, str] | None = None
+) -> tuple[DataFrame, int]:
     """Replace the plan's sequences by identities where a key column can take one, and log where it cannot.
 
     The attached ``identities`` and the remaining ``sequences`` are stored in the staged plan. Returns the
-    outcome for every column, and the number of failures.
+    outcome for every column, and the number of failures. ``only`` limits this to one server's schema.
     """
-    outcomes = materialize(identity_plan(plan, corrected))
+    outcomes = materialize(identity_plan(plan.of_schema(*only) if only else plan, corrected))
     attached = outcomes.where(F.col("status") == ATTACHED).drop("status")
     edited = {
         IDENTITIES: plan[IDENTITIES].unionByName(attached) if IDENTITIES in plan else attached,

@@ -11,7 +11,7 @@ from tableferry.execution import SPARK_ERRORS, small_frame
 from tableferry.migration import jobs, resume
 from tableferry.migration.indexes import migrate_indexes
 from tableferry.migration.schema import SchemaMigration, migrate_schema
-from tableferry.migration.staging import IDENTITIES, Staging
+from tableferry.migration.staging import IDENTITIES, Staging, migrate_prepare
 from tableferry.migration.tables import live_tables
 from tableferry.operators.ordering import ROW_NO, IndexPart, stored_positions
 from tableferry.plans.plan import plan_scope
@@ -124,6 +124,22 @@ def test_a_retry_equals_a_fresh_migration_under_the_wider_plan(spark, tmp_path):
     assert migration.store("Item list").notes["next_values"] == {"id": 31}
 
 
+def test_schemas_of_one_plan_get_their_identities_one_at_a_time(spark, tmp_path):
+    key = {"constraint_name": "PRIMARY", "constraint_type": "PRIMARY KEY", "key_columns": key_columns("id")}
+    types = {"a": "int", "b": "text", "c": "bigint"}
+    raw = catalog(
+        spark,
+        tables=[{"schema_name": name, "auto_increment_value": 1} for name in types],
+        columns=[{"schema_name": name, "column_name": "id", "data_type": types[name]} for name in types],
+        constraints=[{"schema_name": name, **key} for name in types],
+    )
+    staging = migrate_prepare(spark, raw, list(types), str(tmp_path))
+    failures = [SchemaMigration(staging, "db1", name, f"{tmp_path}/{name}").attach_identities() for name in types]
+    assert failures == [0, 1, 0] and values(staging.log.read(), "schema_name") == ["b"]
+    assert sorted(values(staging.plan[IDENTITIES], "schema_name")) == ["a", "c"]
+    assert values(staging.plan["sequences"], "schema_name") == ["b"]
+
+
 def test_a_live_table_is_migrated_into_a_relational_target(spark, tmp_path):
     source, target = embedded_database(), embedded_database()
     rows = [(1, "01:02:03", "0.5"), (40, "23:59:59", "-" + "9" * 45), (90, "838:59:59", "1")]
