@@ -53,7 +53,8 @@ def migrate_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the catalog and a plan for the chosen schemas, and return the stored plan's columns."""
     raw = read_catalog(spark, data_dir)
     plan = staging.migrate_prepare(spark, raw, CHOSEN_SCHEMAS, new_folder(spark, "migration")).plan
-    return plan.enabled("columns").select(*COLUMN_KEY, "position", "target_type", "nullable", "default_value")
+    columns = plan.enabled("columns").fillna(False, "nullable")
+    return columns.select(*COLUMN_KEY, "position", "target_type", "nullable", "default_value")
 
 
 def migrate_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,13 +87,16 @@ class MigrationPlan(Relations):
 
 
 def planned_columns(columns: DataFrame, geometry_type: str = "text", corrected: bool = False) -> DataFrame:
-    """Plan rows for raw column rows. Defaults are quoted here and nowhere else, so never twice."""
+    """Plan rows for raw column rows; ``nullable`` is null if the source's flag is unreadable.
+
+    Defaults are quoted here and nowhere else, so never twice.
+    """
     return columns.select(
         *COLUMN_KEY,
         F.col("ordinal_position").alias("position"),
         target_type(geometry_type).alias("target_type"),
         spark_type().alias("spark_type"),
-        F.expr("is_nullable = 'YES' AS nullable"),
+        F.expr("CASE is_nullable WHEN 'YES' THEN true WHEN 'NO' THEN false END AS nullable"),
         default_literal(F.col("column_default"), corrected).alias("default_value"),
         F.expr("coalesce(contains(extra, 'auto_increment'), false) AS auto_increment"),
         "data_type",

@@ -20,7 +20,7 @@ def column_rules(columns: DataFrame) -> list[Rule]:
     rules = []
     described = columns.select("table_name", "column_name", "nullable", "data_type", "column_type")
     for table, column, nullable, data_type, column_type in collect_metadata(described):
-        if not nullable:
+        if nullable is False:
             rules.append(NotNull(table, column))
         if data_type in _MEMBER_RULES:
             rules.append(_MEMBER_RULES[data_type](table, column, members(column_type)))

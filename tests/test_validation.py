@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import small_frame
 from tableferry.functions.literals import members
+from tableferry.plans.plan import planned_columns
 from tableferry.validation import chains, jobs
-from tableferry.validation.declared import constraint_rules
+from tableferry.validation.declared import column_rules, constraint_rules
 from tableferry.validation.rules import Check, EnumMembers, ForeignKey, NotNull, SetMembers, Unique
 from tableferry.validation.violations import find_violations, store_violations
 from tests.helpers import bag, catalog, duck, key_columns, values
@@ -95,6 +96,11 @@ def test_shop_checks_equal_duckdbs(spark, request, data):
     assert expected and bag(jobs.validate_check(spark, data_dir)) == bag(expected)
 
 
+def test_only_a_plain_no_forbids_nulls(spark):
+    raw = catalog(spark, columns=[{"column_name": flag, "is_nullable": flag} for flag in ("YES", "NO", "no", "?")])
+    assert column_rules(planned_columns(raw["columns"])) == [NotNull("t", "NO")]
+
+
 def test_no_rules_give_no_rows(spark):
     assert find_violations(spark, [], {}).by_row_id().isEmpty()
 
