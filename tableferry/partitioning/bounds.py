@@ -27,6 +27,7 @@ _QUOTED_READERS = {
 
 
 def is_integer(literal: str) -> bool:
+    """Whether a bound is written as a bare integer."""
     return re.fullmatch(r"-?[0-9]+", literal) is not None
 
 
@@ -67,6 +68,7 @@ def _ranked(literal: str | None, key_type: DataType) -> tuple[int, Value | None]
 
 
 def default_name(partitions: Sequence[Partition]) -> str | None:
+    """The partition that is marked as taking all other rows, if any is."""
     return min((part.partition_name for part in partitions if part.is_default), default=None)
 
 
