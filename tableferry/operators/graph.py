@@ -33,9 +33,9 @@ cloudpickle.register_pickle_by_value(small_graphs)
 
 def connected_groups(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Each node with an edge, with the smallest node and the size of its group, ignoring directions."""
-    nodes, large = _describe_small_pieces(_both_ways(edges), max_edges_per_task)
+    nodes, large = _describe_small_pieces(both_ways(edges), max_edges_per_task)
     groups = nodes.select(_GROUP_COLUMNS)
-    return groups if large is None else groups.unionByName(_as_groups(_connected_labels(large)))
+    return groups if large is None else groups.unionByName(_as_groups(connected_labels(large)))
 
 
 def cyclic_groups(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
@@ -77,12 +77,13 @@ def _describe_small_parts(edges: DataFrame, limit: int) -> tuple[DataFrame, Data
     nodes, large = _describe_small_pieces(edges, limit)
     if large is None:
         return nodes, None
-    parts = _connected_labels(_both_ways(large)).toDF("src", "piece")
+    parts = connected_labels(both_ways(large)).toDF("src", "piece")
     more_nodes, still_large = _describe_small_pieces(large.join(parts, "src"), limit)
     return nodes.unionByName(more_nodes), still_large
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge and its reverse."""
     others = [name for name in edges.columns if name not in ("src", "dst")]
     return edges.selectExpr(*others, "stack(2, src, dst, dst, src) AS (src, dst)")
 
@@ -109,7 +110,7 @@ def _as_groups(labels: DataFrame) -> DataFrame:
     return labels.join(materialize(groups), "label").select(_GROUP_COLUMNS)
 
 
-def _connected_labels(edges: DataFrame) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """Each node of a symmetric graph with a label that it shares with exactly the nodes connected to it.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins its lowest-hashing neighbour.
