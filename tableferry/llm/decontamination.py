@@ -10,18 +10,16 @@ empty texts have no words. No match crosses the end of a document or an item.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tableferry.execution import new_folder
 from tableferry.llm.batches import (
     bounded_slices,
     distinct,
@@ -34,9 +32,8 @@ from tableferry.llm.batches import (
     translated,
     utf8,
 )
-from tableferry.llm.files import open_for_ranges, qualified
-from tableferry.llm.suffix_array import SuffixArray
-from tableferry.sources.folder import Folder
+from tableferry.llm.files import SideInput
+from tableferry.llm.suffix_array import Search, SuffixArray
 
 WINDOW_WORDS = 10
 
@@ -44,9 +41,10 @@ WINDOW_WORDS = 10
 # larger shards, since it is searched once in each.
 SHARD_BYTES = 2**22
 
-_BLOCK_BYTES = 2**20
-
-_FINDINGS_TYPE = "struct<n_words long, n_hit long, spans array<struct<start long, end long>>, item_ids array<{}>>"
+_FINDINGS_TYPE = (
+    "struct<n_words long, n_hit long, spans array<struct<start long, end long>>, item_ids array<{}>, "
+    "longest_match_start long, longest_match_words long>"
+)
 
 # Each byte of a word in lower case, and zero for the bytes between words.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -103,9 +101,12 @@ def contamination(
     ``n_words``, ``n_hit`` lie inside an occurrence of a window. ``spans`` are the runs of those words, by ``start``
     and exclusive ``end``. ``item_ids`` lists the items with such a window in ascending order, a repeated id once.
     An item with a null id hits words but isn't listed, and an empty benchmark hits nothing.
+
+    The longest match is the longest passage, of a window or more, that the text shares with a single item. Of equal
+    ones it is the first, and without any it has no start and 0 words.
     """
     id_type = benchmark.select("item_id").schema[0].dataType
-    inspect = partial(_inspect_shard, _stored_benchmark(benchmark), to_arrow_type(id_type), window_words)
+    inspect = partial(_inspect_shard, _items(benchmark), to_arrow_type(id_type), window_words)
     return map_texts(text, inspect, _FINDINGS_TYPE.format(id_type.simpleString()), shard_bytes)
 
 
@@ -131,89 +132,84 @@ def longest_matches(
     """
     rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).where("doc_id IS NOT NULL")
     id_type = benchmark.select("item_id").dtypes[0][1]
-    search = partial(_longest_in_shards, _stored_benchmark(benchmark), max(min_words, 1), shard_bytes)
+    search = partial(_longest_in_shards, _items(benchmark), max(min_words, 1), shard_bytes)
     found = rows.mapInArrow(search, f"item_id {id_type}, item_word long, n_words long, doc_id long, doc_word long")
     best = found.groupBy("item_id", "item_word").agg(F.expr("min(struct(-n_words, doc_id, doc_word, n_words)) AS best"))
     return best.select("item_id", "item_word", "best.n_words", "best.doc_id", "best.doc_word")
 
 
-def _stored_benchmark(benchmark: DataFrame) -> list[str]:
-    """Write the items where all tasks can read them, and return the files."""
-    spark = benchmark.sparkSession
-    folder = qualified(spark, new_folder(spark, "benchmark"))
-    benchmark.select("item_id", utf8("text")).toDF("item_id", "text").distinct().hint("rebalance").write.parquet(folder)
-    return [f"{folder}/{name}" for name in Folder(spark, folder).names() if name.endswith(".parquet")]
+def _items(benchmark: DataFrame) -> SideInput:
+    return SideInput(benchmark.select("item_id", utf8("text").alias("text")).distinct())
 
 
-def _benchmark_blocks(files: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The stored items in blocks of about the same size, however they are spread over files."""
-    held, n_bytes = [], 0
-    for path in files:
-        with open_for_ranges(path) as file:
-            for items in pq.ParquetFile(file).iter_batches(batch_size=256, use_threads=False):
-                held.append(items)
-                n_bytes += items.nbytes
-                if n_bytes >= _BLOCK_BYTES:
-                    yield pa.concat_batches(held)
-                    held, n_bytes = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _inspect_shard(files: Sequence[str], id_type: pa.DataType, window_words: int, texts: pa.BinaryArray) -> pa.Array:
+def _inspect_shard(benchmark: SideInput, id_type: pa.DataType, window_words: int, texts: pa.BinaryArray) -> pa.Array:
     shard = _Shard(texts)
-    # Where the longest occurring window that begins at each word ends.
-    reach = np.zeros(len(shard.docs.symbols), np.int64)
+    # The words of the longest match that begins at each word, if that is a window or more.
+    matched = np.zeros(len(shard.docs.symbols), np.int64)
     item_ids = [set() for _ in range(len(texts))]
-    for block in _benchmark_blocks(files):
-        for starts, width, ids in _occurrences(shard, block, window_words):
-            reach[starts] = np.maximum(reach[starts], starts + width)
+    for block in benchmark.blocks():
+        items = shard.in_own_words(block["text"])
+        search = shard.suffixes.search(items.symbols)
+        for ranks, width, ids in _occurrences(search, items, block["item_id"], window_words):
+            starts = shard.suffixes.order[ranks]
+            matched[starts] = np.maximum(matched[starts], width)
             for doc in distinct(shard.docs.locate(starts)[0]).tolist():
                 item_ids[doc] |= ids
+        starts = np.flatnonzero(matched >= window_words)
+        matched[starts] = np.maximum(matched[starts], search.longest_from(starts))
+    return _findings(shard.docs, matched, pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(id_type)))
+
 
-    is_hit = np.maximum.accumulate(reach) > np.arange(len(reach))
-    doc, edges = shard.docs.locate(np.flatnonzero(np.diff(is_hit, prepend=False)))
+def _findings(docs: _Texts, matched: np.ndarray, item_ids: pa.Array) -> pa.Array:
+    positions, firsts = np.arange(len(matched)), docs.offsets[:-1]
+    is_hit = np.maximum.accumulate(positions + matched) > positions
+    doc, edges = docs.locate(np.flatnonzero(np.diff(is_hit, prepend=False)))
     spans = pa.StructArray.from_arrays([edges[::2], edges[1::2]], ["start", "end"])
+    # The earlier of two equal matches gets the greater number.
+    longest, from_end = np.divmod(np.maximum.reduceat(matched * len(matched) + positions[::-1], firsts), len(matched))
     fields = {
-        "n_words": shard.docs.n_words,
-        "n_hit": np.diff(offsets_of(is_hit)[shard.docs.offsets]),
-        "spans": pa.ListArray.from_arrays(np.searchsorted(doc[::2], np.arange(len(texts) + 1)), spans),
-        "item_ids": pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(id_type)),
+        "n_words": docs.n_words,
+        "n_hit": np.diff(offsets_of(is_hit)[docs.offsets]),
+        "spans": pa.ListArray.from_arrays(np.searchsorted(doc[::2], np.arange(len(docs.offsets))), spans),
+        "item_ids": item_ids,
+        "longest_match_start": pa.array(positions[-1] - from_end - firsts, mask=longest == 0),
+        "longest_match_words": longest,
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _occurrences(shard: _Shard, block: pa.RecordBatch, window_words: int) -> Iterator[tuple[np.ndarray, int, set]]:
-    """Where windows begin in the shard, grouped by their width and the ids of the items that hold them.
+def _occurrences(
+    search: Search, items: _Texts, item_ids: pa.Array, window_words: int
+) -> Iterator[tuple[np.ndarray, int, set]]:
+    """The ranks of the suffixes that begin with a window, grouped by its width and the ids of the items that hold it.
 
     Equal windows have the same range of the suffix array, so it is expanded once however many items repeat them.
     """
-    items = shard.in_own_words(block["text"])
     item = owners(items.offsets)
     widths = np.minimum(items.n_words, window_words)[item]
-    found = shard.suffixes.search(items.symbols).longest(widths)
+    found = search.longest(widths)
     whole = np.flatnonzero((found.length == widths) & (widths > 0))
 
     holders: dict[tuple, set] = {}
     windows = zip(*(field[whole].tolist() for field in found), strict=True)
-    for window, item_id in zip(windows, block["item_id"].take(item[whole]).to_pylist(), strict=True):
+    for window, item_id in zip(windows, item_ids.take(item[whole]).to_pylist(), strict=True):
         holders.setdefault(window, set()).add(item_id)
     alike: dict[tuple, list] = {}
     for (width, *bounds), ids in holders.items():
         alike.setdefault((width, frozenset(ids)), []).append(bounds)
     for (width, ids), bounds in alike.items():
-        yield shard.suffixes.order[ranges(*np.transpose(bounds))], width, ids
+        yield ranges(*np.transpose(bounds)), width, ids
 
 
 def _longest_in_shards(
-    files: Sequence[str], min_words: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+    benchmark: SideInput, min_words: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # In id order, the first position of a match is the one that wins a tie.
         rows, done = batch.sort_by("doc_id"), 0
         for texts in bounded_slices(rows["text"], shard_bytes):
             shard = _Shard(texts)
-            for block in _benchmark_blocks(files):
+            for block in benchmark.blocks():
                 items = shard.in_own_words(block["text"])
                 found = shard.suffixes.search(items.symbols).longest()
                 kept = np.flatnonzero(found.length >= min_words)

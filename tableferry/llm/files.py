@@ -8,14 +8,43 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.execution import new_folder
 from tableferry.sources.folder import Folder
 
+_BLOCK_BYTES = 2**20
+
+
+class SideInput:
+    """Rows that every task reads in blocks. They are stored once, so unlike a broadcast they may have any size."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        folder = qualified(spark, new_folder(spark, "side-input"))
+        rows.hint("rebalance").write.parquet(folder)
+        self._paths = [f"{folder}/{name}" for name in Folder(spark, folder).names() if name.endswith(".parquet")]
+
+    def blocks(self) -> Iterator[pa.RecordBatch]:
+        """All rows in blocks of about the same size, however they are spread over files."""
+        held, n_bytes = [], 0
+        for path in self._paths:
+            with open_for_ranges(path) as file:
+                for rows in pq.ParquetFile(file).iter_batches(batch_size=256, use_threads=False):
+                    held.append(rows)
+                    n_bytes += rows.nbytes
+                    if n_bytes >= _BLOCK_BYTES:
+                        yield pa.concat_batches(held)
+                        held, n_bytes = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme that Spark would assume for it, so that tasks take it for the same place."""

@@ -1,185 +1,62 @@
-"""Approximate nearest neighbours by cosine, with a hash-prefix forest (Bawa, Condie and Ganesan, 2005).
+"""A hash-prefix forest over the vectors of one task (Bawa, Condie and Ganesan, 2005).
 
 A tree is a sorted array of hash strings, one per vector, whose bits are the sides of random hyperplanes. A query
-descends to its longest matching prefix. Then all trees ascend together, a bit at a time, until they offer enough
-candidates, and those are scored exactly.
-
-Vectors are dealt to shards of bounded size by their id, so a cluster of similar ones is spread evenly. Each shard
-has its own forest, through which the queries stream in blocks. Only the best few of each shard are shuffled again.
+descends to its longest matching prefix. Then all trees ascend together, a bit at a time, for more candidates.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
-from tableferry.llm.batches import changes, keyed_slices, ranges
+from tableferry.llm.batches import distinct, ranges
 
-# A hash string has 48 bits. The tree's number stands before it, so that all trees are searched in one call.
-_HASH_BITS = 48
+# The tree's number stands before the bits of a hash string, so that all trees are searched in one call.
+HASH_BITS = 48
 
 _BLOCK_ROWS = 256
 
 
-@dataclass(frozen=True)
-class ForestShape:
-    """More ``trees`` or ``candidates_per_tree`` raise both recall and cost. A task holds one shard in memory.
-
-    The defaults reach a recall above 0.9 even on evenly scattered vectors; clustered ones need far fewer trees.
-    """
-
-    trees: int = 256
-    candidates_per_tree: int = 12
-    rows_per_shard: int = 16_384
-    seed: int = 0
-
-
 class Forest:
-    """The trees over one shard's vectors."""
+    """The trees over some vectors, which are known by their row numbers."""
 
-    def __init__(self, vectors: np.ndarray, shape: ForestShape):
+    def __init__(self, vectors: np.ndarray, trees: int, seed: int):
         self._size, dimensions = vectors.shape
-        self._trees = shape.trees
-        planes = np.random.default_rng(shape.seed).standard_normal((shape.trees, dimensions, _HASH_BITS), np.float32)
-        if dimensions >= _HASH_BITS:
-            # Planes at right angles split the vectors more evenly.
-            planes = np.linalg.qr(planes).Q
-        self._planes = np.hstack(planes)
-
-        strings = np.empty((shape.trees, self._size), np.int64)
+        self._trees = trees
+        self._planes = np.random.default_rng(seed).standard_normal((dimensions, trees * HASH_BITS), np.float32)
+        strings = np.empty((trees, self._size), np.int64)
         for start in range(0, self._size, _BLOCK_ROWS):
-            strings[:, start : start + _BLOCK_ROWS] = self._hash(vectors[start : start + _BLOCK_ROWS])
+            strings[:, start : start + _BLOCK_ROWS] = self.hash(vectors[start : start + _BLOCK_ROWS]).T
         self._rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in strings])
         strings.sort()
         self._strings = strings.ravel()
 
-    def candidates(self, queries: np.ndarray, per_tree: int) -> Iterator[np.ndarray]:
-        """For each query, the rows that share a prefix with it, once the median tree offers ``per_tree`` of them.
-
-        Going by the median keeps a chance match with a dense cluster in one tree from ending the ascent early.
-        """
-        strings = self._hash(queries)
-        depth = self._descend(strings)
-        starts, stops = np.empty_like(strings), np.empty_like(strings)
-        ascending = np.arange(len(queries))
-        while len(ascending):
-            ignored = (1 << (_HASH_BITS - depth[ascending])) - 1
-            starts[:, ascending] = np.searchsorted(self._strings, strings[:, ascending] & ~ignored)
-            stops[:, ascending] = np.searchsorted(self._strings, strings[:, ascending] | ignored, "right")
-            offered = np.median(stops[:, ascending] - starts[:, ascending], axis=0)
-            ascending = ascending[(offered < per_tree) & (depth[ascending] > 0)]
-            depth[ascending] -= 1
-        for query_starts, query_stops in zip(starts.T, stops.T, strict=True):
-            found = np.zeros(self._size, bool)
-            found[self._rows[ranges(query_starts, query_stops)]] = True
-            yield np.flatnonzero(found)
-
-    def _hash(self, vectors: np.ndarray) -> np.ndarray:
-        """The hash strings, in one row per tree."""
+    def hash(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, its hash string in every tree."""
         sides = vectors.astype(np.float32) @ self._planes > 0
         packed = np.zeros((len(vectors), self._trees, 8), np.uint8)
-        packed[:, :, : _HASH_BITS // 8] = np.packbits(sides, axis=1).reshape(len(vectors), self._trees, -1)
-        return (packed.view("<i8")[:, :, 0] | np.arange(self._trees) << _HASH_BITS).T
-
-    def _descend(self, strings: np.ndarray) -> np.ndarray:
-        """The longest prefix that each query shares with a row in any tree. Such a row is next to it in order."""
-        places = np.searchsorted(self._strings, strings)
-        beside = self._strings.take([places - 1, places], mode="clip")
-        differences = (beside ^ strings).min(axis=(0, 1))
-        return np.array([_HASH_BITS - difference.bit_length() for difference in differences.tolist()])
-
-
-def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    shape: ForestShape = ForestShape(),
-    id_column: str = "vec_id",
-    vector_column: str = "embedding",
-) -> DataFrame:
-    """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
-
-    The score is the exact cosine in double precision, and ties go to the smaller id. A query never finds its own id,
-    nor a vector of another length. Rows take no part if their id is null, or if their vector is null, zero or holds
-    a null or non-finite component. A repeated id counts once, with its best score. Other columns are ignored, and
-    an empty input gives an empty result.
-    """
-    indexed, asking = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
-    shards = max(math.ceil(vectors.count() / shape.rows_per_shard), 1)
-    dealt = indexed.selectExpr("*", f"int(pmod(xxhash64(id), {shards})) AS shard", "false AS is_query").unionByName(
-        asking.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard", "true AS is_query")
-    )
-    found = (
-        dealt.repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", "dimensions", "is_query")
-        .mapInArrow(partial(_search_shard, k, shape), "query_id long, vec_id long, score double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    finite = "forall(vector, x -> abs(x) < double('inf'))"
-    usable = named.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)")
-    return usable.withColumn("dimensions", F.size("vector"))
-
-
-def _search_shard(k: int, shape: ForestShape, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Build a forest from the vectors of each length, and search it for the queries that follow them."""
-    slices = keyed_slices(batches, "shard", "dimensions", "is_query")
-    for _, same_length in groupby(slices, lambda keyed: keyed[0][:2]):
-        indexed, shard = [], None
-        for (_, _, is_query), rows in same_length:
-            if not is_query:
-                indexed.append(rows)
-            elif indexed:
-                shard = shard or _Shard(pa.concat_batches(indexed), k, shape)
-                yield from (shard.search(rows[at : at + _BLOCK_ROWS]) for at in range(0, len(rows), _BLOCK_ROWS))
-
-
-class _Shard:
-    def __init__(self, rows: pa.RecordBatch, k: int, shape: ForestShape):
-        self._k, self._per_tree = k, max(shape.candidates_per_tree, k + 1)
-        ids, vectors = _unpack(rows)
-        # Equal vectors share one entry of the forest, which lists their ids in ascending order.
-        self._vectors, entry = np.unique(vectors, axis=0, return_inverse=True)
-        entry, self._ids = np.unique(np.stack([entry.ravel(), ids]), axis=1)
-        self._id_offsets = np.append(np.flatnonzero(changes(entry)), len(entry))
-        self._norms = np.linalg.norm(self._vectors, axis=1)
-        self._forest = Forest(self._vectors, shape)
-
-    def search(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        query_ids, queries = _unpack(rows)
-        offers = zip(query_ids, queries, self._forest.candidates(queries, self._per_tree), strict=True)
-        ids, scores = zip(*(self._best(*offer) for offer in offers), strict=True)
-        columns = [np.repeat(query_ids, [len(found) for found in ids]), np.concatenate(ids), np.concatenate(scores)]
-        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
-
-    def _best(self, query_id: int, query: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # Unlike a matrix product, this rounds a row in the same way wherever it stands, so ties stay ties.
-        scores = (self._vectors[entries] * query).sum(axis=1) / (self._norms[entries] * np.linalg.norm(query))
-        # One more than k may be needed, since one of them can be the query itself.
-        contends = scores >= np.sort(scores)[-min(self._k + 1, len(scores))]
-        starts = self._id_offsets[entries[contends]]
-        stops = np.minimum(self._id_offsets[entries[contends] + 1], starts + self._k + 1)
-        ids, scores = self._ids[ranges(starts, stops)], np.repeat(scores[contends], stops - starts)
-        order = np.lexsort((ids, -scores))
-        best = order[ids[order] != query_id][: self._k]
-        return ids[best], scores[best]
-
-
-def _unpack(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors. Scaling each vector by a power of two changes no cosine and keeps squares in range."""
-    vectors = rows["vector"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-    exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1]
-    return rows["id"].to_numpy(), np.ldexp(vectors, -exponents)
+        packed[:, :, : HASH_BITS // 8] = np.packbits(sides, axis=1).reshape(len(vectors), self._trees, -1)
+        return packed.view("<i8")[:, :, 0] | np.arange(self._trees) << HASH_BITS
+
+    def ascend(self, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each depth from a query's longest prefix match up to the root, with the rows that it is first to offer."""
+        starts = stops = np.searchsorted(self._strings, strings)
+        # The string with the longest common prefix is next to the query's in order.
+        beside = self._strings.take([starts - 1, starts], mode="clip")
+        deepest = HASH_BITS - int((beside ^ strings).min()).bit_length()
+        is_new = np.ones(self._size, bool)
+        for depth in range(deepest, -1, -1):
+            ignored = (1 << HASH_BITS - depth) - 1
+            low, high = np.searchsorted(self._strings, [strings & ~ignored, (strings | ignored) + 1])
+            rows = self._rows[ranges(np.append(low, stops), np.append(starts, high))]
+            rows = distinct(rows[is_new[rows]])
+            is_new[rows] = False
+            yield depth, rows
+            starts, stops = low, high
+
+    def chance_to_offer(self, cosine: float, depth: int) -> float:
+        """How likely a vector at this cosine to a query shares a prefix of ``depth`` bits with it in some tree."""
+        same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
+        return 1 - (1 - same_side**depth) ** self._trees

@@ -21,7 +21,7 @@ class SuffixArray:
     """The sorted suffixes of a sequence of non-negative integers, whose last one occurs only once."""
 
     def __init__(self, symbols: np.ndarray):
-        self.order, self._rank = _sort_suffixes(symbols)
+        self.order, self.rank = _sort_suffixes(symbols)
         self._first_symbols = symbols[self.order]
 
     def search(self, test: np.ndarray) -> Search:
@@ -47,7 +47,7 @@ class SuffixArray:
         searching = np.flatnonzero(low < high)
         while len(searching):
             middle = (low[searching] + high[searching]) // 2
-            below = self._rank[self.order[middle] + skip[searching]] < wanted[searching]
+            below = self.rank[self.order[middle] + skip[searching]] < wanted[searching]
             low[searching[below]] = middle[below] + 1
             high[searching[~below]] = middle[~below]
             searching = searching[low[searching] < high[searching]]
@@ -76,6 +76,21 @@ class Search:
             length[trying[occurs]] += 1 << level
         return Matches(length, *found)
 
+    def longest_from(self, starts: np.ndarray) -> np.ndarray:
+        """For the training suffixes at ``starts``, the length of their longest match with any test suffix.
+
+        With the test suffixes sorted by where their own longest match lies, the best one is next to it in order.
+        """
+        rank, found = self._suffixes.rank, self.longest()
+        in_order = np.lexsort((found.length, found.low))
+        after = np.searchsorted(found.low[in_order], rank[starts], "right")
+        beside = in_order.take([after - 1, after], mode="clip")
+        length = np.zeros_like(beside)
+        for level, runs in reversed(list(enumerate(self._levels))):
+            (low, high), rest = runs[:, beside + length], rank[starts + length]
+            length[(low <= rest) & (rest < high)] += 1 << level
+        return length.max(axis=0)
+
 
 def _sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array and its inverse, by prefix doubling (Manber and Myers, 1993).
