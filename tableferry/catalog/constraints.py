@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.names import (
-    COMMON_RESERVED_WORDS,
-    RESERVED_WORDS,
-    key_name,
-    target_identifier,
-    target_name,
-)
+from tableferry.functions.names import key_name, target_identifier, target_name
 from tableferry.functions.types import has_type
 from tableferry.sources.relations import SCHEMA_KEY, TABLE_KEY, RawCatalog
 
@@ -37,7 +31,7 @@ def _declared_checks(raw: RawCatalog, corrected: bool) -> DataFrame:
 
 
 def _member_checks(raw: RawCatalog, corrected: bool) -> DataFrame:
-    column = target_identifier(F.col("column_name"), RESERVED_WORDS if corrected else COMMON_RESERVED_WORDS)
+    column = target_identifier(F.col("column_name"))
     set_type = r"(?s)\Aset\((.*)\)\z" if corrected else r"\Aset\(([^)]*)\)\z"
     in_enum = F.format_string(ENUM_CONDITION, column, F.substr("column_type", F.lit(len("enum") + 1)))
     in_set = F.format_string(SET_CONDITION, column, F.regexp_replace("column_type", set_type, "$1"))
@@ -52,8 +46,7 @@ def catalog_checks(raw: RawCatalog, corrected: bool = False) -> DataFrame:
     """Declared checks, and the checks that replace the enum and set types, which the target holds as text.
 
     The source names checks per schema, so a clause applies to every constraint of that name. With
-    ``corrected`` it applies only to its own table and only if it is enforced, set members may hold
-    brackets, and all of the target's reserved words are quoted.
+    ``corrected`` it applies only to its own table and only if it is enforced, and set members may hold brackets.
     """
     columns = [*TABLE_KEY, "constraint_name", *_immediate(), "condition"]
     declared = _declared_checks(raw, corrected).select(*columns)

@@ -1,7 +1,7 @@
 WITH member_columns AS (
     SELECT *,
            left(table_name || '_' || column_name || '_' || data_type || '_chk', 64) AS made_name,
-           if(regexp_full_match(column_name, '[a-z_][a-z0-9_]*') AND column_name NOT IN ('order', 'group', 'user'),
+           if(regexp_full_match(column_name, '[a-z_][a-z0-9_]*') AND column_name NOT IN {{reserved_words}},
               column_name, '"' || replace(column_name, '"', '""') || '"') AS identifier,
            if(column_type LIKE 'set(%)' AND NOT contains(column_type[5:-2], ')'),
               column_type[5:-2], column_type) AS set_members

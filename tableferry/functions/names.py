@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_NAME_LENGTH = 64
 
-# The reserved words that commonly turn up as column names.
-COMMON_RESERVED_WORDS = ("group", "order", "user")
-
-# Every word that PostgreSQL reserves, from its manual's table of key words.
+# The key words that PostgreSQL 15 doesn't take for a name everywhere, from its manual's table of key words.
 RESERVED_WORDS = tuple(
     """
-    all analyse analyze and any array as asc asymmetric authorization binary both case cast check collate
-    collation column concurrently constraint create cross current_catalog current_date current_role
-    current_schema current_time current_timestamp current_user default deferrable desc distinct do else end
-    except false fetch for foreign freeze from full grant group having ilike in initially inner intersect
-    into is isnull join lateral leading left like limit localtime localtimestamp natural not notnull null
-    offset on only or order outer overlaps placing primary references returning right select session_user
-    similar some symmetric system_user table tablesample then to trailing true union unique user using
-    variadic verbose when where window with
+    all analyse analyze and any array as asc asymmetric authorization between bigint binary bit boolean both case
+    cast char character check coalesce collate collation column concurrently constraint create cross
+    current_catalog current_date current_role current_schema current_time current_timestamp current_user dec
+    decimal default deferrable desc distinct do else end except exists extract false fetch float for foreign
+    freeze from full grant greatest group grouping having ilike in initially inner inout int integer intersect
+    interval into is isnull join lateral leading least left like limit localtime localtimestamp national natural
+    nchar none normalize not notnull null nullif numeric offset on only or order out outer overlaps overlay
+    placing position precision primary real references returning right row select session_user setof similar
+    smallint some substring symmetric table tablesample then time timestamp to trailing treat trim true union
+    unique user using values varchar variadic verbose when where window with xmlattributes xmlconcat xmlelement
+    xmlexists xmlforest xmlnamespaces xmlparse xmlpi xmlroot xmlserialize xmltable
     """.split()
 )
 
@@ -65,8 +63,8 @@ def sequence_name() -> Column:
     return F.expr("table_name || '_seq'")
 
 
-def target_identifier(name: Column, reserved: Collection[str] = RESERVED_WORDS) -> Column:
+def target_identifier(name: Column) -> Column:
     """``name`` as the target's SQL writes it: bare if that is safe, otherwise in double quotes."""
-    is_plain = name.rlike(rf"\A(?!(?:{'|'.join(reserved)})\z)[a-z_][a-z0-9_]*\z")
+    is_plain = name.rlike(rf"\A(?!(?:{'|'.join(RESERVED_WORDS)})\z)[a-z_][a-z0-9_]*\z")
     escaped = F.replace(name, F.lit('"'), F.lit('""'))
     return F.when(is_plain, name).otherwise(F.concat(F.lit('"'), escaped, F.lit('"')))
