@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.assessment import conflicts, dependencies, installs, losses, pilots, size_model
-from tableferry.sources.extract import read_catalog
+from tableferry.assessment import changes, conflicts, dependencies, installs, losses, pilots, size_model
+from tableferry.sources.extract import read_catalog, read_later_catalog
 from tableferry.sources.store import Store
 
 _logger = logging.getLogger(__name__)
@@ -18,6 +18,11 @@ def unmigrated_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.unmigrated_objects(read_catalog(spark, data_dir))
 
 
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every definition that was added, dropped or altered between planning and cutover."""
+    return changes.catalog_changes(read_catalog(spark, data_dir), read_later_catalog(spark, data_dir))
+
+
 def type_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns whose values may not survive their type's translation."""
     return losses.type_risks(read_catalog(spark, data_dir))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tableferry.functions.literals import spark_literal
 from tableferry.sources.folder import Folder
-from tableferry.sources.relations import RawCatalog, Relations
+from tableferry.sources.relations import ITEM_KEYS, SCHEMA_KEY, RawCatalog, Relations
 
 _SCHEMA = "server_name string, schema_name string"
 _TABLE = f"{_SCHEMA}, table_name string"
@@ -44,6 +45,16 @@ CATALOG_SCHEMAS = {
     "grants": f"{_TABLE}, column_name string, grantee string, privilege_type string, is_grantable string",
 }
 
+# The relations that a later snapshot keeps in one table, each with the columns that a sound row never lacks.
+_LATER_OBJECTS = {
+    "schemas": ["default_charset", "default_collation", "server_version"],
+    "tables": ["table_name", "table_type", "create_time"],
+    "constraints": ["table_name", "constraint_name", "constraint_type", "is_enforced"],
+    "statistics": ["table_name", "index_name", "seq_in_index", "non_unique", "index_type"],
+    "partitions": ["table_name"],
+    "grants": ["table_name", "grantee", "privilege_type", "is_grantable"],
+}
+
 DATA_SCHEMAS = {
     "films": """
         film_id bigint, title string, synopsis string, release_year string, lang_code string,
@@ -63,6 +74,10 @@ DATA_SCHEMAS = {
         extracted_at timestamp_ntz""",
 }
 
+CALLS_SCHEMA = """
+    call_no bigint, object_type string, object_name string, p_customer bigint, p_film bigint, p_staff bigint,
+    p_store int, p_new_store int, p_till int, p_amount decimal(7,2), p_method string, p_at timestamp_ntz"""
+
 
 class SchemaMismatchError(ValueError):
     """Stored rows lack a declared column or hold it with another type."""
@@ -99,6 +114,32 @@ def read_catalog(spark: SparkSession, data_dir: str, verify: bool = False) -> Ra
     )
 
 
+def read_later_catalog(spark: SparkSession, data_dir: str) -> RawCatalog:
+    """The raw catalog as it was taken again before cutover: ``later_columns``, ``later_code`` and ``later_objects``.
+
+    In the last, ``relation_name`` tells each row's relation, and repeats count once. A row is ignored if it lacks a
+    required value or if another row describes the same item differently.
+    """
+
+    def read(name: str) -> DataFrame:
+        if name not in _LATER_OBJECTS:
+            return read_declared(spark, f"{data_dir}/later_{name}.parquet", CATALOG_SCHEMAS[name])
+        columns = f"{CATALOG_SCHEMAS[name]}, relation_name string"
+        objects = read_declared(spark, f"{data_dir}/later_objects.parquet", columns)
+        rows, key = objects.where(F.col("relation_name") == name).drop("relation_name"), [*SCHEMA_KEY, *ITEM_KEYS[name]]
+        rest = F.struct(F.lit(True), *(column for column in rows.columns if column not in key))
+        items = rows.groupBy(key).agg(F.min(rest).alias("least"), F.max(rest).alias("greatest"))
+        agreed = items.where("least = greatest").select(*key, "least.*").select(rows.columns)
+        return agreed.dropna(subset=[*SCHEMA_KEY, *_LATER_OBJECTS[name]])
+
+    return RawCatalog(CATALOG_SCHEMAS, read)
+
+
+def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded calls of routines, with a column per parameter name."""
+    return read_declared(spark, f"{data_dir}/routine_calls.parquet", CALLS_SCHEMA)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One business table of an extract."""
     return read_declared(spark, f"{data_dir}/{name}.parquet", DATA_SCHEMAS[name])

@@ -17,6 +17,18 @@ SCHEMA_KEY = ["server_name", "schema_name"]
 TABLE_KEY = [*SCHEMA_KEY, "table_name"]
 COLUMN_KEY = [*TABLE_KEY, "column_name"]
 
+# What identifies a row of each raw relation inside its schema.
+ITEM_KEYS = {
+    "schemas": (),
+    "tables": ("table_name",),
+    "columns": ("table_name", "column_name"),
+    "constraints": ("table_name", "constraint_type", "constraint_name"),
+    "statistics": ("table_name", "index_name", "seq_in_index"),
+    "partitions": ("table_name", "partition_name", "subpartition_name"),
+    "code": ("object_type", "object_name"),
+    "grants": ("table_name", "column_name", "grantee", "privilege_type", "is_grantable"),
+}
+
 
 class Relations(Mapping[str, DataFrame]):
     """An immutable mapping of names to DataFrames. A job that uses two of them never opens the others."""

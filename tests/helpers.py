@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql.types import StructType
@@ -28,6 +29,17 @@ _NEVER_NULL = {
     "employees": ("employee_id", ""),
     "rentals": ("rental_id extracted_at", "last_update"),
     "payments": ("receipt_no", "extracted_at"),
+    "later_columns": ("server_name schema_name table_name column_name", "column_type is_nullable ordinal_position"),
+    "later_code": (
+        "server_name schema_name object_type object_name",
+        "body_text params event_table action_timing event_manipulation",
+    ),
+    "later_objects": (
+        "server_name schema_name relation_name table_name constraint_name constraint_type index_name seq_in_index "
+        "partition_name subpartition_name column_name grantee privilege_type is_grantable",
+        "table_type create_time partition_method partition_expression",
+    ),
+    "routine_calls": ("call_no", "object_type object_name"),
 }
 
 _USUAL = {
@@ -112,7 +124,7 @@ def assert_matches_sql(result, sql, data_dir):
     expected = duck(data_dir).cursor().execute(sql)
     assert result.columns == [column[0] for column in expected.description]
     wanted, found = bag(expected.fetchall()), bag(result)
-    assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
+    assert found == wanted, f"extra: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
 
 
 def final_plan(rows):
@@ -132,3 +144,28 @@ def settings(spark, changed):
     finally:
         for key, value in earlier.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def counting_reads(rows):
+    """``rows``, and an accumulator of how many of them have been read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
+@contextmanager
+def unreadable(files):
+    """Makes up damage to these files inside the block, so that a job which opens one fails."""
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(uri).path)) for uri in files)}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

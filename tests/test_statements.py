@@ -1,6 +1,7 @@
 """Every job that plain SQL can state returns exactly what DuckDB computes from that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,11 +13,13 @@ STATED_JOBS = sorted(jobs().keys() & statement_files().keys())
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, extract, ragged_extract):
+def comparisons(request, spark, data_root, extract, ragged_extract):
     """The selected comparisons, running a few at a time, since none of them keeps all cores busy."""
-    folders = {"usual": extract, "many nulls and repeats": ragged_extract}
+    folders = {"usual": extract, "many nulls and repeats": ragged_extract, "odd": str(data_root / "odd")}
 
     def compare(name, data):
+        if not Path(folders[data]).exists():
+            pytest.skip(f"There is no extract {data}.")
         assert_matches_sql(jobs()[name](spark, folders[data]), statement(name), folders[data])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -26,6 +29,6 @@ def comparisons(request, spark, extract, ragged_extract):
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-@pytest.mark.parametrize("data", ["usual", "many nulls and repeats"])
+@pytest.mark.parametrize("data", ["usual", "many nulls and repeats", "odd"])
 def test_job_matches_its_statement(comparisons, name, data):
     comparisons[name, data].result()
