@@ -1,4 +1,4 @@
-"""The command line: list the ready-made jobs, run one, or migrate a schema of an extract."""
+"""The command line: list the ready-made jobs, run one, or migrate schemas of an extract."""
 
 from __future__ import annotations
 
@@ -10,9 +10,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.migration.database import migrate_database
 from tableferry.migration.schema import migrate_schema
 from tableferry.session import configured_session, local_session
 from tableferry.sources.extract import read_catalog, stored_tables
+from tableferry.sources.folder import folder_name
+from tableferry.sources.scan import ScanOptions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -52,9 +55,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
 
-    migrate = commands.add_parser("migrate", help="migrate one schema of an extract")
-    for argument in ("data_dir", "server", "schema", "target"):
-        migrate.add_argument(argument)
+    migrate = commands.add_parser("migrate", help="migrate one or more schemas of an extract")
+    migrate.add_argument("data_dir", help="the extract; with several schemas, each has its tables in a subfolder")
+    migrate.add_argument("server")
+    migrate.add_argument("schemas", nargs="+", metavar="schema")
+    migrate.add_argument("target")
+    migrate.add_argument("--resume", action="store_true", help="go on with a stopped run, keeping what it has stored")
+    migrate.add_argument("--exclude-binary", action="store_true", help="leave binary columns out, and log each")
+    migrate.add_argument("--geometry-type", default="text", help="the target's type for spatial columns")
+    migrate.add_argument(
+        "--max-blob-size",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "BYTES"),
+        help="quarantine the rows of this table that hold a longer text or binary value",
+    )
     migrate.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -74,13 +90,26 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
-    raw, sources = read_catalog(spark, options.data_dir, verify=True), stored_tables(spark, options.data_dir)
-    if raw.of_schema(options.server, options.schema).user("schemas").isEmpty():
-        raise SystemExit(f"The catalog has no schema {options.schema!r} on server {options.server!r}.")
-    migration = migrate_schema(
-        spark, raw, sources, options.server, options.schema, options.target, options.run_time, corrected=True
-    )
-    migration.table_report().show(len(migration.planned), truncate=False)
+    raw, server, schemas = read_catalog(spark, options.data_dir, verify=True), options.server, options.schemas
+    for schema in schemas:
+        if raw.of_schema(server, schema).user("schemas").isEmpty():
+            raise SystemExit(f"The catalog has no schema {schema!r} on server {server!r}.")
+    choices = {
+        "target": options.target,
+        "run_time": options.run_time,
+        "corrected": True,
+        "resume": options.resume,
+        "exclude_binary": options.exclude_binary,
+        "geometry_type": options.geometry_type,
+        "scans": {table: ScanOptions(int(size)) for table, size in options.max_blob_size},
+    }
+    if len(schemas) == 1:
+        migration = migrate_schema(spark, raw, stored_tables(spark, options.data_dir), server, *schemas, **choices)
+    else:
+        sources = {name: stored_tables(spark, f"{options.data_dir}/{folder_name(name)}") for name in schemas}
+        migration = migrate_database(spark, raw, sources, server, schemas, **choices)
+    report = migration.table_report()
+    report.show(report.count(), truncate=60)
     failures = migration.staging.finish().orderBy("log_time", "object_name", "operation", "rule_name")
     failures.select("operation", "object_name", "rule_name", "error_message").show(_SHOWN_ROWS, truncate=80)
     return 0 if failures.isEmpty() else 1

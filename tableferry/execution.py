@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any, TypeVar
@@ -69,6 +69,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings. The session itself stays as it is, since other threads use it."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of another session."""
+    datasets = session._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(session._jsparkSession, rows._jdf.queryExecution().analyzed()), session)
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate. For stored rows it comes from their files; for anything unknown it is huge."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run one Spark action per item side by side, so that small tables don't queue behind large ones."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

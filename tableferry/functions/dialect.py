@@ -34,9 +34,20 @@ def rewrite(pattern: str, replacement: Callable[[re.Match[str]], str], text: str
 
 
 def split(pattern: str, text: str) -> list[str]:
-    """The trimmed pieces of ``text`` between those matches."""
-    ends = [0, *(end for match in find(pattern, text) for end in match.span()), len(text)]
-    return [text[start:stop].strip() for start, stop in zip(ends[::2], ends[1::2], strict=True)]
+    """The trimmed pieces of ``text`` between those matches, leaving out the matches inside brackets."""
+    pieces, start, depth = [], 0, 0
+    for match in find(f"[()]|{pattern}", text):
+        if match[0] in ("(", ")"):
+            depth += 1 if match[0] == "(" else -1
+        elif depth == 0:
+            pieces.append(text[start : match.start()].strip())
+            start = match.end()
+    return [*pieces, text[start:].strip()]
+
+
+def whole_match(pattern: str, text: str) -> re.Match[str] | None:
+    """The match of ``pattern`` with all of ``text``, in any letter case and across lines."""
+    return re.fullmatch(pattern, text, _FLAGS)
 
 
 def for_spark(text: str) -> str:
@@ -50,3 +61,8 @@ def for_spark(text: str) -> str:
 def column_names(condition: str) -> set[str]:
     """The backticked names in a condition."""
     return {bare_name(match[0]) for match in find(BACKTICKED, condition)}
+
+
+def unqualified_names(text: str) -> set[str]:
+    """The words and backticked names that follow no dot, in lower case."""
+    return {bare_name(match[0]).lower() for match in find(rf"(?<![\w.]){NAME}", text)}

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import quoted
+from tableferry.functions.values import in_utc
 
 # The source's date functions, and the field that the target extracts in their place.
 EXTRACTED_FIELDS = {"unix_timestamp": "epoch", "year": "year", "to_days": "day"}
@@ -51,7 +52,8 @@ def key_value(expression: str, corrected: bool = False) -> Column:
     function, column = key_call(expression)
     if function is None:
         return F.expr(expression if column is None else quoted(column))
-    instant = F.expr(f"try_cast({quoted(column)} AS timestamp_ntz)")
+    zoned, local = (f"try_cast({quoted(column)} AS {kind})" for kind in ("timestamp_ltz", "timestamp_ntz"))
+    instant = F.expr(f"IF(typeof({quoted(column)}) = 'timestamp', {in_utc(zoned)}, {local})")
     if function == "unix_timestamp":
         return since_1970(instant).cast("decimal(18,6)")
     if function == "year":

@@ -68,9 +68,13 @@ def target_type(geometry_type: str = "text") -> Column:
     return F.when(has_type(*GEOMETRY_TYPES), geometry_type).otherwise(translated)
 
 
-def spark_type() -> Column:
-    """The Spark type, as DDL text. A decimal that is unsized or too wide for Spark is carried as text."""
-    cases = " ".join(f"WHEN {_type_in(names)} THEN '{spark}'" for names, _, spark in TRANSLATIONS)
+def spark_type(geometry_type: str = "text") -> Column:
+    """The Spark type, as DDL text. A decimal that is unsized or too wide for Spark is carried as text.
+
+    A geometry stays bytes if the target has a type for it.
+    """
+    spatial = GEOMETRY_TYPES, geometry_type, "string" if geometry_type == "text" else "binary"
+    cases = " ".join(f"WHEN {_type_in(names)} THEN '{spark}'" for names, _, spark in (*TRANSLATIONS, spatial))
     fits = f"numeric_precision <= {MAX_SPARK_PRECISION} AND numeric_scale IS NOT NULL"
     return F.expr(
         f"CASE WHEN {_type_in(DECIMAL_TYPES)} AND {fits} THEN 'decimal' || {_DIGITS} {cases} ELSE 'string' END"

@@ -18,6 +18,7 @@ from tableferry.functions.literals import CURRENT_TIMESTAMP_WITH_PRECISION, spar
 MALFORMED = "malformed"
 OUT_OF_RANGE = "out_of_range"
 TOO_LONG = "too_long"
+OVERSIZE = "oversize"
 
 TIME_TYPE = "interval hour to second"
 
@@ -31,18 +32,22 @@ _MICROSECONDS = r"(?:\.[0-9]{1,6})?"
 _BOOLEAN = rf"{_INTEGER}|true|false"
 
 _TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_INSTANT_TYPES = ("date", "timestamp", "timestamp_ntz")
+_INSTANT_TYPES = ("date", "timestamp_ntz")
 
 
 @dataclass(frozen=True)
 class TargetColumn:
-    """A planned column. ``default`` is a SQL literal; ``fractional`` lets a time have parts of a second."""
+    """A planned column. ``default`` is a SQL literal; ``fractional`` lets a time have parts of a second.
+
+    ``max_bytes`` limits the source's value, if that is text or binary.
+    """
 
     name: str
     target_type: str
     spark_type: str
     default: str | None = None
     fractional: bool = False
+    max_bytes: int | None = None
 
     @property
     def sizes(self) -> list[int]:
@@ -68,6 +73,11 @@ class Conversion:
     reason: str | None = None
 
 
+def in_utc(instant: str) -> str:
+    """SQL for a zoned timestamp as the time in UTC. A plain cast would use the session's zone."""
+    return f"(TIMESTAMP_NTZ '1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+
+
 def _matches(text: str, form: str) -> str:
     return rf"{text} RLIKE r'\A(?:{form})\z'"
 
@@ -145,9 +155,11 @@ def conversion(raw: str, source: DataType, column: TargetColumn) -> Conversion:
     """How the SQL expression ``raw`` of type ``source`` becomes ``column``.
 
     Text is parsed, and values that already have a type need only fit. Bytes that become text, such as
-    geometries, are written in hexadecimal.
+    geometries, are written in hexadecimal. A zoned timestamp counts as its time in UTC.
     """
     source_type, spark_type = source.simpleString(), column.spark_type
+    if source_type == "timestamp":
+        raw, source_type = in_utc(raw), "timestamp_ntz"
     if spark_type == "string":
         return _to_text(raw, source_type, column)
     if source_type == spark_type:

@@ -3,40 +3,48 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import concurrently, new_folder, small_frame, union_all
-from tableferry.functions.names import quoted
-from tableferry.migration import indexes, log, objects, resume, schema, staging
+from tableferry.execution import collect_metadata, concurrently, new_folder, small_frame, together, union_all
+from tableferry.functions import dialect
+from tableferry.functions.names import named
+from tableferry.migration import alter, database, indexes, objects, resume, schema, staging
 from tableferry.migration.log import Failure, MigrationLog
+from tableferry.operators import merge, replay
+from tableferry.operators.changes import Change
 from tableferry.operators.ordering import IndexPart, clustered
 from tableferry.operators.routines import PortedCode
+from tableferry.operators.triggers import TriggeredTables
 from tableferry.operators.views import View
 from tableferry.partitioning.layout import range_plan_rows
-from tableferry.plans.plan import plan_scope
+from tableferry.partitioning.tables import quarantine_outcome
+from tableferry.plans.plan import MigrationPlan, plan_scope
 from tableferry.settings import (
     ARCHIVE_SCHEMA,
     CHOSEN_SCHEMAS,
+    FILM_SCAN,
+    FIRST_LOAD_ENDS,
     HIRING_DEFAULT,
     HIRING_RANGES,
     HOME_SERVER,
+    RENTAL_VERSION,
     RUN_TIME,
     SHOP_SCHEMA,
     archive_catalog,
     shop_catalog,
 )
-from tableferry.sources.extract import read_catalog, read_tables
-from tableferry.sources.relations import COLUMN_KEY, Relations
+from tableferry.sources.extract import read_calls, read_catalog, read_later_catalog, read_tables, split_extract
+from tableferry.sources.quarantine import read_quarantine
+from tableferry.sources.relations import COLUMN_KEY, RawCatalog, Relations
 from tableferry.sources.store import ROWS, Store
 from tableferry.validation.declared import planned_rules
 
 _logger = logging.getLogger(__name__)
 
-# For trying out a ported function: the table and columns whose values it is meant to be called with.
-TRIAL_ARGUMENTS = {"till_total": ("payments", ["till_no"])}
+_PLANNED_COLUMN = [*COLUMN_KEY, "position", "target_type", "nullable", "default_value"]
 
 
 def _log_shop_failures(spark: SparkSession, failures: list[Failure]) -> None:
@@ -46,15 +54,28 @@ def _log_shop_failures(spark: SparkSession, failures: list[Failure]) -> None:
 def _migrate_shop(spark: SparkSession, data_dir: str) -> schema.SchemaMigration:
     raw, sources = read_catalog(spark, data_dir), read_tables(spark, data_dir)
     target = new_folder(spark, SHOP_SCHEMA)
-    return schema.migrate_schema(spark, raw, sources, HOME_SERVER, SHOP_SCHEMA, target, RUN_TIME)
+    return schema.migrate_schema(spark, raw, sources, HOME_SERVER, SHOP_SCHEMA, target, RUN_TIME, exclude_binary=True)
+
+
+def _prepare(spark: SparkSession, data_dir: str) -> staging.Staging:
+    raw, location = read_catalog(spark, data_dir), new_folder(spark, "migration")
+    return staging.migrate_prepare(spark, raw, CHOSEN_SCHEMAS, location, exclude_binary=True)
 
 
 def migrate_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the catalog and a plan for the chosen schemas, and return the stored plan's columns."""
-    raw = read_catalog(spark, data_dir)
-    plan = staging.migrate_prepare(spark, raw, CHOSEN_SCHEMAS, new_folder(spark, "migration")).plan
-    columns = plan.enabled("columns").fillna(False, "nullable")
-    return columns.select(*COLUMN_KEY, "position", "target_type", "nullable", "default_value")
+    return _prepare(spark, data_dir).plan.enabled("columns").fillna(False, "nullable").select(_PLANNED_COLUMN)
+
+
+def plan_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch off log tables and make flags boolean in that plan, then refresh it from the later catalog."""
+    staged = _prepare(spark, data_dir)
+    edited = staged.plan.switch_off_tables(F.col("table_name").endswith("_log"))
+    staged.save_plan(edited.retype_columns(F.lit("boolean"), F.col("column_type") == "tinyint(1)"))
+    reopened = staging.Staging.open(spark, staged.folder.path)
+    reopened.refresh(read_later_catalog(spark, data_dir))
+    columns = reopened.plan["columns"].where("NOT excluded").fillna(False, "nullable")
+    return columns.select(*_PLANNED_COLUMN, "migrate", "state")
 
 
 def migrate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +83,31 @@ def migrate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return _migrate_shop(spark, data_dir).table_report()
 
 
+def migrate_large_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate films with their posters under size limits, and read each film's large values back from where it went."""
+
+    def only_films(plan: MigrationPlan) -> MigrationPlan:
+        films = plan.switch_off_tables(F.col("table_name") != "films")
+        return films.retype_columns(F.lit("longblob"), F.col("column_name") == "poster")
+
+    raw, sources, target = read_catalog(spark, data_dir), read_tables(spark, data_dir), new_folder(spark, "films")
+    choices = {"scans": {"films": FILM_SCAN}, "edit": only_films}
+    migration = schema.migrate_schema(spark, raw, sources, HOME_SERVER, SHOP_SCHEMA, target, RUN_TIME, **choices)
+    store, shown = migration.store("films"), ["film_id", "outcome", "poster", "synopsis"]
+    rejected = read_quarantine(store).select("original.*", quarantine_outcome().alias("outcome"))
+    return store.read().withColumn("outcome", F.lit("stored")).select(shown).union(rejected.select(shown))
+
+
+def migrate_alter_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the shop schema, then apply the columns that the source has since added, dropped or retyped."""
+    later, sources = read_later_catalog(spark, data_dir), read_tables(spark, data_dir)
+    return alter.alter_tables(_migrate_shop(spark, data_dir), later, sources, RUN_TIME)
+
+
 def migrate_finish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate the shop schema, drop its staging data, and return the logged failures of tables and rules."""
+    """Migrate the shop schema, drop its staging data, and return its whole log."""
     failures = _migrate_shop(spark, data_dir).staging.finish()
-    operation = F.col("operation")
-    of_tables_and_rules = operation.isin(log.COPY_TABLE, log.CONVERT_ROWS) | operation.startswith(log.CHECK)
-    return failures.where(of_tables_and_rules).select(
+    return failures.select(
         "log_time", "operation", "schema_name", "object_name", "rule_name", "n_rows", "failed_sql", "error_message"
     )
 
@@ -89,24 +129,39 @@ def migrate_retry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.retry_rejects()
 
 
+def _with_hiring_ranges(plan: MigrationPlan) -> MigrationPlan:
+    ranges = range_plan_rows(plan["tables"].sparkSession, "`hired`", HIRING_RANGES, HIRING_DEFAULT)
+    return plan.add_partitions(HOME_SERVER, ARCHIVE_SCHEMA, "employees", ranges)
+
+
+def _business_sources(spark: SparkSession, data_dir: str, raw: RawCatalog) -> dict[str, DataFrame]:
+    """The rows of one schema's tables. One such as payments_by_year holds those of the table that it is named after."""
+    tables = read_tables(spark, data_dir)
+    origins = {name: name.partition("_by_")[0] for (name,) in collect_metadata(raw["tables"].select("table_name"))}
+    return {name: tables[origin] for name, origin in origins.items() if origin in tables}
+
+
 def migrate_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the archive schema into its partitions, partitioning employees by hiring date on the way."""
-    ranges = range_plan_rows(spark, "`hired`", HIRING_RANGES, HIRING_DEFAULT)
-    plan = plan_scope(archive_catalog(spark, data_dir)).exclude_binary_columns()
-    plan = plan.add_partitions(HOME_SERVER, ARCHIVE_SCHEMA, "employees", ranges)
-    target = new_folder(spark, ARCHIVE_SCHEMA)
+    raw, target = archive_catalog(spark, data_dir), new_folder(spark, ARCHIVE_SCHEMA)
+    plan = _with_hiring_ranges(plan_scope(raw).exclude_binary_columns())
     staged = staging.Staging.create(spark, target)
     staged.save_plan(plan.only("tables", "columns", "partitions"))
 
     migration = schema.SchemaMigration(staged, HOME_SERVER, ARCHIVE_SCHEMA, target)
-    # An archive table such as payments_by_year holds the rows of the business table that it is named after.
-    tables = read_tables(spark, data_dir)
-    origins = {name: name.partition("_by_")[0] for name in migration.planned}
-    sources = {name: tables[origin] for name, origin in origins.items() if origin in tables}
-    migration.copy_tables(sources, RUN_TIME)
+    migration.copy_tables(_business_sources(spark, data_dir, raw), RUN_TIME)
     return migration.partition_report()
 
 
+def migrate_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate shop and archive in one run by the later catalog, with their binary and spatial columns."""
+    raw, names = read_later_catalog(spark, data_dir), (SHOP_SCHEMA, ARCHIVE_SCHEMA)
+    sources = {name: _business_sources(spark, data_dir, raw.of_schema(HOME_SERVER, name)) for name in names}
+    target, choices = new_folder(spark, "database"), {"geometry_type": "geometry", "edit": _with_hiring_ranges}
+    migration = database.migrate_database(spark, raw, sources, HOME_SERVER, names, target, RUN_TIME, **choices)
+    return migration.table_report()
+
+
 def migrate_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach identities across the fleet, except to draft tables, and tell each key column's outcome."""
     plan = plan_scope(read_catalog(spark, data_dir)).switch_off_tables(F.col("table_name").endswith("_draft"))
@@ -160,33 +215,86 @@ def view_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([small_frame(spark, [], "view_name string, row_json string"), *contents])
 
 
-def _try_out(code: PortedCode, tables: Relations) -> int | None:
-    """The rows that a trigger or procedure would change, or the calls of a function that give a value."""
-    if code.changes:
-        changed, digest = code.call(tables), F.xxhash64(F.to_json(F.struct("*")))
-        return sum(tables[name].select(digest).exceptAll(changed[name].select(digest)).count() for name in changed)
-    table, columns = TRIAL_ARGUMENTS.get(code.name, (None, ()))
-    if code.error or table is None or len(columns) != len(code.parameters):
-        return None
-    call = f"{quoted(code.name)}({', '.join(columns)})"
-    return tables[table].select(columns).distinct().selectExpr(f"{call} AS result").dropna().count()
+def _stored_copies(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, Store]:
+    stores = {name: Store.scratch(spark, name) for name in tables}
+    concurrently(spark, lambda name: stores[name].save({ROWS: tables[name]}), stores)
+    return stores
+
+
+def _try_out(code: PortedCode, target: TriggeredTables) -> int | None:
+    """The stored rows that ported code changes, or the values that a function gives, where no input is needed.
+
+    A function is tried with all values of the columns that it equates its parameters with. An UPDATE trigger is fired
+    by an update of every row that itself changes nothing.
+    """
+    if code.result:
+        equated = dialect.find(rf"(?P<column>{dialect.NAME})\s*=\s*(?P<parameter>\w+)", code.result)
+        columns = {match["parameter"]: dialect.bare_name(match["column"]) for match in equated}
+        for rows in (store.read() for store in target.stores.values()):
+            if all(columns.get(name) in rows.columns for name in code.parameters):
+                calls = rows.select(*(named(columns[name]).alias(name) for name in code.parameters)).distinct()
+                return replay.call_function(code, calls).dropna(subset=replay.RESULT).count()
+    if code.firing and code.firing.event == "UPDATE":
+        return target.call(PortedCode("PROCEDURE", "touch", (Change("UPDATE", code.firing.table),)))
+    return target.call(code) if code.changes and not code.firing and not code.parameters else None
 
 
 def migrate_routines_and_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Port the shop schema's routines and triggers, and try each out on all rows without storing a change."""
-    tables = read_tables(spark, data_dir)
-    plan = plan_scope(shop_catalog(spark, data_dir))
+    """Port the shop schema's routines and triggers, and let each act on a stored copy of its tables."""
+    stores = _stored_copies(spark, read_tables(spark, data_dir))
+    plan, tables = plan_scope(shop_catalog(spark, data_dir)), Relations(stores, lambda name: stores[name].read())
     ported, failures = objects.migrate_routines_and_triggers(spark, plan, tables)
     _log_shop_failures(spark, failures)
+    target = TriggeredTables(stores, ported)
     rows = [
-        (code.object_type, code.name, "manual" if code.error else "ported", n_affected, code.error)
-        for code, n_affected in concurrently(spark, lambda code: _try_out(code, tables), ported).items()
+        (code.object_type, code.name, "manual" if code.error else "ported", _try_out(code, target), code.error)
+        for code in sorted(ported, key=lambda code: (code.object_type, code.name))
     ]
     return small_frame(
         spark, rows, "object_type string, object_name string, status string, n_affected bigint, reason string"
     )
 
 
+def _port_later(spark: SparkSession, data_dir: str, object_type: str) -> tuple[list[PortedCode], list[Failure]]:
+    raw = read_later_catalog(spark, data_dir).of_schema(HOME_SERVER, SHOP_SCHEMA)
+    plan = plan_scope(raw.edit(["code"], lambda code: code.where(F.col("object_type") == object_type)))
+    return objects.migrate_routines_and_triggers(spark, plan, read_tables(spark, data_dir))
+
+
+def function_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the shop's ported functions on every recorded call, for comparing their answers with the source's."""
+    calls = read_calls(spark, data_dir).where("object_type = 'FUNCTION'")
+    ported, _ = _port_later(spark, data_dir, "FUNCTION")
+    errors = {code.name: code.error for code in ported}
+    unanswered = [
+        Failure("call function", name, error, n_rows=n_calls)
+        for name, n_calls in collect_metadata(calls.groupBy("object_name").count())
+        if (error := errors.get(name, "the schema has no such function"))
+    ]
+    _log_shop_failures(spark, unanswered)
+    answered = replay.function_replay(calls, ported)
+    return answered.select("call_no", "object_name", "status", "number_result", "text_result")
+
+
+def write_with_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the rentals extracted since 2024 with the shop's triggers firing, and total each rental's payments."""
+    tables, rentals = read_tables(spark, data_dir), Store.scratch(spark, "rentals")
+    first, later = split_extract(tables["rentals"], FIRST_LOAD_ENDS)
+    stores, (ported, failures), _ = together(
+        spark,
+        lambda: _stored_copies(spark, tables.only("films", "employees", "payments")),
+        lambda: _port_later(spark, data_dir, "TRIGGER"),
+        lambda: merge.upsert(first, "rental_id", RENTAL_VERSION, 0, rentals),
+    )
+    _log_shop_failures(spark, failures)
+    TriggeredTables({**stores, "rentals": rentals}, ported).upsert("rentals", later, "rental_id", RENTAL_VERSION, 1)
+
+    paid = stores["payments"].read().groupBy("rental_id").agg(F.expr("count(*) AS n"), F.expr("sum(amount) AS total"))
+    merged = rentals.read().select("rental_id", "store_no", "returned_at", "addons", merge.merge_action(1))
+    totals = "coalesce(n, 0) AS n_payments", "CAST(coalesce(total, 0) AS decimal(38,2)) AS total_amount"
+    return merged.join(paid, "rental_id", "left").selectExpr(*merged.columns, *totals)
+
+
 def migrate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the business tables in two runs, stopping the first inside payments, and total the result."""
     sources = read_tables(spark, data_dir).only("employees", "films", "payments", "rentals")

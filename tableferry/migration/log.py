@@ -8,6 +8,7 @@ from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.execution import small_frame
@@ -18,7 +19,8 @@ from tableferry.validation.rules import Rule
 COPY_TABLE = "copy table"
 CONVERT_ROWS = "convert rows"
 PARTITION_TABLE = "partition table"
-ROUTE_ROWS = "route rows"
+OMIT_COLUMN = "omit column"
+FILL_COLUMN = "fill column"
 CHECK = "check"
 ADD_IDENTITY = "add column identity"
 
@@ -52,16 +54,26 @@ def rule_failures(unchecked: Mapping[Rule, str], violations: Mapping[Rule, int])
 
 
 class MigrationLog:
-    """An append-only table of failures. Steps that run side by side may share it."""
+    """A table of failures. Steps that run side by side may share it."""
 
     def __init__(self, store: Store):
         self._store = store
         self._schema = StructType.fromDDL(LOG_SCHEMA)
         self._lock = threading.Lock()
 
-    def clear(self) -> None:
+    @property
+    def run_id(self) -> str | None:
+        """The run that this is the log of."""
+        return self._store.notes.get("run_id")
+
+    def start(self, run_id: str) -> None:
         """Start an empty log."""
-        self._store.replace({ROWS: Files(self._schema)})
+        self._store.replace({ROWS: Files(self._schema)}, run_id=run_id)
+
+    def forget(self, server: str, schema: str) -> None:
+        """Drop one schema's entries, before its steps run again."""
+        others = self.read().where((F.col("server_name") != server) | (F.col("schema_name") != schema))
+        self._store.update({ROWS: self._store.write(others)})
 
     def append(self, entries: DataFrame) -> None:
         """Add rows that have the log's columns, stamped with the time in UTC. They are never collected."""

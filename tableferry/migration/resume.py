@@ -10,13 +10,15 @@ from tableferry.execution import collect_metadata
 from tableferry.functions.names import quoted
 from tableferry.operators.profile import scan_split_points
 from tableferry.sources.scan import key_ranges
+from tableferry.sources.slices import file_ranges
 from tableferry.sources.store import Files, Store
 
 
 def _slices(source: DataFrame, key: str | None, count: int) -> list[str]:
-    """Conditions that cut a table into about ``count`` equal key ranges, and at least two if it has a key."""
-    if key is None:
-        return ["true"]
+    """Conditions that cut a table into about ``count`` pieces, and at least two if it has a key."""
+    by_file = file_ranges(source, count)
+    if key is None or len(by_file) > 1:
+        return by_file
     bounds = [row.split_value for row in collect_metadata(scan_split_points(source, [key], count))]
     return key_ranges(quoted(key), bounds or [0])
 
@@ -26,12 +28,11 @@ def copy_steps(
 ) -> Iterator[str]:
     """Copy tables unchanged, yielding a table's name whenever a piece of it is safely stored.
 
-    The caller stops the run by not going on, and a crash does no more harm than that. A table in
-    ``slice_keys`` is copied in ranges of that integer column, whose bounds are stored with the progress, so
-    a restart repeats at most one range. A table is published only when it is complete, and is then left
-    alone; ``finished_runs`` tells which run completed it.
+    The caller stops the run by not going on, and a crash does no more harm than that. A table is copied in groups of
+    its files, so each file is read once. The groups are stored with the progress, and a restart repeats at most one.
+    A table is published only when it is complete, and is then left alone; ``finished_runs`` tells which run did that.
 
-    Each range is a filter that is pushed to the source, so slice by a column that it is sorted or indexed on.
+    A table in ``slice_keys`` that has no files to group is copied in ranges of that integer column instead.
     """
     pending = [name for name in sources if name not in store.files]
     if not pending:

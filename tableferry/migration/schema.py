@@ -10,6 +10,7 @@ from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,20 @@ from tableferry.execution import SPARK_ERRORS, concurrently, error_summary, smal
 from tableferry.migration import log, objects
 from tableferry.migration.indexes import migrate_indexes
 from tableferry.migration.log import Failure
-from tableferry.migration.staging import IDENTITIES, Staging, migrate_identity, migrate_prepare
-from tableferry.migration.tables import RowCounts, load_table, retry_rejects, rows_by_table, stored_counts, table_plans
+from tableferry.migration.staging import IDENTITIES, Staging, migrate_identity, stage_server
+from tableferry.migration.tables import (
+    RowCounts,
+    TablePlan,
+    load_table,
+    retry_rejects,
+    rows_by_table,
+    stored_counts,
+    table_plans,
+)
 from tableferry.operators.identity import note_identities
 from tableferry.operators.ordering import IndexPart, clustered
 from tableferry.operators.routines import PortedCode
+from tableferry.operators.triggers import TriggeredTables
 from tableferry.operators.views import View
 from tableferry.partitioning.tables import UNCONVERTIBLE, UNROUTABLE, partition_totals
 from tableferry.plans.plan import MigrationPlan
@@ -30,15 +40,18 @@ from tableferry.sources.database import Database
 from tableferry.sources.folder import folder_name
 from tableferry.sources.relations import RawCatalog, Relations
 from tableferry.sources.scan import CopyMismatchError
+from tableferry.sources.slices import SlicedTable, sliced
 from tableferry.sources.store import ROWS, Store
 from tableferry.validation.declared import planned_rules
 from tableferry.validation.rules import Check, Rule
 
+Sources = Mapping[str, DataFrame | SlicedTable]
+
 
 class SchemaMigration:
     """The steps that move one staged schema. An object that fails is logged, and the step goes on.
 
-    ``planned`` holds the enabled tables, and ``copied`` those that the target has, from this run or an earlier one.
+    ``planned`` holds the enabled tables, and ``copied`` those that this staged run has stored, even before a restart.
     """
 
     def __init__(self, staging: Staging, server: str, schema: str, target: str, corrected: bool = False):
@@ -48,7 +61,9 @@ class SchemaMigration:
         self.target = target.rstrip("/")
         self.corrected = corrected
         self.planned = table_plans(self.plan, corrected)
-        self.copied = {name: counts for name in self.planned if (counts := stored_counts(self.store(name)))}
+        stores = ((name, self.store(name)) for name in self.planned)
+        self.copied = {name: stored_counts(own) for name, own in stores if own.notes.get("run_id") == staging.run_id}
+        self._failed: list[str] = []
 
     @property
     def plan(self) -> MigrationPlan:
@@ -66,30 +81,32 @@ class SchemaMigration:
     def _log(self, failures: Iterable[Failure]) -> int:
         return self.staging.log.record(self.server, self.schema, failures)
 
-    def copy_tables(self, sources: Mapping[str, DataFrame], run_time: datetime) -> int:
-        """Load all planned tables side by side, and return the number of failures."""
+    def copy_tables(self, sources: Sources, run_time: datetime) -> int:
+        """Load the planned tables side by side, unless this run has already, and return the number of failures."""
 
         def copy(name: str) -> RowCounts | Failure:
             try:
                 if name not in sources:
                     raise ValueError("the source has no rows for this table")
-                return load_table(sources[name], self.planned[name], run_time, self.store(name))
+                table, store = self.planned[name], self.store(name)
+                return load_table(sliced(sources[name]), table, run_time, store, self.staging.run_id)
             except (ValueError, CopyMismatchError, *SPARK_ERRORS) as error:
                 return Failure(log.COPY_TABLE, name, error_summary(error))
 
         outcomes = concurrently(self.spark, copy, self.planned)
         self.copied = {name: counts for name, counts in outcomes.items() if isinstance(counts, RowCounts)}
-        failed = [outcome for outcome in outcomes.values() if isinstance(outcome, Failure)]
-        return self._log([*failed, *self._shortfalls()])
-
-    def _shortfalls(self) -> Iterator[Failure]:
+        self._failed = [name for name in outcomes if name not in self.copied]
+        failures = [outcomes[name] for name in self._failed]
         for name, counts in self.copied.items():
-            if omission := self.planned[name].omission:
-                yield Failure(log.PARTITION_TABLE, name, omission)
-            if n_rows := counts.unconvertible:
-                yield Failure(log.CONVERT_ROWS, name, f"{n_rows} rows don't fit the target's types", n_rows=n_rows)
-            if n_rows := counts.unroutable:
-                yield Failure(log.ROUTE_ROWS, name, f"{n_rows} rows fit no partition", n_rows=n_rows)
+            failures += _shortfalls(self.planned[name], counts)
+            if self.corrected:
+                failures += _column_notices(self.planned[name], sources[name].schema.names)
+        return self._log(failures)
+
+    def run(self, sources: Sources, run_time: datetime) -> None:
+        """Load the tables, then check their constraints and attach their identities."""
+        self.copy_tables(sources, run_time)
+        together(self.spark, self.check_constraints, self.attach_identities)
 
     def _for_target(self, rule: Rule) -> Rule:
         if not isinstance(rule, Check):
@@ -100,13 +117,13 @@ class SchemaMigration:
     def check_constraints(self, outside: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Check the copied tables' rules. This follows all loads, because foreign keys can form cycles.
 
-        ``outside`` supplies parent tables that this migration doesn't copy.
+        ``outside`` supplies the parent tables of other schemas, each as ``schema.table``. The rules of a table that
+        wasn't copied are reported as unchecked, but not logged again.
         """
-        declared = planned_rules(self.plan, self.corrected)
-        rules = [self._for_target(rule) for rule in declared if rule.table in self.copied]
+        rules = map(self._for_target, planned_rules(self.plan, self.corrected, across_schemas=outside is not None))
         violations = Store(self.spark, f"{self.target}/violations")
         report, failures = objects.migrate_constraints(rules, ChainMap(self.tables(), outside or {}), violations)
-        self._log(failures)
+        self._log(failure for failure in failures if failure.object_name in self.copied)
         return report
 
     def cluster_tables(self) -> DataFrame:
@@ -133,9 +150,15 @@ class SchemaMigration:
         self._log(failures)
         return ported
 
+    def with_triggers(self) -> TriggeredTables:
+        """The copied tables, for writes and procedure calls that fire their ported triggers."""
+        return TriggeredTables({name: self.store(name) for name in self.copied}, self.port_code())
+
     def attach_identities(self) -> int:
         """Note each identity with its table, and return the number of columns that cannot take one."""
-        _, n_failures = migrate_identity(self.staging.plan, self.staging, self.corrected, (self.server, self.schema))
+        own = (F.col("server_name") == self.server) & (F.col("schema_name") == self.schema)
+        sound = own & ~F.col("table_name").isin(self._failed)
+        _, n_failures = migrate_identity(self.staging.plan, self.staging, self.corrected, sound)
         attached = rows_by_table(self.plan[IDENTITIES])
 
         def attach(table: str) -> None:
@@ -173,12 +196,17 @@ class SchemaMigration:
 
         return self._log(filter(None, concurrently(self.spark, send, tables).values()))
 
+    def outcomes(self) -> Iterator[tuple[TablePlan, str, RowCounts]]:
+        """Each planned table as 'copied' or 'failed', with its rows."""
+        for name, table in self.planned.items():
+            yield table, "copied" if name in self.copied else "failed", self.copied.get(name, RowCounts())
+
     def table_report(self) -> DataFrame:
         """Each planned table as copied or failed, with its columns and the rows read, written and rejected."""
-        rows = []
-        for name, table in self.planned.items():
-            status, counts = ("copied", self.copied[name]) if name in self.copied else ("failed", RowCounts())
-            rows.append((name, status, len(table.columns), counts.read, counts.written, counts.rejected))
+        rows = [
+            (table.name, status, len(table.columns), counts.read, counts.written, counts.rejected)
+            for table, status, counts in self.outcomes()
+        ]
         return small_frame(
             self.spark,
             rows,
@@ -190,7 +218,8 @@ class SchemaMigration:
         """Where each table's rows went: into which partition, or why into the quarantine; or that it failed."""
         unlabelled, labelled = [(name, "failed", None) for name in self.planned if name not in self.copied], []
         for name, counts in self.copied.items():
-            unlabelled += [(name, UNCONVERTIBLE, counts.unconvertible), (name, UNROUTABLE, counts.unroutable)]
+            unconverted = counts.unconvertible + counts.oversize
+            unlabelled += [(name, UNCONVERTIBLE, unconverted), (name, UNROUTABLE, counts.unroutable)]
             if self.planned[name].layout is None:
                 unlabelled.append((name, "stored", counts.written))
             else:
@@ -204,24 +233,51 @@ class SchemaMigration:
         return union_all([report, *labelled], fill_missing=True)
 
 
+def _shortfalls(table: TablePlan, counts: RowCounts) -> Iterator[Failure]:
+    if table.omission:
+        yield Failure(log.PARTITION_TABLE, table.name, table.omission)
+    if counts.rejected:
+        reasons = {
+            "don't fit the target's types": counts.unconvertible,
+            "hold a value beyond its size limit": counts.oversize,
+            "fit no partition": counts.unroutable,
+        }
+        message = "; ".join(f"{n_rows} rows {reason}" for reason, n_rows in reasons.items() if n_rows)
+        yield Failure(log.CONVERT_ROWS, table.name, message, n_rows=counts.rejected)
+
+
+def _column_notices(table: TablePlan, source_columns: Sequence[str]) -> Iterator[Failure]:
+    """An entry for each column whose values don't reach the target, or don't come from the source."""
+    planned = [column.name for column in table.columns]
+    for name in dict.fromkeys([*planned, *table.switched_off, *source_columns]):
+        if name in table.switched_off:
+            yield Failure(log.OMIT_COLUMN, table.name, "the plan leaves it out", name)
+        elif name not in planned:
+            yield Failure(log.OMIT_COLUMN, table.name, "the catalog doesn't list it", name)
+        elif name not in source_columns:
+            yield Failure(log.FILL_COLUMN, table.name, "the source lacks it, so it holds its default", name)
+
+
 def migrate_schema(
     spark: SparkSession,
     raw: RawCatalog,
-    sources: Mapping[str, DataFrame],
+    sources: Sources,
     server: str,
     schema: str,
     target: str,
     run_time: datetime,
     corrected: bool = False,
+    **choices: Any,
 ) -> SchemaMigration:
     """Plan a schema, load its tables from ``sources``, check its constraints and attach its identities.
 
-    Running it again on the same target replaces each table. The returned migration reports on the run and
+    The ``choices`` are ``exclude_binary``, ``geometry_type`` and ``scans``, as in ``Scope``; ``edit``, a function that
+    changes the plan; and ``resume``, which continues a stopped run without reading its finished tables and slices.
+
+    Otherwise, running it again on the same target replaces each table. The returned migration reports on the run and
     can go on with views, routines or a retry; ``staging.finish()`` ends it.
     """
-    catalog = raw.where(F.col("server_name") == server)
-    staging = migrate_prepare(spark, catalog, [schema], target, corrected)
+    staging = stage_server(spark, raw, server, [schema], target, corrected=corrected, **choices)
     migration = SchemaMigration(staging, server, schema, target, corrected)
-    migration.copy_tables(sources, run_time)
-    together(spark, migration.check_constraints, migration.attach_identities)
+    migration.run(sources, run_time)
     return migration

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.catalog.build import catalog_build
+from tableferry.catalog.build import normalize
 from tableferry.execution import materialize, together
 from tableferry.functions.names import target_identifier
 from tableferry.migration.log import ADD_IDENTITY, MigrationLog
 from tableferry.plans.identities import ATTACHED, identity_plan
 from tableferry.plans.plan import MigrationPlan, plan_scope
+from tableferry.plans.refresh import plan_refresh
 from tableferry.sources.folder import Folder, OwnedFolder
-from tableferry.sources.relations import SCHEMA_KEY, TABLE_KEY, RawCatalog
+from tableferry.sources.relations import SCHEMA_KEY, TABLE_KEY, RawCatalog, Relations
+from tableferry.sources.scan import ScanOptions
 from tableferry.sources.store import Store
 
 IDENTITIES = "identities"
@@ -22,22 +26,50 @@ IDENTITIES = "identities"
 # The statement that gives a column its identity in the target.
 ADD_IDENTITY_SQL = "ALTER TABLE %s.%s ALTER COLUMN %s ADD GENERATED BY DEFAULT AS IDENTITY (START %s)"
 
+_FINISHED = "_finished"
+
+
+@dataclass(frozen=True)
+class Scope:
+    """How a catalog is planned. Binary columns are migrated unless ``exclude_binary`` leaves them out.
+
+    ``geometry_type`` is the target's type for spatial columns, and ``scans`` has size limits by table name.
+    """
+
+    schemas: list[str]
+    corrected: bool = False
+    exclude_binary: bool = False
+    geometry_type: str = "text"
+    scans: Mapping[str, ScanOptions] = field(default_factory=dict)
+
+    @classmethod
+    def from_note(cls, note: dict[str, Any]) -> Scope:
+        return cls(**{**note, "scans": {table: ScanOptions(**scan) for table, scan in note["scans"].items()}})
+
+    def plan(self, raw: RawCatalog) -> MigrationPlan:
+        """The unedited plan, in which views are switched off."""
+        plan = plan_scope(raw, self.schemas, self.geometry_type, self.corrected).switch_off("views")
+        for table, options in self.scans.items():
+            plan = plan.limit_scan(table, options)
+        return plan.exclude_binary_columns() if self.exclude_binary else plan
+
 
 class Staging:
-    """A staged catalog and plan. The log lies beside them, so that it outlives them."""
+    """The staged catalog and plan of one run. The log lies beside them, so that it outlives them."""
 
     def __init__(self, spark: SparkSession, folder: Folder):
+        location, _, self.run_id = folder.path.rpartition("/")
         self.spark = spark
         self.folder = folder
-        self.catalog = Store(spark, f"{folder.path}/catalog")
-        self.log = MigrationLog(Store(spark, f"{folder.path.rpartition('/')[0]}/log"))
+        self.log = MigrationLog(Store(spark, f"{location}/log"))
+        self._catalog = Store(spark, f"{folder.path}/catalog")
         self._plan = Store(spark, f"{folder.path}/plan")
 
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> Staging:
         """A new staging folder inside ``location``, with an empty log."""
         staging = cls(spark, OwnedFolder(spark, location, "staging"))
-        staging.log.clear()
+        staging.log.start(staging.run_id)
         return staging
 
     @classmethod
@@ -45,33 +77,85 @@ class Staging:
         """The staging folder that an earlier run left at ``path``."""
         return cls(spark, Folder(spark, path))
 
+    @classmethod
+    def unfinished(cls, spark: SparkSession, location: str) -> Staging | None:
+        """The staging folder of the last run at ``location``, if that run has a plan and was never finished."""
+        run_id = MigrationLog(Store(spark, f"{location}/log")).run_id
+        staging = run_id and cls.open(spark, f"{location.rstrip('/')}/{run_id}")
+        return staging if staging and staging.plan and not staging.folder.exists(_FINISHED) else None
+
+    @property
+    def scope(self) -> Scope:
+        """What the run was prepared with."""
+        return Scope.from_note(self._plan.notes["scope"])
+
+    @property
+    def catalog(self) -> Relations:
+        """The normalized relations of the whole staged catalog, as views on its snapshot."""
+        tables = self._catalog.tables()
+        return normalize(RawCatalog(tables, tables.__getitem__), self.scope.corrected)
+
     @property
     def plan(self) -> MigrationPlan:
         """The plan as it is stored now."""
         tables = self._plan.tables()
         return MigrationPlan(tables, tables.__getitem__)
 
-    def save_plan(self, tables: Mapping[str, DataFrame]) -> None:
+    def save_catalog(self, raw: RawCatalog) -> RawCatalog:
+        """Store a snapshot of a raw catalog, and return it as stored."""
+        self._catalog.replace(self._catalog.write_together(raw))
+        return RawCatalog(raw, self._catalog.read)
+
+    def save_plan(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
         """Store a plan, or only those of its tables that were edited."""
-        self._plan.update(self._plan.write_all(tables))
+        self._plan.update(self._plan.write_together(tables), **notes)
+
+    def refresh(self, later: RawCatalog) -> None:
+        """Plan the same scope anew from a later catalog, keeping the edits of the stored plan."""
+        self.save_plan(plan_refresh(self.plan, self.scope.plan(self.save_catalog(later))))
 
     def finish(self) -> DataFrame:
         """Drop the staged catalog and plan, and return the log.
 
-        Only a staging folder that this run made is dropped; one that was opened stays where it is.
+        Only a staging folder that this run made is dropped; one that was opened is marked as finished.
         """
         if isinstance(self.folder, OwnedFolder):
             self.folder.drop()
+        elif not self.folder.exists(_FINISHED):
+            self.folder.create_text(_FINISHED, "")
         return self.log.read()
 
 
 def migrate_prepare(
-    spark: SparkSession, raw: RawCatalog, schemas: Collection[str], location: str, corrected: bool = False
+    spark: SparkSession,
+    raw: RawCatalog,
+    schemas: Collection[str],
+    location: str,
+    corrected: bool = False,
+    edit: Callable[[MigrationPlan], MigrationPlan] = lambda plan: plan,
+    **choices: Any,
+) -> Staging:
+    """Stage the whole catalog, and the plan for ``schemas`` after ``edit``. The ``choices`` are those of ``Scope``."""
+    scope, staging = Scope(sorted(schemas), corrected, **choices), Staging.create(spark, location)
+    staging.save_plan(edit(scope.plan(staging.save_catalog(raw))), scope=asdict(scope))
+    return staging
+
+
+def stage_server(
+    spark: SparkSession,
+    raw: RawCatalog,
+    server: str,
+    schemas: Collection[str],
+    location: str,
+    resume: bool = False,
+    **choices: Any,
 ) -> Staging:
-    """Stage the whole normalized catalog, and a plan for ``schemas`` without binary columns and views."""
-    staging = Staging.create(spark, location)
-    plan = plan_scope(raw, schemas, corrected=corrected).exclude_binary_columns().switch_off("views")
-    together(spark, lambda: staging.save_plan(plan), lambda: catalog_build(raw, staging.catalog, corrected))
+    """Prepare a run on one server. With ``resume``, an unfinished run at ``location`` goes on under its own plan."""
+    if not (staging := resume and Staging.unfinished(spark, location)):
+        return migrate_prepare(spark, raw.where(F.col("server_name") == server), schemas, location, **choices)
+    if staging.scope.schemas != sorted(schemas):
+        raise ValueError(f"The unfinished run at {location} migrates {', '.join(staging.scope.schemas)}.")
+    staging.log.start(staging.run_id)
     return staging
 
 
@@ -91,19 +175,18 @@ def _identity_failures(identities: DataFrame) -> DataFrame:
 
 
 def migrate_identity(
-    plan: MigrationPlan, staging: Staging, corrected: bool = False, only: tuple[str, str] | None = None
+    plan: MigrationPlan, staging: Staging, corrected: bool = False, only: Column | None = None
 ) -> tuple[DataFrame, int]:
     """Replace the plan's sequences by identities where a key column can take one, and log where it cannot.
 
     The attached ``identities`` and the remaining ``sequences`` are stored in the staged plan. Returns the
-    outcome for every column, and the number of failures. ``only`` limits this to one server's schema.
+    outcome for every column, and the number of failures. ``only`` limits this to the tables that match.
     """
-    outcomes = materialize(identity_plan(plan.of_schema(*only) if only else plan, corrected))
+    outcomes = materialize(identity_plan(plan if only is None else plan.where(only), corrected))
     attached = outcomes.where(F.col("status") == ATTACHED).drop("status")
-    edited = {
-        IDENTITIES: plan[IDENTITIES].unionByName(attached) if IDENTITIES in plan else attached,
-        "sequences": plan["sequences"].join(attached, TABLE_KEY, "left_anti"),
-    }
+    edited = {IDENTITIES: attached, "sequences": plan["sequences"].join(attached, TABLE_KEY, "left_anti")}
+    if IDENTITIES in plan:
+        edited[IDENTITIES] = attached.unionByName(plan[IDENTITIES].join(outcomes, TABLE_KEY, "left_anti"))
 
     def log_failures() -> int:
         failures = _identity_failures(outcomes)

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.execution import collect_metadata, concurrently
-from tableferry.functions.values import TargetColumn
+from tableferry.execution import SPARK_ERRORS, collect_metadata, together
+from tableferry.functions.partition_keys import key_value
+from tableferry.functions.values import OVERSIZE, TargetColumn
 from tableferry.operators.convert import convert_rows, target_column
 from tableferry.operators.identity import next_free_values
 from tableferry.partitioning.layout import Layout, layout_of
 from tableferry.partitioning.tables import UNCONVERTIBLE, UNROUTABLE, quarantine_outcome, stored_layout, write_routed
 from tableferry.plans.plan import MigrationPlan
-from tableferry.sources.database import Database
 from tableferry.sources.quarantine import QUARANTINE, as_quarantine, read_quarantine
-from tableferry.sources.relations import Relations
 from tableferry.sources.scan import CopyMismatchError
-from tableferry.sources.store import ROWS, SPARK_INTEGERS, Files, Store
+from tableferry.sources.slices import SlicedTable
+from tableferry.sources.store import ROWS, Files, Store
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,13 @@ class TablePlan:
     columns: tuple[TargetColumn, ...]
     layout: Layout | None = None
     omission: str | None = None
+    switched_off: tuple[str, ...] = ()
+
+    def form(self, source_columns: list[str]) -> str:
+        """A digest of all that decides the stored rows. A default does so only if the source lacks its column."""
+        columns = [replace(own, default=None) if own.name in source_columns else own for own in self.columns]
+        layout = self.layout and replace(self.layout, partitions=tuple(sorted(self.layout.partitions, key=repr)))
+        return hashlib.sha256(repr((columns, layout, source_columns)).encode()).hexdigest()
 
     @property
     def labels(self) -> list[str]:
@@ -46,10 +54,11 @@ class RowCounts:
     written: int = 0
     unconvertible: int = 0
     unroutable: int = 0
+    oversize: int = 0
 
     @property
     def rejected(self) -> int:
-        return self.unconvertible + self.unroutable
+        return self.unconvertible + self.unroutable + self.oversize
 
     @property
     def read(self) -> int:
@@ -64,61 +73,73 @@ def rows_by_table(rows: DataFrame) -> dict[str, list[Row]]:
     return grouped
 
 
+def _can_evaluate(spark: SparkSession, columns: tuple[TargetColumn, ...], key: str) -> bool:
+    typed = spark.range(0).select(*(F.lit(None).cast(column.spark_type).alias(column.name) for column in columns))
+    try:
+        typed.select(key_value(key))
+    except SPARK_ERRORS:
+        return False
+    return True
+
+
 def table_plans(plan: MigrationPlan, corrected: bool = False) -> dict[str, TablePlan]:
     """The enabled tables of one schema's plan, by name."""
-    tables, columns, partitions = concurrently(
-        plan["tables"].sparkSession,
-        lambda kind: rows_by_table(plan.enabled(kind)),
-        ("tables", "columns", "partitions"),
-    ).values()
+    spark = plan["tables"].sparkSession
+    tables, columns, partitions = together(
+        spark,
+        lambda: rows_by_table(plan.enabled("tables")),
+        lambda: rows_by_table(plan["columns"]),
+        lambda: rows_by_table(plan.enabled("partitions")),
+    )
 
     def planned(name: str) -> TablePlan:
         ordered = sorted(columns[name], key=lambda row: (row.position, row.column_name))
-        return TablePlan(name, tuple(map(target_column, ordered)), *layout_of(partitions[name], corrected))
+        own = tuple(target_column(row) for row in ordered if row.migrate)
+        layout, omission = layout_of(partitions[name], corrected, lambda key: _can_evaluate(spark, own, key))
+        return TablePlan(name, own, layout, omission, tuple(row.column_name for row in ordered if not row.migrate))
 
     return {name: planned(name) for name in sorted(tables)}
 
 
-def live_tables(plan: MigrationPlan, database: Database, schema: str, splits: int = 8) -> Relations:
-    """One schema's planned tables as they are on their server, as sources for a migration.
-
-    A table whose primary key starts with an integer is read in that many parallel ranges of it.
-    """
-    spark = plan["tables"].sparkSession
-    keys = plan["constraints"].where("constraint_type = 'PRIMARY KEY'").selectExpr("table_name", "inline(key_columns)")
-    integers = plan["columns"].where(F.col("spark_type").isin(*SPARK_INTEGERS))
-    leading = keys.where("ordinal_position = 1").join(integers, ["table_name", "column_name"], "left_semi")
-    split_columns = dict(collect_metadata(leading.select("table_name", "column_name")))
-
-    def read(name: str) -> DataFrame:
-        table = database.name(schema, name)
-        if name in split_columns:
-            return database.read_ranges(spark, table, split_columns[name], splits)
-        return database.read(spark, table)
-
-    return Relations(rows_by_table(plan.enabled("tables")), read)
-
-
-def _count(source: DataFrame, written: Mapping[str, Files], store: Store) -> RowCounts:
+def _count(n_source_rows: int, written: Mapping[str, Files], store: Store) -> RowCounts:
     """Count the written files, and refuse them unless they account for every source row."""
-    outcomes = (
-        source.selectExpr("'read' AS outcome")
-        .union(store.scan(written[ROWS]).selectExpr("'written'"))
-        .union(as_quarantine(store.scan(written[QUARANTINE])).select(quarantine_outcome()))
-    )
+    rejected = as_quarantine(store.scan(written[QUARANTINE])).select(quarantine_outcome().alias("outcome"))
+    outcomes = rejected.union(store.scan(written[ROWS]).selectExpr("'written'"))
     found = defaultdict(int, collect_metadata(outcomes.groupBy("outcome").count()))
-    counts = RowCounts(found["written"], found[UNCONVERTIBLE], found[UNROUTABLE])
-    if counts.read != found["read"]:
-        raise CopyMismatchError(f"The source has {found['read']} rows, but {counts.read} were stored.")
+    counts = RowCounts(found["written"], found[UNCONVERTIBLE], found[UNROUTABLE], found[OVERSIZE])
+    if counts.read != n_source_rows:
+        raise CopyMismatchError(f"The source has {n_source_rows} rows, but {counts.read} were stored.")
     return counts
 
 
-def load_table(source: DataFrame, table: TablePlan, run_time: datetime, store: Store) -> RowCounts:
-    """Store a table as planned, with its quarantine, in place of an earlier load."""
-    written = write_routed(store, convert_rows(source, table.columns, run_time), table.layout)
-    counts = _count(source, written, store)
+def _write_slices(source: SlicedTable, table: TablePlan, progress: dict, store: Store) -> dict[str, Files]:
+    """Write the slices that ``progress`` lacks, noting each but the last, and return the files of all slices."""
+    run_time, done = datetime.fromisoformat(progress["run_time"]), list(progress["written"])
+    for name in list(source.slices)[len(done) :]:
+        written = write_routed(store, convert_rows(source.slices[name], table.columns, run_time), table.layout)
+        done.append({part: files.paths for part, files in written.items()})
+        if len(done) < len(source.slices):
+            store.update({}, progress={**progress, "written": done})
+    return {part: Files(written[part].schema, tuple(path for own in done for path in own[part])) for part in written}
+
+
+def load_table(source: SlicedTable, table: TablePlan, run_time: datetime, store: Store, run_id: str) -> RowCounts:
+    """Store a table as planned, with its quarantine, in place of an earlier load.
+
+    What the same run has already stored in the same form, be it the table or some of its slices, isn't read again.
+    """
+    load = {"run_id": run_id, "form": table.form(source.schema.names)}
+    if load.items() <= store.notes.items():
+        return stored_counts(store)
+    begun = {**load, "slices": list(source.slices)}
+    progress = store.notes.get("progress", {})
+    if not begun.items() <= progress.items():
+        progress = {**begun, "run_time": run_time.isoformat(), "written": []}
+
+    written, n_rows = together(store.spark, lambda: _write_slices(source, table, progress, store), source.count)
+    counts = _count(n_rows, written, store)
     layout = table.layout and table.layout.to_note()
-    store.replace(written, layout=layout, run_time=run_time.isoformat(), counts=asdict(counts))
+    store.replace(written, layout=layout, run_time=progress["run_time"], counts=asdict(counts), **load)
     return counts
 
 
@@ -136,8 +157,9 @@ def retry_rejects(table: TablePlan, store: Store) -> int:
     rejected = read_quarantine(store).select("original.*")
     run_time = datetime.fromisoformat(store.notes["run_time"])
     written = write_routed(store, convert_rows(rejected, table.columns, run_time), stored_layout(store))
-    counts = _count(rejected, written, store)
+    counts = _count(stored_counts(store).rejected, written, store)
     totals = replace(counts, written=stored_counts(store).written + counts.written)
     next_values = next_free_values(store.notes.get("next_values", {}), store.scan(written[ROWS]))
-    store.update({**written, ROWS: store.extended(ROWS, written[ROWS])}, counts=asdict(totals), next_values=next_values)
+    notes = {"counts": asdict(totals), "next_values": next_values, "form": table.form(rejected.columns)}
+    store.update({**written, ROWS: store.extended(ROWS, written[ROWS])}, **notes)
     return counts.written

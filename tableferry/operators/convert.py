@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Row
 from tableferry.execution import collect_metadata
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import quoted
-from tableferry.functions.values import TargetColumn, conversion, default_value
+from tableferry.functions.values import OVERSIZE, TargetColumn, conversion, default_value
 from tableferry.sources import quarantine
+from tableferry.sources.scan import LARGE_TYPES, exceeds
 from tableferry.sources.store import Store
 
 
@@ -23,6 +24,7 @@ def target_column(plan_row: Row) -> TargetColumn:
         plan_row.spark_type,
         plan_row.default_value,
         fractional=bool(plan_row.datetime_precision),
+        max_bytes=plan_row.max_blob_size,
     )
 
 
@@ -41,10 +43,11 @@ def default_fill(batch: DataFrame, columns: Sequence[TargetColumn], run_time: da
 def convert_rows(source: DataFrame, columns: Sequence[TargetColumn], run_time: datetime) -> DataFrame:
     """``source`` as a screened DataFrame of exactly ``columns``, with one problem per failing value.
 
-    Columns that the source lacks take their defaults. A value has failed if it became null.
+    Columns that the source lacks take their defaults. A value has failed if it became null, or if it has more bytes
+    than its column allows.
     """
     source_types = {field.name: field.dataType for field in source.schema}
-    values, results, failures, problems = [], [], [], []
+    values, results, problems = [], [], {}
     for position, column in enumerate(columns):
         raw, value = quoted(column.name), f"ferry_value_{position}"
         results.append(f"{value} AS {raw}")
@@ -53,16 +56,14 @@ def convert_rows(source: DataFrame, columns: Sequence[TargetColumn], run_time: d
             continue
         converted = conversion(raw, source_types[column.name], column)
         values.append(f"{converted.value} AS {value}")
+        if column.max_bytes is not None and source_types[column.name].simpleString() in LARGE_TYPES:
+            problems[exceeds(raw, column.max_bytes)] = _problem(column, "NULL", f"'{OVERSIZE}'")
         if converted.reason:
-            failed = f"({raw} IS NOT NULL AND {value} IS NULL)"
-            problem = (
-                f"struct({spark_literal(column.name)} AS column_name, string({raw}) AS raw_value, "
-                f"{converted.reason} AS reason)"
-            )
-            failures.append(failed)
-            problems.append(f"IF({failed}, {problem}, NULL)")
-
-    listed = f"IF({' OR '.join(failures)}, array_compact(array({', '.join(problems)})), NULL)"
+            problems[f"({raw} IS NOT NULL AND {value} IS NULL)"] = _problem(column, raw, converted.reason)
+
+    # Unlike filtering an array, joining arrays stays in Spark's generated code.
+    each = ", ".join(f"IF({failed}, array({problem}), array())" for failed, problem in problems.items())
+    listed = f"IF({' OR '.join(problems)}, concat({each}), NULL)"
     return source.selectExpr("*", *values).selectExpr(
         *results,
         f"struct({', '.join(map(quoted, source_types))}) AS {quarantine.ORIGINAL}",
@@ -70,6 +71,10 @@ def convert_rows(source: DataFrame, columns: Sequence[TargetColumn], run_time: d
     )
 
 
+def _problem(column: TargetColumn, raw: str, reason: str) -> str:
+    return f"struct({spark_literal(column.name)} AS column_name, string({raw}) AS raw_value, {reason} AS reason)"
+
+
 def table_cast(
     source: DataFrame, columns: Sequence[TargetColumn], run_time: datetime, store: Store
 ) -> tuple[DataFrame, DataFrame]:

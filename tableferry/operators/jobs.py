@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tableferry.execution import collect_metadata, union_all
 from tableferry.functions.values import TIME_TYPE, TargetColumn
 from tableferry.operators import compare, convert, identity, merge, ordering, profile
 from tableferry.plans.plan import plan_scope, planned_columns
-from tableferry.settings import RENTAL_VERSION, RUN_TIME, shop_catalog
+from tableferry.settings import FIRST_LOAD_ENDS, RENTAL_VERSION, RUN_TIME, shop_catalog
 from tableferry.sources.extract import DATA_SCHEMAS, read_table, split_extract
 from tableferry.sources.store import Store
 
@@ -123,12 +122,10 @@ def index_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def catch_up_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rentals extracted before 2024, merge in the rest, and tell what the merge did to each."""
     store = Store.scratch(spark, "rentals")
-    batches = split_extract(read_table(spark, data_dir, "rentals"), datetime(2024, 1, 1))
+    batches = split_extract(read_table(spark, data_dir, "rentals"), FIRST_LOAD_ENDS)
     for batch_no, batch in enumerate(batches):
         merge.upsert(batch, "rental_id", RENTAL_VERSION, batch_no, store)
-    action = F.when(F.col(merge.FIRST_BATCH) > 0, "inserted").when(F.col(merge.LAST_BATCH) > 0, "updated")
-    merged = store.read().withColumn("merge_action", action.otherwise("kept"))
-    return merged.drop("extracted_at", merge.FIRST_BATCH, merge.LAST_BATCH)
+    return store.read().select("*", merge.merge_action(1)).drop("extracted_at", merge.FIRST_BATCH, merge.LAST_BATCH)
 
 
 def copy_checksums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import materialize
+from tableferry.execution import materialize, size_in_bytes
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
@@ -54,11 +54,6 @@ class Lookup:
     value: str = "true"
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """Spark's estimate. For stored rows it comes from their files; for anything unknown it is huge."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _attach(rows: DataFrame, key: Sequence[str], found: DataFrame) -> DataFrame:
     """A left join with ``found``, whose first columns are the key; only its other columns are added."""
     probes = [f"ferry_probe_{position}" for position in range(len(key))]
@@ -90,7 +85,7 @@ def look_up(table: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     rows = table
     for name, lookup in lookups.items():
         found = lookup.keys.selectExpr(*key_columns(lookup.keys), f"{lookup.value} AS {name}")
-        if _size_in_bytes(lookup.keys) <= MAX_BROADCAST_BYTES:
+        if size_in_bytes(lookup.keys) <= MAX_BROADCAST_BYTES:
             rows = _attach(rows, lookup.key, F.broadcast(found))
         else:
             rows = _attach_salted(rows, lookup.key, found, _hot_keys(table, lookup.key))

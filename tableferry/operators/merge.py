@@ -1,25 +1,48 @@
 """Brings a stored table up to date with later batches, by a key that is never null.
 
-Applying a batch twice changes nothing.
+Applying a batch twice changes nothing. An upserted table lies in folders that each hold one range of its key, with any
+partitions inside them. A batch reads and rewrites only the ranges that its own keys fall in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tableferry.execution import collect_metadata
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import named, quoted
-from tableferry.sources.store import ROWS, Files, Store, file_of_row, files_of_table
+from tableferry.operators.lookup import is_complete
+from tableferry.partitioning.tables import labelled, set_unroutable_aside, stored_labels
+from tableferry.sources.store import PART, ROWS, Files, Store
 
 # Audit columns of an upserted table: the batch that brought a key, and the one that last replaced its row.
 # They are null for what an earlier, plain load brought.
 FIRST_BATCH = "first_batch"
 LAST_BATCH = "last_batch"
 
+# The columns of a transition: 'INSERT', 'UPDATE' or 'DELETE', and the row before and after it as structs.
+EVENT, OLD, NEW = "ferry_event", "OLD", "NEW"
+
+_IS_NEW = "ferry_is_new"
+
+# Spark's JSON would otherwise cut times to milliseconds.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timestampNTZFormat": _TIME_FORMAT, "timestampFormat": f"{_TIME_FORMAT}XXXXX"}
+
+Key = str | Sequence[str]
+
+
+def key_names(key: Key) -> list[str]:
+    """The columns of a simple or composite key."""
+    return [key] if isinstance(key, str) else list(key)
+
 
 def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows between the batch's lowest and highest key. Parquet statistics skip the others."""
@@ -29,58 +52,156 @@ def in_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.where("false" if low is None else within)
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+def unseen_rows(batch: DataFrame, stored: DataFrame | None, key: Key) -> DataFrame:
     """One row for each key of the batch that isn't stored yet. Rows with equal keys must be copies."""
-    distinct = batch.dropDuplicates([key])
-    return distinct if stored is None else distinct.join(stored.select(named(key)), key, "left_anti")
-
-
-def _struct(columns: Sequence[str]) -> str:
-    return f"struct({', '.join(map(quoted, columns))})"
+    names = key_names(key)
+    distinct = batch.dropDuplicates(names)
+    return distinct if stored is None else distinct.join(stored.select(*map(named, names)), names, "left_anti")
+
+
+def merge_action(batch_no: int) -> Column:
+    """What the batches from this one on have done to a row: 'inserted', 'updated' or 'kept'."""
+    action = F.when(F.col(FIRST_BATCH) >= batch_no, "inserted").when(F.col(LAST_BATCH) >= batch_no, "updated")
+    return action.otherwise("kept").alias("merge_action")
+
+
+def _struct(columns: Sequence[str]) -> Column:
+    return F.struct(*map(named, columns))
+
+
+class _Range(NamedTuple):
+    """The folders of the keys from ``lowest``, given as JSON, up to the next range. It was cut with ``n_rows``."""
+
+    lowest: str
+    n_rows: int
+    paths: list[str]
+
+
+class _KeyRanges:
+    """The ranges of a stored table in key order, and the ``loose`` files that other writers have added or left."""
+
+    def __init__(self, store: Store, table: Files, key: list[str]):
+        self._store, self._key = store, key
+        published = set(table.paths)
+        noted = store.notes["key_ranges"] if store.notes.get("key") == key else []
+        self._ranges = [entry for entry in map(_Range._make, noted) if published.issuperset(entry.paths)]
+        self.loose = tuple(sorted(published.difference(*(entry.paths for entry in self._ranges))))
+
+    def number(self, rows: DataFrame) -> Column:
+        """The number of a row's range, by binary search."""
+        listed = F.lit(f"[{','.join(entry.lowest for entry in self._ranges[1:])}]")
+        cuts = F.from_json(listed, ArrayType(rows.select(*map(named, self._key)).schema), _EXACT_JSON)
+        steps = F.array(*(F.lit(2**power) for power in range(len(self._ranges).bit_length(), -1, -1)))
+
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, found + step - 1) <= _struct(self._key), found + step).otherwise(found)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    def holding(self, rows: DataFrame) -> tuple[str, ...]:
+        """The folders of the ranges that these rows' keys fall in."""
+        numbers = collect_metadata(rows.select(self.number(rows)).distinct()) if self._ranges else []
+        return tuple(path for (number,) in numbers for path in self._ranges[number].paths)
+
+    def rewritten(self, written: Files) -> list[_Range]:
+        """All ranges, with those that changed in their new folders. One that has doubled is cut between its folders."""
+        facts = F.to_json(F.min(_struct(self._key)), _EXACT_JSON), F.count("*"), F.count(EVENT)
+        paths = {path.rpartition("=")[2]: path for path in written.paths}
+        pieces, changed = defaultdict(dict), set()
+        for name, lowest, n_rows, n_events in collect_metadata(self._store.scan(written).groupBy(PART).agg(*facts)):
+            number, task = map(int, name.split("_")[1:])
+            pieces[number][task] = _Range(lowest, n_rows, [paths[name]])
+            if n_events or self.loose:
+                changed.add(number)
+
+        ranges = []
+        for number, earlier in enumerate(self._ranges or [_Range("{}", 0, [])]):
+            own = [piece for _, piece in sorted(pieces[number].items())]
+            if number not in changed:
+                ranges.append(earlier)
+            elif sum(piece.n_rows for piece in own) > 2 * earlier.n_rows:
+                ranges += own
+            else:
+                ranges.append(earlier._replace(paths=[piece.paths[0] for piece in own]))
+        return ranges
+
+
+@dataclass(frozen=True)
+class Merged:
+    """An upsert that is written but not yet published. It has no ``tables`` if it changes nothing."""
+
+    tables: dict[str, Files]
+    notes: dict[str, Any]
+    transitions: DataFrame
+
+
+def _reduced(rows: DataFrame, columns: list[str], key: list[str], version: Sequence[str]) -> DataFrame:
+    """Arriving and stored rows as the transitions that remain, in ranges of the key. Kept rows have no event."""
+    newest_first = Window.partitionBy(*map(named, key)).orderBy(_struct(version).desc(), _IS_NEW)
+    whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stored = F.when(~F.col(_IS_NEW), F.struct(_struct(columns).alias("row"), FIRST_BATCH))
+    judged = rows.repartitionByRange(*map(named, key)).select(
+        _IS_NEW,
+        FIRST_BATCH,
+        LAST_BATCH,
+        _struct(columns).alias(NEW),
+        F.row_number().over(newest_first).alias("place"),
+        F.first(_IS_NEW).over(whole_key).alias("batch_wins"),
+        F.first(stored, ignorenulls=True).over(whole_key).alias("stored"),
+    )
+    return judged.where(f"IF(batch_wins, place = 1, NOT {_IS_NEW})").selectExpr(
+        f"CASE WHEN stored IS NULL THEN 'INSERT' WHEN batch_wins THEN 'UPDATE' END AS {EVENT}",
+        f"IF(batch_wins, stored.row, NULL) AS {OLD}",
+        NEW,
+        f"IF(batch_wins AND stored IS NOT NULL, stored.{FIRST_BATCH}, {FIRST_BATCH}) AS {FIRST_BATCH}",
+        LAST_BATCH,
+    )
 
 
-def newest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``version`` columns. Tasks reduce their own rows before the shuffle."""
-    newest = F.expr(f"max_by({_struct(rows.columns)}, {_struct(version)}) AS newest")
-    others = (quoted(name) if name == key else f"newest.{quoted(name)}" for name in rows.columns)
-    return rows.groupBy(named(key)).agg(newest).selectExpr(*others)
+def write_merged(
+    batch: DataFrame,
+    key: Key,
+    version: Sequence[str],
+    batch_no: int,
+    store: Store,
+    alter: Callable[[DataFrame], DataFrame] = lambda transitions: transitions,
+) -> Merged:
+    """Write what ``upsert`` publishes. ``alter`` may change the new rows of the transitions, but not their key."""
+    key, labels = key_names(key), stored_labels(store)
+    audit = dict.fromkeys((FIRST_BATCH, LAST_BATCH), F.lit(batch_no).cast("bigint"))
+    keyed = batch.where(f"IF({is_complete(list(map(quoted, key)))}, true, raise_error('A row has a null key.'))")
+    routable, aside = set_unroutable_aside(keyed, store)
+    arriving = routable.withColumns(audit)
+    table = store.published_as(ROWS, arriving.schema)
+    ranges = _KeyRanges(store, table, key)
+    touched = ranges.holding(arriving.unionByName(store.scan(Files(table.schema, ranges.loose))))
+    stored = store.scan(Files(table.schema, ranges.loose + touched))
+
+    both = arriving.withColumn(_IS_NEW, F.lit(True)).unionByName(stored.withColumn(_IS_NEW, F.lit(False)))
+    reduced = _reduced(both, batch.columns, key, version).withColumn("ferry_task", F.spark_partition_id())
+    rows = labelled(alter(reduced).selectExpr(f"{NEW}.*", *audit, EVENT, f"{OLD} AS ferry_old", "ferry_task"), store)
+    filed = rows.withColumn(PART, F.format_string("keys_%d_%d", ranges.number(rows), "ferry_task")).drop("ferry_task")
+    folders = store.write_folders(filed.sortWithinPartitions(PART, *labels, *map(named, key)), labels)
+    written = Files(filed.schema, tuple(folders.values()))
+
+    later = ranges.rewritten(written)
+    files = Files(table.schema, tuple(path for entry in later for path in entry.paths))
+    is_unchanged = ROWS in store.files and files == table
+    changes = store.scan(written).where(F.col(EVENT).isNotNull())
+    return Merged(
+        aside if is_unchanged else {ROWS: files, **aside},
+        {"key": key, "key_ranges": later},
+        changes.select(EVENT, F.col("ferry_old").alias(OLD), _struct(batch.columns).alias(NEW)),
+    )
 
 
-def upsert(batch: DataFrame, key: str, version: Sequence[str], batch_no: int, store: Store) -> None:
-    """Insert the batch's unknown keys, and replace a stored row, whole, only by a newer version.
+def upsert(batch: DataFrame, key: Key, version: Sequence[str], batch_no: int, store: Store) -> None:
+    """Insert the batch's unknown keys, and replace a key's stored rows, whole, only by a newer version.
 
-    Only the key and version columns of the table are searched, and only files that hold a replaced row are
-    rewritten. Files are sorted by key, so recent changes touch few of them. Until the result is published
-    in one step, readers see the earlier table.
+    The batch and the ranges that it touches are shuffled once. What a plain load or an append has stored is sorted into
+    the ranges by the next upsert. A row may change its partition; one that fits none is set aside. Until the result is
+    published in one step, readers see the earlier table.
     """
-    audit = dict.fromkeys((FIRST_BATCH, LAST_BATCH), F.lit(batch_no).cast("bigint"))
-    newest = newest_versions(batch, key, version).withColumns(audit)
-    published = store.published_as(ROWS, newest.schema)
-    if not published.paths:
-        store.update({ROWS: store.write(newest.orderBy(named(key)))})
-        return
-
-    table = store.scan(published)
-    known = in_key_range(table, batch, key).select(
-        named(key),
-        F.expr(f"{_struct(version)} AS ferry_version"),
-        F.col(FIRST_BATCH).alias("ferry_first"),
-        file_of_row().alias("ferry_file"),
-    )
-    changes = store.write(
-        newest.join(known, key, "left")
-        .where(f"ferry_file IS NULL OR {_struct(version)} > ferry_version")
-        .withColumn(FIRST_BATCH, F.expr(f"IF(ferry_file IS NULL, {FIRST_BATCH}, ferry_first)"))
-        .drop("ferry_version", "ferry_first")
-        .orderBy(named(key))
-    )
-    touched = {name for (name,) in collect_metadata(store.scan(changes).select("ferry_file").distinct())}
-    if not touched:
-        return
-
-    paths = [*(name for name in files_of_table(table) if name not in touched), *changes.paths]
-    if outdated := tuple(sorted(touched - {None})):
-        replaced = store.scan(changes).where("ferry_file IS NOT NULL")
-        survivors = store.scan(Files(table.schema, outdated)).join(replaced, key, "left_anti")
-        paths += store.write(survivors.orderBy(named(key))).paths
-    store.update({ROWS: Files(table.schema, tuple(paths))})
+    merged = write_merged(batch, key, version, batch_no, store)
+    if merged.tables:
+        store.update(merged.tables, **merged.notes)

@@ -1,111 +1,110 @@
 """Carries over the routines and triggers that are set operations, so that they act on whole DataFrames.
 
-A function of one RETURN becomes a Spark SQL function. A BEFORE trigger of SET NEW assignments becomes a
-projection, and a procedure of DELETE and UPDATE statements becomes filters and projections. Anything
-with variables, branches or loops is refused with a reason, and has to be ported by hand.
+A function of one RETURN becomes a Spark SQL function. A BEFORE trigger of SET NEW assignments becomes a projection.
+The INSERT, UPDATE and DELETE statements of procedures and AFTER triggers become filters and joins. Anything with
+variables, branches or loops is refused with a reason, and has to be ported by hand.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import zip_longest
-from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions import dialect
-from tableferry.functions.dialect import NAME, bare_name
-from tableferry.functions.names import named, quoted
+from tableferry.functions.dialect import NAME, bare_name, whole_match
+from tableferry.functions.names import quoted
 from tableferry.functions.types import declared_spark_type
+from tableferry.operators.changes import PLACE, Change, Context, NotPortableError, column_of, refuse_hiding, table_of
+from tableferry.operators.merge import EVENT, NEW, OLD
+from tableferry.sources.relations import Relations
 
-
-class NotPortableError(ValueError):
-    """A routine or trigger does something that has no counterpart on whole tables."""
+_TIED_TO_FIRING_ROW = r"(?<![<>!])=\s*(?:NEW|OLD)\.|\b(?:NEW|OLD)\.\S+\s*="
 
 
 @dataclass(frozen=True)
-class Change:
-    """One statement: it assigns to the rows of ``table`` that meet ``condition``, or else deletes them."""
+class Firing:
+    """When a trigger fires: 'BEFORE' or 'AFTER' an 'INSERT', 'UPDATE' or 'DELETE' of a row of ``table``."""
 
+    timing: str
+    event: str
     table: str
-    assignments: tuple[tuple[str, str], ...] = ()
-    condition: str = "true"
-
-    def apply(self, rows: DataFrame, arguments: Mapping[str, Any]) -> DataFrame:
-        """The table after this statement. As at the source, an assignment sees the ones before it."""
-        if hidden := set(map(str.lower, arguments)) & set(map(str.lower, rows.columns)):
-            raise NotPortableError(f"parameter {min(hidden)} hides a column of {self.table}")
-        bound = rows.withColumns({name: F.lit(value) for name, value in arguments.items()})
-        changed = bound.withColumn("ferry_matches", F.expr(f"({self.condition}) <=> true"))
-        if not self.assignments:
-            changed = changed.where("NOT ferry_matches")
-        for column, expression in self.assignments:
-            if column not in rows.columns:
-                raise NotPortableError(f"table {self.table} has no column {column}")
-            value = F.expr(f"({expression})").cast(rows.schema[column].dataType)
-            assigned = F.when(F.col("ferry_matches"), value).otherwise(named(column))
-            changed = changed.alias("NEW").withColumn(column, assigned)
-        return changed.selectExpr(*map(quoted, rows.columns))
 
 
 @dataclass(frozen=True)
 class PortedCode:
     """A ported routine or trigger, or the ``error`` that tells why it has to be ported by hand.
 
-    A function has no changes: it is called by name in any query of the session. A trigger has an ``event``.
+    A function has no changes, but a ``result``: SQL on its parameters. It can be called by name in any query.
     """
 
     object_type: str
     name: str
     changes: tuple[Change, ...] = ()
     parameters: tuple[str, ...] = ()
-    event: str | None = None
+    firing: Firing | None = None
+    result: str | None = None
     error: str | None = None
 
-    def call(self, tables: Mapping[str, DataFrame], *arguments: Any) -> dict[str, DataFrame]:
-        """The tables that this changes, as they are afterwards. Arguments that are left out are null."""
-        bound = dict(zip_longest(self.parameters, arguments))
-        changed = {}
-        for change in self.changes:
-            if change.table not in tables:
-                raise NotPortableError(f"table {change.table} was not migrated")
-            changed[change.table] = change.apply(changed.get(change.table, tables[change.table]), bound)
-        return changed
-
 
-def fire_triggers(ported: Iterable[PortedCode], table: str, event: str, rows: DataFrame) -> DataFrame:
-    """A batch or stream that arrives at ``table``, after its triggers for 'INSERT' or 'UPDATE'."""
-    for code in ported:
-        if code.event == event and code.changes[0].table == table:
-            rows = code.call({table: rows})[table]
-    return rows
+def triggers_of(ported: Iterable[PortedCode], table: str, timing: str) -> list[PortedCode]:
+    """A table's triggers of one timing. The catalog doesn't tell their order, so they go by name."""
+    own = (code for code in ported if code.firing and (code.firing.table, code.firing.timing) == (table, timing))
+    return sorted(own, key=lambda code: code.name)
 
 
-def _match(pattern: str, text: str) -> re.Match[str] | None:
-    return re.fullmatch(pattern, text, re.IGNORECASE | re.DOTALL)
+def fire_before(ported: Iterable[PortedCode], table: str, transitions: DataFrame) -> DataFrame:
+    """A table's transitions as its BEFORE triggers leave them. As at the source, an assignment sees earlier ones."""
+    for code in triggers_of(ported, table, "BEFORE"):
+        for name, expression in code.changes[0].assignments:
+            column = column_of(transitions.schema[NEW].dataType, table, name)
+            value = F.when(F.col(EVENT) == code.firing.event, F.expr(f"({expression})").cast(column.dataType))
+            kept = F.expr(f"{NEW}.{quoted(column.name)}")
+            transitions = transitions.withColumn(NEW, F.col(NEW).withField(quoted(column.name), value.otherwise(kept)))
+    return transitions
 
 
 def _refuse(statement: str) -> NotPortableError:
     return NotPortableError(f"no set operation stands for: {statement.splitlines()[0]}")
 
 
-def _statements(body: str | None) -> list[str]:
-    text = dialect.for_spark(body or "")
-    block = _match(r"BEGIN\b(.*)\bEND", text)
+def _statements(body: str | None, schema: str) -> list[str]:
+    """A body's statements, with the names of its own schema unqualified."""
+    prefix = rf"(?<![\w.])(?-i:{re.escape(quoted(schema))}|{re.escape(schema)})\."
+    text = dialect.rewrite(prefix, lambda _: "", dialect.for_spark(body or ""))
+    block = whole_match(r"BEGIN\b(.*)\bEND", text)
     if statements := [piece for piece in dialect.split(";", block[1] if block else text) if piece]:
         return statements
     raise NotPortableError("its body is empty or not disclosed")
 
 
 def _assignments(text: str, prefix: str = "") -> tuple[tuple[str, str], ...]:
-    pieces = dialect.split(rf",(?=\s*{prefix}{NAME}\s*=)", text)
-    matches = [_match(rf"{prefix}({NAME})\s*=(.+)", piece) for piece in pieces]
+    matches = [whole_match(rf"{prefix}({NAME})\s*=(.+)", piece) for piece in dialect.split(",", text)]
     if not all(matches):
         raise _refuse(f"SET {text}")
-    return tuple((bare_name(match[1]), match[2]) for match in matches)
+    return tuple((bare_name(match[1]), match[2].strip()) for match in matches)
+
+
+def _change(statement: str) -> Change:
+    action, *conditions = dialect.split(r"\bWHERE\b", statement)
+    inserted = rf"INSERT\s+INTO\s+({NAME})\s*\(([^()]+)\)\s*(?:VALUES\s*\((.+)\)|SELECT\s+(.+)\s+FROM\s+({NAME}))"
+    if len(conditions) > 1 or dialect.find(r"\(\s*SELECT\b", statement):
+        raise _refuse(statement)
+    if delete := whole_match(rf"DELETE\s+FROM\s+({NAME})", action):
+        return Change("DELETE", bare_name(delete[1]), (), *conditions)
+    if update := whole_match(rf"UPDATE\s+({NAME})\s+SET\s+(.+)", action):
+        return Change("UPDATE", bare_name(update[1]), _assignments(update[2]), *conditions)
+    if insert := whole_match(inserted, action):
+        names, values = dialect.split(",", insert[2]), dialect.split(",", insert[3] or insert[4])
+        if len(names) == len(values):
+            assignments = tuple(zip(map(bare_name, names), values, strict=True))
+            origin = insert[5] and bare_name(insert[5])
+            return Change("INSERT", bare_name(insert[1]), assignments, *conditions, origin=origin)
+    raise _refuse(statement)
 
 
 def _parameters(routine: Row) -> dict[str, str]:
@@ -117,61 +116,68 @@ def _parameters(routine: Row) -> dict[str, str]:
     return {entry.param_name: declared_spark_type(entry.param_type) for entry in ordered}
 
 
-def _analyzed(code: PortedCode, tables: Mapping[str, DataFrame]) -> PortedCode:
-    code.call(tables)
-    return code
+def _analyzed(changes: Iterable[Change], tables: Mapping[str, DataFrame], context: Context) -> tuple[Change, ...]:
+    placed = Relations(tables, lambda name: tables[name].withColumn(PLACE, F.lit(0)))
+    changes = tuple(changes)
+    for change in changes:
+        change.transitions(placed, context)
+    return changes
 
 
 def port_trigger(trigger: Row, tables: Mapping[str, DataFrame]) -> PortedCode:
     """Port a trigger from its row in the plan."""
-    if trigger.trigger_type != "BEFORE" or trigger.triggering_event not in ("INSERT", "UPDATE"):
-        raise NotPortableError("only BEFORE INSERT and BEFORE UPDATE triggers act on the arriving rows")
-    changes = []
-    for statement in _statements(trigger.trigger_body):
-        if not (assignment := _match(r"SET\s+(.+)", statement)):
+    firing = Firing(trigger.trigger_type, trigger.triggering_event, trigger.table_name)
+    if firing.timing not in ("BEFORE", "AFTER") or firing.event not in ("INSERT", "UPDATE", "DELETE"):
+        raise NotPortableError("the catalog doesn't tell when it fires")
+    sides = {"INSERT": [NEW], "UPDATE": [OLD, NEW], "DELETE": [OLD]}[firing.event]
+    fired = table_of(tables, firing.table).selectExpr(f"'' AS {EVENT}", *(f"struct(*) AS {side}" for side in sides))
+    statements = _statements(trigger.trigger_body, trigger.schema_name)
+    if firing.timing == "AFTER":
+        changes = _analyzed(map(_change, statements), tables, fired)
+        for change in changes:
+            if change.reads_rows and not dialect.find(_TIED_TO_FIRING_ROW, change.condition):
+                raise NotPortableError("no equality ties the rows that it changes to the row that fires it")
+        return PortedCode("TRIGGER", trigger.trigger_name, changes, firing=firing)
+
+    assignments = ()
+    for statement in statements:
+        assigned = whole_match(r"SET\s+(.+)", statement)
+        if not assigned or NEW not in sides or dialect.find(r"\bSELECT\b", statement):
             raise _refuse(statement)
-        changes.append(Change(trigger.table_name, _assignments(assignment[1], r"NEW\.")))
-    code = PortedCode("TRIGGER", trigger.trigger_name, tuple(changes), event=trigger.triggering_event)
-    return _analyzed(code, tables)
+        assignments += _assignments(assigned[1], r"NEW\.")
+    change = Change(firing.event, firing.table, assignments)
+    code = PortedCode("TRIGGER", trigger.trigger_name, (change,), firing=firing)
+    fire_before([code], firing.table, fired)
+    return code
 
 
 def port_procedure(procedure: Row, tables: Mapping[str, DataFrame]) -> PortedCode:
     """Port a procedure from its row in the plan."""
-    changes = []
-    for statement in _statements(procedure.body_text):
-        action, *conditions = dialect.split(r"\bWHERE\b", statement)
-        if len(conditions) > 1:
-            raise _refuse(statement)
-        if delete := _match(rf"DELETE\s+FROM\s+({NAME})", action):
-            changes.append(Change(bare_name(delete[1]), (), *conditions))
-        elif update := _match(rf"UPDATE\s+({NAME})\s+SET\s+(.+)", action):
-            changes.append(Change(bare_name(update[1]), _assignments(update[2]), *conditions))
-        else:
-            raise _refuse(statement)
-    code = PortedCode("PROCEDURE", procedure.object_name, tuple(changes), tuple(_parameters(procedure)))
-    return _analyzed(code, tables)
+    parameters = tuple(_parameters(procedure))
+    statements = _statements(procedure.body_text, procedure.schema_name)
+    changes = _analyzed(map(_change, statements), tables, dict.fromkeys(parameters))
+    return PortedCode("PROCEDURE", procedure.object_name, changes, parameters)
 
 
 def port_function(spark: SparkSession, function: Row, tables: Mapping[str, DataFrame]) -> PortedCode:
     """Register a function under its name. Spark turns a subquery in it into one join for all calls."""
-    first, *others = _statements(function.body_text)
-    result = _match(r"RETURN\b(.+)", first)
-    if others or not result or not function.return_type:
+    first, *others = _statements(function.body_text, function.schema_name)
+    result, parameters = whole_match(r"RETURN\b(.+)", first), _parameters(function)
+    if others or not result:
         raise _refuse(first)
 
     def bind(match: re.Match[str]) -> str:
         table = bare_name(match["table"])
         if table not in tables:
             return match[0]
-        view = quoted(f"{function.schema_name}_{table}")
-        tables[table].createOrReplaceTempView(view)
+        refuse_hiding(parameters, tables[table], table)
+        view = f"ferry_table_{uuid.uuid4().hex}"
+        tables[table].createTempView(view)
         return match["lead"] + view
 
-    body = dialect.rewrite(rf"(?P<lead>\b(?:FROM|JOIN)\s+)(?P<table>{NAME})", bind, result[1])
-    parameters = _parameters(function)
+    body = dialect.rewrite(rf"(?P<lead>\b(?:FROM|JOIN)\s+)(?P<table>{NAME})", bind, result[1].strip())
     signature = ", ".join(f"{quoted(name)} {spark_type}" for name, spark_type in parameters.items())
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(function.object_name)}({signature}) "
-        f"RETURNS {declared_spark_type(function.return_type)} RETURN {body}"
-    )
-    return PortedCode("FUNCTION", function.object_name, parameters=tuple(parameters))
+    returns = f"RETURNS {declared_spark_type(function.return_type)}" if function.return_type else ""
+    name = function.object_name
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}({signature}) {returns} RETURN {body}")
+    return PortedCode("FUNCTION", name, parameters=tuple(parameters), result=body)

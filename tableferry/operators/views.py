@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.execution import SPARK_ERRORS, concurrently, error_summary
 from tableferry.functions import dialect
+from tableferry.functions.arithmetic import SourceArithmetic
 from tableferry.functions.names import quoted
+from tableferry.sources.relations import Relations
 
 
 @dataclass(frozen=True)
@@ -57,20 +59,23 @@ def _query(spark: SparkSession, text: str, schema: str, relations: Mapping[str,
 def view_build(
     spark: SparkSession, definitions: Mapping[str, str | None], schema: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, View]:
-    """Build each view after those that it reads, and register it as a temporary view of its name.
+    """Build each view after those that it reads, and register it as the temporary view `schema.name`.
 
-    Every view's rows are counted, which also tries its joins and filters on real data. A failure affects only
-    the views that depend on it.
+    Its bare name is registered too, and stands for the view of that name that was built last. As at the source, a zero
+    divisor gives null. Every view's rows are counted, which also tries its joins and filters on real data. A failure
+    affects only the views that depend on it.
     """
     waiting = {name: dialect.for_spark(text or "") for name, text in definitions.items()}
-    relations = ChainMap({}, tables)
+    arithmetic = SourceArithmetic(spark)
+    relations = ChainMap({}, Relations(tables, lambda name: arithmetic.enter(tables[name])))
     views = {}
 
     def build(name: str) -> View:
         try:
-            rows = _query(spark, waiting[name], schema, relations)
+            rows = arithmetic.leave(_query(arithmetic.session, waiting[name], schema, relations))
             n_rows = rows.count()
-            rows.createOrReplaceTempView(quoted(name))
+            for registered in (f"{schema}.{name}", name):
+                rows.createOrReplaceTempView(quoted(registered))
         except (ValueError, *SPARK_ERRORS) as error:
             return View(error=error_summary(error))
         return View(rows, n_rows)
@@ -81,5 +86,5 @@ def view_build(
             views[name] = view
             del waiting[name]
             if view.rows is not None:
-                relations[name] = view.rows
+                relations[name] = arithmetic.enter(view.rows)
     return views | dict.fromkeys(waiting, View(error="it depends on a cycle of views"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, fields
 from typing import Any
 
@@ -89,8 +89,10 @@ def _usual(values: Iterable[str | None]) -> str | None:
     return min(counts, key=lambda value: (-counts[value], value), default=None)
 
 
-def layout_of(plan_rows: Sequence[Row], corrected: bool = False) -> tuple[Layout | None, str | None]:
-    """The layout in one table's plan rows, and why a level of it is left out, if one is."""
+def layout_of(
+    plan_rows: Sequence[Row], corrected: bool = False, can_evaluate: Callable[[str], bool] = lambda _: True
+) -> tuple[Layout | None, str | None]:
+    """The layout in one table's plan rows, and why a level of it is left out: for its method or for its key."""
     if not plan_rows:
         return None, None
     method, key, submethod, subkey = (
@@ -98,10 +100,10 @@ def layout_of(plan_rows: Sequence[Row], corrected: bool = False) -> tuple[Layout
         for level in ("partition", "subpartition")
         for part in ("method", "expression")
     )
-    if method not in PARTITION_METHODS or key is None:
+    if method not in PARTITION_METHODS or key is None or not can_evaluate(key):
         return None, f"partitioning by {method} on {key} is not supported; the table is stored in one piece"
     partitions = tuple(map(Partition.from_row, plan_rows))
-    if submethod in SUBPARTITION_METHODS and subkey is not None:
+    if submethod in SUBPARTITION_METHODS and subkey is not None and can_evaluate(subkey):
         return Layout(method, key, partitions, subkey, corrected), None
     omission = f"subpartitioning by {submethod} on {subkey} is not supported; only partitions are kept"
     return Layout(method, key, partitions, None, corrected), omission if submethod else None

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import collect_metadata
-from tableferry.functions.names import quoted
-from tableferry.operators.merge import unseen_rows
+from tableferry.functions.names import named, quoted
+from tableferry.operators.merge import FIRST_BATCH, LAST_BATCH, Key, unseen_rows
 from tableferry.partitioning.layout import PARTITION
+from tableferry.partitioning.tables import set_unroutable_aside, stored_labels, stored_layout
 from tableferry.sources.store import ROWS, Store
 
 
@@ -19,14 +20,21 @@ def month_partition(column: str) -> Column:
     return F.expr(f"coalesce('m' || {year} || '_' || {month}, 'm_default')")
 
 
-def late_partition_refresh(batch: DataFrame, key: str, label: Column, store: Store) -> list[str]:
-    """Add the batch's rows whose key isn't stored yet, and return the partitions that the batch falls in.
+def late_partition_refresh(batch: DataFrame, key: Key, label: Column | None, store: Store) -> list[str]:
+    """Add the batch's rows whose key isn't stored yet, and return the lowest-level partitions that it falls in.
 
-    Rows with equal keys must be copies. They then share a partition, so only those partitions are searched
-    for them, and only those get new files. Adding a batch twice changes nothing.
+    Rows go to the partition that ``label`` names, or without one where the store's layout of one or two levels routes
+    them. Rows with equal keys must be copies. They then share a partition, so only those partitions are searched for
+    them, and only those get new files. Adding a batch twice changes nothing.
     """
-    labelled = batch.withColumn(PARTITION, label)
-    touched = sorted(name for (name,) in collect_metadata(labelled.select(PARTITION).distinct()))
-    stored = store.read().where(F.col(PARTITION).isin(touched)) if ROWS in store.files else None
-    store.append({ROWS: store.write(unseen_rows(labelled, stored, key), [PARTITION], rebalance=True)})
+    if label is None and not stored_layout(store):
+        raise ValueError("The store has no layout, so late rows need a label.")
+    labels = stored_labels(store) if label is None else [PARTITION]
+    rows, aside = set_unroutable_aside(batch, store) if label is None else (batch.withColumn(PARTITION, label), {})
+    touched = sorted(name for (name,) in collect_metadata(rows.select(labels[-1]).distinct()))
+    stored = store.read().where(F.col(labels[-1]).isin(touched)) if ROWS in store.files else None
+    added = unseen_rows(rows, stored, key).select(*map(named, rows.columns))
+    if stored is not None and FIRST_BATCH in stored.columns:
+        added = added.withColumns(dict.fromkeys((FIRST_BATCH, LAST_BATCH), F.expr("bigint(NULL)")))
+    store.update({ROWS: store.extended(ROWS, store.write(added, labels, rebalance=True)), **aside})
     return touched

@@ -13,11 +13,12 @@ from tableferry.execution import small_frame
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import quoted
 from tableferry.functions.partition_keys import key_call, key_value
+from tableferry.functions.values import OVERSIZE
 from tableferry.partitioning.bounds import Value, range_intervals
-from tableferry.partitioning.layout import PARTITION, Layout
+from tableferry.partitioning.layout import PARTITION, SUBPARTITION, Layout
 from tableferry.partitioning.routing import route
 from tableferry.sources import quarantine
-from tableferry.sources.store import Files, Store
+from tableferry.sources.store import ROWS, Files, Store
 
 UNROUTABLE = "unroutable"
 UNCONVERTIBLE = "unconvertible"
@@ -35,8 +36,9 @@ def write_routed(store: Store, screened: DataFrame, layout: Layout | None) -> di
 
 
 def quarantine_outcome() -> Column:
-    """Why a row of ``read_quarantine`` is there: it is 'unroutable' or 'unconvertible'."""
-    return F.expr(f"IF(problems[0].reason = '{UNROUTABLE}', '{UNROUTABLE}', '{UNCONVERTIBLE}')")
+    """Why a row of ``read_quarantine`` is there: it is 'oversize', 'unroutable' or else 'unconvertible'."""
+    cases = (f"WHEN array_contains(problems.reason, '{reason}') THEN '{reason}'" for reason in (OVERSIZE, UNROUTABLE))
+    return F.expr(f"CASE {' '.join(cases)} ELSE '{UNCONVERTIBLE}' END")
 
 
 def partitioned_write(rows: DataFrame, layout: Layout, store: Store) -> None:
@@ -50,6 +52,30 @@ def stored_layout(store: Store) -> Layout | None:
     return note and Layout.from_note(note)
 
 
+def stored_labels(store: Store) -> list[str]:
+    """The columns that name the partition of a store's rows."""
+    stored = store.files[ROWS].schema.names if ROWS in store.files else []
+    return [label for label in (PARTITION, SUBPARTITION) if label in stored]
+
+
+def labelled(rows: DataFrame, store: Store) -> DataFrame:
+    """Rows with the labels of a store's layout, if it has one. A row that fits no partition fails the job."""
+    if not (layout := stored_layout(store)):
+        return rows
+    lowest = layout.labels[-1]
+    return route(rows, layout).withColumn(lowest, F.coalesce(lowest, F.raise_error("A row fits no partition.")))
+
+
+def set_unroutable_aside(batch: DataFrame, store: Store) -> tuple[DataFrame, dict[str, Files]]:
+    """A later batch's labelled rows, and the store's table 'unroutable' for publishing, if it has gained any others."""
+    if not (layout := stored_layout(store)):
+        return batch, {}
+    routed, fits = route(batch, layout), F.col(layout.labels[-1]).isNotNull()
+    known = store.scan(store.published_as(UNROUTABLE, batch.schema))
+    aside = store.write(routed.where(~fits).drop(*layout.labels).subtract(known))
+    return routed.where(fits), {} if store.scan(aside).isEmpty() else {UNROUTABLE: store.extended(UNROUTABLE, aside)}
+
+
 def totals_for(groups: DataFrame, rows: DataFrame, totals: Sequence[str]) -> DataFrame:
     """Counts or sums of ``rows``, given as SQL, for each of the listed groups; they are 0 for an empty one."""
     found = rows.groupBy(groups.columns).agg(*map(F.expr, totals))

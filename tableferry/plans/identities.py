@@ -17,7 +17,8 @@ def identity_plan(plan: MigrationPlan, corrected: bool = False) -> DataFrame:
 
     The identity starts just after the counter. ``status`` is 'attached' if the column can take it,
     'wrong_type' if its target is no integer, and 'out_of_range' if the start doesn't fit. Every column of a
-    composite key is listed, unless ``corrected`` keeps only the one that the source increments.
+    composite key is listed, unless ``corrected`` keeps only the one that the source increments. That also lets an
+    unsigned bigint, whose target is a decimal, take an identity of 64 bits.
     """
     key_columns = (
         plan.enabled("constraints")
@@ -27,13 +28,15 @@ def identity_plan(plan: MigrationPlan, corrected: bool = False) -> DataFrame:
     counters = plan.enabled("sequences").join(plan.enabled("tables"), TABLE_KEY, "left_semi")
     columns = plan.enabled("columns").where("auto_increment" if corrected else "true")
 
-    limits = " ".join(f"WHEN '{name}' THEN {limit}" for name, limit in INTEGER_MAXIMUM.items())
+    limits = " ".join(f"WHEN target_type = '{name}' THEN {limit}" for name, limit in INTEGER_MAXIMUM.items())
+    if corrected:
+        limits += f" WHEN data_type = 'bigint unsigned' THEN {INTEGER_MAXIMUM['bigint']}"
     status = f"""CASE WHEN maximum IS NULL THEN 'wrong_type'
                       WHEN start_value BETWEEN 1 AND maximum THEN '{ATTACHED}'
                       ELSE 'out_of_range' END"""
     return (
         columns.join(key_columns, COLUMN_KEY, "left_semi")
         .join(counters.drop("migrate"), TABLE_KEY)
-        .selectExpr("*", "try_add(last_value, 1) AS start_value", f"CASE target_type {limits} END AS maximum")
+        .selectExpr("*", "try_add(last_value, 1) AS start_value", f"CASE {limits} END AS maximum")
         .selectExpr(*COLUMN_KEY, "sequence_name", "start_value", f"{status} AS status")
     )

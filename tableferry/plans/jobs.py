@@ -37,5 +37,5 @@ def partition_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the identities of the key columns that the source really increments, changing nothing."""
-    return identities.identity_plan(plan.plan_scope(read_catalog(spark, data_dir)), corrected=True)
+    """Preview the identities that a corrected migration attaches, changing nothing."""
+    return identities.identity_plan(plan.plan_scope(read_catalog(spark, data_dir), corrected=True), corrected=True)

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.catalog.code import catalog_triggers, catalog_views
-from tableferry.catalog.objects import catalog_schemas, catalog_tables
+from tableferry.catalog.objects import catalog_schemas
 from tableferry.catalog.privileges import carried_grants
 from tableferry.execution import union_all
 from tableferry.functions.literals import default_literal
 from tableferry.functions.names import sequence_name
 from tableferry.functions.types import spark_type, target_type, type_with_sign
 from tableferry.sources.relations import COLUMN_KEY, SCHEMA_KEY, TABLE_KEY, RawCatalog, Relations
+from tableferry.sources.scan import ScanOptions
 
 # The kinds of object that belong to a table and are switched off with it.
 TABLE_KINDS = ("tables", "columns", "constraints", "indexes", "partitions", "sequences", "triggers", "grants")
@@ -46,21 +47,39 @@ class MigrationPlan(Relations):
         return self.switch_off(TABLE_KINDS, condition)
 
     def exclude_binary_columns(self) -> Self:
-        """Leave out the columns that would hold plain bytes in the target."""
-        return self.switch_off("columns", F.col("target_type") == "bytea")
+        """Leave out the columns that would hold plain bytes in the target, and mark them as ``excluded``."""
+        marked = self.edit(["columns"], lambda rows: rows.withColumn("excluded", F.col("target_type") == "bytea"))
+        return marked.switch_off("columns", F.col("excluded"))
 
-    def retype_columns(self, data_type: Column) -> Self:
-        """Translate columns as if the source declared ``data_type``, an expression on their plan row."""
-        changed = ~F.col("data_type").eqNullSafe(F.col("earlier_type"))
-        translations = {"target_type": target_type(), "spark_type": spark_type()}
+    def retype_columns(self, data_type: Column, condition: Column | None = None) -> Self:
+        """Translate columns as if the source declared ``data_type``, an expression on their plan row.
+
+        That holds for the columns that match, or else for all whose type it changes. ``retyped_from`` keeps what the
+        source declared when the choice was made.
+        """
+        chosen = ~F.col("data_type").eqNullSafe(data_type) if condition is None else condition
+
+        def if_chosen(**values: Column) -> dict[str, Column]:
+            return {name: F.when(F.col("chosen"), value).otherwise(F.col(name)) for name, value in values.items()}
 
         def retype(columns: DataFrame) -> DataFrame:
-            declared = columns.withColumns({"earlier_type": F.col("data_type"), "data_type": data_type})
-            types = {name: F.when(changed, new).otherwise(F.col(name)) for name, new in translations.items()}
-            return declared.withColumns(types).drop("earlier_type")
+            return (
+                columns.withColumn("chosen", chosen)
+                .withColumns(if_chosen(data_type=data_type, retyped_from=F.col("column_type")))
+                .withColumns(if_chosen(target_type=target_type(), spark_type=spark_type()))
+                .drop("chosen")
+            )
 
         return self.edit(["columns"], retype)
 
+    def limit_scan(self, table: str, options: ScanOptions) -> Self:
+        """Have the tables of this name quarantine each row that holds a value beyond these limits."""
+        limit = F.lit(options.max_blob_size)
+        for column, size in options.by_column.items():
+            limit = F.when(F.col("column_name") == column, size).otherwise(limit)
+        limits = F.when(F.col("table_name") == table, limit).otherwise(F.col("max_blob_size"))
+        return self.edit(["columns"], lambda rows: rows.withColumn("max_blob_size", limits))
+
     def widen_unsigned(self) -> Self:
         """Give unsigned integers a target type that holds their upper half too."""
         return self.retype_columns(type_with_sign())
@@ -68,7 +87,7 @@ class MigrationPlan(Relations):
     def add_partitions(self, server: str, schema: str, table: str, partitions: DataFrame) -> Self:
         """Add partition rows to a table, for instance to partition one that the source stores in one piece."""
         owner = dict(zip(TABLE_KEY, map(F.lit, (server, schema, table)), strict=True))
-        added = partitions.withColumns({**owner, "migrate": F.lit(True)})
+        added = partitions.withColumns({**owner, "is_added": F.lit(True), "migrate": F.lit(True)})
         return self.edit(["partitions"], lambda rows: rows.unionByName(added, allowMissingColumns=True))
 
     def objects(self) -> DataFrame:
@@ -91,11 +110,12 @@ def planned_columns(columns: DataFrame, geometry_type: str = "text", corrected:
 
     Defaults are quoted here and nowhere else, so never twice.
     """
-    return columns.select(
+    declared = columns.withColumn("data_type", type_with_sign()) if corrected else columns
+    return declared.select(
         *COLUMN_KEY,
         F.col("ordinal_position").alias("position"),
         target_type(geometry_type).alias("target_type"),
-        spark_type().alias("spark_type"),
+        spark_type(geometry_type).alias("spark_type"),
         F.expr("CASE is_nullable WHEN 'YES' THEN true WHEN 'NO' THEN false END AS nullable"),
         default_literal(F.col("column_default"), corrected).alias("default_value"),
         F.expr("coalesce(contains(extra, 'auto_increment'), false) AS auto_increment"),
@@ -105,6 +125,9 @@ def planned_columns(columns: DataFrame, geometry_type: str = "text", corrected:
         "numeric_precision",
         "numeric_scale",
         "datetime_precision",
+        F.expr("bigint(NULL) AS max_blob_size"),
+        F.expr("string(NULL) AS retyped_from"),
+        F.expr("false AS excluded"),
     )
 
 
@@ -117,7 +140,7 @@ def _sequences(raw: RawCatalog) -> DataFrame:
 def _partitions(raw: RawCatalog) -> DataFrame:
     """Every named partition. Methods that the target lacks stay, so that a migration can report them."""
     named = raw.user("partitions").where("partition_name IS NOT NULL").drop("table_rows")
-    return named.selectExpr("*", "string(NULL) AS lower_bound", "false AS is_default")
+    return named.selectExpr("*", "string(NULL) AS lower_bound", "false AS is_default", "false AS is_added")
 
 
 def _routines(raw: RawCatalog) -> DataFrame:
@@ -139,7 +162,7 @@ def plan_scope(
     chosen = raw if schemas is None else raw.where(F.col("schema_name").isin(*schemas))
     builders = {
         "schemas": catalog_schemas,
-        "tables": catalog_tables,
+        "tables": lambda catalog: catalog.base_tables().select(*TABLE_KEY, "data_length"),
         "columns": lambda catalog: planned_columns(catalog.base_table_columns(), geometry_type, corrected),
         "constraints": lambda catalog: catalog.user("constraints"),
         "indexes": lambda catalog: catalog.user("statistics"),
@@ -150,5 +173,4 @@ def plan_scope(
         "triggers": catalog_triggers,
         "grants": partial(carried_grants, corrected=corrected),
     }
-    plan = MigrationPlan(builders, lambda kind: builders[kind](chosen).selectExpr("*", "true AS migrate"))
-    return plan.widen_unsigned() if corrected else plan
+    return MigrationPlan(builders, lambda kind: builders[kind](chosen).selectExpr("*", "true AS migrate"))

@@ -16,7 +16,7 @@ from tableferry.sources.scan import DEFAULT_MAX_BLOB_SIZE
 def type_map(raw: RawCatalog, geometry_type: str = "text") -> DataFrame:
     """Every column's type in the target database and in Spark."""
     return raw.user("columns").select(
-        *COLUMN_KEY, target_type(geometry_type).alias("target_type"), spark_type().alias("spark_type")
+        *COLUMN_KEY, target_type(geometry_type).alias("target_type"), spark_type(geometry_type).alias("spark_type")
     )
 
 

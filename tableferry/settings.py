@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tableferry.partitioning.layout import Layout, Partition
 from tableferry.sources.extract import read_catalog
 from tableferry.sources.relations import RawCatalog
+from tableferry.sources.scan import ScanOptions
 
 # The server whose rows have been extracted, its live schema, and its schema of partitioned history.
 HOME_SERVER = "db-home"
@@ -24,6 +25,12 @@ RUN_TIME = datetime(2025, 3, 1)
 # What orders the extracted versions of one rental.
 RENTAL_VERSION = ("last_update", "extracted_at")
 
+# The rentals that were extracted before this make up the first load.
+FIRST_LOAD_ENDS = datetime(2024, 1, 1)
+
+# A synopsis may be twice as long as the other large values of a film.
+FILM_SCAN = ScanOptions(by_column={"synopsis": 65535})
+
 # The ranges of the hiring date for employees, which the source stores in one piece.
 HIRING_RANGES = (
     ("employees_2000", "MINVALUE", "'2000-01-01'"),

@@ -3,20 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from tableferry.functions.names import quoted
-from tableferry.sources.store import ROWS, Store
+from tableferry.sources.slices import SlicedTable, sliced
+from tableferry.sources.store import ROWS, Files, Store
 
 DEFAULT_MAX_BLOB_SIZE = 32767
 
+# The Spark types that the limit applies to.
+LARGE_TYPES = ("string", "binary")
+
 
 class CopyMismatchError(RuntimeError):
     """A copy doesn't hold what its source holds."""
 
 
+@dataclass(frozen=True)
+class ScanOptions:
+    """The bytes that a text or binary value of one table may have, and the columns that have another limit."""
+
+    max_blob_size: int = DEFAULT_MAX_BLOB_SIZE
+    by_column: Mapping[str, int] = field(default_factory=dict)
+
+
+def exceeds(value: str, max_bytes: int) -> str:
+    """SQL for whether a text or binary value has more bytes than that. Null has none."""
+    return f"coalesce(octet_length({value}) > {max_bytes:d}, false)"
+
+
 def table_scan(
     source: DataFrame,
     columns: Sequence[str],
@@ -31,11 +49,7 @@ def table_scan(
     types = dict(source.dtypes)
     if unknown := [name for name in columns if name not in types]:
         raise ValueError(f"Unknown columns {unknown}; the table has {source.columns}.")
-    too_large = [
-        f"coalesce(octet_length({quoted(name)}) > {max_blob_size:d}, false)"
-        for name in columns
-        if types[name] in ("string", "binary")
-    ]
+    too_large = [exceeds(quoted(name), max_blob_size) for name in columns if types[name] in LARGE_TYPES]
     chosen = (f"{quoted(name)} AS {quoted((renamed or {}).get(name, name))}" for name in columns)
     return source.selectExpr(*chosen, f"{' OR '.join(too_large) or 'false'} AS oversize")
 
@@ -49,10 +63,11 @@ def key_ranges(key: str, bounds: Iterable[int]) -> list[str]:
     return [f"{key} < {cuts[0]:d} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]:d}"]
 
 
-def table_copy(source: DataFrame, store: Store) -> tuple[int, int]:
+def table_copy(source: DataFrame | SlicedTable, store: Store) -> tuple[int, int]:
     """Copy a table unchanged and return the rows read and written. It is published only if they agree."""
-    files = store.write(source)
-    rows_read, rows_written = source.count(), store.scan(files).count()
+    table = sliced(source)
+    files = Files(table.schema, tuple(path for rows in table.slices.values() for path in store.write(rows).paths))
+    rows_read, rows_written = table.count(), store.scan(files).count()
     if rows_read != rows_written:
         raise CopyMismatchError(f"The source has {rows_read} rows, but {rows_written} were written.")
     store.replace({ROWS: files})

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.execution import concurrently, new_folder
+from tableferry.execution import concurrently, in_session, new_folder, session_with, union_all
 from tableferry.functions.names import quoted
 from tableferry.sources.folder import Folder
 from tableferry.sources.relations import Relations
@@ -76,19 +77,32 @@ class Store:
         return Files(rows.schema, (path,))
 
     def write_parts(
-        self, rows: DataFrame, parts: Mapping[str, Sequence[str]], partition_by: Sequence[str], rebalance: bool
+        self,
+        rows: DataFrame,
+        parts: Mapping[str, Sequence[str]],
+        partition_by: Sequence[str] = (),
+        rebalance: bool = False,
     ) -> dict[str, Files]:
         """Write several tables in one pass. The column ``PART`` names each row's table, and ``parts`` its columns."""
-        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        self._write(rows, folder, [PART, *partition_by], rebalance)
+        if not partition_by:
+            # With a file open for each table, Spark needn't sort the rows by their table.
+            open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(parts) + 1)}
+            rows = in_session(rows, session_with(self.spark, open_files))
+        paths = self.write_folders(rows, partition_by, rebalance)
 
         def files(name: str) -> Files:
-            path = f"{folder}/{PART}={name}"
             schema = StructType([rows.schema[column] for column in parts[name]])
-            return Files(schema, (path,) if self.folder.exists(path) else ())
+            return Files(schema, (paths[name],) if name in paths else ())
 
         return {name: files(name) for name in parts}
 
+    def write_folders(self, rows: DataFrame, partition_by: Sequence[str], rebalance: bool = False) -> dict[str, str]:
+        """Write a folder for each plain name in the column ``PART``, and return their paths."""
+        folder = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        self._write(rows, folder, [PART, *partition_by], rebalance)
+        entries = (entry for entry in self.folder.names(folder) if entry.startswith(f"{PART}="))
+        return {entry.partition("=")[2]: f"{folder}/{entry}" for entry in entries}
+
     def _write(self, rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool) -> None:
         arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
         arranged.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{path}")
@@ -128,6 +142,12 @@ class Store:
         """Write several tables side by side."""
         return concurrently(self.spark, lambda name: self.write(tables[name]), tables)
 
+    def write_together(self, tables: Mapping[str, DataFrame]) -> dict[str, Files]:
+        """Write small tables with plain names in one job. Columns of the same name must have the same type."""
+        tagged = (rows.withColumn(PART, F.lit(name)) for name, rows in tables.items())
+        columns = {name: rows.columns for name, rows in tables.items()}
+        return self.write_parts(union_all(tagged, fill_missing=True), columns)
+
     def save(self, tables: Mapping[str, DataFrame], **notes: Any) -> Relations:
         """Write and publish these tables in place of all earlier ones, and return them as stored."""
         self.replace(self.write_all(tables), **notes)
@@ -153,6 +173,15 @@ class Store:
         files = self.files
         return Relations(files, lambda name: self.scan(files[name]))
 
+    def parted(self, table: Files, files: Collection[str]) -> tuple[Files, Files]:
+        """Some files of a table, named by ``file_of_row``, and its rest. Only the folders of those are listed."""
+        chosen = set(map(_relative, files))
+        holders = chosen | {"/".join(path.split("/")[:2]) for path in chosen}
+        opened = Files(table.schema, tuple(path for path in table.paths if path in holders))
+        beside = sorted(set(map(_relative, self.scan(opened).inputFiles())) - chosen)
+        rest = (*(path for path in table.paths if path not in holders), *beside)
+        return Files(table.schema, tuple(sorted(chosen))), Files(table.schema, rest)
+
     def compact(self, name: str = ROWS, partition_by: Sequence[str] = ()) -> None:
         """Rewrite a table that many small appends have built into few files of a good size."""
         self.update({name: self.write(self.read(name), partition_by, rebalance=True)})
@@ -165,13 +194,9 @@ class Store:
 
 
 def file_of_row() -> Column:
-    """The file that a row of an unpartitioned table was read from, as a path for ``Files``."""
-    return F.expr("substring_index(_metadata.file_path, '/', -3)")
+    """The file that a stored row was read from."""
+    return F.col("_metadata.file_path")
 
 
-def files_of_table(rows: DataFrame) -> list[str]:
-    """All files behind an unpartitioned table, as paths for ``Files``."""
-    paths = sorted("/".join(uri.split("/")[-3:]) for uri in rows.inputFiles())
-    if not all(path.startswith(_WRITE_PREFIX) for path in paths):
-        raise ValueError("Single files can be replaced only in an unpartitioned table.")
-    return paths
+def _relative(uri: str) -> str:
+    return unquote(uri[uri.rindex(_WRITE_PREFIX) :])

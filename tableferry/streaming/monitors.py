@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tableferry.functions.arithmetic import SourceArithmetic
 from tableferry.functions.names import named, quoted
 from tableferry.operators.lookup import Lookup, look_up
 from tableferry.operators.merge import in_key_range
@@ -29,7 +30,9 @@ def stream_violation_counts(
     """
     broken = {name: " OR ".join(f"({rule.offends()})" for rule in group) for name, group in rules.items()}
     conditions = {"n_rows": "true", **broken, "n_bad": " OR ".join(broken.values())}
-    ones = stream.select(period, *(F.expr(f"IF({sql}, 1L, 0L) AS {name}") for name, sql in conditions.items()))
+    flags = [F.expr(f"IF({sql}, 1L, 0L) AS {name}") for name, sql in conditions.items()]
+    arithmetic = SourceArithmetic(stream.sparkSession)
+    ones = arithmetic.leave(arithmetic.enter(stream).select(period, *flags))
 
     def add(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= store.notes.get("batch_no", -1):

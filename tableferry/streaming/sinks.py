@@ -12,7 +12,8 @@ from tableferry.functions.names import quoted
 from tableferry.functions.values import TargetColumn
 from tableferry.operators.convert import convert_rows
 from tableferry.operators.identity import identity_assign
-from tableferry.operators.merge import in_key_range, unseen_rows, upsert
+from tableferry.operators.merge import Key, in_key_range, unseen_rows, upsert
+from tableferry.operators.triggers import TriggeredTables
 from tableferry.partitioning.layout import Layout
 from tableferry.partitioning.tables import write_routed
 from tableferry.sources.quarantine import read_quarantine
@@ -24,11 +25,18 @@ def store_writer(stream: DataFrame, store: Store, apply: Callable[[DataFrame, in
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{store.folder.path}/_progress")
 
 
-def stream_upsert(stream: DataFrame, key: str, version: Sequence[str], store: Store) -> DataStreamWriter:
+def stream_upsert(stream: DataFrame, key: Key, version: Sequence[str], store: Store) -> DataStreamWriter:
     """Keep each key's newest version, in whatever order the versions arrive."""
     return store_writer(stream, store, lambda batch, batch_no: upsert(batch, key, version, batch_no, store))
 
 
+def stream_with_triggers(
+    stream: DataFrame, table: str, key: Key, version: Sequence[str], tables: TriggeredTables
+) -> DataStreamWriter:
+    """The same for a table whose ported triggers fire. A replayed batch changes no row, so it fires nothing."""
+    return store_writer(stream, tables.stores[table], lambda batch, no: tables.upsert(table, batch, key, version, no))
+
+
 def stream_identity_assign(stream: DataFrame, key: str, column: str, start: int, store: Store) -> DataStreamWriter:
     """Append each key once, giving rows without an id the next values, without gaps or reuse."""
     return store_writer(stream, store, lambda batch, _: identity_assign(batch, key, column, start, store))

@@ -18,6 +18,7 @@ from tableferry.operators.lookup import Lookup, complete_keys, is_complete, key_
 from tableferry.operators.small_graphs import components_in_order, successors_of
 from tableferry.sources import quarantine
 from tableferry.sources.store import Store
+from tableferry.validation.keys import bad_keys, key_types
 from tableferry.validation.rules import ForeignKey, Tables, Unique
 
 WAVE = "ferry_wave"
@@ -56,7 +57,8 @@ def _is_hierarchy(inside: Sequence[ForeignKey], tables: Tables) -> bool:
     if len(inside) != 1:
         return False
     (link,) = inside
-    return Unique(link.parent, link.name, link.parent_columns).bad_keys(tables).isEmpty()
+    unique = Unique(link.parent, link.name, link.parent_columns)
+    return not bad_keys({unique: key_types(unique, tables)}, tables)
 
 
 def _pointers(rows: DataFrame, link: ForeignKey, tables: Tables, mark: str) -> DataFrame:

@@ -27,23 +27,23 @@ def column_rules(columns: DataFrame) -> list[Rule]:
     return rules
 
 
-def constraint_rules(constraints: DataFrame, corrected: bool = False) -> list[Rule]:
-    """The checks, keys and foreign keys among constraint rows, whether the source enforces them or not.
+def constraint_rules(constraints: DataFrame, corrected: bool = False, across_schemas: bool = False) -> list[Rule]:
+    """The checks, keys and foreign keys among constraint rows; with ``corrected``, only the checks that are enforced.
 
-    A parent table goes by its bare name. With ``corrected``, one in another schema is called ``schema.table``.
+    A parent table goes by its bare name. With either option, one in another schema is called ``schema.table``.
     """
     rules = []
     for row in collect_metadata(constraints):
         table, name = row.table_name, row.constraint_name
         entries = row.key_columns or []
         columns = tuple(entry and entry.column_name for entry in entries)
-        if row.constraint_type == "CHECK":
+        if row.constraint_type == "CHECK" and not (corrected and row.is_enforced == "NO"):
             rules.append(Check(table, name, row.check_clause))
         elif row.constraint_type in ("PRIMARY KEY", "UNIQUE"):
             rules.append(Unique(table, name, columns, primary=row.constraint_type == "PRIMARY KEY"))
         elif row.constraint_type == "FOREIGN KEY":
             remote = tuple(entry and entry.referenced_column for entry in entries)
-            elsewhere = corrected and row.referenced_schema not in (None, row.schema_name)
+            elsewhere = (corrected or across_schemas) and row.referenced_schema != row.schema_name
             parent = f"{row.referenced_schema}.{row.referenced_table}" if elsewhere else row.referenced_table
             rules.append(ForeignKey(table, name, columns, parent, remote, row.delete_rule))
     return rules
@@ -66,7 +66,7 @@ def without_repeats(rules: Iterable[Rule]) -> list[Rule]:
     return list(first.values())
 
 
-def planned_rules(plan: MigrationPlan, corrected: bool = False) -> list[Rule]:
+def planned_rules(plan: MigrationPlan, corrected: bool = False, across_schemas: bool = False) -> list[Rule]:
     """All rules on the plan's enabled tables.
 
     Rules on excluded columns are among them, so that they are reported as unchecked rather than forgotten.
@@ -75,7 +75,7 @@ def planned_rules(plan: MigrationPlan, corrected: bool = False) -> list[Rule]:
         plan["tables"].sparkSession,
         lambda: {name for (name,) in collect_metadata(plan.enabled("tables").select("table_name"))},
         lambda: column_rules(plan["columns"]),
-        lambda: constraint_rules(plan.enabled("constraints"), corrected),
+        lambda: constraint_rules(plan.enabled("constraints"), corrected, across_schemas),
         lambda: index_rules(plan.enabled("indexes")),
     )
     return without_repeats(rule for rules in found for rule in rules if rule.table in tables)

@@ -6,16 +6,14 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tableferry.functions import dialect
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import quoted
-from tableferry.operators.lookup import complete_keys, key_columns
 
 Tables = Mapping[str, DataFrame]
 
@@ -132,10 +130,22 @@ class Check(Rule):
         return f"CHECK ({self.clause})"
 
 
+class KeySource(NamedTuple):
+    """A table in which a rule counts keys, with SQL for their parts."""
+
+    table: str
+    key: list[str]
+    is_parent: bool = False
+
+
 @dataclass(frozen=True)
 class KeyRule(Rule):
-    """A rule that depends on other rows, through the values of ``columns``."""
+    """A rule that depends on other rows, through the values of ``columns``.
 
+    ``is_bad`` is SQL that judges a key by its ``n_rows`` in the rule's table and its ``n_parents`` elsewhere.
+    """
+
+    is_bad: ClassVar[str]
     columns: tuple[str | None, ...]
 
     def verify(self, tables: Tables) -> None:
@@ -150,9 +160,9 @@ class KeyRule(Rule):
         """SQL for the parts of a row's key."""
         return [quoted(column) for column in self.columns]
 
-    @abstractmethod
-    def bad_keys(self, tables: Tables) -> DataFrame:
-        """The distinct keys whose rows offend. Keys are reduced before the shuffle, so none can be hot."""
+    def sources(self, tables: Tables) -> list[KeySource]:
+        """Where the keys are counted."""
+        return [KeySource(self.table, self.key(tables))]
 
 
 @dataclass(frozen=True)
@@ -160,6 +170,7 @@ class Unique(KeyRule):
     """No two rows share a key. A null part breaks a primary key, and exempts the row from any other."""
 
     kind = "unique"
+    is_bad = "n_rows > 1"
     primary: bool = False
 
     def offends(self) -> str:
@@ -169,16 +180,13 @@ class Unique(KeyRule):
     def definition(self) -> str:
         return f"{'PRIMARY KEY' if self.primary else 'UNIQUE'} ({', '.join(map(str, self.columns))})"
 
-    def bad_keys(self, tables: Tables) -> DataFrame:
-        keys = complete_keys(tables[self.table], self.key(tables))
-        return keys.groupBy(keys.columns).count().where("count > 1").drop("count")
-
 
 @dataclass(frozen=True)
 class ForeignKey(KeyRule):
     """A row whose key has no null part has a parent row with that key. The delete rule is only reported."""
 
     kind = "foreign_key"
+    is_bad = "n_parents = 0"
     parent: str | None
     parent_columns: tuple[str | None, ...]
     delete_rule: str | None = None
@@ -208,8 +216,5 @@ class ForeignKey(KeyRule):
         """SQL for the parts of a parent row's key."""
         return self._comparable(tables, self.parent_columns)
 
-    def bad_keys(self, tables: Tables) -> DataFrame:
-        wanted = complete_keys(tables[self.table], self.key(tables), "false AS present")
-        present = complete_keys(tables[self.parent], self.parent_key(tables), "true AS present")
-        keys = wanted.unionByName(present).groupBy(key_columns(wanted)).agg(F.expr("bool_or(present) AS present"))
-        return keys.where("NOT present").drop("present")
+    def sources(self, tables: Tables) -> list[KeySource]:
+        return [*super().sources(tables), KeySource(self.parent, self.parent_key(tables), is_parent=True)]

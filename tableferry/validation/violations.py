@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.execution import SPARK_ERRORS, collect_metadata, concurrently, error_summary, small_frame, union_all
+from tableferry.functions.arithmetic import SourceArithmetic
 from tableferry.functions.literals import spark_literal
-from tableferry.functions.names import quoted
-from tableferry.operators.lookup import Lookup, look_up, store_keys
+from tableferry.functions.names import named, quoted
+from tableferry.operators.lookup import Lookup, look_up
 from tableferry.sources.store import Store
+from tableferry.validation.keys import bad_keys, key_types
 from tableferry.validation.rules import Check, KeyRule, Rule, Tables, UncheckableError
 
 _BY_ROW_ID = (
@@ -56,20 +58,21 @@ class Findings:
         return {rule: found[rule.table].get((rule.kind, rule.name), 0) for rule in self.checked}
 
 
-def _violations(table: str, rules: Sequence[Rule], bad_keys: Mapping[Rule, DataFrame], tables: Tables) -> DataFrame:
-    flags = {rule: f"ferry_bad_{position}" for position, rule in enumerate(rules) if rule in bad_keys}
-    lookups = {flag: Lookup(rule.key(tables), bad_keys[rule]) for rule, flag in flags.items()}
+def _violations(table: str, rules: Sequence[Rule], keys: Mapping[Rule, DataFrame], tables: Tables) -> DataFrame:
+    flags = {rule: f"ferry_bad_{position}" for position, rule in enumerate(rules) if rule in keys}
+    lookups = {flag: Lookup(rule.key(tables), keys[rule]) for rule, flag in flags.items()}
     offends = {rule: f"({rule.offends()} OR {flags.get(rule, 'false')})" for rule in rules}
     entries = (
         f"IF({offends[rule]}, struct('{rule.kind}' AS rule_kind, {spark_literal(rule.name)} AS rule_name, "
         f"{rule.bad_value()} AS bad_value, {rule.unknown_items()} AS unknown_items), NULL)"
         for rule in rules
     )
-    whole_row = f"struct({', '.join(map(quoted, tables[table].columns))}) AS row"
-    return (
-        look_up(tables[table], lookups)
+    as_stored = (named(field.name).cast(field.dataType).alias(field.name) for field in tables[table].schema)
+    arithmetic = SourceArithmetic(tables[table].sparkSession)
+    return arithmetic.leave(
+        arithmetic.enter(look_up(tables[table], lookups))
         .where(" OR ".join(offends.values()))
-        .selectExpr(f"explode(array({', '.join(entries)})) AS ferry_broken", whole_row)
+        .select(F.expr(f"explode(array({', '.join(entries)})) AS ferry_broken"), F.struct(*as_stored).alias("row"))
         .where("ferry_broken IS NOT NULL")
         .select("ferry_broken.*", "row")
     )
@@ -78,30 +81,29 @@ def _violations(table: str, rules: Sequence[Rule], bad_keys: Mapping[Rule, DataF
 def find_violations(spark: SparkSession, rules: Iterable[Rule], tables: Tables) -> Findings:
     """Check rules against tables. The bad keys are computed now, and the offending rows when they are read.
 
-    Bad keys are usually few, so they are broadcast and the tables' rows are not shuffled at all.
+    Bad keys are usually few, so they are broadcast and the tables' rows are not shuffled at all. As at the source, a
+    zero divisor makes a check unknown for that row alone.
     """
-    unchecked, bad_keys = {}, {}
+    unchecked, key_rules = {}, {}
 
     def prepare(rule: Rule) -> None:
         try:
             rule.verify(tables)
-            keys = rule.bad_keys(tables) if isinstance(rule, KeyRule) else None
+            if isinstance(rule, KeyRule):
+                key_rules[rule] = key_types(rule, tables)
         except (UncheckableError, *SPARK_ERRORS) as error:
             unchecked[rule] = error_summary(error)
-            return
-        if keys is not None:
-            bad_keys[rule] = store_keys(keys)
 
     checked = [rule for rule in concurrently(spark, prepare, rules) if rule not in unchecked]
-    by_table = defaultdict(list)
+    keys, by_table = bad_keys(key_rules, tables), defaultdict(list)
     for rule in checked:
         by_table[rule.table].append(rule)
-    violations = concurrently(spark, lambda table: _violations(table, by_table[table], bad_keys, tables), by_table)
+    violations = concurrently(spark, lambda table: _violations(table, by_table[table], keys, tables), by_table)
     return Findings(spark, checked, unchecked, violations)
 
 
 def _failing_checks(spark: SparkSession, rules: Iterable[Rule], tables: Tables) -> dict[Rule, str]:
-    """The checks that some row makes fail with an error, such as a division by zero, with that error."""
+    """The checks that some row makes fail with an error, such as an invalid pattern, with that error."""
 
     def try_out(check: Rule) -> str | None:
         try:

@@ -1,16 +1,23 @@
 """Views, routines and triggers over migrated tables."""
 
+import json
+import random
 from decimal import Decimal
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from tableferry.execution import small_frame
 from tableferry.migration import jobs
 from tableferry.migration.objects import migrate_routines_and_triggers
-from tableferry.operators.routines import fire_triggers
+from tableferry.operators.changes import NotPortableError
+from tableferry.operators.replay import RESULT, call_function
+from tableferry.operators.triggers import TriggeredTables
 from tableferry.operators.views import view_build
 from tableferry.plans.plan import plan_scope
-from tests.helpers import bag, catalog, duck, values
+from tableferry.sources.store import ROWS, Store
+from tests.helpers import bag, catalog, duck, settings, values
 
 
 @pytest.fixture
@@ -22,6 +29,7 @@ def test_views_are_built_in_any_order_and_failures_stay_local(spark, tables):
     sound = {
         "Top view": "select `v`.`Id` AS `Id`, '{x} `app`.`gone`' AS `a note` from `app`.`lower.view` `v`;",
         "lower.view": "select `app`.`sales list`.`id` AS `Id` from `app`.`sales list` where (`n` > 0) -- positive",
+        "divides by zero": "select 35 / `n` AS `share` from `app`.`sales list` where 1 / `n` > 0 or `id` = 2",
     }
     broken = {
         "hidden": None,
@@ -31,12 +39,18 @@ def test_views_are_built_in_any_order_and_failures_stay_local(spark, tables):
         "above_dangling": "select 1 from `app`.`dangling`",
         "other_schema": "select 1 from `APP`.`sales list`",
         "ping": "select 1 from `app`.`ping`",
-        "fails_on_a_row": "select 1 from `app`.`sales list` where 1 / `n` > 0",
     }
     views = view_build(spark, sound | broken, "app", tables)
     assert {name for name, view in views.items() if view.error} == set(broken)
     assert (views["Top view"].n_rows, views["Top view"].rows.columns) == (2, ["Id", "a note"])
     assert bag(spark.table("`Top view`")) == bag([(1, "{x} `app`.`gone`"), (3, "{x} `app`.`gone`")])
+    assert bag(spark.table("`divides by zero`")) == bag([(7,), (None,), (5,)])
+
+
+def test_two_schemas_may_have_views_of_one_name(spark):
+    for schema in ("east", "west"):
+        view_build(spark, {"v": f"select '{schema}' AS `side`"}, schema, {})
+    assert [values(spark.table(f"`{schema}.v`"), "side") for schema in ("east", "west")] == [["east"], ["west"]]
 
 
 def test_shop_views_equal_duckdbs(spark, extract):
@@ -49,8 +63,14 @@ def test_shop_views_equal_duckdbs(spark, extract):
         view = connection.table(name)
         expected[name] = ("built", len(view), view.columns)
     assert {row[0]: row[1:] for row in jobs.migrate_views(spark, extract).collect()} == expected
-    contents = jobs.view_build(spark, extract).groupBy("view_name").count()
-    assert dict(contents.collect()) == {name: n_rows for name, (_, n_rows, _) in expected.items() if n_rows}
+
+    def filled(name, text):
+        return name, [(column, value) for column, value in json.loads(text).items() if value is not None]
+
+    built = [name for name, (status, *_) in expected.items() if status == "built"]
+    listed = " UNION ALL ".join(f"SELECT '{name}', to_json({name}) FROM {name}" for name in built)
+    found, wanted = jobs.view_build(spark, extract).collect(), connection.execute(listed).fetchall()
+    assert bag(filled(*row) for row in found) == bag(filled(*row) for row in wanted)
 
 
 def port(spark, tables, **code):
@@ -69,22 +89,116 @@ TRIGGER = {
 }
 
 
-def test_a_trigger_acts_on_arriving_rows(spark, tables):
-    body = "/* tidy */ BEGIN SET NEW.code = CONCAT(LOWER(NEW.code), ';'), NEW.`n` = LENGTH(NEW.code); END "
-    triggers, rows = [port(spark, tables, **TRIGGER, body_text=body)], tables["sales list"]
-    inserted = fire_triggers(triggers, "sales list", "INSERT", rows)
-    assert bag(inserted) == bag([(1, "a;", 2), (2, "b;", 2), (3, None, None)])
-    assert fire_triggers(triggers, "sales list", "UPDATE", rows) is rows
+def stored(spark, folder, tables):
+    stores = {name: Store(spark, f"{folder}/{number}") for number, name in enumerate(tables)}
+    for name, store in stores.items():
+        if ROWS not in store.files:
+            store.save({ROWS: tables[name]})
+    return stores
+
+
+def trigger(spark, tables, table, timing, event, body):
+    when = {"event_table": table, "action_timing": timing, "event_manipulation": event}
+    ported = port(spark, tables, **TRIGGER | when, body_text=body)
+    assert not ported.error
+    return ported
+
+
+def test_before_triggers_alter_only_the_rows_of_their_event(spark, tables, tmp_path):
+    tidy = "/* tidy */ BEGIN SET NEW.code = CONCAT(LOWER(NEW.code), ';'), NEW.`n` = LENGTH(NEW.code); END "
+    ported = [
+        trigger(spark, tables, "sales list", "BEFORE", "INSERT", tidy),
+        trigger(spark, tables, "sales list", "BEFORE", "UPDATE", "set new.CODE = coalesce(new.code, old.code)"),
+    ]
+    target = TriggeredTables(stored(spark, tmp_path, tables), ported)
+    batch = small_frame(spark, [(1, None, 6), (3, "OLDER", 0), (4, "XY", 0)], tables["sales list"].schema)
+    target.upsert("sales list", batch, "id", ["n"], 1)
+    rows = target.stores["sales list"].read().select(batch.columns)
+    assert bag(rows) == bag([(1, "A", 6), (2, "b", 0), (3, None, 7), (4, "xy;", 3)])
+
+
+@pytest.fixture
+def ledger(spark, tables):
+    """Tables whose triggers set each other off: a sale adds to a total, and each change of a total is noted."""
+    tables = tables | {
+        "totals": small_frame(spark, [("x", 1), ("x", 1), ("y", 2)], "code string, total int").repartition(3),
+        "notes": small_frame(spark, [("y", 0, "old")], "code string, gain int, remark string"),
+    }
+    bodies = {
+        ("sales list", "AFTER", "INSERT"): "UPDATE `app`.totals SET total = total + NEW.n WHERE code = NEW.code",
+        ("sales list", "AFTER", "UPDATE"): "DELETE FROM app.notes WHERE code = NEW.code",
+        ("totals", "AFTER", "UPDATE"): "INSERT INTO notes (gain, code) VALUES (NEW.total - OLD.total, NEW.code)",
+        ("notes", "BEFORE", "INSERT"): "SET NEW.code = UPPER(NEW.code)",
+    }
+    batch = small_frame(spark, [(2, "y", 1), (4, "x", 10), (5, "x", 20)], tables["sales list"].schema)
+    return tables, [trigger(spark, tables, *when, body) for when, body in bodies.items()], batch
+
+
+def test_after_triggers_change_other_tables_once_even_if_the_run_stops(spark, ledger, tmp_path, monkeypatch):
+    tables, ported, batch = ledger
+    stores = stored(spark, tmp_path, tables)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(stores["notes"], "update", lambda _: 1 / 0)
+        TriggeredTables(stores, ported).upsert("sales list", batch, "id", ["n"], 1)
+
+    stores = stored(spark, tmp_path, tables)
+    TriggeredTables(stores, ported).upsert("sales list", batch, "id", ["n"], 1)
+    assert bag(stores["totals"].read()) == bag([("x", 31), ("x", 31), ("y", 2)])
+    assert bag(stores["notes"].read()) == bag([("X", 30, None)] * 2)
 
 
-def test_a_procedure_acts_on_its_tables(spark, tables):
+def test_triggers_that_would_run_in_a_circle_or_move_a_key_change_nothing(spark, ledger, tmp_path):
+    tables, ported, batch = ledger
+    circle = trigger(spark, tables, "notes", "AFTER", "INSERT", "DELETE FROM totals WHERE total = NEW.gain")
+    moving = trigger(spark, tables, "sales list", "BEFORE", "INSERT", "SET NEW.id = -NEW.id")
+    stores = stored(spark, tmp_path, tables)
+    for faulty in (circle, moving):
+        with pytest.raises(NotPortableError):
+            TriggeredTables(stores, [*ported, faulty]).upsert("sales list", batch, "id", ["n"], 1)
+    assert {store.version for store in stores.values()} == {1}
+
+
+def test_a_procedure_acts_on_its_tables_and_leaves_other_files_alone(spark, tables, tmp_path):
     body = """BEGIN
         DELETE FROM `sales list` WHERE code = 'b';  -- it's obsolete
-        UPDATE `sales list` SET n = 0, code = 'where' WHERE n > p_limit;
+        UPDATE `sales list` SET n = 0, code = CONCAT('where', n) WHERE n > p_limit;
+        INSERT INTO `sales list` (id, n) SELECT -id, GREATEST(n, p_limit) FROM `sales list` WHERE n = 0;
+        INSERT INTO `sales list` (id) VALUES (p_limit);
     END"""
     ported = port(spark, tables, object_type="PROCEDURE", body_text=body, params=[(1, "IN", "p_limit", "int")])
-    changed = ported.call(tables, 6)
-    assert bag(changed["sales list"]) == bag([(1, "A", 5), (3, "where", 0)])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        (store,) = stored(spark, tmp_path, tables).values()
+    before = set(store.read().inputFiles())
+    assert TriggeredTables({"sales list": store}, []).call(ported, 6) == 4
+    assert bag(store.read()) == bag([(1, "A", 5), (3, "where0", 0), (-3, None, 6), (6, None, None)])
+    assert len(before & set(store.read().inputFiles())) == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SUM(n) FROM sales WHERE shop = p_shop AND day < p_day",
+        "COALESCE(MAX(n), -1) FROM sales WHERE day >= p_day AND n > 2 AND shop = p_shop",
+        "COUNT(*) FROM sales WHERE `day` <= p_day",
+        "AVG(12 / n) FROM sales WHERE shop = p_shop AND day > p_day",
+    ],
+)
+def test_calls_of_totals_up_to_a_bound_equal_duckdbs(spark, query):
+    chance = random.Random(5)
+    sales, calls = (
+        pa.table({name: pa.array(chance.choices(choices, k=300), pa.int32()) for name, choices in columns.items()})
+        for columns in (
+            {"shop": [1, 1, 1, 2, 3, None], "day": [*range(60), None], "n": [*range(9), None]},
+            {"p_shop": [1, 1, 2, 4, None], "p_day": [*range(-1, 62), None]},
+        )
+    )
+    signature = [(1, "IN", "p_shop", "int"), (2, "IN", "p_day", "int")]
+    tables = {"sales": spark.createDataFrame(sales)}
+    ported = port(spark, tables, object_type="FUNCTION", body_text=f"RETURN (SELECT {query})", params=signature)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = call_function(ported, spark.createDataFrame(calls))
+    expected = duckdb.sql(f"SELECT *, (SELECT {query.replace('/ n', '/ nullif(n, 0)')}) FROM calls")
+    assert found.columns[-1] == RESULT and bag(found) == bag(expected.fetchall())
 
 
 def test_a_function_can_be_called_in_queries(spark, tables):
@@ -101,6 +215,9 @@ def test_a_function_can_be_called_in_queries(spark, tables):
         {**TRIGGER, "body_text": "SET NEW.n = OLD.n"},
         {**TRIGGER, "body_text": "SET NEW.gone = 1"},
         {**TRIGGER, "body_text": "SET NEW.n = 1", "action_timing": "AFTER"},
+        {**TRIGGER, "body_text": "DELETE FROM `sales list` WHERE n < NEW.n", "action_timing": "AFTER"},
+        {**TRIGGER, "body_text": "UPDATE `sales list` SET n = n * 2 WHERE id = NEW.n", "action_timing": "AFTER"},
+        {"object_type": "PROCEDURE", "body_text": "INSERT INTO `sales list` (id) VALUES (1), (2)"},
         {"object_type": "PROCEDURE", "body_text": None},
         {"object_type": "PROCEDURE", "body_text": "DELETE FROM gone"},
         {"object_type": "PROCEDURE", "body_text": "UPDATE `sales list` SET n = 0 LIMIT 1"},

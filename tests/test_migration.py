@@ -7,19 +7,19 @@ from pathlib import Path
 import pytest
 
 from tableferry.cli import main
-from tableferry.execution import SPARK_ERRORS, small_frame
+from tableferry.execution import SPARK_ERRORS, materialize, small_frame
 from tableferry.migration import jobs, resume
 from tableferry.migration.indexes import migrate_indexes
+from tableferry.migration.live import live_tables
 from tableferry.migration.schema import SchemaMigration, migrate_schema
 from tableferry.migration.staging import IDENTITIES, Staging, migrate_prepare
-from tableferry.migration.tables import live_tables
 from tableferry.operators.ordering import ROW_NO, IndexPart, stored_positions
 from tableferry.plans.plan import plan_scope
 from tableferry.sources.extract import DATA_SCHEMAS
 from tableferry.sources.quarantine import read_quarantine
 from tableferry.sources.store import Store
 from tableferry.statements import statement
-from tests.helpers import bag, catalog, duck, embedded_database, key_columns, values
+from tests.helpers import bag, catalog, duck, embedded_database, key_columns, unreadable, values
 
 RUN_TIME = datetime(2030, 1, 1)
 ITEMS = [("1", "5", "x"), ("30", "4294967295", "x"), ("2", "7", "x"), ("9", "five", "x"), ("70", "1", "x")]
@@ -64,7 +64,7 @@ def migrate(spark, target, corrected=False):
         "only blobs": spark.range(3),
         "unreadable": spark.range(5).selectExpr("IF(id < 4, id, raise_error('lost connection')) AS id"),
     }
-    return migrate_schema(spark, raw, sources, "db1", "app", str(target), RUN_TIME, corrected)
+    return migrate_schema(spark, raw, sources, "db1", "app", str(target), RUN_TIME, corrected, exclude_binary=True)
 
 
 def test_a_migration_carries_on_past_failures_and_can_be_repeated(spark, tmp_path):
@@ -80,7 +80,7 @@ def test_a_migration_carries_on_past_failures_and_can_be_repeated(spark, tmp_pat
         ]
     )
     reopened = Staging.open(spark, migration.staging.folder.path)
-    assert sorted(values(reopened.catalog.read("schemas"), "schema_name")) == ["app", "not chosen"]
+    assert sorted(values(reopened.catalog["schemas"], "schema_name")) == ["app", "not chosen"]
     assert values(reopened.plan[IDENTITIES], "table_name") == ["Item list"]
     assert values(reopened.plan["sequences"], "sequence_name") == ["tags_seq"]
     reopened.finish()
@@ -93,8 +93,7 @@ def test_a_migration_carries_on_past_failures_and_can_be_repeated(spark, tmp_pat
         [
             ("copy table", "absent", None, None),
             ("copy table", "unreadable", None, None),
-            ("convert rows", "Item list", None, 2),
-            ("route rows", "Item list", None, 1),
+            ("convert rows", "Item list", None, 3),
             ("partition table", "Item list", None, None),
             ("partition table", "tags", None, None),
             ("check not_null", "Item list", "photo", None),
@@ -155,7 +154,7 @@ def test_a_live_table_is_migrated_into_a_relational_target(spark, tmp_path):
         ],
     )
     sources = live_tables(plan_scope(raw), source, "app", splits=3)
-    assert sources["t"].rdd.getNumPartitions() == 3
+    assert [rows.rdd.getNumPartitions() for rows in sources["t"].slices.values()] == [3]
     migration = migrate_schema(spark, raw, sources, "db1", "app", str(tmp_path), RUN_TIME)
     assert migration.deliver(target) == 0
     assert bag(target.read(spark, target.name("app", "t"))) == bag(rows[:2])
@@ -292,6 +291,14 @@ def test_a_copy_stopped_anywhere_resumes_to_the_same_result(spark, store, copy_s
     assert restarted.version == version
 
 
+def test_a_resumed_copy_opens_no_file_that_it_has_copied(spark, store):
+    sources = {"t": materialize(spark.range(400).repartition(4))}
+    next(resume.copy_steps(sources, store, {"t": "id"}, slices=2))
+    with unreadable(sorted(sources["t"].inputFiles())[:2]):
+        resume.migrate_resume(sources, store, {"t": "id"})
+    assert bag(store.read("t")) == bag(sources["t"])
+
+
 def test_a_copy_that_crashes_inside_a_write_resumes(spark, store, copy_sources):
     crashing = {**copy_sources, "large": spark.range(40).selectExpr("IF(id < 39, id, raise_error('crash')) AS id")}
     with pytest.raises(SPARK_ERRORS):

@@ -8,14 +8,17 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.execution import materialize, small_frame
+from tableferry.execution import SPARK_ERRORS, materialize, small_frame
 from tableferry.functions.values import TargetColumn
 from tableferry.operators import compare, identity, jobs, merge, ordering
 from tableferry.operators.convert import table_cast
+from tableferry.partitioning.layout import Layout, Partition
+from tableferry.partitioning.refresh import late_partition_refresh
+from tableferry.partitioning.tables import partitioned_write
 from tableferry.sources.extract import read_table
 from tableferry.sources.scan import CopyMismatchError
 from tableferry.sources.store import ROWS, Store
-from tests.helpers import bag, settings, values
+from tests.helpers import bag, final_plan, settings, unreadable, values
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -82,13 +85,15 @@ def test_upserts_keep_the_newest_version_in_any_order(spark, store):
     assert bag(store.read().drop(merge.FIRST_BATCH, merge.LAST_BATCH)) == bag(newest.values())
 
 
-def test_an_upsert_rewrites_only_files_with_replaced_rows(spark, store):
+def test_an_upsert_opens_only_the_folders_of_its_keys_and_rewrites_only_those_that_change(spark, store):
     with settings(spark, MANY_FILES):
         merge.upsert(spark.range(800).selectExpr("id", "1L AS version"), "id", ["version"], 0, store)
+    file_of = dict(store.read().select("id", F.input_file_name()).collect())
     before = set(store.read().inputFiles())
     batch = small_frame(spark, [(0, 2), (400, 0), (799, 1), (900, 1)], "id long, version long")
-    merge.upsert(batch, "id", ["version"], 1, store)
-    assert len(before) == 8 and len(before - set(store.read().inputFiles())) == 1
+    with unreadable(before - {file_of[0], file_of[400], file_of[799]}):
+        merge.upsert(batch, "id", ["version"], 1, store)
+    assert len(before) == 8 and before - set(store.read().inputFiles()) == {file_of[0], file_of[799]}
     assert bag(store.read().where("last_batch = 1")) == bag([(0, 2, 0, 1), (900, 1, 1, 1)])
     assert store.read().count() == 801
 
@@ -97,6 +102,56 @@ def test_an_upsert_rewrites_only_files_with_replaced_rows(spark, store):
     assert store.version == version
 
 
+def test_an_upsert_shuffles_once(spark, store):
+    def inspect(transitions):
+        assert final_plan(transitions).count("Exchange") == 1
+        return transitions
+
+    merge.write_merged(spark.range(100).selectExpr("id % 10 AS id", "id AS n"), "id", ["n"], 0, store, inspect)
+
+
+def test_ranges_of_a_composite_key_are_cut_as_they_grow(spark, store):
+    chance, newest = random.Random(4), {}
+    keys = [(name, datetime(2020, 1, 1, microsecond=tick)) for name in ("", "a'\"", "é") for tick in range(150)]
+    for batch_no, size in enumerate([3, 40, 300, 200]):
+        batch = [(*key, chance.randrange(9), batch_no) for key in chance.sample(keys, size)]
+        with settings(spark, MANY_FILES):
+            rows = small_frame(spark, batch, "name string, at timestamp_ntz, n int, note int")
+            merge.upsert(rows, ["name", "at"], ["n"], batch_no, Store(spark, store.folder.path))
+        newest |= {row[:2]: row for row in batch if row[:2] not in newest or row[2] > newest[row[:2]][2]}
+    stored = Store(spark, store.folder.path)
+    assert bag(stored.read().select(rows.columns)) == bag(newest.values())
+    assert len(stored.notes["key_ranges"]) > 8
+
+
+def test_a_table_of_two_levels_takes_late_rows_and_upserts(spark, store):
+    leaves = [
+        Partition(name, bound, subpartition_name=f"{name}{place}", subpartition_position=place + 1)
+        for name, bound in (("low", "10"), ("high", "20"))
+        for place in range(2)
+    ]
+    schema, key = "shop int, id int, n int, version int", ["shop", "id"]
+    loaded = small_frame(spark, [(1, 1, 5, 0), (2, 1, 6, 0)], schema)
+    partitioned_write(loaded, Layout("RANGE", "n", tuple(leaves), subkey="n"), store)
+    late = small_frame(spark, [(2, 1, 6, 0), (1, 2, 11, 0), (1, 3, 99, 0)], schema)
+    moved = small_frame(spark, [(1, 1, 12, 1), (2, 1, 50, 1)], schema)
+    for batch_no in (1, 2):
+        assert late_partition_refresh(late, key, None, store) == ["high1", "low0"]
+        merge.upsert(moved, key, ["version"], batch_no, store)
+    placed = store.read().select(*key, "n", "partition_name", "subpartition_name")
+    assert bag(placed) == bag([(1, 1, 12, "high", "high0"), (2, 1, 6, "low", "low0"), (1, 2, 11, "high", "high1")])
+    assert bag(store.read("unroutable")) == bag([(1, 3, 99, 0), (2, 1, 50, 1)])
+
+
+def test_an_upsert_keeps_the_repeats_and_null_keys_of_a_plain_load_but_takes_no_null_key(spark, store):
+    schema = "id long, n long"
+    store.save({ROWS: small_frame(spark, [(None, 1), (None, 2), (1, 1), (1, 1), (2, 1), (2, 2)], schema)})
+    merge.upsert(small_frame(spark, [(2, 3)], schema), "id", ["n"], 1, store)
+    assert bag(store.read().select("id", "n")) == bag([(None, 1), (None, 2), (1, 1), (1, 1), (2, 3)])
+    with pytest.raises(SPARK_ERRORS, match="null key"):
+        merge.upsert(small_frame(spark, [(None, 9)], schema), "id", ["n"], 2, store)
+
+
 def test_a_converted_table_takes_numbered_rows_and_upserts(spark, store):
     columns = [TargetColumn(name, "bigint", "bigint") for name in ("key", "id")]
     table_cast(small_frame(spark, [("1", "7"), ("2", "8"), ("x", "9")], "key string, id string"), columns, None, store)
@@ -113,12 +168,13 @@ def test_a_batch_that_would_lose_stored_values_is_refused(spark, store, schema):
         merge.upsert(small_frame(spark, [], schema), "key", ["key"], 1, store)
 
 
-def test_a_partitioned_table_refuses_upserts(spark, store):
-    rows = small_frame(spark, [(1, 1, "p")], "key long, version int, label string")
-    store.replace({ROWS: store.write(rows, ["label"])})
-    with pytest.raises(ValueError, match="unpartitioned"):
-        merge.upsert(rows.withColumn("version", F.lit(2)), "key", ["version"], 1, store)
-    assert bag(store.read()) == bag(rows)
+def test_a_table_with_its_own_labels_keeps_them_through_upserts(spark, store):
+    rows = spark.range(2).selectExpr("id", "1 AS version")
+    late_partition_refresh(rows, "id", F.lit("first"), store)
+    moved = rows.where("id = 1").selectExpr("id", "2 AS version", "'later' AS partition_name")
+    merge.upsert(moved, "id", ["version"], 1, store)
+    folders = sorted(path.split("/")[-2] for path in store.read().inputFiles())
+    assert folders == ["partition_name=first", "partition_name=later"]
 
 
 def test_reconcile_tells_null_from_everything_else(spark):

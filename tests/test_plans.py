@@ -24,7 +24,7 @@ def test_type_translation(spark):
         ("INT", None, 10, 0): ("text", "string"),
         (None, None, None, None): ("text", "string"),
         ("point", None, None, None): ("text", "string"),
-        ("multipolygon", None, None, None): ("gis.geometry", "string"),
+        ("multipolygon", None, None, None): ("gis.geometry", "binary"),
     }
     fields = ("data_type", "character_maximum_length", "numeric_precision", "numeric_scale")
     raw = catalog(spark, columns=[dict(zip(fields, case, strict=True)) for case in cases])

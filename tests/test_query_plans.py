@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tableferry.assessment import conflicts, installs, losses
 from tableferry.cli import jobs
 from tableferry.execution import materialize
+from tableferry.functions.values import TargetColumn
+from tableferry.operators import graph
+from tableferry.operators.convert import table_cast
 from tests.helpers import catalog, final_plan, key_columns, settings
 
 PURE_PROJECTIONS = """
@@ -86,3 +89,23 @@ def test_a_large_group_of_identical_schemas_is_split(spark):
     raw = repeated(catalog(spark, tables=[{}], columns=[{"column_name": "a"}]), "server_name", 20_000)
     with settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert "skew=true" in final_plan(installs.identical_schemas(raw))
+
+
+def test_the_label_of_a_giant_component_is_split(spark):
+    ends = "struct(md5(string(id)) AS name) AS src", "struct('hub' AS name) AS dst"
+    star = spark.range(20_000).selectExpr("0 AS piece", *ends)
+    many_tasks = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, AS_IF_HUGE | many_tasks):
+        assert "skew=true" in final_plan(graph.connected_groups(star, max_edges_per_task=100))
+
+
+def test_an_unpartitioned_load_stays_in_generated_code_and_sorts_nothing(spark, store, monkeypatch):
+    source, plans = materialize(spark.range(10).selectExpr("string(id) AS n")), []
+
+    def explain(rows, _, partition_by, __):
+        rows.limit(0).write.partitionBy(partition_by).saveAsTable("planned")
+        plans.append(rows.sparkSession.sql("EXPLAIN INSERT INTO planned SELECT * FROM {rows}", rows=rows).first()[0])
+
+    monkeypatch.setattr(store, "_write", explain)
+    table_cast(source, [TargetColumn("n", "integer", "int")], None, store)
+    assert re.search(r"\*\(1\) Project .*malformed", plans[0]) and not re.search("Sort|Exchange", plans[0])

@@ -12,7 +12,7 @@ from tableferry.validation import chains, jobs
 from tableferry.validation.declared import column_rules, constraint_rules
 from tableferry.validation.rules import Check, EnumMembers, ForeignKey, NotNull, SetMembers, Unique
 from tableferry.validation.violations import find_violations, store_violations
-from tests.helpers import bag, catalog, duck, key_columns, values
+from tests.helpers import bag, catalog, counting_reads, duck, key_columns, values
 
 
 def numbered(spark, rows, schema):
@@ -57,9 +57,34 @@ def test_unknown_passes_a_check(spark, literal):
     assert offenders(spark, check, t=rows) == [1]
 
 
+def test_no_single_row_voids_a_check(spark, store):
+    rows = numbered(spark, [(1, 1), (-1, 1), (1, 0), (30_000, 30_000)], "a short, n short")
+    checks = {"`a` / `n` > 0": 1, "`a` % `n` = 0": 0, "`a` * `n` >= 0": 1, "`a` / `n` > 0 AND `n` > 0": 2}
+    findings = store_violations([Check("t", clause, clause) for clause in checks], {"t": rows}, store)
+    assert {rule.name: n_rows for rule, n_rows in findings.counts().items()} == checks
+    assert store.read("t").select("row.*").dtypes == rows.dtypes
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+def test_unenforced_checks_are_skipped_when_corrected(spark):
+    check = {"constraint_type": "CHECK", "check_clause": "`n` > 0"}
+    declared = [{**check, "constraint_name": flag, "is_enforced": flag} for flag in ("NO", "YES")]
+    raw = catalog(spark, constraints=declared)
+    assert sorted(rule.name for rule in constraint_rules(raw["constraints"])) == ["NO", "YES"]
+    assert [rule.name for rule in constraint_rules(raw["constraints"], corrected=True)] == ["YES"]
+
+
+def test_all_key_rules_share_one_scan_of_a_table(spark):
+    rows, n_read = counting_reads(spark.range(50).selectExpr("id", "int(id % 7) AS boss", "string(id % 49) AS code"))
+    rules = [Unique("t", "id", ("id",)), Unique("t", "code", ("code",)), ForeignKey("t", "k", ("id",), "t", ("boss",))]
+    findings = find_violations(spark, rules, {"t": rows})
+    assert n_read.value == 50
+    assert list(findings.counts().values()) == [0, 2, 43]
+
+
 def test_rules_that_cannot_be_checked_never_pass(spark, store):
     tables = {"t": numbered(spark, [(0, [1]), (None, None)], "n int, list array<int>")}
-    clauses = [None, "", "`n` >", "`N` > 0", "`n` + 1", "max(`n`) > 0", "nope(`n`)", "1 / `n` > 0"]
+    clauses = [None, "", "`n` >", "`N` > 0", "`n` + 1", "max(`n`) > 0", "nope(`n`)", "'a' RLIKE '(' || `n`"]
     uncheckable = [
         *(Check("t", f"c{number}", clause) for number, clause in enumerate(clauses)),
         NotNull("gone", "n"),
