@@ -15,7 +15,8 @@ WITH texts AS MATERIALIZED (
     )
 ),
 words AS (
-    SELECT * EXCLUDE (words), len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+    SELECT * EXCLUDE (words), len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM texts
 ),
 widths AS (SELECT DISTINCT least(n_words, 10) AS width FROM words WHERE is_item),
 phrases AS MATERIALIZED (
@@ -41,7 +42,10 @@ hits AS (
 -- Windows that follow each other in both the document and the item make one match.
 matches AS (
     SELECT doc_id, min(place) AS first_word, max(place + width) - min(place) AS n_words
-    FROM (SELECT *, place - row_number() OVER (PARTITION BY doc_id, text_no, shift ORDER BY place) AS run FROM occurrences)
+    FROM (
+        SELECT *, place - row_number() OVER (PARTITION BY doc_id, text_no, shift ORDER BY place) AS run
+        FROM occurrences
+    )
     GROUP BY doc_id, text_no, shift, run
 ),
 longest AS (FROM matches QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY n_words DESC, first_word) = 1)

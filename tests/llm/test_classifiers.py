@@ -132,7 +132,8 @@ def test_lines_are_described_within_their_own_text():
 def test_quality_is_the_length_weighted_mean_of_the_lines(spark, quality_model):
     generator = random.Random(3)
     text = f"{prose(generator, 8)}\n{junk(generator, 8)}"
-    (by_line,), (overall,) = (scores(spark, score, [text]) for score in (quality_model.line_scores, quality_model.score))
+    (by_line,) = scores(spark, quality_model.line_scores, [text])
+    (overall,) = scores(spark, quality_model.score, [text])
     assert min(by_line[:6]) > 0.5 > max(by_line[-6:])
     assert overall == pytest.approx(np.average(by_line, weights=list(map(len, text.split("\n")))))
 

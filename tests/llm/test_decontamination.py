@@ -118,4 +118,5 @@ def test_empty_tables(spark):
     docs, items = documents(spark, ["some words"]), benchmark(spark, [(1, "some words")])
     assert find_contamination(docs, items.limit(0)).collect() == [(0, 2, 0, [], [], None, 0)]
     assert find_contamination(docs.limit(0), items).collect() == []
-    assert longest_matches(docs.limit(0), items, 1).collect() == longest_matches(docs, items.limit(0), 1).collect() == []
+    assert longest_matches(docs.limit(0), items, 1).collect() == []
+    assert longest_matches(docs, items.limit(0), 1).collect() == []

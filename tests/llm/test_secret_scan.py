@@ -8,7 +8,6 @@ import lzma
 import re
 import zlib
 
-import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,7 +72,7 @@ def test_the_job_keeps_every_plain_match_and_needs_no_shuffle(spark, extract):
     assert "Exchange" not in final_plan(result)
 
 
-PIECES = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", "'", "\n", "AKIA", "A1B2C3", "0123abcd" * 2, "𝄞", "%3D"]
+PIECES = ["token", "PassWord", "api_key", "ſecret", "AKIA", "A1B2C3", "0123abcd" * 2, "%3D", *"=: '\n𝄞"]
 
 
 @given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join))

@@ -58,7 +58,7 @@ def test_the_job_reads_back_what_the_tokenizer_gives(spark, extract, plain_ids):
     assert bag(jobs.token_files(spark, extract)) == bag(expected)
 
 
-TRICKY = [" ", "\n", "\x1c", "\x85", "\xa0", "'s", "'", ".", ",!", "a", "Z", "İ", "ΑΣ", "\u0301", "<|endoftext|>", "7", "ǅ"]
+TRICKY = ["'s", ",!", "ΑΣ", "<|endoftext|>", *" \n\x1c\x85\xa0'.aZİǅ7\u0301"]
 
 
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=5))

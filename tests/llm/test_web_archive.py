@@ -105,7 +105,8 @@ def test_a_foreign_package_with_plain_records_and_a_gzipped_index(spark, tmp_pat
         contents[f"archive/{name}"] = b"padding" + record
         lines.append(index_line(page.url, CAPTURED_AT, filename=name, offset="7", length=str(len(record))))
     contents["indexes/index.cdx.gz"] = b"".join(gzip.compress(line.encode()) for line in lines)
-    assert sorted(values(read_records(index_of(spark, tmp_path, zipped(contents))), "payload")) == [b"a.warc", b"b.warc"]
+    records = read_records(index_of(spark, tmp_path, zipped(contents)))
+    assert sorted(values(records, "payload")) == [b"a.warc", b"b.warc"]
     with pytest.raises(PythonException, match="no stored member"):
         index_of(spark, tmp_path, zipped(contents, zipfile.ZIP_DEFLATED)).collect()
     with pytest.raises(PythonException, match="no index"):
