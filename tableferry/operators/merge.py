@@ -69,6 +69,12 @@ def _struct(columns: Sequence[str]) -> Column:
     return F.struct(*map(named, columns))
 
 
+def newest_versions(rows: DataFrame, key: Key, version: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``version`` columns. Tasks reduce their own rows before the shuffle."""
+    newest = F.max_by(_struct(rows.columns), _struct(version)).alias("ferry_newest")
+    return rows.groupBy(*map(named, key_names(key))).agg(newest).select("ferry_newest.*")
+
+
 class _Range(NamedTuple):
     """The folders of the keys from ``lowest``, given as JSON, up to the next range. It was cut with ``n_rows``."""
 
