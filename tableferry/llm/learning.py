@@ -9,8 +9,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.execution import materialize
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+_SHINGLE_WORDS = 5
+_SKETCH_SIZE = 3
+
 
 def is_held_out(folds: int = 3, held_out_fold: int = 1) -> Column:
     """Whether a row's ``doc_id`` is in the fold that no model learns from. A null id is not."""
@@ -20,16 +25,31 @@ def is_held_out(folds: int = 3, held_out_fold: int = 1) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, max_examples: int) -> DataFrame:
     """The ``text`` and ``label`` of at most ``max_examples`` documents, chosen by a hash of their id.
 
-    Null ids and labels other than 0 and 1 are ignored. An id counts once, and so do equal texts with equal labels,
-    so that a group of copies cannot outvote the rest. Of conflicting labels for one id, 1 wins. Texts are shuffled
-    only once they are in the sample. ``place`` gives the examples an order that doesn't depend on partitions.
+    Null ids and labels other than 0 and 1 are ignored. An id counts once, and of conflicting labels for it, 1 wins.
+    Copies and most near copies with equal labels count once too, so that a large group cannot outvote the rest. Texts
+    are shuffled only once they are in the sample. ``place`` gives them an order that doesn't depend on partitions.
     """
-    marks = labels.where(F.col(label_column).isin(0, 1)).select("doc_id", F.col(label_column).alias("label"))
+    label = F.col(label_column)
+    marks = labels.where(label.isin(0, 1)).select("doc_id", label.cast("int").alias("label"))
     usable = marks.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").max("label")
     chosen = usable.toDF("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return examples.selectExpr("text", "int(label) AS label").distinct().withColumn("place", F.xxhash64("*"))
+    examples = materialize(texts.groupBy(F.col("doc_id").alias("place"), "label").agg(F.max("text").alias("text")))
+    kept = materialize(_first_of_their_kind(examples))
+    return examples.join(F.broadcast(kept), "place").select("text", "label", "place")
+
+
+def _first_of_their_kind(examples: DataFrame) -> DataFrame:
+    """The places of the examples that share none of their MinHash values with an earlier one of the same label."""
+    starts = f"sequence(1, greatest(size(words) - {_SHINGLE_WORDS - 1}, 1))"
+    sketch = [f"array_min(transform(shingles, shingle -> xxhash64({seed}, shingle)))" for seed in range(_SKETCH_SIZE)]
+    sketched = (
+        examples.selectExpr("place", "label", r"split(text, '\\s+') AS words")
+        .withColumn("shingles", F.expr(f"transform({starts}, at -> xxhash64(slice(words, at, {_SHINGLE_WORDS})))"))
+        .selectExpr("place", "label", f"posexplode(array({', '.join(sketch)})) AS (seed, lowest)")
+    )
+    firsts = sketched.groupBy("label", "seed", "lowest").agg(F.min("place").alias("place"))
+    return firsts.groupBy("place").count().where(F.col("count") == _SKETCH_SIZE).select("place")
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

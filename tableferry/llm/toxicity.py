@@ -1,15 +1,21 @@
 """Scores toxicity with a linear classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning (2012), with the logistic loss, so that scores are probabilities. A feature
-is the presence of a hashed n-gram of the lower-cased text, times its log-count ratio. Spark counts the n-grams of a
-bounded sample and keeps the informative ones; the weights are fitted on those. Scoring is one pass without a shuffle.
+The method is that of Wang and Manning (2012), with the logistic loss. Each hashed n-gram gives two features, both times
+its log-count ratio: how often it occurs, and how often for a text of that length. So the fit can tell an insult that
+counts wherever it stands from a word that counts only when it piles up.
+
+Spark counts the n-grams of a bounded sample and keeps the informative ones; the weights are fitted on those. Scoring is
+one pass without a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,39 +23,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import materialize
-from tableferry.llm.batches import bounded_slices, decoded, distinct, map_texts, offsets_of, owners, utf8
+from tableferry.llm.batches import bounded_slices, decoded, map_texts, offsets_of, utf8
 from tableferry.llm.learning import labelled_sample, minimize, sigmoid
+from tableferry.llm.ngrams import N_BUCKETS, NgramCounter
 
 THRESHOLD = 0.7
 
-_HASH_BITS = 22
-_BUCKET_MASK = 2**_HASH_BITS - 1
-
-# The odd integer nearest to 2**64 divided by the golden ratio, as in Fibonacci hashing.
-_MULTIPLIER = 0x9E3779B97F4A7C15
+PASSAGE_CHARS = 2_000
 
 _BATCH_BYTES = 2**17
+_PASSAGES_AT_ONCE = 100
+
+# Rates are summed as whole numbers of such steps, so that no order of adding can change a model.
+_STEPS_PER_UNIT = 64
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """How a model is fitted. The fit holds at most ``max_examples * max_features`` small integers in memory.
+    """How a model is fitted: on at most ``max_examples`` documents, leaving out those beyond ``max_chars``.
+
+    The fit holds at most ``max_examples * max_features`` entries in memory.
 
-    An n-gram becomes a feature if the G statistic of its counts in the two classes reaches ``min_evidence``.
-    Without that, the chance associations in a long text would add up to a verdict.
+    Beyond the ``min_features`` best, an n-gram is used only if the G statistic of its counts in the two classes reaches
+    ``min_evidence``. Without that, the chance associations in a long text would add up to a verdict.
     """
 
-    ngram_sizes: tuple[int, ...] = (4, 5, 6)
+    ngram_sizes: tuple[int, ...] = (4, 5, 6, 7)
     max_examples: int = 20_000
+    max_chars: int = 100_000
+    min_features: int = 32
     max_features: int = 4_096
-    min_evidence: float = 15.0
+    min_evidence: float = 12.0
     smoothing: float = 1.0
-    penalty: float = 10.0
+    penalty: float = 3.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets of the features, each with its log-count ratio and its fitted weight."""
+    """The hash buckets of the n-grams, each with its log-count ratio and the fitted weights of its two features."""
 
     ngram_sizes: tuple[int, ...]
     buckets: np.ndarray
@@ -57,29 +68,50 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or empty text has no features and gets the bias."""
-        scores = partial(_scores, _Features(self.ngram_sizes, self.buckets), self.ratios * self.weights, self.bias)
+    def score(self, text: Column | str, passage_chars: int = PASSAGE_CHARS) -> Column:
+        """The probability that a text is toxic, if both classes were equally common.
+
+        A text beyond ``passage_chars`` is cut into even passages and scores as its worst one, so no length hides an
+        insult. A null or empty text has no features and gets the bias.
+        """
+        counter = NgramCounter(self.ngram_sizes, self.buckets)
+        scores = partial(_scores, counter, self.ratios[:, None] * self.weights, self.bias, passage_chars)
         return map_texts(text, scores, "double", _BATCH_BYTES)
 
 
+class _Examples(NamedTuple):
+    """Labelled texts, each with ``n_entries`` consecutive entries of an n-gram's number and its two values."""
+
+    labels: np.ndarray
+    n_entries: np.ndarray
+    ngrams: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Examples:
+        ngrams, *values = (field.to_numpy() for field in rows["entries"].flatten().flatten())
+        return cls(rows["label"].to_numpy(), rows["entries"].value_lengths().to_numpy(), ngrams, np.stack(values))
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, label_column: str = "toxic", training: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
     """Fit a model on the texts of a ``labelled_sample``, which also says what becomes of odd rows.
 
-    Without examples every score is 0.5. With one class only, every score leans to that class.
+    Both classes weigh the same. Without examples every score is 0.5, and with one class only it leans to that class.
     """
-    examples = materialize(labelled_sample(docs, labels, label_column, training.max_examples))
+    sample = labelled_sample(docs, labels, label_column, training.max_examples)
+    examples = sample.where(F.length("text") <= training.max_chars)
     buckets, ratios = _informative_ngrams(examples, training)
-    present = map_texts("text", _Features(training.ngram_sizes, buckets).lists, "array<int>", _BATCH_BYTES)
-    table = examples.select("place", "label", present.alias("features")).toArrow().sort_by("place")
-    blocks = [
-        (rows["label"].to_numpy(), rows["features"].value_lengths().to_numpy(), rows["features"].flatten().to_numpy())
-        for rows in table.to_batches(max_chunksize=1024)
-    ]
-    fitted = minimize(partial(_logistic_loss, blocks, ratios, training.penalty), np.zeros(len(buckets) + 1))
-    return ToxicityModel(training.ngram_sizes, buckets, ratios, fitted[:-1], float(fitted[-1]))
+    describe = partial(_entries, NgramCounter(training.ngram_sizes, buckets))
+    entries = map_texts("text", describe, "array<struct<ngram int, count float, rate float>>", _BATCH_BYTES)
+    table = examples.select("place", "label", entries.alias("entries")).toArrow().sort_by("place")
+
+    class_sizes = np.bincount(table["label"].to_numpy(), minlength=2)
+    blocks = [_Examples.of(rows) for rows in table.to_batches(max_chunksize=1024)]
+    loss = partial(_logistic_loss, blocks, class_sizes.max() / np.maximum(class_sizes, 1), ratios, training.penalty)
+    fitted = minimize(loss, np.zeros(2 * len(buckets) + 1), max_steps=100, tolerance=1e-5)
+    return ToxicityModel(training.ngram_sizes, buckets, ratios, fitted[:-1].reshape(2, -1).T, float(fitted[-1]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -87,93 +119,82 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score("text") < threshold)
 
 
-def _ngrams(texts: pa.BinaryArray, sizes: tuple[int, ...], wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of a text's number and an n-gram's bucket, in order; only ``wanted`` buckets if given."""
-    padded = [f" {' '.join(text.lower().split())} " for text in decoded(texts)]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
-    text_at = owners(offsets_of([len(text) for text in padded]))
-    hashes, pairs = np.zeros(len(characters) + 1, np.uint64), []
-    for size in range(1, max(sizes) + 1):
-        hashes = (hashes[:-1] + characters[size - 1 :]) * np.uint64(_MULTIPLIER)
-        if size in sizes:
-            buckets = (hashes >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-            starts = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted[buckets])
-            starts = starts[text_at[starts] == text_at[starts + size - 1]]
-            pairs.append(text_at[starts] << _HASH_BITS | buckets[starts])
-    found = distinct(np.concatenate(pairs))
-    return found >> _HASH_BITS, found & _BUCKET_MASK
-
-
-class _Features:
-    """Finds which of some buckets, given in ascending order, are present in texts."""
-
-    def __init__(self, sizes: tuple[int, ...], buckets: np.ndarray):
-        self._sizes, self._buckets, self._wanted = sizes, buckets, None
+def _entries(counter: NgramCounter, texts: pa.BinaryArray) -> pa.Array:
+    found = counter.count(decoded(texts))
+    fields = [found.ngram.astype(np.int32), *found.values.astype(np.float32).T]
+    entries = pa.StructArray.from_arrays(fields, ["ngram", "count", "rate"])
+    return pa.ListArray.from_arrays(np.searchsorted(found.text, np.arange(len(texts) + 1)), entries)
 
-    def pairs(self, texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        if self._wanted is None:
-            self._wanted = np.zeros(2**_HASH_BITS, bool)
-            self._wanted[self._buckets] = True
-        text, bucket = _ngrams(texts, self._sizes, self._wanted)
-        return text, np.searchsorted(self._buckets, bucket)
 
-    def lists(self, texts: pa.BinaryArray) -> pa.Array:
-        text, feature = self.pairs(texts)
-        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), feature.astype(np.int32))
+def _passages(text: str, size: int) -> list[str]:
+    """A text in even pieces of about ``size`` or less. Each cut moves on to the next space, if one is near."""
+    count = math.ceil(len(text) / size)
+    even = (len(text) * number // count for number in range(1, count))
+    cuts = (max(cut, text.find(" ", cut, cut + size // 10)) for cut in even)
+    return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])]
 
 
-def _scores(features: _Features, effects: np.ndarray, bias: float, texts: pa.BinaryArray) -> pa.Array:
-    text, feature = features.pairs(texts)
-    return pa.array(sigmoid(bias + np.bincount(text, effects[feature], len(texts))))
+def _scores(counter: NgramCounter, effects: np.ndarray, bias: float, size: int, texts: pa.BinaryArray) -> pa.Array:
+    by_text = [_passages(text, size) for text in decoded(texts)]
+    passages = list(chain.from_iterable(by_text))
+    logits = np.full(len(passages), bias)
+    for start in range(0, len(passages), _PASSAGES_AT_ONCE):
+        found = counter.count(passages[start : start + _PASSAGES_AT_ONCE])
+        np.add.at(logits, start + found.text, (effects[found.ngram] * found.values).sum(axis=1))
+    return pa.array(sigmoid(np.maximum.reduceat(logits, offsets_of(list(map(len, by_text)))[:-1])))
 
 
-def _count_ngrams(sizes: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of a partition each bucket is present."""
-    counts = np.zeros(2 * 2**_HASH_BITS, np.int32)
+def _sum_by_class(counter: NgramCounter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bucket's summed rates in the clean and the toxic texts of a partition."""
+    sums = np.zeros(2 * N_BUCKETS, np.int32)
     for batch in batches:
-        labels = batch["label"].to_numpy().astype(np.int64)
+        labels = batch["label"].to_numpy()
         for texts in bounded_slices(batch["text"], _BATCH_BYTES):
-            text, bucket = _ngrams(texts, sizes)
-            np.add.at(counts, labels[text] << _HASH_BITS | bucket, np.int32(1))
+            found = counter.count(decoded(texts))
+            steps = np.rint(found.values[:, 1] * _STEPS_PER_UNIT).astype(np.int32)
+            np.add.at(sums, labels[found.text] * N_BUCKETS + found.ngram, steps)
             labels = labels[len(texts) :]
-    clean, toxic = counts.reshape(2, -1)
-    seen = np.flatnonzero(clean + toxic)
+    clean, toxic = sums.reshape(2, -1)
+    seen = np.flatnonzero(np.logical_or(clean, toxic))
     yield pa.record_batch([seen, clean[seen], toxic[seen]], ["bucket", "clean", "toxic"])
 
 
 def _informative_ngrams(examples: DataFrame, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that tell the classes apart best, in ascending order, and their log-count ratios."""
-    n_clean, n_toxic = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    counts = (
+    counts = materialize(
         examples.select("label", utf8("text").alias("text"))
-        .mapInArrow(partial(_count_ngrams, training.ngram_sizes), "bucket long, clean int, toxic int")
+        .mapInArrow(partial(_sum_by_class, NgramCounter(training.ngram_sizes)), "bucket long, clean int, toxic int")
         .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .agg(*((F.sum(name) / _STEPS_PER_UNIT).alias(name) for name in ("clean", "toxic")))
     )
     clean, toxic = F.col("clean"), F.col("toxic")
-    apart = _log_likelihood(clean, toxic) + _log_likelihood(n_clean - clean, n_toxic - toxic)
-    rated = counts.withColumn("evidence", 2 * (apart - _log_likelihood(F.lit(n_clean), F.lit(n_toxic))))
-    best = rated.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "bucket")
-    toxic_rate = (toxic + training.smoothing) / (n_toxic + 2 * training.smoothing)
-    clean_rate = (clean + training.smoothing) / (n_clean + 2 * training.smoothing)
-    chosen = best.limit(training.max_features).select("bucket", F.log(toxic_rate / clean_rate).alias("ratio"))
-    table = chosen.toArrow().sort_by("bucket")
-    return table["bucket"].to_numpy(), table["ratio"].to_numpy()
+    all_clean, all_toxic = counts.agg(F.sum(clean), F.sum(toxic)).first()
+    if not all_clean or not all_toxic:
+        return np.empty(0, np.int64), np.empty(0)
 
+    def surprise(count: Column, in_class: float) -> Column:
+        expected = (clean + toxic) * in_class / (all_clean + all_toxic)
+        return F.when(count > 0, 2 * count * F.log(count / expected)).otherwise(0)
 
-def _log_likelihood(clean: Column, toxic: Column) -> Column:
-    """Of so many labels of each class, under their own frequencies."""
-    return sum(F.when(count > 0, count * F.log(count / (clean + toxic))).otherwise(0) for count in (clean, toxic))
+    ratio = F.log((toxic + training.smoothing) / all_toxic) - F.log((clean + training.smoothing) / all_clean)
+    rated = counts.withColumns({"evidence": surprise(clean, all_clean) + surprise(toxic, all_toxic), "ratio": ratio})
+    best = rated.orderBy(F.desc("evidence"), "bucket").limit(training.max_features).toArrow()
+    n_evident = np.count_nonzero(best["evidence"].to_numpy() >= training.min_evidence)
+    chosen = best[: max(n_evident, training.min_features)].sort_by("bucket")
+    return chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
 
 
-def _logistic_loss(blocks: list, ratios: np.ndarray, penalty: float, fitted: np.ndarray) -> tuple[float, np.ndarray]:
+def _logistic_loss(
+    blocks: list[_Examples], class_weights: np.ndarray, ratios: np.ndarray, penalty: float, fitted: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The penalized loss and its gradient. The last parameter is the bias, which is barely held back."""
-    gradient = np.append(np.full(len(ratios), penalty), 0.1) * fitted
-    loss, effects = gradient @ fitted / 2, ratios * fitted[:-1]
-    for labels, n_features, features in blocks:
-        example = np.repeat(np.arange(len(labels)), n_features)
-        logits = fitted[-1] + np.bincount(example, effects[features], len(labels))
-        loss += (np.logaddexp(0, logits) - labels * logits).sum()
-        errors = sigmoid(logits) - labels
-        gradient += np.append(ratios * np.bincount(features, errors[example], len(ratios)), errors.sum())
+    gradient = np.append(np.full(2 * len(ratios), penalty), 0.1) * fitted
+    loss, effects = gradient @ fitted / 2, ratios * fitted[:-1].reshape(2, -1)
+    for labels, n_entries, ngrams, values in blocks:
+        example, weights = np.repeat(np.arange(len(labels)), n_entries), class_weights[labels]
+        logits = fitted[-1] + np.bincount(example, (effects.take(ngrams, axis=1) * values).sum(axis=0), len(labels))
+        loss += weights @ (np.logaddexp(0, logits) - labels * logits)
+        errors = weights * (sigmoid(logits) - labels)
+        slopes = [ratios * np.bincount(ngrams, weighted, len(ratios)) for weighted in errors[example] * values]
+        gradient += np.append(slopes, errors.sum())
     return loss, gradient

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -14,8 +15,9 @@ from tableferry.llm import jobs
 from tableferry.llm.learning import labelled_sample, minimize
 from tableferry.llm.line_chain import Chains
 from tableferry.llm.line_features import FEATURE_NAMES, describe_lines
+from tableferry.llm.ngrams import NgramCounter
 from tableferry.llm.quality import N_PARAMETERS, Field, QualityTraining, train_quality
-from tableferry.llm.toxicity import drop_toxic, train_toxicity
+from tableferry.llm.toxicity import ToxicityTraining, drop_toxic, train_toxicity
 from tests.helpers import bag, final_plan, values
 from tests.llm.helpers import documents, prose, stored_rows, with_extras, words
 
@@ -62,7 +64,7 @@ def test_both_classes_are_recognized_in_the_held_out_fold(spark, data_root, job,
         assert 0 <= score <= 1 and (held_out, predicted) == (is_held_out(doc_id), score >= threshold)
     unseen = [row for row in stored_rows(folder, "labels") if is_held_out(row["doc_id"])]
     right = [[found[row["doc_id"]].predicted == label for row in unseen if row[column] == label] for label in (0, 1)]
-    assert np.mean(right[0] + right[1]) >= 0.95 and min(map(np.mean, right)) >= 0.75
+    assert np.mean(right[0] + right[1]) >= 0.98 and min(map(np.mean, right)) >= 0.9
     assert "Exchange" not in final_plan(result)
 
 
@@ -93,6 +95,14 @@ def test_the_sample_ignores_odd_labels_and_is_bounded(spark):
     assert labelled_sample(docs, labels, "mark", 1).count() == 1
 
 
+def test_a_large_group_of_near_copies_cannot_outvote_the_rest(spark):
+    generator = random.Random(6)
+    original = prose(generator, 20)
+    texts = [f"{original} {number}" if number % 2 else prose(generator, 2) for number in range(400)]
+    sample = labelled_sample(documents(spark, texts), labels_of(spark, [(n, n % 2) for n in range(400)]), "mark", 1000)
+    assert bag(values(sample, "label")) == {0: 200, 1: 1}
+
+
 def test_the_optimizer_follows_a_curved_valley():
     def valley(point):
         x, y = point
@@ -145,10 +155,27 @@ def test_quality_reads_very_long_texts_to_their_end(spark, quality_model):
     assert found[0] > 0.7 and found[1] < 0.3 and found[2] == found[3]
 
 
-def test_toxic_features_are_scaled_by_their_log_count_ratio(toxicity_model):
-    in_all_toxic_texts_only = np.log((101 / 102) / (1 / 302))
-    assert np.isclose(toxicity_model.ratios, in_all_toxic_texts_only).sum() >= len("zorbix")
-    assert toxicity_model.ratios.max() == pytest.approx(in_all_toxic_texts_only)
+def plain_rates(text, sizes=(4, 5, 6, 7)):
+    padded = [f" {word} " for word in text.lower().split()]
+    counts = Counter(word[at : at + size] for word in padded for size in sizes for at in range(len(word) - size + 1))
+    damping = np.sqrt(1000 / max(len(" ".join(text.split())) + 2, 500))
+    return Counter({ngram: np.log2(1 + count * damping) for ngram, count in counts.items()})
+
+
+def test_ngrams_are_counted_inside_the_words_of_their_own_text():
+    texts = ["Ärger  ärger\nab", "", "𝄞𝄞 cd " * 300, "x"]
+    found = NgramCounter((4, 5, 6, 7)).count(texts)
+    for number, text in enumerate(texts):
+        assert sorted(found.values[found.passage == number, 1]) == pytest.approx(sorted(plain_rates(text).values()))
+
+
+def test_features_are_scaled_by_their_log_count_ratio(spark):
+    texts = ["nice day", "zorbix day", "nice nice", "you zorbix zorbix"]
+    labels = labels_of(spark, [(number, number % 2) for number in range(4)])
+    model = train_toxicity(documents(spark, texts), labels, "mark", ToxicityTraining(min_evidence=0))
+    clean, toxic = (sum(map(plain_rates, texts[label::2]), Counter()) for label in (0, 1))
+    expected = [np.log((toxic[own] + 1) / toxic.total() * clean.total() / (clean[own] + 1)) for own in clean + toxic]
+    assert sorted(model.ratios) == pytest.approx(sorted(expected), abs=0.01)
 
 
 def test_one_insult_decides_however_long_the_text_is(spark, toxicity_model):
