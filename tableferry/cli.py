@@ -7,6 +7,7 @@ import importlib
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,16 +35,29 @@ _PACKAGES = (
 )
 
 
-def jobs() -> dict[str, Job]:
-    """The ready-made jobs by name: each takes a session and an extract's folder, and returns a DataFrame."""
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module of jobs, by name."""
     return {
         name: function
-        for module in (importlib.import_module(f"tableferry.{package}.jobs") for package in _PACKAGES)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def jobs() -> dict[str, Job]:
+    """The ready-made jobs by name: each takes a session and an extract's folder, and returns a DataFrame."""
+    modules = (importlib.import_module(f"tableferry.{package}.jobs") for package in _PACKAGES)
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def present(result: DataFrame, output: str | None) -> None:
+    """Write a job's result to a new folder, or else show its first rows."""
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, tuned for this many cores")
@@ -81,11 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = jobs()[options.job](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=60)
+    present(jobs()[options.job](spark, options.data_dir), options.output)
     return 0
 
 
