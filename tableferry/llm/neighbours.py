@@ -30,6 +30,9 @@ from tableferry.llm.prefix_forest import Forest
 
 _QUERIES_AT_ONCE = 256
 
+# Far more than single precision can be off in a cosine.
+_SCREENING_MARGIN = 1e-3
+
 
 @dataclass(frozen=True)
 class ForestShape:
@@ -128,6 +131,7 @@ class _Shard:
         entry, self._ids = np.unique(np.stack([entry.ravel(), ids]), axis=1)
         self._id_offsets = np.append(np.flatnonzero(changes(entry)), len(entry))
         self._norms = np.linalg.norm(self._vectors, axis=1)
+        self._directions = (self._vectors / self._norms[:, None]).astype(np.float32)
         self._forest = Forest(self._vectors, shape.trees, shape.seed)
 
     def search(self, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -142,10 +146,12 @@ class _Shard:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of up to k vectors that beat the last of the query's earlier neighbours."""
         ids, scores, to_beat = np.empty(0, np.int64), np.empty(0), last_score
-        for depth, entries in self._forest.ascend(strings):
-            more_ids, more_scores = self._contenders(query, entries, to_beat)
-            better = (more_ids != query_id) & ((more_scores > last_score) | (more_ids < last_id))
-            if better.any():
+        direction = (query / np.linalg.norm(query)).astype(np.float32)
+        for depth, offered in self._forest.ascend(strings):
+            entries = offered[self._directions.take(offered, axis=0) @ direction >= to_beat - _SCREENING_MARGIN]
+            if len(entries):
+                more_ids, more_scores = self._contenders(query, entries, to_beat)
+                better = (more_ids != query_id) & ((more_scores > last_score) | (more_ids < last_id))
                 ids, scores = self._best(np.append(ids, more_ids[better]), np.append(scores, more_scores[better]))
                 to_beat = scores[-1] if len(scores) == self._k else last_score
             if self._forest.chance_to_offer(to_beat, depth) >= self._recall:

@@ -43,18 +43,25 @@ class Forest:
     def ascend(self, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each depth from a query's longest prefix match up to the root, with the rows that it is first to offer."""
         starts = stops = np.searchsorted(self._strings, strings)
-        # The string with the longest common prefix is next to the query's in order.
-        beside = self._strings.take([starts - 1, starts], mode="clip")
-        deepest = HASH_BITS - int((beside ^ strings).min()).bit_length()
+        next_match = self._longest_match(strings, starts, stops)
         is_new = np.ones(self._size, bool)
-        for depth in range(deepest, -1, -1):
-            ignored = (1 << HASH_BITS - depth) - 1
-            low, high = np.searchsorted(self._strings, [strings & ~ignored, (strings | ignored) + 1])
-            rows = self._rows[ranges(np.append(low, stops), np.append(starts, high))]
-            rows = distinct(rows[is_new[rows]])
-            is_new[rows] = False
+        for depth in range(next_match, -1, -1):
+            rows = self._rows[:0]
+            if depth == next_match:
+                ignored = (1 << HASH_BITS - depth) - 1
+                low, high = np.searchsorted(self._strings, [strings & ~ignored, (strings | ignored) + 1])
+                rows = self._rows[ranges(np.append(low, stops), np.append(starts, high))]
+                rows = distinct(rows[is_new[rows]])
+                is_new[rows] = False
+                starts, stops, next_match = low, high, self._longest_match(strings, low, high)
             yield depth, rows
-            starts, stops = low, high
+
+    def _longest_match(self, strings: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> int:
+        """The longest prefix that a query shares with a string outside its ranges. That string is next to one."""
+        places = np.stack([starts - 1, stops])
+        differences = self._strings.take(places, mode="clip") ^ strings
+        inside = (places >= 0) & (places < len(self._strings))
+        return HASH_BITS - int(differences.min(where=inside, initial=1 << HASH_BITS)).bit_length()
 
     def chance_to_offer(self, cosine: float, depth: int) -> float:
         """How likely a vector at this cosine to a query shares a prefix of ``depth`` bits with it in some tree."""
