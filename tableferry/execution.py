@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tableferry.sources.folder import OwnedFolder
+
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
@@ -64,11 +66,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     join: Spark now knows its true size and broadcasts it only below its threshold, and above that it can
     split the other side's hot keys, which it cannot do when an aggregation feeds the join directly.
     """
-    path = new_folder(rows.sparkSession, "step")
+    return _stored(rows, new_folder(rows.sparkSession, "step"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class LoopTable:
+    """A scratch table that each pass of a loop replaces, so that a long loop needs no more space than a short one."""
+
+    def __init__(self):
+        self._folder: OwnedFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may read the last pass's table, and then drop that one."""
+        folder = OwnedFolder(rows.sparkSession, shared_folder(rows.sparkSession), "pass")
+        stored = _stored(rows, f"{folder.path}/rows")
+        if self._folder:
+            self._folder.drop()
+        self._folder = folder
+        return stored
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of a session with other settings. The session itself stays as it is, since other threads use it."""
     return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import materialize, together, union_all
+from tableferry.execution import LoopTable, materialize, together, union_all
 from tableferry.operators import small_graphs
 
 MAX_EDGES_PER_TASK = 200_000
@@ -102,7 +102,7 @@ def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def _between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph that remains when all nodes with the same label are merged."""
     merged = _with_labels(edges, labels).selectExpr("src_label AS src", "dst_label AS dst")
-    return materialize(merged.where("src <> dst").distinct())
+    return merged.where("src <> dst").distinct()
 
 
 def _as_groups(labels: DataFrame) -> DataFrame:
@@ -116,25 +116,28 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins its lowest-hashing neighbour.
     """
     labels = _nodes(edges).selectExpr("node", "node AS label")
+    stored_choices, stored_labels, stored_edges = LoopTable(), LoopTable(), LoopTable()
     for seed in count():
         if edges.isEmpty():
             return labels
         choices = edges.selectExpr("src AS node", "explode(array(src, dst)) AS choice")
         lowest = F.expr(f"min(struct(xxhash64({seed}, choice), choice)).choice AS label")
-        merged = materialize(choices.groupBy("node").agg(lowest))
+        merged = stored_choices.replace(choices.groupBy("node").agg(lowest))
         moved = labels.join(merged.toDF("label", "new_label"), "label", "left")
-        relabel = partial(materialize, moved.selectExpr("node", "coalesce(new_label, label) AS label"))
-        labels, edges = together(edges.sparkSession, relabel, partial(_between_labels, edges, merged))
+        relabel = partial(stored_labels.replace, moved.selectExpr("node", "coalesce(new_label, label) AS label"))
+        contract = partial(stored_edges.replace, _between_labels(edges, merged))
+        labels, edges = together(edges.sparkSession, relabel, contract)
 
 
 def _lowest_reachable(edges: DataFrame) -> DataFrame:
     """Each node with the lowest-hashing node that it can reach. Hashing keeps sorted names from slowing it."""
-    labels = materialize(_nodes(edges).selectExpr("node", "node AS label"))
+    stored = LoopTable()
+    labels = stored.replace(_nodes(edges).selectExpr("node", "node AS label"))
     while True:
         # A node reaches its label, so that is an edge too, and a far-reaching one.
         links = edges.unionByName(labels.toDF("src", "dst"))
         offers = links.join(labels.toDF("dst", "label"), "dst").selectExpr("src AS node", "label")
-        updated = materialize(
+        updated = stored.replace(
             offers.unionByName(labels.selectExpr("*", "label AS earlier"), allowMissingColumns=True)
             .groupBy("node")
             .agg(F.expr("min(struct(xxhash64(label), label)).label AS label"), F.expr("max(earlier) AS earlier"))
@@ -173,7 +176,7 @@ def _levels_by_joins(edges: DataFrame) -> DataFrame:
     labels = materialize(
         grouped.selectExpr("node", "coalesce(leader, node) AS label", "leader IS NOT NULL AS reaches_cycle")
     )
-    steps = _between_labels(edges, labels).withColumn("length", F.lit(1))
+    steps, stored = materialize(_between_labels(edges, labels)).withColumn("length", F.lit(1)), LoopTable()
     paths = labels.where("node = label").selectExpr("node", "0 AS level", "node AS tip", "reaches_cycle")
     while True:
         links = steps.unionByName(paths.selectExpr("node AS src", "tip AS dst", "level AS length"))
@@ -181,7 +184,7 @@ def _levels_by_joins(edges: DataFrame) -> DataFrame:
             "src AS node", "length + level AS level", "tip", "reaches_cycle"
         )
         known = paths.selectExpr("*", "struct(level, reaches_cycle) AS earlier")
-        updated = materialize(
+        updated = stored.replace(
             offers.unionByName(known, allowMissingColumns=True)
             .groupBy("node")
             .agg(

@@ -9,6 +9,7 @@ Nothing is deleted; ``Store.unused_folders`` tells a retention job what it may r
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -187,10 +188,14 @@ class Store:
         self.update({name: self.write(self.read(name), partition_by, rebalance=True)})
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or stopped writes. They can go once no job reads or writes them."""
-        used = {path.split("/")[0] for files in self.files.values() for path in files.paths}
-        written = [name for name in self.folder.names() if name.startswith(_WRITE_PREFIX)]
-        return [f"{self.folder.path}/{name}" for name in written if name not in used]
+        """Folders that no table and no noted ``progress`` needs. They can go once no job reads or writes them."""
+        published = json.dumps([self.notes.get("progress"), *(files.paths for files in self.files.values())])
+        used = set(re.findall(rf"{_WRITE_PREFIX}\w+/{PART}=\w+", published))
+        unused = []
+        for write in (name for name in self.folder.names() if name.startswith(_WRITE_PREFIX)):
+            parts = {f"{write}/{name}" for name in self.folder.names(write) if name.startswith(PART)}
+            unused += sorted(parts - used) if parts & used else [write]
+        return [f"{self.folder.path}/{name}" for name in unused]
 
 
 def file_of_row() -> Column:

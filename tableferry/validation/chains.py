@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import concurrently, materialize
+from tableferry.execution import LoopTable, concurrently, materialize
 from tableferry.operators.lookup import Lookup, complete_keys, is_complete, key_columns, look_up, store_keys
 from tableferry.operators.small_graphs import components_in_order, successors_of
 from tableferry.sources import quarantine
@@ -94,11 +94,11 @@ def _with_above(pointers: DataFrame, value: str) -> DataFrame:
 
 def _waves_down(pointers: DataFrame) -> DataFrame:
     """Each key of a hierarchy with the wave in which it is ``gone``. A missing parent is gone from the start."""
-    distance = 1
+    distance, stored = 1, LoopTable()
     while True:
         sooner = f"least(gone, {distance} + IF(up IS NOT NULL AND above IS NULL, 0, above.gone)) AS gone"
         jumped = _with_above(pointers, "struct(up, gone)")
-        updated = materialize(jumped.selectExpr("node", "above.up", "gone AS earlier", sooner))
+        updated = stored.replace(jumped.selectExpr("node", "above.up", "gone AS earlier", sooner))
         pointers, distance = updated.drop("earlier"), distance * 2
         if updated.where("NOT (gone <=> earlier)").isEmpty():
             return pointers.select("node.*", "gone")
@@ -145,15 +145,14 @@ def _with_choice(table: str, seeds: Mapping[str, Column], wanted: _KeySets, tabl
 def _ancestors(pointers: DataFrame) -> DataFrame:
     """The keys of a hierarchy's chosen rows and of everything above them."""
     chosen = materialize(pointers.where("ferry_chosen").select("node"))
-    jumps = pointers.where("up IS NOT NULL").select("node", "up")
+    jumps, stored = pointers.where("up IS NOT NULL").select("node", "up"), LoopTable()
     while True:
         reached = jumps.join(chosen, "node", "left_semi").selectExpr("up AS node").distinct()
-        twice = _with_above(jumps, "up").where("above IS NOT NULL").selectExpr("node", "above AS up")
-        steps = (reached.join(chosen, "node", "left_anti"), twice)
-        added, jumps = concurrently(pointers.sparkSession, materialize, steps).values()
+        added = materialize(reached.join(chosen, "node", "left_anti"))
         if added.isEmpty():
             return chosen.select("node.*")
         chosen = chosen.unionByName(added)
+        jumps = stored.replace(_with_above(jumps, "up").where("above IS NOT NULL").selectExpr("node", "above AS up"))
 
 
 def rehearsal_sample(seeds: Mapping[str, Column], links: Sequence[ForeignKey], tables: Tables) -> dict[str, DataFrame]:

@@ -3,10 +3,12 @@
 import random
 from functools import cache
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tableferry.execution import small_frame
+from tableferry.execution import LoopTable, small_frame
 from tableferry.operators import graph
 from tests.helpers import bag
 
@@ -85,3 +87,10 @@ def test_a_very_deep_chain(spark):
 
 def test_no_edges(spark):
     assert graph.levels(small_frame(spark, [], EDGES_SCHEMA)).isEmpty()
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    stored, rows = LoopTable(), spark.range(3)
+    passes = [(rows := stored.replace(rows.selectExpr("id + 1 AS id"))).inputFiles() for _ in range(3)]
+    assert [Path(urlparse(files[0]).path).exists() for files in passes] == [False, False, True]
+    assert sorted(rows.collect()) == [(3,), (4,), (5,)]

@@ -108,7 +108,7 @@ def test_a_restarted_run_reads_only_what_it_lacks_and_shows_no_older_table_as_co
         stopped = migrate(spark, raw, sources, tmp_path, resume=True)
     reopened = SchemaMigration(Staging.open(spark, stopped.staging.folder.path), "db1", "app", str(tmp_path))
     assert list(stopped.copied) == list(reopened.copied) == ["small"]
-    assert values(reopened.store("large").read(), "id") == [0]
+    assert values(reopened.store("large").read(), "id") == [0] and len(reopened.store("large").unused_folders()) <= 1
 
     with unreadable([*small.inputFiles(), *files[:3]]):
         resumed = migrate(spark, raw, sources, tmp_path, resume=True)

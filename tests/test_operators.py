@@ -95,7 +95,7 @@ def test_an_upsert_opens_only_the_folders_of_its_keys_and_rewrites_only_those_th
         merge.upsert(batch, "id", ["version"], 1, store)
     assert len(before) == 8 and before - set(store.read().inputFiles()) == {file_of[0], file_of[799]}
     assert bag(store.read().where("last_batch = 1")) == bag([(0, 2, 0, 1), (900, 1, 1, 1)])
-    assert store.read().count() == 801
+    assert store.read().count() == 801 and len(store.unused_folders()) == 3
 
     version = store.version
     merge.upsert(batch, "id", ["version"], 2, store)
