@@ -11,13 +11,19 @@ from tableferry.sources.relations import ITEM_KEYS, SCHEMA_KEY, RawCatalog
 # These move with every write to a table, and define nothing.
 STATISTICS = ("table_rows", "data_length", "index_length", "auto_increment_value", "create_time", "index_stats")
 
+# Lists come in no order, and a digest spares the shuffle the bodies of all routines.
+_COMPARED_AS = {
+    "key_columns": "sort_array(key_columns)",
+    "params": "sort_array(params)",
+    "body_text": "sha2(body_text, 256)",
+}
+
 
 def _relation_changes(name: str, earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Both sides meet in one aggregation, in which null names are equal and repeated rows count once."""
     key = [*SCHEMA_KEY, *ITEM_KEYS[name]]
     fields = sorted(field for field in earlier.columns if field not in (*key, *STATISTICS))
-    lists = {field for field, kind in earlier.dtypes if kind.startswith("array")}
-    values = ", ".join(["true", *(f"sort_array({field}) AS {field}" if field in lists else field for field in fields)])
+    values = ", ".join(["true", *(f"{_COMPARED_AS.get(field, field)} AS {field}" for field in fields)])
     sides = {"earlier": earlier, "later": later}
     both = union_all((rows.selectExpr(*key, f"struct({values}) AS {side}") for side, rows in sides.items()), True)
     items = both.groupBy(key).agg(*(F.max(side).alias(side) for side in sides))

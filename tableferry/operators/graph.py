@@ -125,8 +125,8 @@ def connected_labels(edges: DataFrame) -> DataFrame:
         merged = stored_choices.replace(choices.groupBy("node").agg(lowest))
         moved = labels.join(merged.toDF("label", "new_label"), "label", "left")
         relabel = partial(stored_labels.replace, moved.selectExpr("node", "coalesce(new_label, label) AS label"))
-        contract = partial(stored_edges.replace, _between_labels(edges, merged))
-        labels, edges = together(edges.sparkSession, relabel, contract)
+        shrink = partial(stored_edges.replace, _between_labels(edges, merged))
+        labels, edges = together(edges.sparkSession, relabel, shrink)
 
 
 def _lowest_reachable(edges: DataFrame) -> DataFrame:

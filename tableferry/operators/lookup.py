@@ -69,6 +69,11 @@ def _hot_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
     return F.broadcast(materialize(hot.orderBy(F.desc("ferry_salts")).limit(MAX_SALTED_KEYS)))
 
 
+def has_hot_key(table: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a key has too many rows for one task. A table that is small as a whole isn't even sampled."""
+    return size_in_bytes(table) > MAX_BROADCAST_BYTES and not _hot_keys(table, key).isEmpty()
+
+
 def _attach_salted(rows: DataFrame, key: Sequence[str], found: DataFrame, hot: DataFrame) -> DataFrame:
     # Null keys match nothing, so they stay as spread out as they come. A row's partition is the same when
     # a lost task runs again, which a random salt would not be.

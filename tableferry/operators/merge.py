@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 from tableferry.execution import collect_metadata
 from tableferry.functions.literals import spark_literal
 from tableferry.functions.names import named, quoted
-from tableferry.operators.lookup import is_complete
+from tableferry.operators.lookup import has_hot_key, is_complete
 from tableferry.partitioning.tables import labelled, set_unroutable_aside, stored_labels
 from tableferry.sources.store import PART, ROWS, Files, Store
 
@@ -175,8 +175,11 @@ def write_merged(
     """Write what ``upsert`` publishes. ``alter`` may change the new rows of the transitions, but not their key."""
     key, labels = key_names(key), stored_labels(store)
     audit = dict.fromkeys((FIRST_BATCH, LAST_BATCH), F.lit(batch_no).cast("bigint"))
-    keyed = batch.where(f"IF({is_complete(list(map(quoted, key)))}, true, raise_error('A row has a null key.'))")
+    parts = list(map(quoted, key))
+    keyed = batch.where(f"IF({is_complete(parts)}, true, raise_error('A row has a null key.'))")
     routable, aside = set_unroutable_aside(keyed, store)
+    if has_hot_key(batch, parts):
+        routable = newest_versions(routable, key, version)
     arriving = routable.withColumns(audit)
     table = store.published_as(ROWS, arriving.schema)
     ranges = _KeyRanges(store, table, key)
@@ -204,9 +207,9 @@ def write_merged(
 def upsert(batch: DataFrame, key: Key, version: Sequence[str], batch_no: int, store: Store) -> None:
     """Insert the batch's unknown keys, and replace a key's stored rows, whole, only by a newer version.
 
-    The batch and the ranges that it touches are shuffled once. What a plain load or an append has stored is sorted into
-    the ranges by the next upsert. A row may change its partition; one that fits none is set aside. Until the result is
-    published in one step, readers see the earlier table.
+    The batch and the ranges that it touches are shuffled once; only a batch with a hot key is reduced before that. What
+    a plain load or an append has stored is sorted into the ranges by the next upsert. A row may change its partition,
+    and one that fits none is set aside. Until the result is published in one step, readers see the earlier table.
     """
     merged = write_merged(batch, key, version, batch_no, store)
     if merged.tables:

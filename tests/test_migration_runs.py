@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry.assessment.dependencies import cutover_groups
 from tableferry.cli import main
 from tableferry.execution import materialize, small_frame
 from tableferry.migration.alter import alter_tables
@@ -54,6 +55,18 @@ def test_binary_values_survive_the_command_byte_for_byte(spark, tmp_path):
     assert bag(Store(spark, f"{tmp_path}/out/tables/t").read()) == bag(rows)
 
 
+def test_the_command_takes_several_schemas_and_size_limits(spark, tmp_path):
+    owners = [{"schema_name": name} for name in ("east", "west")]
+    raw = catalog(spark, schemas=owners, tables=owners, columns=[columns("note text", **own)[0] for own in owners])
+    for name, relation in raw.items():
+        relation.write.parquet(f"{tmp_path}/src_{name}.parquet")
+    for name, note in (("east", "short"), ("west", "too long")):
+        small_frame(spark, [(note,)], "note string").write.parquet(f"{tmp_path}/{name}/t.parquet")
+    assert main(["migrate", str(tmp_path), "db1", "east", "west", f"{tmp_path}/out", "--max-blob-size", "t", "5"]) == 1
+    stores = [Store(spark, f"{tmp_path}/out/schemas/{name}/tables/t") for name in ("east", "west")]
+    assert [(store.read().count(), read_quarantine(store).count()) for store in stores] == [(1, 0), (0, 1)]
+
+
 def test_a_corrected_run_logs_every_column_that_it_leaves_out_or_fills(spark, tmp_path):
     declared = columns("id bigint unsigned, body longblob, added int", extra="auto_increment")
     raw = catalog(spark, tables=[{"auto_increment_value": 2**40}], columns=declared, constraints=[PRIMARY_KEY])
@@ -143,7 +156,7 @@ def test_live_tables_are_read_in_even_ranges_whatever_their_key(spark, tmp_path)
     assert bag(read_quarantine(migration.store("no key"))) == bag([(rows[7], [("code", None, "oversize")])])
 
 
-def test_one_run_finds_an_orphan_across_schemas(spark, tmp_path):
+def test_one_run_of_a_cutover_group_finds_an_orphan_across_schemas(spark, tmp_path):
     def link(name, schema):
         parent = {"referenced_schema": schema, "referenced_table": "t", "key_columns": key_columns("id", to=["id"])}
         return {"constraint_name": name, "constraint_type": "FOREIGN KEY", **parent}
@@ -151,11 +164,13 @@ def test_one_run_finds_an_orphan_across_schemas(spark, tmp_path):
     sources = {"app": {"t": spark.range(3)}, "crm": {"t": spark.range(2)}}
     raw = catalog(
         spark,
+        schemas=[{"schema_name": name} for name in (*sources, "unrelated")],
         tables=[{"schema_name": name} for name in sources],
         columns=[column for name in sources for column in columns("id int, area multipolygon", schema_name=name)],
         constraints=[link("in this run", "crm"), link("left behind", "erp")],
     )
-    run = migrate_database(spark, raw, sources, "db1", list(sources), str(tmp_path), RUN_TIME, geometry_type="shape")
+    group = values(cutover_groups(raw).where("lead_schema = 'app'"), "schema_name")
+    run = migrate_database(spark, raw, sources, "db1", group, str(tmp_path), RUN_TIME, geometry_type="shape")
     types = ["integer", "shape"]
     expected = [("app", "t", "copied", types, 3, 0, 1, 1), ("crm", "t", "copied", types, 2, 0, 0, 0)]
     assert bag(run.table_report()) == bag(expected)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import SPARK_ERRORS, materialize, small_frame
 from tableferry.functions.values import TargetColumn
-from tableferry.operators import compare, identity, jobs, merge, ordering
+from tableferry.operators import compare, identity, jobs, lookup, merge, ordering
 from tableferry.operators.convert import table_cast
 from tableferry.partitioning.layout import Layout, Partition
 from tableferry.partitioning.refresh import late_partition_refresh
@@ -102,12 +102,17 @@ def test_an_upsert_opens_only_the_folders_of_its_keys_and_rewrites_only_those_th
     assert store.version == version
 
 
-def test_an_upsert_shuffles_once(spark, store):
+@pytest.mark.parametrize(("key", "n_shuffles"), [("id % 9000", 1), ("IF(id % 3 = 0, 0, id)", 2)])
+def test_an_upsert_shuffles_once_unless_a_hot_key_must_be_reduced_first(spark, store, monkeypatch, key, n_shuffles):
     def inspect(transitions):
-        assert final_plan(transitions).count("Exchange") == 1
+        assert final_plan(transitions).count("Exchange") == n_shuffles
         return transitions
 
-    merge.write_merged(spark.range(100).selectExpr("id % 10 AS id", "id AS n"), "id", ["n"], 0, store, inspect)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 1000)
+    batch = spark.range(18_000).selectExpr(f"{key} AS id", "id AS n")
+    merged = merge.write_merged(batch, "id", ["n"], 0, store, inspect)
+    assert bag(merged.transitions.select("NEW.*")) == bag(batch.groupBy("id").max("n"))
 
 
 def test_ranges_of_a_composite_key_are_cut_as_they_grow(spark, store):
