@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that its predecessor kept and the corpus's folder. Its result is written
 to the shared folder before the next one starts, so a lost executor repeats work of one stage only.
+
+In every stage a null text is empty, texts of any length are read whole, and an empty table gives an empty result. All
+stages but the last pass further columns on unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -20,28 +23,43 @@ from tableferry.llm.toxicity import drop_toxic, train_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learned from the corpus's training labels, rejects."""
+    """Drop the documents that a model, learned from the corpus's training labels, rejects.
+
+    Each row is judged by its text alone, also if it is repeated or has no id.
+    """
     return drop_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words are one group. A repeated row stays once, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the corpus's benchmark."""
+    """Drop the documents that hold a passage of the corpus's benchmark.
+
+    Each row is judged by its text alone, also if it is repeated or has no id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fill the training mixture. A document comes once for each epoch that uses it."""
+    """Fill the training mixture. A document comes once for each epoch that uses it.
+
+    A repeated row counts once, and one without an id is never chosen. A null language or source is a node of its own.
+    """
     n_tokens = token_count("text", load_encoder(spark, settings.TOKENIZER_FILE)) + 1
     return mix(docs, settings.training_mixture(), n_tokens)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the token files, and report each document's place, size and checksum as read from their ``folder``."""
+    """Write the token files, and report each document's place, size and checksum as read from their ``folder``.
+
+    Every row is stored, a repeated one as often as it comes. Rows without an id come last.
+    """
     folder = folder or new_folder(spark, "tokens")
     write_tokens(docs, folder, load_encoder(spark, settings.TOKENIZER_FILE), settings.END_ID)
     return token_checksums(read_tokens(spark, folder))
