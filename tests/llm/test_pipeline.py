@@ -6,9 +6,10 @@ from itertools import accumulate
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tableferry.execution import materialize
+from tableferry.execution import materialize, small_frame
 from tableferry.llm.corpus import read_table
 from tests.helpers import bag, values
 from tests.llm.helpers import prose, with_extras
@@ -60,6 +61,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     assert bag(corpus_pipeline.run(spark, corpus)) == bag(stored)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("toxicity", [1, 1, 2, 3, 4, None]),
+        ("near_duplicates", [1, 2, 4, None]),
+        ("decontamination", [1, 1, 2, 3, 4, None]),
+        ("mixing", [1, 1, 2, 2, 3, 3, 4]),
+        ("token_files", [1, 1, 2, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, corpus, name, expected):
+    rows = [(1, "said twice", "en", "src9")] * 2 + [(2, None, None, None), (3, "", None, None)]
+    rows += [(4, prose(random.Random(1), 10_000), "de", "src14"), (None, "without an id", "en", "src9")]
+    docs = small_frame(spark, rows, "doc_id long, text string, lang string, source string")
+    docs = with_extras(docs, "a.b draw cut epoch has_tokens found place").withColumn("tags", F.expr("map('a', 1)"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, materialize(docs), corpus)
+    assert bag(values(result, "doc_id")) == bag(expected)
+    assert name == "token_files" or result.dtypes == docs.dtypes
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_an_empty_table(spark, corpus, name):
     nothing = materialize(read_table(spark, corpus, "documents").limit(0))
