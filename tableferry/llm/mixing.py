@@ -5,7 +5,7 @@ an ancestor's other branches only when all siblings are exhausted. A leaf then r
 epoch, each in a seeded order, and takes the prefix of that stream that fills its budget.
 
 The corpus is never sorted. Tokens are totalled per range of the order's hash, and only the range in which a leaf's
-budget ends is put in order. That gives one cut-off per leaf, and selecting is a filter against it.
+budget ends is put in order. That gives one cut-off per leaf. Selecting is a filter against it, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -72,18 +72,16 @@ class Mixture:
 
 
 def count_tokens(docs: DataFrame, mixture: Mixture, n_tokens: Column) -> DataFrame:
-    """The stored ``doc_id``, leaf ``path`` and ``n_tokens`` of each document that has an id and any tokens.
-
-    An id counts once, with the smallest of its paths and sizes.
-    """
+    """The stored leaf ``path``, ``n_tokens`` and ``n_rows`` of each ``doc_id``. Of several rows, the least counts."""
     rows = docs.select("doc_id", F.struct(mixture.path(), n_tokens.cast("long").alias("n")).alias("size"))
-    once = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("size").alias("size"))
-    return materialize(once.selectExpr("doc_id", "size.path", "size.n AS n_tokens").where("n_tokens > 0"))
+    once = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("size").alias("size"), F.count("*").alias("n"))
+    return materialize(once.selectExpr("doc_id", "size.path", "coalesce(size.n, 0) AS n_tokens", "n AS n_rows"))
 
 
 def leaf_budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """From ``count_tokens``, each weighted leaf's ``path``, ``n_docs``, ``supply`` of tokens and ``budget``."""
-    totals = materialize(sizes.groupBy("path").agg(F.expr("count(*) AS n_docs"), F.expr("sum(n_tokens) AS supply")))
+    supplies = F.expr("count(*) AS n_docs"), F.expr("sum(n_tokens) AS supply")
+    totals = materialize(sizes.where("n_tokens > 0").groupBy("path").agg(*supplies))
     total = mixture.tokens
     if total is None:
         total = round(mixture.share * (totals.agg(F.sum("supply")).first()[0] or 0))
@@ -134,36 +132,52 @@ def plan_mixture(
     order is by the hash of seed, epoch and id, then by id. Rows with a null id or without tokens are never chosen,
     and repeated rows count once. Other columns are ignored, and an empty input gives an empty plan.
     """
-    sizes = count_tokens(docs, mixture, n_tokens)
-    leaves = leaf_budgets(sizes, mixture).selectExpr(
-        "path AS key_0",
-        "int(budget DIV supply) AS full_epochs",
-        "budget % supply AS remainder",
-        f"63 - int(ceil(log2(greatest(n_docs / {rows_per_range}, 1)))) AS range_shift",
+    sizes = count_tokens(docs, mixture, n_tokens).where("n_tokens > 0")
+    used = _uses(sizes, _cut_offs(sizes, mixture, rows_per_range), mixture)
+    tokens_used = "IF(epoch = cut.full_epochs AND doc_id = cut.doc_id, cut.wanted, n_tokens) AS tokens_used"
+    return used.selectExpr("doc_id", "path", "epoch", "n_tokens", tokens_used)
+
+
+def _draw(mixture: Mixture, epoch: str) -> Column:
+    """What orders the documents in an epoch."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), epoch, "doc_id"), 1)
+
+
+def _cut_offs(sizes: DataFrame, mixture: Mixture, rows_per_range: int) -> DataFrame:
+    """As stored keys, each leaf's ``full_epochs``, and the document of the next epoch in which its budget ends."""
+    leaves = store_keys(
+        leaf_budgets(sizes, mixture).selectExpr(
+            "path AS key_0",
+            "int(budget DIV supply) AS full_epochs",
+            "budget % supply AS remainder",
+            f"63 - int(ceil(log2(greatest(n_docs / {rows_per_range}, 1)))) AS range_shift",
+        )
     )
-    facts = "struct(full_epochs, remainder, range_shift)"
     placed = (
-        look_up(sizes, {"leaf": Lookup(["path"], store_keys(leaves), facts)})
+        look_up(sizes, {"leaf": Lookup(["path"], leaves, "struct(full_epochs, remainder, range_shift)")})
         .where("leaf IS NOT NULL")
         .select(*sizes.columns, "leaf.*")
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "full_epochs", "doc_id"), 1))
+        .withColumn("draw", _draw(mixture, "full_epochs"))
         .withColumn("range_no", F.expr("shiftright(draw, range_shift)"))
     )
-    cut = look_up(placed, {"last": Lookup(["path"], _last_documents(placed), "struct(draw, doc_id, wanted)")})
-    uses = "full_epochs + IF(draw < last.draw OR draw = last.draw AND doc_id <= last.doc_id, 1, 0)"
-    used = cut.where(f"{uses} > 0").selectExpr("*", f"explode(sequence(0, {uses} - 1)) AS epoch")
-    tokens_used = "IF(epoch = full_epochs AND doc_id = last.doc_id, last.wanted, n_tokens) AS tokens_used"
-    return used.selectExpr("doc_id", "path", "epoch", "n_tokens", tokens_used)
+    return store_keys(leaves.join(_last_documents(placed), "key_0", "left"))
+
+
+def _uses(rows: DataFrame, cut_offs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Rows of a ``doc_id`` and its ``path``, once for each ``epoch`` that uses them, with their leaf's ``cut``."""
+    placed = look_up(rows, {"cut": Lookup(["path"], cut_offs, "struct(full_epochs, draw, doc_id, wanted)")})
+    uses = "cut.full_epochs + IF(draw < cut.draw OR draw = cut.draw AND doc_id <= cut.doc_id, 1, 0)"
+    drawn = placed.withColumn("draw", _draw(mixture, "cut.full_epochs"))
+    return drawn.where(f"{uses} > 0").selectExpr("*", f"explode(sequence(0, {uses} - 1)) AS epoch")
 
 
 def _last_documents(placed: DataFrame) -> DataFrame:
-    """For each leaf whose last epoch is partial, the document in which its budget ends, as stored keys."""
+    """For each leaf whose last epoch is partial, the document in which its budget ends."""
     ranges = placed.groupBy("path", "range_no", "remainder").agg(F.sum("n_tokens").alias("n_tokens"))
     last_ranges = _where_budget_ends(ranges.withColumnRenamed("remainder", "wanted"), "range_no")
     keys = store_keys(last_ranges.selectExpr("path AS key_0", "range_no AS key_1", "wanted AS left_over"))
     inside = look_up(placed, {"wanted": Lookup(["path", "range_no"], keys, "left_over")}).where("wanted IS NOT NULL")
-    last = _where_budget_ends(inside, "draw", "doc_id")
-    return store_keys(last.selectExpr("path AS key_0", "draw", "doc_id", "wanted"))
+    return _where_budget_ends(inside, "draw", "doc_id").selectExpr("path AS key_0", "draw", "doc_id", "wanted")
 
 
 def _where_budget_ends(rows: DataFrame, *order: str) -> DataFrame:
@@ -179,8 +193,12 @@ def mix(docs: DataFrame, mixture: Mixture, n_tokens: Column) -> DataFrame:
     Texts stay whole, so a leaf exceeds its budget by less than one document. Of several rows with one id, the one
     with the smallest path and text is used.
     """
-    uses = materialize(plan_mixture(docs, mixture, n_tokens).groupBy("doc_id").count())
-    rows = docs.select("doc_id", mixture.path(), F.struct("*").alias("row")).join(uses, "doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("path", "row.text"))
-    once = rows.withColumn("place", place).where("place = 1")
-    return once.selectExpr("row", "explode(sequence(1, count))").select("row.*")
+    sizes = count_tokens(docs, mixture, n_tokens)
+    rows = docs.select("doc_id", mixture.path(), F.struct("*").alias("row")).where("doc_id IS NOT NULL")
+    irregular = store_keys(sizes.where("n_rows > 1 OR n_tokens <= 0").withColumnRenamed("doc_id", "key_0"))
+    if not irregular.isEmpty():
+        marked = look_up(rows, {"has_tokens": Lookup(["doc_id"], irregular, "n_tokens > 0")})
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("path", "row.text"))
+        firsts = marked.where("has_tokens").withColumn("place", place).where("place = 1")
+        rows = marked.where("has_tokens IS NULL").select(rows.columns).union(firsts.select(rows.columns))
+    return _uses(rows, _cut_offs(sizes.where("n_tokens > 0"), mixture, ROWS_PER_RANGE), mixture).select("row.*")

@@ -4,10 +4,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry.execution import small_frame
+from tableferry.execution import materialize, small_frame
 from tableferry.llm import jobs, settings
 from tableferry.llm.mixing import Level, Mixture, count_tokens, leaf_budgets, mix, plan_mixture
-from tests.helpers import bag
+from tests.helpers import bag, final_plan
 from tests.llm.helpers import with_extras
 
 DRAW = "shiftrightunsigned(xxhash64(7, epoch, doc_id), 1)"
@@ -70,7 +70,8 @@ def test_mixed_documents_follow_the_plan_and_the_seed(spark):
     mixed = bag(mix(docs, first, F.col("size")))
     assert mixed == bag(plan_mixture(docs, first, F.col("size")).select("doc_id").join(docs, "doc_id"))
     assert Counter(row[1] for row in mixed.elements()) == {"web": 30, "books": 10}
-    assert mixed != bag(mix(docs, second, F.col("size")))
+    other = mix(materialize(docs), second, F.col("size"))
+    assert mixed != bag(other) and "Exchange hashpartitioning" not in final_plan(other)
 
 
 def test_odd_rows(spark):
