@@ -12,16 +12,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from tableferry.llm.batches import decoded, flat_bytes, map_texts, offsets_of, split_words, translated
 
-BATCH_BYTES = 2**22
+BATCH_BYTES = 2**21
 
 _MAX_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 256
 
 _SPACE, _LETTER, _PUNCTUATION, _OTHER = range(4)
 _KINDS = bytes(
@@ -38,7 +39,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Broadcast):
         self._tokenizer = tokenizer
-        self._remembered: dict[bytes, bytes] = {}
+        self._words = self._ids_of_words = pa.array([], pa.large_binary())
         vocabulary = tokenizer.value.get_vocab()
         self.n_ids = max(vocabulary.values()) + 1
         suffix = getattr(tokenizer.value.model, "end_of_word_suffix", None)
@@ -67,35 +68,37 @@ class Encoder:
         after_letters = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)) + 1
         words, word_offsets = split_words(data, offsets, kinds != _SPACE, after_letters)
         encoded = words.dictionary_encode()
-        different = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        self._learn([word for word in different if word not in self._remembered])
-        ids_of_words = pa.array(list(map(self._remembered.get, different)), pa.large_binary())
-        ids, id_offsets = flat_bytes(ids_of_words.take(encoded.indices))
+        ids, id_offsets = flat_bytes(self._recall(encoded.dictionary).take(encoded.indices))
         return ids.view(np.uint32), id_offsets[word_offsets] // 4
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Words of letters are encoded many at a time and parted at the word ends; the others one by one."""
-        plain = []
-        for word in words:
-            if (text := word.decode(errors="replace")).isalpha():
-                plain.append(word)
-            else:
-                self._remembered[word] = self._ids(text).tobytes()
-        lowered = list(map(bytes.lower, plain))
-        unknown = [word for word in dict.fromkeys(lowered) if word not in self._remembered]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            self._remembered.update(zip(some, self._ids_of_each(some), strict=True))
-        self._remembered.update(zip(plain, map(self._remembered.get, lowered), strict=True))
-
-    def _ids_of_each(self, words: list[bytes]) -> list[bytes]:
-        ids = self._ids(b" ".join(words).decode())
+    def _recall(self, different: pa.Array) -> pa.Array:
+        """The packed ids of some different words. They are remembered in arrays, which take far less than a dict."""
+        if len(self._words) > _MAX_REMEMBERED_WORDS:
+            self._words = self._ids_of_words = self._words[:0]
+        # Hashing the fewer words is the cheaper way round. The spare last entry takes the misses.
+        places = np.full(len(different) + 1, -1)
+        places[pc.index_in(self._words, different).fill_null(-1).to_numpy()] = np.arange(len(self._words))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        new = different.take(unknown)
+        learned = (self._learn(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids_of_words = pa.concat_arrays([self._ids_of_words, *learned])
+        return self._ids_of_words.take(places[:-1])
+
+    def _learn(self, new: pa.Array) -> pa.Array:
+        """Words of letters are encoded together and parted at the word ends; the others one by one."""
+        words = decoded(new)
+        of_plain = iter(self._ids_of_each([word for word in words if word.isalpha()]))
+        packed = [next(of_plain) if word.isalpha() else self._ids(word).tobytes() for word in words]
+        return pa.array(packed, pa.large_binary())
+
+    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        ids = self._ids(" ".join(words))
         ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
         # Normalizing turns a few letters into several pieces.
         if len(ends) != len(words):
-            return [self._ids(word.decode()).tobytes() for word in words]
+            return [self._ids(word).tobytes() for word in words]
         packed = ids.tobytes()
         return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
