@@ -32,7 +32,7 @@ from tableferry.llm.batches import (
     translated,
     utf8,
 )
-from tableferry.llm.files import SideInput
+from tableferry.llm.files import SideInput, side_input
 from tableferry.llm.suffix_array import Search, SuffixArray
 
 WINDOW_WORDS = 10
@@ -139,7 +139,7 @@ def longest_matches(
 
 
 def _items(benchmark: DataFrame) -> SideInput:
-    return SideInput(benchmark.select("item_id", utf8("text").alias("text")).distinct())
+    return side_input(benchmark.select("item_id", utf8("text").alias("text")).distinct())
 
 
 def _inspect_shard(benchmark: SideInput, id_type: pa.DataType, window_words: int, texts: pa.BinaryArray) -> pa.Array:

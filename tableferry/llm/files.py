@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,19 +23,16 @@ from tableferry.sources.folder import Folder
 _BLOCK_BYTES = 2**20
 
 
+@dataclass(frozen=True)
 class SideInput:
     """Rows that every task reads in blocks. They are stored once, so unlike a broadcast they may have any size."""
 
-    def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        folder = qualified(spark, new_folder(spark, "side-input"))
-        rows.hint("rebalance").write.parquet(folder)
-        self._paths = [f"{folder}/{name}" for name in Folder(spark, folder).names() if name.endswith(".parquet")]
+    paths: list[str]
 
     def blocks(self) -> Iterator[pa.RecordBatch]:
         """All rows in blocks of about the same size, however they are spread over files."""
         held, n_bytes = [], 0
-        for path in self._paths:
+        for path in self.paths:
             with open_for_ranges(path) as file:
                 for rows in pq.ParquetFile(file).iter_batches(batch_size=256, use_threads=False):
                     held.append(rows)
@@ -46,6 +44,14 @@ class SideInput:
             yield pa.concat_batches(held)
 
 
+def side_input(rows: DataFrame) -> SideInput:
+    """Store rows in the shared folder for all tasks to read."""
+    spark = rows.sparkSession
+    folder = qualified(spark, new_folder(spark, "side-input"))
+    rows.hint("rebalance").write.parquet(folder)
+    return SideInput([f"{folder}/{name}" for name in Folder(spark, folder).names() if name.endswith(".parquet")])
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with the scheme that Spark would assume for it, so that tasks take it for the same place."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tableferry.execution import materialize
 from tableferry.llm.batches import changes, keyed_slices, ranges
-from tableferry.llm.files import SideInput
+from tableferry.llm.files import SideInput, side_input
 from tableferry.llm.prefix_forest import Forest
 
 _QUERIES_AT_ONCE = 256
@@ -79,7 +79,7 @@ def nearest_neighbours(
     dealt = indexed.withColumn("shard", F.expr(f"int(pmod(xxhash64(id), {n_shards}))"))
 
     def search(shards: range, bounded_queries: DataFrame) -> DataFrame:
-        in_shards = partial(_search, SideInput(bounded_queries), k, shape)
+        in_shards = partial(_search, side_input(bounded_queries), k, shape)
         return (
             dealt.where(F.col("shard").between(shards[0], shards[-1]))
             .repartitionById(len(shards), "shard")
