@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.execution import in_session, session_with
 from tableferry.functions.names import named
 
-_NARROW_INTEGERS = ("tinyint", "smallint", "int")
+NARROW_INTEGERS = ("tinyint", "smallint", "int")
 
 
 class SourceArithmetic:
@@ -22,7 +22,7 @@ class SourceArithmetic:
 
     def enter(self, rows: DataFrame) -> DataFrame:
         """``rows``, ready for expressions of the source."""
-        widened = {name: named(name).cast("bigint") for name, kind in rows.dtypes if kind in _NARROW_INTEGERS}
+        widened = {name: named(name).cast("bigint") for name, kind in rows.dtypes if kind in NARROW_INTEGERS}
         return in_session(rows.withColumns(widened), self.session)
 
     def leave(self, rows: DataFrame) -> DataFrame:

@@ -137,7 +137,8 @@ def migrate_prepare(
 ) -> Staging:
     """Stage the whole catalog, and the plan for ``schemas`` after ``edit``. The ``choices`` are those of ``Scope``."""
     scope, staging = Scope(sorted(schemas), corrected, **choices), Staging.create(spark, location)
-    staging.save_plan(edit(scope.plan(staging.save_catalog(raw))), scope=asdict(scope))
+    plan = edit(scope.plan(raw))
+    together(spark, lambda: staging.save_catalog(raw), lambda: staging.save_plan(plan, scope=asdict(scope)))
     return staging
 
 

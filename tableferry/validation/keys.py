@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.execution import union_all
+from tableferry.functions.arithmetic import NARROW_INTEGERS
 from tableferry.operators.lookup import complete_keys, is_complete
 from tableferry.sources.store import PART, Store
 from tableferry.validation.rules import KeyRule, Tables
@@ -17,7 +18,7 @@ from tableferry.validation.rules import KeyRule, Tables
 def key_types(rule: KeyRule, tables: Tables) -> list[str]:
     """The types in which a rule's keys are compared. Spark raises an error if they have none in common."""
     keys = union_all(complete_keys(tables[source.table], source.key) for source in rule.sources(tables))
-    return [kind for _, kind in keys.dtypes]
+    return ["bigint" if kind in NARROW_INTEGERS else kind for _, kind in keys.dtypes]
 
 
 def bad_keys(rules: Mapping[KeyRule, Sequence[str]], tables: Tables) -> dict[KeyRule, DataFrame]:

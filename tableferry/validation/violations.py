@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.execution import SPARK_ERRORS, collect_metadata, concurrently, error_summary, small_frame, union_all
-from tableferry.functions.arithmetic import SourceArithmetic
+from tableferry.functions.arithmetic import NARROW_INTEGERS, SourceArithmetic
 from tableferry.functions.literals import spark_literal
-from tableferry.functions.names import named, quoted
+from tableferry.functions.names import quoted
 from tableferry.operators.lookup import Lookup, look_up
 from tableferry.sources.store import Store
 from tableferry.validation.keys import bad_keys, key_types
@@ -67,15 +67,21 @@ def _violations(table: str, rules: Sequence[Rule], keys: Mapping[Rule, DataFrame
         f"{rule.bad_value()} AS bad_value, {rule.unknown_items()} AS unknown_items), NULL)"
         for rule in rules
     )
-    as_stored = (named(field.name).cast(field.dataType).alias(field.name) for field in tables[table].schema)
-    arithmetic = SourceArithmetic(tables[table].sparkSession)
-    return arithmetic.leave(
-        arithmetic.enter(look_up(tables[table], lookups))
-        .where(" OR ".join(offends.values()))
-        .select(F.expr(f"explode(array({', '.join(entries)})) AS ferry_broken"), F.struct(*as_stored).alias("row"))
-        .where("ferry_broken IS NOT NULL")
-        .select("ferry_broken.*", "row")
+    as_stored = (
+        f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" if kind in NARROW_INTEGERS else quoted(name)
+        for name, kind in tables[table].dtypes
     )
+    columns = f"explode(array({', '.join(entries)})) AS ferry_broken", f"struct({', '.join(as_stored)}) AS row"
+
+    def judge(rows: DataFrame) -> DataFrame:
+        broken = rows.where(" OR ".join(offends.values())).selectExpr(*columns)
+        return broken.where("ferry_broken IS NOT NULL").select("ferry_broken.*", "row")
+
+    flagged = look_up(tables[table], lookups)
+    if not any(isinstance(rule, Check) for rule in rules):
+        return judge(flagged)
+    arithmetic = SourceArithmetic(flagged.sparkSession)
+    return arithmetic.leave(judge(arithmetic.enter(flagged)))
 
 
 def find_violations(spark: SparkSession, rules: Iterable[Rule], tables: Tables) -> Findings:
