@@ -166,7 +166,7 @@ def test_ngrams_are_counted_inside_the_words_of_their_own_text():
     texts = ["Ärger  ärger\nab", "", "𝄞𝄞 cd " * 300, "x"]
     found = NgramCounter((4, 5, 6, 7)).count(texts)
     for number, text in enumerate(texts):
-        assert sorted(found.values[found.passage == number, 1]) == pytest.approx(sorted(plain_rates(text).values()))
+        assert sorted(found.values[found.text == number, 1]) == pytest.approx(sorted(plain_rates(text).values()))
 
 
 def test_features_are_scaled_by_their_log_count_ratio(spark):
