@@ -46,12 +46,13 @@ WRAPPERS = {
 }
 
 
-def plain_spans(text):
+def plain_spans(text, whole_match=False):
     spans = [
-        (found.start(group), order, f"{kind}:{found.start(group)}:{found.end(group)}")
+        (start, order, f"{kind}:{start}:{end}")
         for order, (kind, pattern, group, length) in enumerate(PLAIN_RULES)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= length
+        for start, end in [found.span(0 if whole_match else group)]
     ]
     return [span for *_, span in sorted(spans)]
 
@@ -64,7 +65,7 @@ def test_the_job_keeps_every_plain_match_and_needs_no_shuffle(spark, extract):
     result = jobs.document_secrets(spark, extract)
     found = {row.doc_id: row for row in result.collect()}
     for doc in stored_rows(extract, "documents"):
-        row, spans = found.pop(doc["doc_id"]), plain_spans(doc["text"])
+        row, spans = found.pop(doc["doc_id"]), plain_spans(doc["text"], whole_match=True)
         counts = [sum(span.startswith(kind) for span in spans) for kind, *_ in PLAIN_RULES]
         assert list(row[1:5]) == [*counts, hashlib.sha256(",".join(spans).encode()).hexdigest()]
         assert set(spans) <= set(row.spans.split(","))
@@ -72,6 +73,22 @@ def test_the_job_keeps_every_plain_match_and_needs_no_shuffle(spark, extract):
     assert "Exchange" not in final_plan(result)
 
 
+def test_the_job_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    expected = {
+        "𝄞 Token = 'made-up-1'": (1, 0, 0, "assign:2:20", "assign:2:20"),
+        f"secret={KEY}": (1, 1, 0, "assign:0:27,access:7:27", "assign:0:27,access:7:27"),
+        f"apikey:{'0a' * 16}": (1, 0, 1, "assign:0:39,hex:7:39", "assign:0:39,hex:7:39"),
+        "token%3Dmade-up-1": (0, 0, 0, "", "assign:0:17"),
+        "password=made-up": (0, 0, 0, "", ""),
+        None: (0, 0, 0, "", ""),
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(jobs.document_secrets(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, hashlib.sha256(plain.encode()).hexdigest(), spans)
+        for doc_id, (*counts, plain, spans) in enumerate(expected.values())
+    ]
+
+
 PIECES = ["token", "PassWord", "api_key", "ſecret", "AKIA", "A1B2C3", "0123abcd" * 2, "%3D", *"=: '\n𝄞"]
 
 
