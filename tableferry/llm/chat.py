@@ -27,13 +27,6 @@ TURNS_PER_PART = 512
 _KEY = "array(conv_id)"
 _TURN_ORDER = ("turn IS NULL", "turn", "role", "text")
 
-_DIGESTS = (
-    "sum(size(lines)) AS n_turns",
-    "max(IF(is_whole, sha2(array_join(lines, ''), 256), NULL)) AS turns_sha256",
-    "sum(length(reply)) AS loss_chars",
-    "sha2(listagg(reply) WITHIN GROUP (ORDER BY n_turns), 256) AS loss_sha256",
-    "sum(n_chars) AS formatted_chars",
-)
 _DIGEST_COLUMNS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _DIGESTS_AT_ONCE = 10_000
 
@@ -126,21 +119,22 @@ def digest_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()
     line feed. ``loss_chars`` and ``loss_sha256`` are of the unescaped spans of all examples in order, and
     ``formatted_chars`` is the length of all examples.
 
-    A conversation of one part is digested where its examples lie. A longer one streams through its digests row by row,
-    since a SHA-256 cannot be put together from pieces.
+    Every conversation streams through its digests row by row, since a SHA-256 cannot be put together from pieces.
+    Every row is read, so the result is the same however the examples are cut into parts.
     """
     turns = template.parse(F.when(F.col("is_whole"), F.col("text")).otherwise(""))
     lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     span = F.expr("coalesce(substr(text, loss_start + 1, loss_end - loss_start), '')")
-    read = examples.where("is_whole OR loss_start IS NOT NULL").withColumns(
-        {"lines": lines, "reply": template.unescape(span), "n_chars": F.length("text")}
-    )
-    of_short_ones = read.where("NOT in_parts").groupBy("conv_id").agg(*map(F.expr, _DIGESTS))
+    read = examples.withColumns({"lines": lines, "reply": template.unescape(span), "n_chars": F.length("text")})
+    # Conversations of one part already lie together. Kept apart from the others, they aren't shuffled again.
+    return _digested(read.where("NOT in_parts")).union(_digested(read.where("in_parts")))
+
 
-    rows = read.where("in_parts").select("conv_id", "part", "n_turns", "is_whole", "lines", "reply", "n_chars")
+def _digested(read: DataFrame) -> DataFrame:
+    rows = read.select("conv_id", "n_turns", "part", "lines", "reply", "n_chars")
     schema = StructType.fromDDL(f"conv_id {rows.dtypes[0][1]}, {_DIGEST_COLUMNS}")
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part", "n_turns")
-    return of_short_ones.union(ordered.mapInArrow(partial(_digest_conversations, to_arrow_schema(schema)), schema))
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "part")
+    return ordered.mapInArrow(partial(_digest_conversations, to_arrow_schema(schema)), schema)
 
 
 def _digest_conversations(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,18 +146,13 @@ def _digest_conversations(schema: pa.Schema, batches: Iterator[pa.RecordBatch])
 
 def _digest(rows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = context_chars = 0
+    n_turns = loss_chars = formatted_chars = 0
     for row in rows:
         turns.update("".join(row["lines"]).encode())
         loss.update(row["reply"].encode())
         n_turns += len(row["lines"])
         loss_chars += len(row["reply"])
         formatted_chars += row["n_chars"]
-        # The earlier parts of every example equal those of the whole one, so only these are read.
-        if row["is_whole"]:
-            context_chars += row["n_chars"]
-        else:
-            formatted_chars += context_chars
     return {
         "n_turns": n_turns,
         "turns_sha256": turns.hexdigest(),

@@ -106,6 +106,16 @@ def test_a_long_conversation_in_parts_gives_the_same_examples(spark):
     assert bag(digest_examples(in_parts)) == bag(expected)
 
 
+@pytest.mark.parametrize("turns_per_part", [512, 3])
+def test_digests_tell_of_exactly_the_examples_that_are_left(spark, turns_per_part):
+    rows = [(1, turn, ["user", "assistant"][turn % 2], f"say {turn}") for turn in range(9)]
+    for_training = expand_examples(conversations(spark, rows), turns_per_part=turns_per_part).where("NOT is_whole")
+    ((*_, loss_chars, of_replies),) = plain_digests(rows)
+    n_chars = sum(len(text) for text, _ in joined(for_training).values())
+    expected = (1, 0, hashlib.sha256().hexdigest(), loss_chars, of_replies, n_chars)
+    assert digest_examples(for_training).collect() == [expected]
+
+
 def test_another_template_and_role(spark):
     template, rows = ChatTemplate("[(", ":>", ")]", reserved=()), [(1, 0, "human", "a)]"), (1, 1, "bot", "b")]
     examples = expand_examples(conversations(spark, rows), template, target_role="bot")
