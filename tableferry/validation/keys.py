@@ -1,4 +1,4 @@
-"""Finds the bad keys of any number of key rules with one scan per table, one shuffle and one write."""
+"""Finds the bad keys of any number of key rules with one shuffle of their keys, in tasks of a bounded size."""
 
 from __future__ import annotations
 
@@ -8,12 +8,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.execution import union_all
+from tableferry.execution import size_in_bytes, union_all
 from tableferry.functions.arithmetic import NARROW_INTEGERS
-from tableferry.operators.lookup import complete_keys, is_complete
+from tableferry.operators.lookup import MAX_SALTED_KEYS, complete_keys, is_complete
 from tableferry.sources.store import PART, Store
 from tableferry.validation.rules import KeyRule, Tables
 
+# A task holds each different key among its entries in memory, at about a hundred bytes apiece.
+ENTRIES_PER_TASK = 400_000
+
+# A sample tells the number of tasks and the hot keys, which affect only the balance. Small tables need none.
+SAMPLE_FRACTION = 0.001
+MAX_UNSAMPLED_BYTES = 16 * 2**20
+
 
 def key_types(rule: KeyRule, tables: Tables) -> list[str]:
     """The types in which a rule's keys are compared. Spark raises an error if they have none in common."""
@@ -21,11 +28,34 @@ def key_types(rule: KeyRule, tables: Tables) -> list[str]:
     return ["bigint" if kind in NARROW_INTEGERS else kind for _, kind in keys.dtypes]
 
 
+def _entries(stacks: Mapping[str, str], tables: Tables) -> DataFrame:
+    return union_all(tables[table].selectExpr(stack) for table, stack in stacks.items()).where("rule_no IS NOT NULL")
+
+
+def _tasks_needed(stacks: Mapping[str, str], tables: Tables, key: Sequence[str]) -> dict[int | None, int]:
+    """How many tasks each hot key would fill, by its hash, and under None how many all entries would."""
+    if sum(size_in_bytes(tables[table]) for table in stacks) <= MAX_UNSAMPLED_BYTES:
+        return {}
+    sample = _entries(stacks, {table: tables[table].sample(SAMPLE_FRACTION, seed=0) for table in stacks})
+    n_tasks = F.ceil(F.count("*") / (SAMPLE_FRACTION * ENTRIES_PER_TASK)).alias("n_tasks")
+    needed = sample.select(F.xxhash64(*key).alias("hash")).rollup("hash").agg(n_tasks).where("n_tasks > 1")
+    return dict(needed.orderBy(F.desc("n_tasks")).limit(MAX_SALTED_KEYS + 1).collect())
+
+
+def _dealt_entries(stacks: Mapping[str, str], tables: Tables, key: Sequence[str]) -> DataFrame:
+    """All entries, dealt by key over as many tasks as they need. Only a hot key has a ``salt``, which spreads it."""
+    entries, hot = _entries(stacks, tables), _tasks_needed(stacks, tables, key)
+    n_tasks = max(hot.pop(None, 1), entries.sparkSession.sparkContext.defaultParallelism)
+    salt = F.when(F.xxhash64(*key).isin(list(hot)), F.spark_partition_id())
+    # Spark drops a constant salt from a grouping but not from a partitioning, and would then shuffle again.
+    return entries.withColumn("salt", salt).repartition(n_tasks, *key, *(["salt"] if hot else []))
+
+
 def bad_keys(rules: Mapping[KeyRule, Sequence[str]], tables: Tables) -> dict[KeyRule, DataFrame]:
     """The stored keys whose rows offend, for those rules that have any. Each rule comes with its ``key_types``.
 
     A row yields an entry per rule, and the rules share the entry's columns by position and type, so it stays narrow.
-    Entries are reduced before the shuffle, so no key can be hot.
+    Entries are counted only after the shuffle: most keys are rare, so a scan would have to hold all that it reads.
     """
     if not rules:
         return {}
@@ -40,12 +70,17 @@ def bad_keys(rules: Mapping[KeyRule, Sequence[str]], tables: Tables) -> dict[Key
 
     names = ", ".join(["rule_no", "is_parent", *column_of.values()])
     stacks = {table: f"stack({len(own)}, {', '.join(own)}) AS ({names})" for table, own in entries.items()}
+    keys = ["rule_no", *column_of.values()]
+    is_bad = " OR ".join(f"rule_no = {rule_no} AND {rule.is_bad}" for rule_no, rule in enumerate(rules))
     bad = (
-        union_all(tables[table].selectExpr(stack) for table, stack in stacks.items())
-        .where("rule_no IS NOT NULL")
-        .groupBy("rule_no", *column_of.values())
+        _dealt_entries(stacks, tables, keys)
+        .groupBy(*keys, "salt")
         .agg(F.expr("count_if(NOT is_parent) AS n_rows"), F.expr("count_if(is_parent) AS n_parents"))
-        .where(" OR ".join(f"rule_no = {rule_no} AND {rule.is_bad}" for rule_no, rule in enumerate(rules)))
+        # A hot key can only be judged once its shares are added up.
+        .where(f"salt IS NOT NULL OR {is_bad}")
+        .groupBy(keys)
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_parents) AS n_parents"))
+        .where(is_bad)
         .withColumn(PART, F.expr("'rule' || rule_no"))
     )
     columns = {f"rule{no}": [column_of[slot] for slot in enumerate(types)] for no, types in enumerate(rules.values())}

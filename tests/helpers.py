@@ -133,6 +133,22 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def peak_task_memory(spark, action):
+    """The most bytes that any one task of ``action`` holds for sorting, joining and aggregating."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs, history = context._jsc.sc().statusTracker().getJobIdsForTag(tag), context._jsc.sc().statusStore()
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    lists = [history.taskList(stage, 0, 10_000) for stage in stages]
+    tasks = (listed.apply(at) for listed in lists for at in range(listed.size()))
+    return max(task.taskMetrics().get().peakExecutionMemory() for task in tasks)
+
+
 @contextmanager
 def settings(spark, changed):
     """Session settings that hold only inside the block."""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tableferry.execution import small_frame
 from tableferry.functions.literals import members
 from tableferry.plans.plan import planned_columns
-from tableferry.validation import chains, jobs
+from tableferry.validation import chains, jobs, keys
 from tableferry.validation.declared import column_rules, constraint_rules
 from tableferry.validation.rules import Check, EnumMembers, ForeignKey, NotNull, SetMembers, Unique
 from tableferry.validation.violations import find_violations, store_violations
-from tests.helpers import bag, catalog, counting_reads, duck, key_columns, values
+from tests.helpers import bag, catalog, counting_reads, duck, key_columns, peak_task_memory, values
 
 
 def numbered(spark, rows, schema):
@@ -82,6 +82,28 @@ def test_all_key_rules_share_one_scan_of_a_table(spark):
     assert list(findings.counts().values()) == [0, 2, 43]
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    for name, value in {"ENTRIES_PER_TASK": 50_000, "SAMPLE_FRACTION": 0.01, "MAX_UNSAMPLED_BYTES": 0}.items():
+        monkeypatch.setattr(keys, name, value, raising=False)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_memory_of_a_task_does_not_grow_with_the_keys(spark):
+    def peak(n_rows):
+        tables = {"t": spark.range(0, n_rows, numPartitions=1)}
+        return peak_task_memory(spark, lambda: keys.bad_keys({Unique("t", "id", ("id",)): ["bigint"]}, tables))
+
+    assert peak(4_000_000) < 1.2 * peak(400_000)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_hot_key_is_judged_by_all_its_rows(spark):
+    rows = spark.range(0, 240_000, numPartitions=6).selectExpr("id", "array(0, -1, id)[id % 3] AS boss")
+    rules = [Unique("t", "id", ("id",)), Unique("t", "boss", ("boss",)), ForeignKey("t", "k", ("boss",), "t", ("id",))]
+    assert list(find_violations(spark, rules, {"t": rows}).counts().values()) == [0, 160_000, 80_000]
+
+
 def test_rules_that_cannot_be_checked_never_pass(spark, store):
     tables = {"t": numbered(spark, [(0, [1]), (None, None)], "n int, list array<int>")}
     clauses = [None, "", "`n` >", "`N` > 0", "`n` + 1", "max(`n`) > 0", "nope(`n`)", "'a' RLIKE '(' || `n`"]
