@@ -103,12 +103,12 @@ class Staging:
 
     def save_catalog(self, raw: RawCatalog) -> RawCatalog:
         """Store a snapshot of a raw catalog, and return it as stored."""
-        self._catalog.replace(self._catalog.write_together(raw))
+        self._catalog.replace(self._catalog.write_all(raw))
         return RawCatalog(raw, self._catalog.read)
 
     def save_plan(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
         """Store a plan, or only those of its tables that were edited."""
-        self._plan.update(self._plan.write_together(tables), **notes)
+        self._plan.update(self._plan.write_all(tables), **notes)
 
     def refresh(self, later: RawCatalog) -> None:
         """Plan the same scope anew from a later catalog, keeping the edits of the stored plan."""

@@ -34,14 +34,23 @@ def _identity(kind: str) -> Column:
     return F.struct(*SCHEMA_KEY, *_NAMES[kind]).alias("identity")
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """A side of a join in which nothing may be broadcast.
+
+    Plan tables grow with the fleet, but their files are so repetitive that Spark takes millions of rows for a few
+    megabytes, and would gather them all in one process.
+    """
+    return rows.hint("merge")
+
+
 def _with_flags(kind: str, fresh: DataFrame, edited: DataFrame, tables: DataFrame) -> DataFrame:
     """Known objects keep their flag. A new one is switched off if its table is."""
     if kind in TABLE_KINDS:
         switched_off = tables.where("NOT migrate").selectExpr(*TABLE_KEY, "true AS is_off")
-        flagged = fresh.join(switched_off, TABLE_KEY, "left")
+        flagged = fresh.join(_shuffled(switched_off), TABLE_KEY, "left")
         fresh = flagged.withColumn("migrate", F.expr("migrate AND is_off IS NULL")).select(fresh.columns)
     flags = edited.groupBy(_identity(kind)).agg(F.bool_and("migrate").alias("chosen"))
-    matched = fresh.select("*", _identity(kind)).join(flags, "identity", "left")
+    matched = fresh.select("*", _identity(kind)).join(_shuffled(flags), "identity", "left")
     return matched.withColumn("migrate", F.coalesce("chosen", "migrate")).select(fresh.columns)
 
 
@@ -55,7 +64,7 @@ def _columns(fresh: DataFrame, edited: DataFrame, tables: DataFrame) -> DataFram
     is_chosen = f"{is_in} AND earlier_retyped_from IS NOT NULL"
     return (
         _with_flags("columns", fresh, known, tables)
-        .join(earlier, COLUMN_KEY, "left")
+        .join(_shuffled(earlier), COLUMN_KEY, "left")
         .withColumns({name: F.expr(f"IF({is_chosen}, earlier_{name}, {name})") for name in _CHOSEN_TYPE})
         .withColumn("migrate", F.expr(f"migrate AND {is_in}"))
         .withColumn("first_planned", F.expr(f"IF({is_in}, first_planned, NULL)"))
@@ -75,7 +84,8 @@ def plan_refresh(edited: MigrationPlan, fresh: MigrationPlan) -> MigrationPlan:
             return _columns(fresh[kind], edited[kind], edited["tables"])
         rows = _with_flags(kind, fresh[kind], edited[kind], edited["tables"])
         if kind == "partitions":
-            return rows.unionByName(edited[kind].where("is_added").join(fresh["tables"], TABLE_KEY, "left_semi"))
+            added = edited[kind].where("is_added")
+            return rows.unionByName(added.join(_shuffled(fresh["tables"]), TABLE_KEY, "left_semi"))
         return rows
 
     return MigrationPlan(fresh, refresh)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.execution import concurrently, in_session, new_folder, session_with, union_all
+from tableferry.execution import concurrently, in_session, new_folder, session_with
 from tableferry.functions.names import quoted
 from tableferry.sources.folder import Folder
 from tableferry.sources.relations import Relations
@@ -143,12 +143,6 @@ class Store:
         """Write several tables side by side."""
         return concurrently(self.spark, lambda name: self.write(tables[name]), tables)
 
-    def write_together(self, tables: Mapping[str, DataFrame]) -> dict[str, Files]:
-        """Write small tables with plain names in one job. Columns of the same name must have the same type."""
-        tagged = (rows.withColumn(PART, F.lit(name)) for name, rows in tables.items())
-        columns = {name: rows.columns for name, rows in tables.items()}
-        return self.write_parts(union_all(tagged, fill_missing=True), columns)
-
     def save(self, tables: Mapping[str, DataFrame], **notes: Any) -> Relations:
         """Write and publish these tables in place of all earlier ones, and return them as stored."""
         self.replace(self.write_all(tables), **notes)

@@ -9,8 +9,10 @@ from tableferry.assessment import conflicts, installs, losses
 from tableferry.cli import jobs
 from tableferry.execution import materialize
 from tableferry.functions.values import TargetColumn
+from tableferry.migration.staging import migrate_prepare
 from tableferry.operators import graph
 from tableferry.operators.convert import table_cast
+from tableferry.plans.refresh import plan_refresh
 from tests.helpers import catalog, final_plan, key_columns, settings
 
 PURE_PROJECTIONS = """
@@ -99,6 +101,15 @@ def test_the_label_of_a_giant_component_is_split(spark):
         assert "skew=true" in final_plan(graph.connected_groups(star, max_edges_per_task=100))
 
 
+def test_a_refresh_broadcasts_no_plan_table_however_small_its_files(spark, tmp_path):
+    raw = catalog(spark, tables=[{}], columns=[{"column_name": "a"}])
+    stored = migrate_prepare(spark, raw, ["app"], str(tmp_path)).plan
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans = [final_plan(rows) for rows in plan_refresh(stored, stored).values()]
+    assert all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans)
+    assert "Broadcast" not in final_plan(plan_refresh(stored, stored)["columns"])
+
+
 def test_an_unpartitioned_load_stays_in_generated_code_and_sorts_nothing(spark, store, monkeypatch):
     source, plans = materialize(spark.range(10).selectExpr("string(id) AS n")), []
 
