@@ -37,6 +37,9 @@ _WRITE_PREFIX = "ferry_write=w"
 PART = "ferry_part"
 _VERSIONS = "_versions"
 
+# A task that meets more partitions than this sorts the rest of its rows, since each open file has its buffers.
+MAX_OPEN_PARTITIONS = 16
+
 
 @dataclass(frozen=True)
 class Files:
@@ -85,11 +88,10 @@ class Store:
         rebalance: bool = False,
     ) -> dict[str, Files]:
         """Write several tables in one pass. The column ``PART`` names each row's table, and ``parts`` its columns."""
-        if not partition_by:
-            # With a file open for each table, Spark needn't sort the rows by their table.
-            open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(parts) + 1)}
-            rows = in_session(rows, session_with(self.spark, open_files))
-        paths = self.write_folders(rows, partition_by, rebalance)
+        # With a file open for each table and partition, a task needn't hold all its rows to sort them.
+        n_files = len(parts) + (MAX_OPEN_PARTITIONS if partition_by else 0)
+        session = session_with(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(n_files + 1)})
+        paths = self.write_folders(in_session(rows, session), partition_by, rebalance)
 
         def files(name: str) -> Files:
             schema = StructType([rows.schema[column] for column in parts[name]])

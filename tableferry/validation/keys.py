@@ -17,6 +17,11 @@ from tableferry.validation.rules import KeyRule, Tables
 # A task holds each different key among its entries in memory, at about a hundred bytes apiece.
 ENTRIES_PER_TASK = 400_000
 
+# Spark streams a shuffle to this many tasks. For more, a scan holds all its entries to sort them, which takes less
+# memory only once the tasks would be several times overfull.
+MAX_STREAMED_TASKS = 200
+MAX_OVERFILL = 8
+
 # A sample tells the number of tasks and the hot keys, which affect only the balance. Small tables need none.
 SAMPLE_FRACTION = 0.001
 MAX_UNSAMPLED_BYTES = 16 * 2**20
@@ -45,7 +50,8 @@ def _tasks_needed(stacks: Mapping[str, str], tables: Tables, key: Sequence[str])
 def _dealt_entries(stacks: Mapping[str, str], tables: Tables, key: Sequence[str]) -> DataFrame:
     """All entries, dealt by key over as many tasks as they need. Only a hot key has a ``salt``, which spreads it."""
     entries, hot = _entries(stacks, tables), _tasks_needed(stacks, tables, key)
-    n_tasks = max(hot.pop(None, 1), entries.sparkSession.sparkContext.defaultParallelism)
+    needed, n_cores = hot.pop(None, 1), entries.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(needed, MAX_STREAMED_TASKS), needed // MAX_OVERFILL, n_cores)
     salt = F.when(F.xxhash64(*key).isin(list(hot)), F.spark_partition_id())
     # Spark drops a constant salt from a grouping but not from a partitioning, and would then shuffle again.
     return entries.withColumn("salt", salt).repartition(n_tasks, *key, *(["salt"] if hot else []))

@@ -11,7 +11,7 @@ from tableferry.partitioning import refresh, routing, tables
 from tableferry.partitioning.layout import PARTITION, Layout, Partition, range_plan_rows, read_partitions
 from tableferry.settings import PAYMENT_YEARS
 from tableferry.sources.quarantine import read_quarantine, screened
-from tests.helpers import bag, final_plan, values
+from tests.helpers import bag, final_plan, peak_task_memory, values
 
 KEYS = [None, -(2**31), 2**31 - 1, *range(-205, 205)]
 NAMES = strategies.text("abB'$", min_size=1, max_size=3)
@@ -172,3 +172,11 @@ def test_a_refresh_touches_only_its_partitions_and_can_be_repeated(spark, yearly
     assert refreshed == ["m2018_01", "m_default"]
     assert bag(store.read().drop(PARTITION)) == bag(yearly) + bag(late[2:])
     assert files("m2019_01") == untouched and files("m2018_01") > touched
+
+
+def test_a_load_into_few_partitions_holds_no_rows_to_sort_them(spark, store):
+    paid_at = "make_timestamp_ntz(int(2018 + id % 8), 1, 1, 0, 0, 0) AS paid_at"
+    rows = spark.range(0, 8000, numPartitions=1).selectExpr("id", paid_at)
+    assert peak_task_memory(spark, lambda: tables.partitioned_write(rows, PAYMENT_YEARS, store)) == 0
+    assert values(tables.partition_totals(store), "n_rows") == [2000] * 4
+    assert len(store.read().inputFiles()) == 4

@@ -97,6 +97,16 @@ def test_the_memory_of_a_task_does_not_grow_with_the_keys(spark):
     assert peak(4_000_000) < 1.2 * peak(400_000)
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_a_scan_holds_no_keys_for_a_few_hundred_tasks(spark, monkeypatch):
+    def peak(n_rows):
+        tables = {"t": spark.range(0, n_rows, numPartitions=1)}
+        return peak_task_memory(spark, lambda: keys.bad_keys({Unique("t", "id", ("id",)): ["bigint"]}, tables))
+
+    monkeypatch.setattr(keys, "ENTRIES_PER_TASK", 4000)
+    assert peak(1_600_000) < 1.2 * peak(40_000)
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_a_hot_key_is_judged_by_all_its_rows(spark):
     rows = spark.range(0, 240_000, numPartitions=6).selectExpr("id", "array(0, -1, id)[id % 3] AS boss")
